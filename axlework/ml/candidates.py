@@ -1,0 +1,65 @@
+"""Spark ML estimators, set up so that penalties mean what they do in the textbook objectives.
+
+A candidate is a function from a summary of the training labels to an estimator, because Spark scales
+its penalties by the number of rows and by the spread of the label.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+from axlework.functions.hashing import SEED
+
+WEIGHT = "class_weight"
+
+# Too small to move a fit, but it picks the shortest solution where one-hot columns leave many.
+_TIE_BREAKING_PENALTY = 1e-9
+
+
+@dataclass(frozen=True)
+class Labels:
+    """The training labels: their count, population deviation and range."""
+
+    n: int
+    std: float
+    low: float
+    high: float
+
+
+Candidate = Callable[[Labels], Estimator]
+
+
+def least_squares() -> Candidate:
+    return lambda labels: LinearRegression(regParam=_TIE_BREAKING_PENALTY * labels.std, standardization=False)
+
+
+def ridge(penalty: float = 1.0) -> Candidate:
+    """Minimises the sum of squared errors plus ``penalty`` times the sum of squared coefficients."""
+    return lambda labels: LinearRegression(regParam=penalty * labels.std / labels.n, standardization=False)
+
+
+def balanced_logistic(penalty: float = 1.0, tolerance: float = 1e-8) -> Candidate:
+    """Minimises the weighted logistic loss plus half of ``penalty`` times the sum of squared coefficients."""
+    return lambda labels: LogisticRegression(
+        regParam=penalty / labels.n, standardization=False, weightCol=WEIGHT, maxIter=2000, tol=tolerance
+    )
+
+
+def forest_regressor(trees: int, depth: int, features: str = "all", seed: int = SEED) -> Candidate:
+    """A random forest whose splits each consider ``features``, a Spark ML subset strategy."""
+    return lambda _: RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy=features, seed=seed)
+
+
+def boosted_regressor(trees: int, depth: int, rate: float) -> Candidate:
+    return lambda _: GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, seed=SEED)
+
+
+def balanced_forest(trees: int, depth: int) -> Candidate:
+    return lambda _: RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol=WEIGHT, seed=SEED)
+
+
+def balanced_boosting(trees: int, depth: int, rate: float) -> Candidate:
+    return lambda _: GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, weightCol=WEIGHT, seed=SEED)
