@@ -12,7 +12,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,16 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the rows computes in passing, at no extra scan."""
-    observation = Observation()
-    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    rows, observation = observed(rows, n=F.expr("count(1)"))
-    return materialize(rows), observation.get["n"]
+def figures(rows: DataFrame, /, **aggregates: Column) -> dict:
+    """Named aggregates over a whole table, from one pass.
+
+    An ``Observation`` could ride along with another pass, but in Spark 4.1 using one makes the session
+    unserializable, after which no freshly fitted logistic model can score.
+    """
+    return rows.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items())).first().asDict()
 
 
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ class GroupMedianImputer(Learner):
         # NaN, which no group can have, stands for "all groups".
         levels = dataset.selectExpr(
             f"{_finite(self.column)} AS given", f"explode(array({_finite(self.by)}, double('nan'))) AS level"
-        ).dropna()
+        ).where("given IS NOT NULL AND level IS NOT NULL")
         medians = Distribution.of(levels, ["level"], F.col("given")).with_quantiles(median=Fraction(1, 2))
         table = medians.per_group("median").selectExpr("nanvl(level, NULL) AS level", "median")
         learned = dict(collect_bounded(table, MAX_LEVELS, f"values of {self.by}"))

@@ -129,7 +129,7 @@ class Distribution:
         )
 
     def filled(self, columns: Sequence[str] | None = None) -> Distribution:
-        """The distribution after nulls got the median, which is kept as ``fill``. ``missing`` stays."""
+        """The distribution after nulls got the median, which is kept as ``fill``."""
         known = self.with_quantiles(fill=Fraction(1, 2))._restricted(columns, "fill")
         return known.derive(
             value=F.expr("coalesce(value, fill)"),
@@ -138,6 +138,7 @@ class Distribution:
                    WHEN value IS NULL THEN n DIV 2 + missing ELSE upto END"""
             ),
             n=F.expr("if(fill IS NULL, n, n + missing)"),
+            missing=F.expr("if(fill IS NULL, missing, 0)"),
         )
 
     def clipped(self, columns: Sequence[str] | None = None, factor: float = FENCE_FACTOR) -> Distribution:

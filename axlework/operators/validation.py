@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from axlework.errors import DataError
-from axlework.execution import literal_table, materialize
+from axlework.execution import figures, literal_table, materialize
 from axlework.functions.numbers import is_finite
 from axlework.operators.ranking import top_per_group
 
@@ -96,11 +96,10 @@ def raise_on_violations(report: DataFrame) -> None:
     _raise_on(sorted(report.select("column_name", "rule", "n_bad").collect()))
 
 
-def enforce(rows: DataFrame, rules: Sequence[Rule], **figures: Column) -> dict:
-    """Fail if the table is empty or breaks a rule; else return ``rows`` and ``figures``, all from one pass."""
+def enforce(rows: DataFrame, rules: Sequence[Rule], **summary: Column) -> dict:
+    """Fail if the table is empty or breaks a rule; else return ``rows`` and ``summary``, all from one pass."""
     offences = F.array(*(F.sum(rule.offences.cast("long")) for rule in rules))
-    named = (figure.alias(name) for name, figure in figures.items())
-    found = rows.agg(offences.alias("offences"), F.expr("count(1) AS rows"), *named).first().asDict()
+    found = figures(rows, offences=offences, rows=F.expr("count(1)"), **summary)
     if found["rows"] == 0:
         raise DataError("The input is empty.")
     _raise_on((rule.column, rule.name, count) for rule, count in zip(rules, found.pop("offences")))

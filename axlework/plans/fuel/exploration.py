@@ -5,9 +5,10 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlework.execution import materialize
 from axlework.operators import charts, profiling
 from axlework.operators.distribution import Distribution, melt
-from axlework.plans.fuel.ingest import NUMBERS, judge_and_count, load_cars, usable
+from axlework.plans.fuel.ingest import NUMBERS, judge, line_accounts, load_cars, usable
 from axlework.sources.output import job_output
 from axlework.sources.tables import Source, load
 
@@ -17,7 +18,7 @@ HISTOGRAM_BINS = 20
 
 def fuel_eda_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Summarise each numeric column: gaps, moments, exact quartiles and its correlation with mpg."""
-    judged, counts = judge_and_count(load(spark, source, "fuel_lines"))
+    judged = materialize(judge(load(spark, source, "fuel_lines")))
     cars = usable(judged)
     with_target = profiling.correlations(cars, [(name, "mpg") for name in NUMBERS]).selectExpr(
         "column_a AS column_name", "correlation AS corr_with_mpg"
@@ -26,7 +27,7 @@ def fuel_eda_report(spark: SparkSession, source: Source, output: str | None = No
     with job_output(spark, output) as out:
         report = out.report("summary", summary)
         gaps = report.where("missing > 0").select("column_name", "missing").orderBy(F.desc("missing"), "column_name")
-        out.json("overview", {**counts, "missing_values": gaps})
+        out.json("overview", {**line_accounts(judged), "missing_values": gaps})
     return report
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import observed
+from axlework.execution import concurrently, figures, materialize
 from axlework.functions import json
 from axlework.functions.numbers import first_number, torque_in_newton_metres
 from axlework.functions.planning import once
@@ -83,10 +83,13 @@ def row_accounts() -> dict[str, Column]:
 def listing_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Parse units, drop re-posts, blank impossible values, add age and usage, and write the feature table."""
     impossible = {f"impossible_{name}": F.expr(f"count_if({test})") for name, test in IMPOSSIBLE.items()}
-    distinct, counts = observed(distinct_listings(load(spark, source, "car_listings")), **row_accounts(), **impossible)
+    distinct = materialize(distinct_listings(load(spark, source, "car_listings")))
     with job_output(spark, output) as out:
-        features = out.table("features", finish(distinct))
-        out.json("feature_report", counts.get)
+        features, counts = concurrently(
+            spark,
+            [lambda: out.table("features", finish(distinct)), lambda: figures(distinct, **row_accounts(), **impossible)],
+        )
+        out.json("feature_report", counts)
     return features
 
 

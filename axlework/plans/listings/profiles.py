@@ -1,9 +1,9 @@
 """What the listings look like before anything is filled or capped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, literal_table, materialize, observed
+from axlework.execution import concurrently, materialize
 from axlework.functions.numbers import clip
 from axlework.operators import profiling
 from axlework.operators.dedup import duplicate_totals
@@ -71,22 +71,18 @@ def listing_winsorize_approx(spark: SparkSession, source: Source, output: str |
     sketches = profiling.per_column(features, {name: profiling.approximate_quartiles(name) for name in SKEWED})
     bounds = {row.column_name: row for row in sketches.withColumns(fences()).collect()}
     capped = {name: clip(F.col(name).cast("double"), row.lower_fence, row.upper_fence) for name, row in bounds.items()}
-    effects = {
-        name: F.struct(
-            F.count(name),
-            F.count_if(F.col(name) < row.lower_fence),
-            F.count_if(F.col(name) > row.upper_fence),
-            F.avg(capped[name]),
-        )
-        for name, row in bounds.items()
-    }
-    features, observation = observed(features, **effects)
+
+    def effects(name: str) -> dict[str, Column]:
+        found = bounds[name]
+        return {
+            "n": F.count(name),
+            **{figure: F.lit(found[figure]).cast("double") for figure in ("q1", "q3", "lower_fence", "upper_fence")},
+            "capped_low": F.count_if(F.col(name) < found.lower_fence),
+            "capped_high": F.count_if(F.col(name) > found.upper_fence),
+            "capped_mean": F.avg(capped[name]),
+        }
+
     with job_output(spark, output) as out:
         out.table("capped", features.withColumns(capped))
-    moved = observation.get
-    return literal_table(
-        spark,
-        [(name, moved[name][0], b.q1, b.q3, b.lower_fence, b.upper_fence, *moved[name][1:]) for name, b in bounds.items()],
-        """feature string, n bigint, q1 double, q3 double, lower_fence double, upper_fence double,
-           capped_low bigint, capped_high bigint, capped_mean double""",
-    )
+    report = profiling.per_column(features, {name: effects(name) for name in SKEWED})
+    return report.withColumnRenamed("column_name", "feature")

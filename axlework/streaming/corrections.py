@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlework.execution import broadcast_if_small, concurrently, materialize, observed
+from axlework.execution import broadcast_if_small, concurrently, materialize
 from axlework.operators import detection, trips
 from axlework.operators.ordering import position_span
 from axlework.plans.driving.routes import HALF_WIDTH_M
@@ -32,9 +32,9 @@ _TRIPS = """trip_id bigint, route_id bigint, n_samples bigint, n_off_track bigin
 
 def _touched_by(arrived: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
     """The rows of each table whose ``key`` occurs in ``arrived``. The key range lets scans skip older files."""
-    keys, found = observed(arrived.select(key).distinct(), n=F.count(key), low=F.min(key), high=F.max(key))
-    touched = broadcast_if_small(materialize(keys), found.get["n"])
-    in_range = F.col(key).between(found.get["low"], found.get["high"])
+    keys = materialize(arrived.select(key).distinct())
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    touched, in_range = broadcast_if_small(keys, count), F.col(key).between(lowest, highest)
     return [table.where(in_range).join(touched, key, "left_semi") for table in tables]
 
 
