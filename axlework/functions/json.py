@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from axlework.functions.numbers import plain_decimal
+from axlework.functions.planning import bind
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -14,22 +15,33 @@ _STRICT = {
 }
 
 
-def parse_object(payload: Column, members: Sequence[str]) -> Column:
-    """Parse ``payload`` once; select the result as a column and pass that to ``strict_object``.
+def strict_object(payload: Column, members: Sequence[str]) -> Column:
+    """The ``members`` as a struct of variants, or null unless the payload is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed inside an array,
-    followed by a seal holding its own hash: only a payload of exactly one value leaves the seal in
-    second place, and no payload can forge it.
+    followed by a seal holding its own hash: only a payload of one value leaves the seal in second place.
     """
-    sealed = F.concat(F.lit('{"items":['), payload, F.lit(',{"_seal":'), F.xxhash64(payload), F.lit("}]}"))
-    fields = ", ".join(f"`{member}` variant" for member in members)
-    return F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, _unreadable string", _STRICT)
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit('{"items":['), payload, F.lit(',{"_seal":'), seal, F.lit("}]}"))
 
+    def parse_as(member_type: str) -> Column:
+        fields = ", ".join(f"`{member}` {member_type}" for member in members)
+        return F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, _unreadable string", _STRICT)
 
-def strict_object(payload: Column, parsed: Column) -> Column:
-    """The members as a struct of variants, or null unless the payload is one strict JSON object."""
-    sealed = F.get(parsed["items"], 1)["_seal"] == F.xxhash64(payload).cast("string")
-    return F.when(parsed["_unreadable"].isNull() & sealed, F.get(parsed["items"], 0))
+    def body_of(parsed: Column) -> Column:
+        return F.when(F.get(parsed["items"], 1)["_seal"] == seal, F.get(parsed["items"], 0))
+
+    def completed(typed: Column, as_text: Column) -> Column:
+        """A variant cannot hold an object that repeats a key; such a member becomes an empty object."""
+        stand_ins = {name: F.when(body_of(as_text)[name].isNotNull(), F.parse_json(F.lit("{}"))) for name in members}
+        whole = F.struct(*(F.coalesce(body_of(typed)[name], stand_ins[name]).alias(name) for name in members))
+        return F.when(as_text["_unreadable"].isNull() & body_of(as_text).isNotNull(), whole)
+
+    def checked(typed: Column) -> Column:
+        second_try = bind(parse_as("string"), lambda as_text: completed(typed, as_text))
+        return F.when(typed["_unreadable"].isNull(), body_of(typed).dropFields("_seal")).otherwise(second_try)
+
+    return bind(parse_as("variant"), checked)
 
 
 def is_missing(member: Column) -> Column:

@@ -1,5 +1,7 @@
 """Control over how often an expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def once(value: Column) -> Column:
     cost of a parse. It does not look through a generator.
     """
     return F.explode(F.array(value))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` as one expression that computes ``value`` once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -18,6 +18,9 @@ WEIGHT = "class_weight"
 # Too small to move a fit, but it picks the shortest solution where one-hot columns leave many.
 _TIE_BREAKING_PENALTY = 1e-9
 
+# Remembering each row's node spares a walk down every tree on every level.
+_FOREST = {"minInstancesPerNode": 5, "cacheNodeIds": True, "seed": SEED}
+
 
 @dataclass(frozen=True)
 class Labels:
@@ -48,9 +51,9 @@ def balanced_logistic(penalty: float = 1.0, tolerance: float = 1e-8) -> Candidat
     )
 
 
-def forest_regressor(trees: int, depth: int, features: str = "all", seed: int = SEED) -> Candidate:
+def forest_regressor(trees: int, depth: int, features: str = "onethird") -> Candidate:
     """A random forest whose splits each consider ``features``, a Spark ML subset strategy."""
-    return lambda _: RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy=features, seed=seed)
+    return lambda _: RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy=features, **_FOREST)
 
 
 def boosted_regressor(trees: int, depth: int, rate: float) -> Candidate:
@@ -58,7 +61,7 @@ def boosted_regressor(trees: int, depth: int, rate: float) -> Candidate:
 
 
 def balanced_forest(trees: int, depth: int) -> Candidate:
-    return lambda _: RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol=WEIGHT, seed=SEED)
+    return lambda _: RandomForestClassifier(numTrees=trees, maxDepth=depth, weightCol=WEIGHT, **_FOREST)
 
 
 def balanced_boosting(trees: int, depth: int, rate: float) -> Candidate:

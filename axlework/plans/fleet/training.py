@@ -26,7 +26,7 @@ DEPTH = 8
 SMOKE_ROWS = 600
 SMOKE_TREES = 30
 
-TASK = training.Task("row_id", dataset.TARGET, PlainFeatures(dataset.FEATURES))
+TASK = training.Task("row_id", dataset.TARGET, PlainFeatures(dataset.FEATURES), sort_by=["vehicle_age", "engine_cc"])
 
 LEDGER_SCHEMA = """
     run_id string, logged_at timestamp, model_type string, n_estimators int, random_state int, n_features int,

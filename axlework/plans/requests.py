@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlework.functions.json import parse_object, strict_object
+from axlework.functions.json import strict_object
 from axlework.functions.planning import once
 
 
@@ -15,6 +15,4 @@ def distinct_requests(requests: DataFrame, kind: str) -> DataFrame:
 
 def with_body(requests: DataFrame, members: list[str]) -> DataFrame:
     """Add ``body``: the payload's ``members`` as variants, or null unless it is one strict JSON object."""
-    payload = F.col("payload")
-    parsed = requests.withColumn("_parsed", once(parse_object(payload, members)))
-    return parsed.withColumn("body", once(strict_object(payload, F.col("_parsed")))).drop("_parsed")
+    return requests.withColumn("body", once(strict_object(F.col("payload"), members)))
