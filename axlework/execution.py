@@ -56,7 +56,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of executors.
+
+    They are stored as Parquet, so later passes read only the columns they need, counting is nearly free,
+    and joins are planned from the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that must keep their partitions and their order within them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlework.errors import DataError
-from axlework.execution import collect_bounded, concurrently, literal_table, materialize
+from axlework.execution import checkpoint, collect_bounded, concurrently, literal_table, materialize
 from axlework.functions.decisions import most_probable_class
 from axlework.ml.candidates import WEIGHT, Candidate, Labels
 from axlework.ml.preprocessing import FeatureModel
@@ -154,7 +154,7 @@ def fit(task: Task, rows: DataFrame, candidates: Mapping[str, Candidate]) -> dic
         ],
     )
     examples = _arrange(task, encoder.transform(rows), labels.n)
-    examples = materialize(with_class_weights(examples, "label", weights) if weights else examples)
+    examples = checkpoint(with_class_weights(examples, "label", weights) if weights else examples)
     fitted = concurrently(spark, [partial(candidate(labels).fit, examples) for candidate in candidates.values()])
     finish = Score(task.kind, labels.low, labels.high)
     return {name: PipelineModel([encoder, model, finish]) for name, model in zip(candidates, fitted)}
