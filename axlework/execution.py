@@ -5,14 +5,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,9 @@ from axlework.limits import BROADCAST_ROWS
 
 T = TypeVar("T")
 
+# The most rows of a report that is held in memory or written as one document.
+MAX_REPORT_ROWS = 10_000
+
 _folder_lock = threading.Lock()
 
 
@@ -99,12 +102,22 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return rows.hint("merge")
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The ``keys`` and ``count`` of the groups of more than ``limit`` rows, ready to join; None if there are none."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
+    found = sizes.limit(BROADCAST_ROWS.get(spark) + 1).toArrow()
+    if found.num_rows > BROADCAST_ROWS.get(spark):
+        return materialize(sizes).hint("merge")
+    return F.broadcast(spark.createDataFrame(found)) if found.num_rows else None
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[tuple]:
     """Collect a table of statistics, failing instead of exhausting memory if it is not small."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
+    collected = rows.limit(limit + 1).toArrow()
+    if collected.num_rows > limit:
         raise DataError(f"Found more than {limit:,} {what}.")
-    return collected
+    return list(zip(*(column.to_pylist() for column in collected.columns)))
 
 
 def literal_table(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
@@ -114,12 +127,18 @@ def literal_table(spark: SparkSession, records: Iterable[tuple], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; large scans pass untouched."""
+def as_literal(report: DataFrame) -> DataFrame:
+    """Compute a report of a few rows once and hold it in the plan, so that further uses need no job."""
+    records = collect_bounded(report, MAX_REPORT_ROWS, "report rows")
+    return literal_table(report.sparkSession, records, report.schema.toNullable().toDDL())
+
+
+def spread(rows: DataFrame, id_column: str) -> DataFrame:
+    """Before costly row-wise work, give every core a share of a scan with few splits; large scans pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, id_column)
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -9,6 +9,11 @@ _FIRST_NUMBER = r"[-+]?[0-9]*\.?[0-9]+"
 _PLAIN_DECIMAL = r"\A[-+]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
 
 
+def double_sql(value: float | None) -> str:
+    """SQL for a constant double that loses no digit; also for None and the infinities."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
 def plain_decimal(text: Column) -> Column:
     """The value of digits with optional sign and point; null for ``?``, ``1e3``, ``NaN`` and the like."""
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
@@ -33,9 +38,9 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def clip(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
-    """Limit ``value`` to a range. Unlike ``greatest`` and ``least``, this leaves null as null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def clip_sql(value: str, low: str, high: str) -> str:
+    """SQL that limits ``value`` to a range. Unlike ``greatest`` and ``least``, it leaves null as null."""
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:

@@ -1,5 +1,8 @@
 """Text expressions that treat white space as Unicode does, no-break space included."""
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +17,9 @@ _GAP = r"\p{IsWhite_Space}+"
 _WORD = r"\P{IsWhite_Space}+"
 _LINK = rf"(?:https?://|www\.){_WORD}"
 _TAG = r"<[^>]++>"
-# A run of anything but blanks and ASCII punctuation; the apostrophe stays inside its word.
-_TOKEN = r"[^ -&(-/:-@\[-`{-~]+"
+# Blanks and ASCII punctuation part words; the apostrophe stays inside its word. Listing the characters
+# instead of ranges lets Java match them by table lookup, which is many times faster.
+_WORD_BREAK = "[" + re.escape(" " + string.punctuation.replace("'", "")) + "]+"
 
 
 def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
@@ -56,4 +60,4 @@ def normalize(text: Column | str) -> Column:
 
 def tokens(normalized: Column | str) -> Column:
     """The vocabulary words of a normalised text, in text order."""
-    return F.regexp_extract_all(normalized, F.lit(_TOKEN), 0)
+    return F.array_remove(F.split(normalized, _WORD_BREAK), "")

@@ -1,0 +1,77 @@
+"""What one shard of examples contributes to a forest or to boosted trees."""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from axlework.kernels.batches import labelled_matrix
+from axlework.kernels.trees import Shape, bin_inputs, grow, leaves
+
+# Added to a boosted leaf's weight, so that a nearly empty leaf takes no huge step.
+DAMPING = 1.0
+
+
+class Loss(NamedTuple):
+    """Squared error, or the ``logistic`` loss of a 0/1 label, with the score that every row starts from."""
+
+    logistic: bool = False
+    base: float = 0.0
+
+    def prediction(self, score: np.ndarray) -> np.ndarray:
+        return (1 + np.tanh(score / 2)) / 2 if self.logistic else score
+
+    def pull_and_weight(self, score: np.ndarray, label: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
+        """The loss's falling slope and its curvature; their quotient is the Newton step."""
+        predicted = self.prediction(score)
+        return [weight * (label - predicted), weight * predicted * (1 - predicted) if self.logistic else weight]
+
+
+def bagged_shapes(shard: pa.Table, numbers: Sequence[int], depth: int, input_share: float, seed: int) -> Iterator[Shape]:
+    """For each tree number, a tree of its own bootstrap sample whose nodes see ``input_share`` of the inputs."""
+    features, label, weight = labelled_matrix(shard)
+    binned = bin_inputs(features)
+    for number in numbers:
+        random = np.random.default_rng([seed, number])
+        drawn = weight * random.poisson(size=len(label))
+        yield grow(binned, drawn * label, drawn, depth, random.random((2**depth, features.shape[1])) < input_share)
+
+
+def boosted_shapes(
+    shard: pa.Table, numbers: Sequence[int], depth: int, loss: Loss, rate: float, stride: int
+) -> Iterator[Shape]:
+    """For each of the ascending tree numbers, the tree that boosting on this shard grows at that point.
+
+    The shard gets there in steps that each stand for ``stride`` trees.
+    """
+    features, label, weight = labelled_matrix(shard)
+    features, score = np.asfortranarray(features), np.full(len(label), loss.base)
+    binned, grown = bin_inputs(features), []
+    for number in numbers:
+        while len(grown) <= number // stride:
+            measures = loss.pull_and_weight(score, label, weight)
+            grown.append(grow(binned, *measures, depth))
+            (leaf,) = leaves(grown[-1], features)
+            pull, curvature = (np.bincount(leaf, measure) for measure in measures)
+            score += (stride * rate * pull / (curvature + DAMPING))[leaf]
+        yield grown[number // stride]
+
+
+def leaf_sums(shard: pa.Table, ensemble: Shape, loss: Loss, rate: float) -> np.ndarray:
+    """One row per tree: the pull of each leaf, then the weight of each, after the earlier trees took their step."""
+    features, label, weight = labelled_matrix(shard)
+    score, sums = np.full(len(label), loss.base), []
+    for leaf in leaves(ensemble, features):
+        measures = loss.pull_and_weight(score, label, weight)
+        pull, curvature = (np.bincount(leaf, measure, ensemble.inputs.shape[1]) for measure in measures)
+        score += (rate * pull / (curvature + DAMPING))[leaf]
+        sums.append(np.append(pull, curvature))
+    return np.array(sums)
+
+
+def predict(features: np.ndarray, ensemble: Shape, values: np.ndarray, loss: Loss) -> np.ndarray:
+    score = np.full(len(features), loss.base)
+    for leaf, leaf_values in zip(leaves(ensemble, features), values):
+        score += leaf_values[leaf]
+    return loss.prediction(score)

@@ -1,0 +1,33 @@
+"""What shuffling inputs does to the errors of a chunk of test rows."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from axlework.kernels.batches import to_matrix
+
+
+def error_changes(
+    seats: pa.Table, shuffles: int, spans: Sequence[slice], predict: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """The summed change of absolute error for each span of inputs and each shuffle.
+
+    In ``seats`` every test row is followed by its donor of each shuffle. A span is one number or one one-hot
+    category. The model is asked once for each new value that a row is dealt.
+    """
+    inputs = to_matrix(seats["features"])
+    actual, score = (seats[name].to_numpy() for name in ("actual", "score"))
+    own = np.arange(len(inputs)) // (shuffles + 1) * (shuffles + 1)
+    sums = []
+    for span in spans:
+        value = (inputs[:, span] * np.arange(1, span.stop - span.start + 1)).sum(axis=1)
+        _, first, alike = np.unique(own + 1j * value, return_index=True, return_inverse=True)
+        donor = first[first != own[first]]
+        receiver = own[donor]
+        changed = inputs[receiver]
+        changed[:, span] = inputs[donor, span]
+        change = np.zeros(len(inputs))
+        change[donor] = np.abs(actual[receiver] - predict(changed)) - np.abs(actual - score)[receiver]
+        sums.append(change[first[alike]].reshape(-1, shuffles + 1).sum(axis=0)[1:])
+    return np.array(sums)

@@ -1,0 +1,99 @@
+"""Growing and walking decision trees on one bounded shard of examples.
+
+A tree is complete and stored by position: node 1 is the root, and the children of node ``i`` are ``2i`` and
+``2i + 1``. A row goes right if its input is above the node's threshold, which is infinite where the node
+does not split.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+CUTS_PER_INPUT = 63
+MIN_LEAF_WEIGHT = 2
+
+
+class Shape(NamedTuple):
+    """The input that each node tests and its threshold. An ensemble has one row per tree."""
+
+    inputs: np.ndarray
+    thresholds: np.ndarray
+
+
+class Binned(NamedTuple):
+    """All possible ``cuts`` of a shard, input by input, and for each row the highest ones that it is above.
+
+    Rows below every cut of an input are not listed, so the zeros of one-hot inputs cost nothing.
+    """
+
+    cuts: Shape
+    highest_passed: np.ndarray
+
+
+def bin_inputs(features: np.ndarray) -> Binned:
+    thresholds, passed, known = [], [], 0
+    for column in features.T:
+        distinct = np.unique(column)
+        quantiles = np.quantile(column, np.linspace(0, 1, CUTS_PER_INPUT + 1), method="lower")
+        below = (distinct if len(distinct) <= CUTS_PER_INPUT else np.unique(quantiles))[:-1]
+        thresholds.append(below / 2 + distinct[np.searchsorted(distinct, below) + 1] / 2)
+        count = np.searchsorted(thresholds[-1], column)
+        passed.append(np.where(count > 0, known + count, 0))
+        known += len(below)
+    # Cut 0 belongs to no input and pads the lists to equal length.
+    listed = np.sort(np.column_stack(passed), axis=1)
+    inputs = np.repeat(np.arange(len(thresholds)), [len(cuts) for cuts in thresholds])
+    cuts = Shape(np.append(-1, inputs), np.concatenate([[np.inf], *thresholds]))
+    return Binned(cuts, np.ascontiguousarray(listed[:, listed.any(axis=0)]))
+
+
+def grow(binned: Binned, pull: np.ndarray, weight: np.ndarray, depth: int, allowed: np.ndarray | None = None) -> Shape:
+    """Split level by level wherever that best explains ``pull / weight``.
+
+    ``allowed`` says for each node and input whether the one may test the other.
+    """
+    cuts, present = binned.cuts, np.flatnonzero(weight)
+    passed, measures = binned.highest_passed[present], (pull[present], weight[present])
+    per_cell = [np.repeat(measure, passed.shape[1]) for measure in measures]
+    input_end = np.searchsorted(cuts.inputs, cuts.inputs, side="right") - 1
+    cut_before = np.maximum(np.arange(len(input_end)) - 1, 0)
+    chosen, node = np.zeros(2**depth, np.intp), np.ones(len(present), np.intp)
+    for _ in range(depth):
+        occupied = np.bincount(node) > 0
+        nodes, slot = np.flatnonzero(occupied), (np.cumsum(occupied) - 1)[node]
+        cells = (passed + slot[:, None] * len(input_end)).ravel()
+        whole, right = [], []
+        for measure, spread in zip(measures, per_cell):
+            upto = np.bincount(cells, spread, len(nodes) * len(input_end)).reshape(-1, len(input_end)).cumsum(axis=1)
+            whole.append(np.bincount(slot, measure)[:, None])
+            right.append(upto.take(input_end, axis=1) - upto.take(cut_before, axis=1))
+        gains = split_gain(*right, *whole)
+        if allowed is not None:
+            gains *= allowed[nodes][:, cuts.inputs]
+        chosen[nodes] = gains.argmax(axis=1)
+        cut = chosen[node][:, None]
+        node = 2 * node + ((passed >= np.maximum(cut, 1)) & (passed <= input_end[cut])).any(axis=1)
+    return Shape(np.maximum(cuts.inputs[chosen], 0), cuts.thresholds[chosen])
+
+
+def split_gain(side_pull: np.ndarray, side_weight: np.ndarray, pull: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The weighted variance that cutting one side off a node removes; 0 if either side is too light."""
+    other_weight = weight - side_weight
+    heavy_enough = np.minimum(side_weight, other_weight) >= MIN_LEAF_WEIGHT
+    contrast = np.square(side_pull * weight - pull * side_weight)
+    return np.divide(contrast, side_weight * other_weight * weight, out=np.zeros(contrast.shape), where=heavy_enough)
+
+
+def leaves(ensemble: Shape, features: np.ndarray) -> Iterator[np.ndarray]:
+    """For one tree after the other, the leaf that each row reaches, counted from 0."""
+    columns, rows = features.T.ravel(), np.arange(len(features))
+    for inputs, thresholds in zip(*map(np.atleast_2d, ensemble)):
+        starts, node = inputs.astype(np.intp) * len(rows), np.ones(len(rows), np.intp)
+        for _ in range(len(inputs).bit_length() - 1):
+            # No index wraps; that mode only spares the bounds check, which is half the cost of a walk.
+            tested = columns.take(starts.take(node, mode="wrap") + rows, mode="wrap")
+            right = tested > thresholds.take(node, mode="wrap")
+            node += node
+            node += right
+        yield node - len(inputs)

@@ -2,34 +2,40 @@
 
 Spark ML's own stages give other numbers: its medians and quartiles are approximate, and its scaler
 divides by the sample deviation. These use exact quantiles and the population deviation, and each learns
-all its columns from one scan.
+all its columns together. Fitting reads the rows a few times, so they should be stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlework.execution import collect_bounded, concurrently
+from axlework.functions.numbers import clip_sql, double_sql
 from axlework.ml.stage import FittedStage, Learner
-from axlework.operators.distribution import FENCE_FACTOR, Distribution, value_counts
-from axlework.operators.lookup import with_mapped
+from axlework.operators.distribution import value_counts
+from axlework.operators.lookup import literal_array, with_mapped
+from axlework.operators.order_statistics import (
+    FENCE_FACTOR,
+    MEDIAN,
+    QUARTILES,
+    SortedValues,
+    sorted_columns,
+    sorted_series,
+)
 from axlework.operators.validation import require_columns
 
-# What each scaler subtracts and what it divides by.
-SCALERS = {"standard": ("mean", "std_pop"), "robust": ("median", "iqr")}
+SCALERS = ("standard", "robust")
 
-# The most groups or category values that a model may hold.
+# The most category values that a model may hold.
 MAX_LEVELS = 1_000_000
 
-
-def _double(value: float | None) -> str:
-    return "double(NULL)" if value is None else f"double('{value!r}')"
+# No group can have this level, so it stands for all groups together.
+_ALL_GROUPS = float("inf")
 
 
 def _finite(column: str) -> str:
@@ -44,15 +50,13 @@ class GroupMedianImputer(Learner):
     by: str
 
     def _fit(self, dataset: DataFrame) -> GroupMedianModel:
-        # NaN, which no group can have, stands for "all groups".
-        levels = dataset.selectExpr(
-            f"{_finite(self.column)} AS given", f"explode(array({_finite(self.by)}, double('nan'))) AS level"
-        ).where("given IS NOT NULL AND level IS NOT NULL")
-        medians = Distribution.of(levels, ["level"], F.col("given")).with_quantiles(median=Fraction(1, 2))
-        table = medians.per_group("median").selectExpr("nanvl(level, NULL) AS level", "median")
-        learned = dict(collect_bounded(table, MAX_LEVELS, f"values of {self.by}"))
-        overall = learned.pop(None, None)
-        return GroupMedianModel(self.column, self.by, sorted(map(list, learned.items())), overall)
+        cells = dataset.selectExpr(
+            f"explode(array({_finite(self.by)}, {double_sql(_ALL_GROUPS)})) AS series",
+            f"{_finite(self.column)} AS value",
+        )
+        medians = {level: values.median for level, values in sorted_series(cells.dropna(), [MEDIAN]).items()}
+        overall = medians.pop(_ALL_GROUPS, None)
+        return GroupMedianModel(self.column, self.by, sorted(map(list, medians.items())), overall)
 
 
 @dataclass
@@ -70,7 +74,7 @@ class GroupMedianModel(FittedStage):
         return (
             with_mapped(dataset, F.col(self.by).cast("double"), "_median", self.medians, "double", "double")
             .withColumn(f"{self.column}_source", F.expr(source))
-            .withColumn(self.column, F.expr(f"coalesce({given}, _median, {_double(self.overall)})"))
+            .withColumn(self.column, F.expr(f"coalesce({given}, _median, {double_sql(self.overall)})"))
             .drop("_median")
         )
 
@@ -96,27 +100,42 @@ class NumericPreparer(Learner):
 
     def _fit(self, dataset: DataFrame) -> NumericModel:
         numbers = dataset.selectExpr(*(f"{_finite(name)} AS `{name}`" for name in self.columns))
-        return self.fit_distribution(Distribution.of_columns(numbers, self.columns))
-
-    def prepared(self, distribution: Distribution) -> Distribution:
-        """The distribution of the columns after filling and capping."""
-        filled = distribution.only(self.columns).filled(self.fill)
-        return filled.clipped(self.cap, self.fence_factor) if self.cap else filled
-
-    def fit_distribution(self, distribution: Distribution) -> NumericModel:
-        """Fit from the columns' distribution, for callers that have it already."""
-        prepared = self.prepared(distribution)
-        learned = ["fill"]
-        if self.cap:
-            prepared = prepared.derive(lower=F.col("lower_fence"), upper=F.col("upper_fence"))
-            learned += ["lower", "upper"]
+        shares = QUARTILES.values() if self.cap or self.scaler == "robust" else [MEDIAN]
+        return self.fit_sorted(dataset, sorted_columns(numbers, self.columns, shares))
+
+    def fit_sorted(self, dataset: DataFrame, columns: Mapping[str, SortedValues]) -> NumericModel:
+        """Fit from the ``sorted_columns`` of ``dataset``, for callers that have them already."""
+        statistics = {}
+        for name in self.columns:
+            fill = columns[name].median if self._fills(name) else None
+            fences = self._filled(name, columns).fences(self.fence_factor) if name in self.cap else (None, None)
+            statistics[name] = dict(zip(("fill", "lower", "upper"), (fill, *fences)))
         if self.scaler:
-            center, spread = SCALERS[self.scaler]
-            described = prepared.with_moments() if self.scaler == "standard" else prepared.with_fences()
-            prepared = described.derive(center=F.col(center), spread=F.col(spread))
-            learned += ["center", "spread"]
-        found = {row.column_name: row for row in prepared.per_group(*learned).collect()}
-        return NumericModel({column: {name: found[column][name] for name in learned} for column in self.columns})
+            scaling = self._scaling(NumericModel(statistics).transform(dataset), self.unscaled(columns))
+            for name, (center, spread) in scaling.items():
+                statistics[name].update(center=center, spread=spread)
+        return NumericModel(statistics)
+
+    def unscaled(self, columns: Mapping[str, SortedValues]) -> dict[str, SortedValues]:
+        """The columns as filling and capping leave them."""
+        filled = {name: self._filled(name, columns) for name in self.columns}
+        return filled | {name: filled[name].clipped(self.fence_factor) for name in self.cap}
+
+    def _fills(self, name: str) -> bool:
+        return self.fill is None or name in self.fill
+
+    def _filled(self, name: str, columns: Mapping[str, SortedValues]) -> SortedValues:
+        return columns[name].filled() if self._fills(name) else columns[name]
+
+    def _scaling(self, rows: DataFrame, columns: Mapping[str, SortedValues]) -> dict[str, Sequence[float | None]]:
+        """The center and spread of each column. Rounding must not give a constant column a spread."""
+        if self.scaler == "robust":
+            return {name: (values.median, values.iqr) for name, values in columns.items()}
+        moments = rows.selectExpr(*(f"array(avg(`{name}`), stddev_pop(`{name}`))" for name in columns)).first()
+        return {
+            name: (values.median, 0.0) if values.is_constant else measured
+            for (name, values), measured in zip(columns.items(), moments)
+        }
 
 
 @dataclass
@@ -132,12 +151,11 @@ class NumericModel(FittedStage):
 
     def sql(self, column: str) -> str:
         learned = self.statistics[column]
-        value = f"coalesce({_finite(column)}, {_double(learned['fill'])})"
-        if learned.get("lower") is not None:
-            clipped = f"least(greatest({value}, {_double(learned['lower'])}), {_double(learned['upper'])})"
-            value = f"if({value} IS NULL, NULL, {clipped})"
+        value = f"coalesce({_finite(column)}, {double_sql(learned['fill'])})"
+        if learned["lower"] is not None:
+            value = clip_sql(value, double_sql(learned["lower"]), double_sql(learned["upper"]))
         if "center" in learned:
-            value = f"({value} - {_double(learned['center'])}) / {_double(self.scale(column))}"
+            value = f"({value} - {double_sql(learned['center'])}) / {double_sql(self.scale(column))}"
         return value
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -153,9 +171,9 @@ class CategoryEncoder(Learner):
     def _fit(self, dataset: DataFrame) -> CategoryModel:
         counts: dict[str, dict[str, int]] = {column: {} for column in self.columns}
         if self.columns:
-            table = value_counts(dataset, self.columns, "string").where("value IS NOT NULL")
-            for column, value, weight in sorted(collect_bounded(table, MAX_LEVELS, "category values")):
-                counts[column][value] = weight
+            table = value_counts(dataset, self.columns, "string")
+            for column, value, count in sorted(collect_bounded(table, MAX_LEVELS, "category values")):
+                counts[column][value] = count
         return CategoryModel(
             {column: list(seen) for column, seen in counts.items()},
             {column: max(seen, key=seen.get, default=None) for column, seen in counts.items()},
@@ -189,26 +207,31 @@ class CategoryModel(FittedStage):
             dataset = with_mapped(dataset, value.cast("string"), f"_code_{number}", codes, "string", "int")
         return dataset
 
-    def indicator_sql(self) -> list[str]:
-        """Over the columns of ``with_codes``, one 0/1 array per category column."""
-        return [
-            f"""if(_code_{number} IS NULL, array_repeat(0D, {len(values)}), concat(
-                array_repeat(0D, _code_{number}), array(1D), array_repeat(0D, {len(values) - 1} - _code_{number})))"""
-            for number, values in enumerate(self.categories.values())
-        ]
+    def indicators(self) -> list[Column]:
+        """Over the columns of ``with_codes``, one 0/1 array per category column.
+
+        Each is a window on a constant strip of zeros with a single 1, which keeps the generated code short.
+        """
+        arrays = []
+        for number, size in enumerate(map(len, self.categories.values())):
+            strip = literal_array([0] * (size - 1) + [1] + [0] * size, "double")
+            arrays.append(F.slice(strip, F.expr(f"{size} - coalesce(_code_{number}, -1)"), size))
+        return arrays
+
+    def with_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
+        """Add ``hot_positions`` for a vector whose one-hot part starts at ``first``."""
+        offsets = accumulate(map(len, self.categories.values()), initial=first)
+        positions = ", ".join(f"_code_{number} + {next(offsets)}" for number in range(len(self.categories)))
+        hot = f"array_except(array({positions}), array(int(NULL))) AS hot_positions"
+        return self.with_codes(dataset).selectExpr(*(f"`{name}`" for name in dataset.columns), hot)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        positions, offset = [], 0
-        for number, values in enumerate(self.categories.values()):
-            positions.append(f"_code_{number} + {offset}")
-            offset += len(values)
-        hot = f"array_except(array({', '.join(positions)}), array(int(NULL))) AS hot_positions"
-        return self.with_codes(dataset).selectExpr(*(f"`{name}`" for name in dataset.columns), hot)
+        return self.with_positions(dataset)
 
 
 @dataclass
 class FeatureEncoder(Learner):
-    """The whole way from table columns to a feature vector: filled, scaled numbers, then one-hot categories."""
+    """The whole way from table columns to model inputs: filled, scaled numbers, then one-hot categories."""
 
     numbers: Sequence[str]
     categories: Sequence[str] = ()
@@ -234,7 +257,7 @@ class FeatureEncoder(Learner):
 
 @dataclass
 class FeatureModel(FittedStage):
-    """Adds the vector ``features`` and leaves all other columns as they are."""
+    """Adds the array ``features`` and leaves all other columns as they are."""
 
     imputer: GroupMedianModel | None
     numbers: NumericModel
@@ -247,12 +270,12 @@ class FeatureModel(FittedStage):
 
     @property
     def names(self) -> list[str]:
-        """The name of each vector position."""
+        """The name of each position in ``features``."""
         return [*self.numbers.statistics, *self.categories.names]
 
     @property
     def owners(self) -> list[str]:
-        """The table column behind each vector position."""
+        """The table column behind each position in ``features``."""
         return [*self.numbers.statistics, *self.categories.owners]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -261,8 +284,8 @@ class FeatureModel(FittedStage):
         coded = self.categories.with_codes(self.imputer.transform(inputs) if self.imputer else inputs)
         # A column that had no value to learn from carries no information, and enters as 0.
         numbers = ", ".join(f"coalesce({self.numbers.sql(name)}, 0D)" for name in self.numbers.statistics)
-        parts = ", ".join([f"array({numbers})", *self.categories.indicator_sql()])
-        return coded.select("_row.*", array_to_vector(F.expr(f"concat({parts})")).alias("features"))
+        features = F.concat(F.expr(f"array({numbers})"), *self.categories.indicators())
+        return coded.select("_row.*", features.alias("features"))
 
 
 @dataclass
@@ -277,4 +300,4 @@ class PlainFeatures(FittedStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset.columns, self.columns)
         values = ", ".join(f"coalesce(double(`{name}`), 0D)" for name in self.columns)
-        return dataset.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+        return dataset.withColumn("features", F.expr(f"array({values})"))

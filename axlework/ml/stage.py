@@ -1,8 +1,10 @@
 """The base of this library's pipeline stages."""
 
 import json
+from base64 import b64decode, b64encode
 from dataclasses import fields
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 
@@ -23,7 +25,7 @@ class FittedStage(Model, MLReadable, MLWritable):
 
     def __init_subclass__(cls) -> None:
         super().__init_subclass__()
-        FittedStage.kinds[_class_name(cls)] = cls
+        FittedStage.kinds[class_name(cls)] = cls
 
     def __post_init__(self) -> None:
         super().__init__()
@@ -50,14 +52,21 @@ class _StageReader(MLReader):
         return json.loads(filesystem.read_text(self.sparkSession, f"{path}/metadata"), object_hook=_from_record)
 
 
-def _class_name(kind: type) -> str:
+def class_name(kind: type) -> str:
     return f"{kind.__module__}.{kind.__name__}"
 
 
-def _to_record(stage: FittedStage) -> dict:
-    return {"class": _class_name(type(stage)), **{field.name: getattr(stage, field.name) for field in fields(stage)}}
+def _to_record(part: FittedStage | np.ndarray) -> dict:
+    if isinstance(part, np.ndarray):
+        content = {"dtype": part.dtype.str, "shape": part.shape, "bytes": b64encode(part.tobytes()).decode()}
+    else:
+        content = {field.name: getattr(part, field.name) for field in fields(part)}
+    return {"class": class_name(type(part)), **content}
 
 
 def _from_record(record: dict) -> object:
-    kind = FittedStage.kinds.get(str(record.get("class")))
+    named = str(record.get("class"))
+    if named == class_name(np.ndarray):
+        return np.frombuffer(b64decode(record["bytes"]), record["dtype"]).reshape(record["shape"])
+    kind = FittedStage.kinds.get(named)
     return kind(**{name: value for name, value in record.items() if name != "class"}) if kind else record

@@ -4,15 +4,20 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pkgutil import resolve_name
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import SparkSession
 
 from axlework import __version__
 from axlework.errors import DataError
+from axlework.ml.stage import class_name
 from axlework.sources import filesystem
 from axlework.sources.output import Output, current_run
 
+# The packages that the stages of a saved model may come from.
+_STAGE_PACKAGES = ("axlework.", "pyspark.ml.")
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -23,9 +28,11 @@ class SavedModel:
 
 def save_model(output: Output, purpose: str, pipeline: PipelineModel, metadata: Mapping) -> str:
     """Save into the run's folder and return the location that ``load_model`` takes."""
-    pipeline.save(output.path("model"))
+    for place, stage in enumerate(pipeline.stages):
+        stage.save(output.path(f"model/{place}"))
+    stages = [class_name(type(stage)) for stage in pipeline.stages]
     stamp = {"purpose": purpose, "run_id": output.run_id, "app_version": __version__, "saved_at": datetime.now(UTC)}
-    output.json("model_metadata", {**stamp, **metadata})
+    output.json("model_metadata", {**stamp, **metadata, "stages": stages})
     return f"{output.location}/{output.run_id}"
 
 
@@ -40,4 +47,11 @@ def load_model(spark: SparkSession, location: str, purpose: str) -> SavedModel:
     metadata = json.loads(filesystem.read_text(spark, f"{folder}/model_metadata.json"))
     if metadata["purpose"] != purpose:
         raise DataError(f"{location} holds a {metadata['purpose']} model, not a {purpose} model.")
-    return SavedModel(PipelineModel.load(f"{folder}/model"), metadata, folder)
+    stages = [_load_stage(kind, f"{folder}/model/{place}") for place, kind in enumerate(metadata["stages"])]
+    return SavedModel(PipelineModel(stages), metadata, folder)
+
+
+def _load_stage(kind: str, path: str) -> Transformer:
+    if not kind.startswith(_STAGE_PACKAGES):
+        raise DataError(f"{path} holds a stage of the unknown kind {kind}.")
+    return resolve_name(kind).load(path)

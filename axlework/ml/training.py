@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial, reduce
+from typing import Protocol
 
-from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.errors import DataError
-from axlework.execution import checkpoint, collect_bounded, concurrently, literal_table, materialize
-from axlework.functions.decisions import most_probable_class
-from axlework.ml.candidates import WEIGHT, Candidate, Labels
+from axlework.execution import collect_bounded, concurrently, literal_table, materialize
+from axlework.functions.numbers import double_sql
+from axlework.ml.examples import Examples, describe_labels
 from axlework.ml.preprocessing import FeatureModel
 from axlework.ml.stage import FittedStage, Learner
 from axlework.operators.lookup import with_mapped
@@ -25,10 +24,11 @@ from axlework.operators.splits import Split
 FOLDS = 5
 MAX_CLASSES = 1_000
 
-# Iterative learners pay for every partition in every pass, so small tables get few of them.
-_SMALL_PARTITION_ROWS = 10_000
-_SMALL_TABLE_PARTITIONS = 8
-_LARGE_PARTITION_ROWS = 250_000
+
+class Candidate(Protocol):
+    """A kind of model with its settings. What it learns adds ``prediction`` to rows that have ``features``."""
+
+    def fit(self, examples: Examples) -> Transformer: ...
 
 
 class Kind(StrEnum):
@@ -42,11 +42,10 @@ class Kind(StrEnum):
 
 @dataclass
 class Score(FittedStage):
-    """Turns an estimator's output into ``score``, given the ``low`` and ``high`` of its training labels.
+    """Turns ``prediction`` into ``score``: a number in the target's unit, the probability of 1, or a class.
 
-    That is the predicted number, the probability of class 1, or the most probable class with its
-    ``confidence``. A logarithm is first held to the training range, because exponentiating a linear
-    extrapolation may overflow.
+    A logarithm is first held between the ``low`` and ``high`` of the training labels, because exponentiating
+    a linear extrapolation may overflow.
     """
 
     kind: str
@@ -54,19 +53,11 @@ class Score(FittedStage):
     high: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prediction, probabilities = F.col("prediction"), F.col("_probabilities")
-        if self.kind == Kind.NUMBER:
-            columns = {"score": prediction}
-        elif self.kind == Kind.LOG_NUMBER:
-            columns = {"score": F.expm1(F.least(F.greatest(prediction, F.lit(self.low)), F.lit(self.high)))}
-        elif self.kind == Kind.BINARY:
-            columns = {"score": probabilities[1]}
-        else:
-            columns = {"score": most_probable_class(probabilities), "confidence": F.array_max(probabilities)}
-        if self.kind in (Kind.BINARY, Kind.CLASS):
-            dataset = dataset.withColumn("_probabilities", vector_to_array("probability"))
-        working = ("features", "rawPrediction", "probability", "prediction", "_probabilities")
-        return dataset.withColumns(columns).drop(*working)
+        scores = {
+            Kind.LOG_NUMBER: f"expm1(least(greatest(prediction, {double_sql(self.low)}), {double_sql(self.high)}))",
+            Kind.BINARY: "least(prediction, 1D)",
+        }
+        return dataset.withColumn("score", F.expr(scores.get(self.kind, "prediction"))).drop("features", "prediction")
 
 
 @dataclass(frozen=True)
@@ -74,8 +65,7 @@ class Task:
     """What to learn from a table.
 
     ``encoder`` is a stage, or learns one, that makes ``features`` from its ``columns``. ``excluded`` names
-    columns that would leak the target. ``sort_by`` names a few strong features: with the examples in that
-    order, successive rows reach the same tree nodes, which halves the time that a forest takes.
+    columns that would leak the target.
     """
 
     id_column: str
@@ -83,7 +73,6 @@ class Task:
     encoder: Learner | FittedStage
     kind: Kind = Kind.NUMBER
     excluded: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         leaking = {self.id_column, self.target, *self.excluded}.intersection(self.features)
@@ -99,12 +88,55 @@ class Task:
         return F.log1p(self.target) if self.kind == Kind.LOG_NUMBER else F.col(self.target).cast("double")
 
 
+@dataclass(frozen=True)
+class Prepared:
+    """A task's preprocessing, learned from some rows, and those rows as examples."""
+
+    encoder: FittedStage
+    examples: Examples
+    finish: Score
+
+    @classmethod
+    def of(cls, task: Task, rows: DataFrame) -> Prepared:
+        labels, encoder, weights = concurrently(
+            rows.sparkSession,
+            [
+                lambda: describe_labels(rows, task.label),
+                lambda: task.encoder.fit(rows) if isinstance(task.encoder, Estimator) else task.encoder,
+                lambda: class_weights(rows, task.target) if task.kind in (Kind.BINARY, Kind.CLASS) else None,
+            ],
+        )
+        encoded = encoder.transform(rows).select(F.col(task.id_column).alias("id"), "features", task.label.alias("label"))
+        weighted = with_class_weights(encoded, "label", weights) if weights else encoded.selectExpr("*", "1D AS weight")
+        return cls(encoder, Examples(weighted, labels), Score(task.kind, labels.low, labels.high))
+
+    def pipeline(self, learned: Transformer) -> PipelineModel:
+        """The whole model, which adds ``score`` to any table that has the task's feature columns."""
+        stages = learned.stages if isinstance(learned, PipelineModel) else [learned]
+        return PipelineModel([self.encoder, *stages, self.finish])
+
+
 def encoder_of(model: PipelineModel) -> FeatureModel:
     return model.stages[0]
 
 
-def estimator_of(model: PipelineModel) -> Model:
-    return model.stages[-2]
+def learned_part_of(model: PipelineModel) -> Transformer:
+    return model.stages[1]
+
+
+def score_encoded(model: PipelineModel, encoded: DataFrame) -> DataFrame:
+    """Add ``score`` to rows that have ``features`` already, and keep those."""
+    scored = PipelineModel(model.stages[1:]).transform(encoded.withColumn("_features", F.col("features")))
+    return scored.withColumnRenamed("_features", "features")
+
+
+def matrix_scorer(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
+    """``score_encoded`` of a linear or tree model as a function of a feature matrix, for use inside tasks."""
+    predictor, finish = learned_part_of(model).predictor(), model.stages[-1]
+    if finish.kind != Kind.LOG_NUMBER:
+        return predictor
+    low, high = finish.low, finish.high
+    return lambda features: np.expm1(predictor(features).clip(low, high))
 
 
 def class_weights(training: DataFrame, label: str) -> list[tuple[int, float]]:
@@ -115,67 +147,33 @@ def class_weights(training: DataFrame, label: str) -> list[tuple[int, float]]:
 
 
 def with_class_weights(rows: DataFrame, label: str, weights: Sequence[tuple[int, float]]) -> DataFrame:
-    return with_mapped(rows, F.col(label).cast("int"), WEIGHT, weights, "int", "double")
-
-
-def _arrange(task: Task, encoded: DataFrame, size: int) -> DataFrame:
-    """Lay ``size`` examples out in a way that depends on their values alone.
-
-    Forests draw their bootstrap samples by partition and row order, so this is what makes a rerun give
-    the same model on any cluster.
-    """
-    partitions = max(
-        min(math.ceil(size / _SMALL_PARTITION_ROWS), _SMALL_TABLE_PARTITIONS), math.ceil(size / _LARGE_PARTITION_ROWS)
-    )
-    order = [*task.sort_by, task.id_column]
-    examples = encoded.select(*order, "features", task.label.alias("label"))
-    return examples.repartition(partitions, task.id_column).sortWithinPartitions(*order).drop(*order)
-
-
-def describe_labels(rows: DataFrame, label: Column) -> Labels:
-    labels = Labels(*rows.agg(F.count(label), F.stddev_pop(label), F.min(label), F.max(label)).first())
-    if labels.n == 0:
-        raise DataError("There are no rows to learn from.")
-    return labels
+    return with_mapped(rows, F.col(label).cast("int"), "weight", weights, "int", "double")
 
 
 def fit(task: Task, rows: DataFrame, candidates: Mapping[str, Candidate]) -> dict[str, PipelineModel]:
-    """Learn the preprocessing once from ``rows``, then all candidates side by side.
-
-    Each model adds a ``score`` column to any table that has the task's feature columns.
-    """
-    spark = rows.sparkSession
-    labels, encoder, weights = concurrently(
-        spark,
-        [
-            lambda: describe_labels(rows, task.label),
-            lambda: task.encoder.fit(rows) if isinstance(task.encoder, Estimator) else task.encoder,
-            lambda: None if task.kind in (Kind.NUMBER, Kind.LOG_NUMBER) else class_weights(rows, task.target),
-        ],
-    )
-    examples = _arrange(task, encoder.transform(rows), labels.n)
-    examples = checkpoint(with_class_weights(examples, "label", weights) if weights else examples)
-    fitted = concurrently(spark, [partial(candidate(labels).fit, examples) for candidate in candidates.values()])
-    finish = Score(task.kind, labels.low, labels.high)
-    return {name: PipelineModel([encoder, model, finish]) for name, model in zip(candidates, fitted)}
+    """Learn the preprocessing once from the stored ``rows``, then all candidates side by side."""
+    prepared = Prepared.of(task, rows)
+    if len(candidates) > 1:
+        prepared.examples.dealt()
+    fits = [partial(candidate.fit, prepared.examples) for candidate in candidates.values()]
+    return dict(zip(candidates, map(prepared.pipeline, concurrently(rows.sparkSession, fits))))
 
 
 def fit_one(task: Task, rows: DataFrame, candidate: Candidate) -> PipelineModel:
-    return fit(task, rows, {"only": candidate})["only"]
+    prepared = Prepared.of(task, rows)
+    return prepared.pipeline(candidate.fit(prepared.examples))
 
 
 def predict(task: Task, models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
     """One row per model and input row: ``model``, the id, ``actual`` and ``score``.
 
-    The models must come from one call of ``fit``; rows are then read and encoded only once.
+    The models must share their preprocessing; rows are then read and encoded only once.
     """
-    scored = encoder_of(next(iter(models.values()))).transform(rows)
-    scored = scored.select(task.id_column, F.col(task.target).cast("double").alias("actual"), "features")
-    scored = scored.withColumnRenamed("features", "_shared")
+    encoded = encoder_of(next(iter(models.values()))).transform(rows)
+    scored = encoded.selectExpr(task.id_column, f"double({task.target}) AS actual", "features")
     for name, model in models.items():
-        finished = PipelineModel(model.stages[1:]).transform(scored.withColumn("features", F.col("_shared")))
-        scored = finished.withColumnRenamed("score", name)
-    return scored.unpivot([task.id_column, "actual"], list(models), "model", "score")
+        scored = score_encoded(model, scored).withColumnRenamed("score", name)
+    return scored.unpivot([task.id_column, "actual"], [f"`{name}`" for name in models], "model", "score")
 
 
 def out_of_fold(task: Task, rows: DataFrame, candidates: Mapping[str, Candidate], folds: int = FOLDS) -> DataFrame:
@@ -215,9 +213,9 @@ def coefficient_table(spark: SparkSession, model: PipelineModel | None) -> DataF
     """A linear model's terms, with the ``center`` and ``scale`` of its numeric inputs; empty without a model."""
     terms = []
     if model:
-        encoder, linear = encoder_of(model), estimator_of(model)
+        encoder, linear = encoder_of(model), learned_part_of(model)
         numbers = encoder.numbers
-        for position, (term, coefficient) in enumerate(zip(encoder.names, linear.coefficients.toArray().tolist())):
+        for position, (term, coefficient) in enumerate(zip(encoder.names, linear.coefficients)):
             is_number = position < len(numbers.statistics)
             scaling = (numbers.statistics[term]["center"], numbers.scale(term)) if is_number else (None, None)
             terms.append((term, *scaling, coefficient))

@@ -1,16 +1,27 @@
-"""The figures behind histograms, box plots and density curves."""
+"""The figures behind histograms, box plots and density curves.
+
+Nulls are ignored throughout. Histograms and density curves read their rows twice, so those should be stored.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlework.operators.distribution import BEYOND_FENCES, Distribution, count_values
+from axlework.execution import broadcast_if_small
+from axlework.operators.distribution import with_group_quantiles
+from axlework.operators.order_statistics import FENCE_FACTOR, FENCE_TOLERANCE, QUARTILES
 
 # A density curve reaches this many bandwidths past the data.
 CURVE_MARGIN = 3
-# Beyond this many bandwidths a value adds less than 1e-17 of its peak to the curve.
-KERNEL_REACH = 9
+# Values within one such part of a bandwidth enter a curve by their mean, which moves it by under 0.01%.
+CELLS_PER_BANDWIDTH = 64
+
+
+def _with_group_figures(rows: DataFrame, keys: Sequence[str], value: Column, *figures: str) -> DataFrame:
+    """Each ``value`` beside some aggregates over its group."""
+    values = rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
+    return values.join(broadcast_if_small(values.groupBy(*keys).agg(*map(F.expr, figures))), list(keys))
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) -> DataFrame:
@@ -18,15 +29,17 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) ->
 
     The last bin holds its upper edge. A constant group gets a range of 0.5 to either side.
     """
-    counts = Distribution.of(rows.where(value.isNotNull()), keys, value).table
-    ranged = counts.overall(least=F.min("value"), most=F.max("value")).derive(
-        first_edge=F.expr("if(least = most, least - 0.5D, least)"),
-        extent=F.expr("if(least = most, 1D, most - least)"),
+    ranged = _with_group_figures(
+        rows,
+        keys,
+        value,
+        "min(value) - if(min(value) = max(value), 0.5D, 0D) AS first_edge",
+        "if(min(value) = max(value), 1D, max(value) - min(value)) AS extent",
     )
     place = F.expr(f"int(least(floor({bins} * (value - first_edge) / extent), {bins - 1})) AS place")
     filled = (
-        ranged.rows.groupBy(*keys, "first_edge", "extent", place)
-        .agg(F.expr("sum(weight) AS n"))
+        ranged.groupBy(*keys, "first_edge", "extent", place)
+        .agg(F.expr("count(1) AS n"))
         .groupBy(*keys, "first_edge", "extent")
         .agg(F.expr("map_from_entries(collect_list(struct(place, n))) AS filled"))
     )
@@ -39,50 +52,39 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) ->
     )
 
 
-def box_plot(distribution: Distribution) -> DataFrame:
+def box_plot(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Per group: quartiles, whiskers at the outermost values within the fences, and the outlier count."""
-    inside = f"if({BEYOND_FENCES}, NULL, value)"
-    return distribution.with_fences().per_group(
-        "n",
-        "q1",
-        "median",
-        "q3",
-        whisker_low=F.expr(f"min(least({inside}, q1))"),
-        whisker_high=F.expr(f"max(greatest({inside}, q3))"),
-        outliers=count_values(BEYOND_FENCES),
+    reach = f"({FENCE_FACTOR}D * (q3 - q1) + {FENCE_TOLERANCE})"
+    return (
+        with_group_quantiles(rows, keys, value, QUARTILES)
+        .withColumn("inside", F.expr(f"if(value BETWEEN q1 - {reach} AND q3 + {reach}, value, NULL)"))
+        .groupBy(*keys, "n", *QUARTILES)
+        .agg(
+            F.expr("least(min(inside), q1) AS whisker_low"),
+            F.expr("greatest(max(inside), q3) AS whisker_high"),
+            F.expr("sum(if(inside IS NULL, weight, 0)) AS outliers"),
+        )
     )
 
 
-def density_curves(distribution: Distribution, points: int) -> DataFrame:
+def density_curves(rows: DataFrame, keys: Sequence[str], value: Column, points: int) -> DataFrame:
     """Per group, a Gaussian kernel density with Scott's bandwidth at ``points`` equally spaced places.
 
-    Each distinct value contributes only to the points in its reach, of which there are fewer the more
-    data there is. The largest value visits all points, so that none is left out of the curve. Constant
+    Values are first merged into narrow cells, so the kernel is evaluated per cell and not per row. Constant
     groups have no curve.
     """
-    keys = distribution.table.keys
-    values = (
-        distribution.with_moments()
-        .table.rows.where("value IS NOT NULL AND min_value < max_value")
-        .groupBy(*keys, "value", "n", "min_value", "max_value", F.expr("std * pow(n, -0.2D) AS bandwidth"))
-        .agg(F.expr("sum(weight) AS weight"))
-        .selectExpr(
-            "*",
-            f"min_value - {CURVE_MARGIN} * bandwidth AS first_x",
-            f"(max_value - min_value + {2 * CURVE_MARGIN} * bandwidth) / {points - 1} AS step",
-            f"if(value = max_value, max_value - min_value, 0) + {KERNEL_REACH} * bandwidth AS reach",
-        )
+    bandwidth = "stddev_samp(value) * pow(count(value), -0.2D) AS bandwidth"
+    cells = (
+        _with_group_figures(rows, keys, value, "min(value) AS least", "max(value) AS most", bandwidth)
+        .where("least < most")
+        .groupBy(*keys, "least", "most", "bandwidth", F.expr(f"floor((value - least) / bandwidth * {CELLS_PER_BANDWIDTH})"))
+        .agg(F.expr("avg(value) AS centre"), F.expr("count(1) AS weight"))
     )
-    in_reach = f"""sequence(
-        int(greatest(floor((value - reach - first_x) / step), 0)),
-        int(least(ceil((value + reach - first_x) / step), {points - 1})))"""
+    step = f"(most - least + {2 * CURVE_MARGIN} * bandwidth) / {points - 1}"
+    kernel = "exp(-0.5D * pow((x - centre) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()))"
     return (
-        values.selectExpr("*", f"explode({in_reach}) AS point_no")
-        .withColumn("x", F.expr("first_x + point_no * step"))
+        cells.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
+        .withColumn("x", F.expr(f"least - {CURVE_MARGIN} * bandwidth + point_no * ({step})"))
         .groupBy(*keys, "point_no", "bandwidth", "x")
-        .agg(
-            F.expr(
-                "sum(weight / n * exp(-0.5D * pow((x - value) / bandwidth, 2))) / (bandwidth * sqrt(2 * pi()))"
-            ).alias("density")
-        )
+        .agg(F.expr(f"sum(weight * {kernel}) / sum(weight) AS density"))
     )

@@ -18,6 +18,11 @@ def keep_first(rows: DataFrame, identity: Sequence[str], id_column: str, carry:
     )
 
 
+def merge_kept(parts: DataFrame, identity: Sequence[str], id_column: str) -> DataFrame:
+    """From the ``keep_first`` results of several parts of a table, that of the whole."""
+    return parts.groupBy(*identity).agg(F.min(id_column).alias(id_column), F.expr("sum(copies) AS copies"))
+
+
 def distinct_with_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``, itself included."""
     return rows.groupBy(*rows.columns).agg(F.expr("count(1) AS copies"))

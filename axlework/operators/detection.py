@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlework.execution import broadcast_if_small, materialize, materialize_counted, shuffle_width
+from axlework.execution import materialize, materialize_counted, oversized_groups, shuffle_width
 from axlework.functions.boxes import home_tile, iou_sql, tiles_in_reach
 from axlework.functions.decisions import precision_recall_f1
 from axlework.functions.numbers import ratio_or_zero
@@ -103,11 +103,9 @@ def _by_fullness(
     crowded: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit one task and ``crowded`` to the others."""
-    sizes = rows.groupBy(*keys).count()
-    full, count = materialize_counted(sizes.where(F.col("count") > BOXES_PER_GROUP.get(rows.sparkSession)))
-    if count == 0:
+    full = oversized_groups(rows, keys, BOXES_PER_GROUP.get(rows.sparkSession))
+    if full is None:
         return ordinary(rows)
-    full = broadcast_if_small(full, count)
     return ordinary(rows.join(full, list(keys), "left_anti")).unionByName(
         crowded(rows.join(full, list(keys), "left_semi"))
     )

@@ -1,42 +1,16 @@
-"""Exact quantiles, moments and fences from one scan of the data.
+"""Frequency tables, and exact quantiles for any number of groups.
 
-Spark's ``percentile`` gathers all distinct values of a column in one task. Here the rows are reduced to
-a frequency table instead, whose cumulative counts are computed in blocks. Filling, clipping and scaling
-keep the order of values, so they are applied to that table too, and the statistics of every later
-cleaning stage need no further scan.
+For a few series whose quantiles a job needs as plain numbers, ``order_statistics`` is cheaper.
 """
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlework.execution import literal_table
 from axlework.operators.ordering import OrderedRows
 
-QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
-FENCE_FACTOR = 1.5
-# A value this close to a fence counts as on it, so that rounding noise makes no outliers.
-FENCE_TOLERANCE = 1e-9
-BEYOND_FENCES = f"(value < lower_fence - {FENCE_TOLERANCE} OR value > upper_fence + {FENCE_TOLERANCE})"
-
-
-def fences(factor: float = FENCE_FACTOR) -> dict[str, Column]:
-    """The interquartile fences from columns ``q1`` and ``q3``."""
-    return {
-        "lower_fence": F.expr(f"q1 - {factor}D * (q3 - q1)"),
-        "upper_fence": F.expr(f"q3 + {factor}D * (q3 - q1)"),
-    }
-
-
-def count_values(condition: str) -> Column:
-    """An aggregate over a frequency table: how many original values meet ``condition``."""
-    return F.expr(f"sum(if({condition}, weight, 0))")
-
 
 def melt(rows: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of ``columns``: ``column_name`` and ``value``, beside the columns in ``keep``."""
@@ -45,129 +19,39 @@ def melt(rows: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[s
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str], as_type: str) -> DataFrame:
-    """The frequency table of several columns: ``column_name``, ``value`` and ``weight``.
-
-    Every column has a row for the null value, of weight 0 if need be, so none vanishes from a report.
-    """
-    nulls = literal_table(
-        rows.sparkSession,
-        [(name, None, 0) for name in columns],
-        f"column_name string, value {as_type}, weight int",
-    )
-    cells = melt(rows, columns, as_type).withColumn("weight", F.lit(1)).union(nulls)
-    return cells.groupBy("column_name", "value").agg(F.expr("sum(weight) AS weight"))
+    """How often each non-null value of several columns occurs: ``column_name``, ``value`` and ``n``."""
+    cells = melt(rows, columns, as_type).where("value IS NOT NULL")
+    return cells.groupBy("column_name", "value").agg(F.expr("count(1) AS n"))
 
 
-@dataclass(frozen=True)
-class Distribution:
-    """A frequency table per group, with the group's statistics repeated on each of its rows.
+def with_group_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, Fraction]) -> DataFrame:
+    """Each group's distinct ``value``s with their ``weight``, the group's size ``n`` and its named quantiles.
 
-    A row stands for ``weight`` equal values; ``upto`` counts the values up to and with them. ``n`` and
-    ``missing`` count the group's values and nulls. Nulls are one row whose ``value`` is null.
+    Quantiles interpolate linearly and ignore nulls. Ranks are worked out in integers, so none is off by one.
     """
-
-    table: OrderedRows
-
-    @classmethod
-    def of_counts(cls, counts: DataFrame, keys: Sequence[str]) -> Distribution:
-        """From one row per group and ``value``, with its ``weight``."""
-        given = F.expr("if(value IS NULL, 0, weight)")
-        ordered = OrderedRows.by_value(counts, keys, [F.col("value")]).running(upto=(F.sum, given))
-        return cls(ordered.overall(n=F.sum(given), missing=count_values("value IS NULL")))
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], value: Column) -> Distribution:
-        """The distribution of ``value`` in each group of non-null ``keys``."""
-        counts = rows.groupBy(*keys, value.cast("double").alias("value")).agg(F.expr("count(1) AS weight"))
-        return cls.of_counts(counts, keys)
-
-    @classmethod
-    def of_columns(cls, rows: DataFrame, columns: Sequence[str]) -> Distribution:
-        """The distributions of numeric columns, keyed by ``column_name``."""
-        return cls.of_counts(value_counts(rows, columns, "double"), ["column_name"])
-
-    def only(self, columns: Sequence[str]) -> Distribution:
-        return Distribution(self.table.where(F.col("column_name").isin(*columns)))
-
-    def derive(self, **statistics: Column) -> Distribution:
-        return Distribution(self.table.derive(**statistics))
-
-    def with_quantiles(self, **shares: Fraction) -> Distribution:
-        """Add linearly interpolated quantiles. Ranks are worked out in integers, so none is off by one."""
-        neighbours, quantiles = {}, {}
-        for name, share in shares.items():
-            scaled_rank, steps = f"((n - 1) * {share.numerator})", share.denominator
-            below, above = f"_below_{name}", f"_above_{name}"
-            neighbours[below] = F.expr(f"min(if(upto * {steps} > {scaled_rank}, value, NULL))")
-            neighbours[above] = F.expr(f"min(if((upto - 1) * {steps} >= {scaled_rank}, value, NULL))")
-            quantiles[name] = F.expr(f"{below} + ({above} - {below}) * ({scaled_rank} % {steps} / {steps})")
-        return Distribution(self.table.overall(**neighbours).derive(**quantiles))
-
-    def with_fences(self, factor: float = FENCE_FACTOR) -> Distribution:
-        """Add ``q1``, ``median``, ``q3``, ``iqr``, ``lower_fence`` and ``upper_fence``."""
-        return self.with_quantiles(**QUARTILES).derive(iqr=F.expr("q3 - q1"), **fences(factor))
-
-    def with_moments(self) -> Distribution:
-        """Add ``min_value``, ``max_value``, ``mean``, ``std`` (sample), ``std_pop`` and adjusted ``skewness``.
-
-        Deviations are taken from the mean, and a constant group has a spread of exactly 0.
-        """
-        centred = self.table.overall(
-            min_value=F.min("value"), max_value=F.max("value"), _sum=F.expr("sum(value * weight)")
-        ).derive(mean=F.expr("if(min_value = max_value, min_value, try_divide(_sum, n))"))
-        powers = centred.overall(
-            _squares=F.expr("sum(weight * pow(value - mean, 2))"),
-            _cubes=F.expr("sum(weight * pow(value - mean, 3))"),
-        )
-        return Distribution(powers).derive(
-            std=F.expr("sqrt(try_divide(_squares, n - 1))"),
-            std_pop=F.expr("sqrt(try_divide(_squares, n))"),
-            skewness=F.expr(
-                """CASE WHEN n < 3 THEN NULL WHEN _squares = 0 THEN 0D
-                   ELSE _cubes / pow(_squares, 1.5D) * n * sqrt(n - 1) / (n - 2) END"""
-            ),
-        )
-
-    def filled(self, columns: Sequence[str] | None = None) -> Distribution:
-        """The distribution after nulls got the median, which is kept as ``fill``."""
-        known = self.with_quantiles(fill=Fraction(1, 2))._restricted(columns, "fill")
-        return known.derive(
-            value=F.expr("coalesce(value, fill)"),
-            upto=F.expr(
-                """CASE WHEN value >= fill THEN upto + missing
-                   WHEN value IS NULL THEN n DIV 2 + missing ELSE upto END"""
-            ),
-            n=F.expr("if(fill IS NULL, n, n + missing)"),
-            missing=F.expr("if(fill IS NULL, missing, 0)"),
-        )
-
-    def clipped(self, columns: Sequence[str] | None = None, factor: float = FENCE_FACTOR) -> Distribution:
-        """The distribution after clipping to its fences, which are kept; ``capped`` marks what moved."""
-        fenced = self.with_fences(factor)._restricted(columns, "lower_fence", "upper_fence")
-        return fenced.derive(
-            capped=F.expr(BEYOND_FENCES),
-            value=F.expr("if(value IS NULL, NULL, least(greatest(value, lower_fence), upper_fence))"),
-        )
-
-    def per_group(self, *statistics: str, **aggregates: Column) -> DataFrame:
-        """One row per group, with the named ``statistics`` and ``aggregates`` over its frequency table."""
-        return self.table.rows.groupBy(*self.table.keys).agg(
-            *(F.expr(f"max({name}) AS {name}") for name in statistics),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-
-    def _restricted(self, columns: Sequence[str] | None, *statistics: str) -> Distribution:
-        """Blank ``statistics`` outside ``columns``, which turns the step that uses them off there."""
-        if columns is None:
-            return self
-        chosen = F.col("column_name").isin(*columns)
-        return self.derive(**{name: F.when(chosen, F.col(name)) for name in statistics})
+    values = rows.select(*keys, value.cast("double").alias("value")).where("value IS NOT NULL")
+    counts = values.groupBy(*keys, "value").agg(F.expr("count(1) AS weight"))
+    neighbours, quantiles = {}, {}
+    for name, share in shares.items():
+        scaled_rank, steps = f"((n - 1) * {share.numerator})", share.denominator
+        below, above = f"_below_{name}", f"_above_{name}"
+        neighbours[below] = F.expr(f"min(if(upto * {steps} > {scaled_rank}, value, NULL))")
+        neighbours[above] = F.expr(f"min(if((upto - 1) * {steps} >= {scaled_rank}, value, NULL))")
+        quantiles[name] = F.expr(f"{below} + ({above} - {below}) * ({scaled_rank} % {steps} / {steps})")
+    return (
+        OrderedRows.by_value(counts, keys, [F.col("value")])
+        .running(upto=(F.sum, F.col("weight")))
+        .overall(n=F.sum("weight"))
+        .overall(**neighbours)
+        .derive(**quantiles)
+        .rows.select(*keys, "value", "weight", "n", *shares)
+    )
 
 
 def quantile_edges(rows: DataFrame, keys: Sequence[str], value: Column, buckets: int) -> DataFrame:
     """Per group, the ascending distinct ``edges`` of equally filled buckets, both extremes included."""
     shares = {f"edge_{i}": Fraction(i, buckets) for i in range(buckets + 1)}
-    edges = Distribution.of(rows, keys, value).with_quantiles(**shares).per_group(*shares)
+    edges = with_group_quantiles(rows, keys, value, shares).select(*keys, *shares).distinct()
     return edges.select(*keys, F.array_distinct(F.array(*shares)).alias("edges"))
 
 

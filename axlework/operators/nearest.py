@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlework.execution import broadcast_if_small, concurrently, materialize, materialize_counted, shuffle_width
+from axlework.execution import broadcast_if_small, concurrently, materialize, oversized_groups, shuffle_width
 from axlework.kernels.nearest import attach_nearest, attach_pieces_in_reach
 from axlework.limits import POINTS_PER_GROUP, VERTICES_PER_GROUP
 from axlework.operators.ranking import top_per_group, with_rank
@@ -27,25 +27,27 @@ def nearest_vertex_join(
     Points have ``x`` and ``y``. Vertices have ``vertex_x``, ``vertex_y`` and ``idx``, which breaks ties;
     they are read more than once. ``census`` is a cheaper superset of the points, used to find busy keys.
     """
-    sizes = vertices.groupBy(key).count().where(F.col("count") > VERTICES_PER_GROUP.get(points.sparkSession))
-    salts, (long_routes, count) = concurrently(
-        points.sparkSession,
-        [lambda: _salts(points if census is None else census, [key]), lambda: materialize_counted(sizes)],
+    spark = points.sparkSession
+    busy, long_routes = concurrently(
+        spark,
+        [
+            lambda: _busy(points if census is None else census, [key]),
+            lambda: oversized_groups(vertices, [key], VERTICES_PER_GROUP.get(spark)),
+        ],
     )
-    if count == 0:
-        return _nearest_in_group(points, vertices, [key], point_id, salts)
-    long_routes = broadcast_if_small(long_routes, count)
+    if long_routes is None:
+        return _nearest_in_group(points, vertices, [key], point_id, busy)
     on_short, on_long = (
         [rows.join(long_routes, key, how) for rows in (points, vertices)] for how in ("left_anti", "left_semi")
     )
-    return _nearest_in_group(*on_short, [key], point_id, salts).unionByName(_nearest_by_piece(*on_long, key, point_id))
+    return _nearest_in_group(*on_short, [key], point_id, busy).unionByName(_nearest_by_piece(*on_long, key, point_id))
 
 
 def _nearest_in_group(
-    points: DataFrame, vertices: DataFrame, keys: list[str], point_id: Sequence[str], salts: DataFrame
+    points: DataFrame, vertices: DataFrame, keys: list[str], point_id: Sequence[str], busy: DataFrame | None
 ) -> DataFrame:
     added = [name for name in vertices.columns if name not in keys]
-    return _meet(points, vertices, keys, point_id, salts, attach_nearest, added)
+    return _meet(points, vertices, keys, point_id, busy, attach_nearest, added)
 
 
 def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id: Sequence[str]) -> DataFrame:
@@ -60,9 +62,9 @@ def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id
     )
     points = materialize(points)
     visits = materialize(
-        _meet(points, directory, [key], point_id, _salts(points, [key]), attach_pieces_in_reach, ["piece"])
+        _meet(points, directory, [key], point_id, _busy(points, [key]), attach_pieces_in_reach, ["piece"])
     )
-    per_piece = _nearest_in_group(visits, pieces, [key, "piece"], point_id, _salts(visits, [key, "piece"]))
+    per_piece = _nearest_in_group(visits, pieces, [key, "piece"], point_id, _busy(visits, [key, "piece"]))
     squared_distance = F.expr("(x - vertex_x) * (x - vertex_x) + (y - vertex_y) * (y - vertex_y)")
     return top_per_group(per_piece, point_id, [squared_distance, F.col("idx")], 1, "_place").drop("piece", "_place")
 
@@ -89,10 +91,16 @@ def _cut_into_pieces(vertices: DataFrame, key: str) -> DataFrame:
     return ranked.selectExpr(*vertices.columns, piece)
 
 
-def _salts(points: DataFrame, keys: list[str]) -> DataFrame:
-    """For the keys with more points than fit one group, the number of groups that they need."""
-    needed = F.ceil(F.count(F.lit(1)) / POINTS_PER_GROUP.get(points.sparkSession))
-    return broadcast_if_small(points.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1"))
+def _busy(points: DataFrame, keys: list[str]) -> DataFrame | None:
+    return oversized_groups(points, keys, POINTS_PER_GROUP.get(points.sparkSession))
+
+
+def _with_salts(rows: DataFrame, keys: list[str], busy: DataFrame | None) -> DataFrame:
+    """Add ``_salts``: over how many groups the points of the row's key are spread."""
+    if busy is None:
+        return rows.withColumn("_salts", F.lit(1))
+    needed = F.expr(f"coalesce(ceil(count / {POINTS_PER_GROUP.get(rows.sparkSession)}), 1)")
+    return rows.join(busy, keys, "left").withColumn("_salts", needed).drop("count")
 
 
 def _meet(
@@ -100,7 +108,7 @@ def _meet(
     partners: DataFrame,
     keys: list[str],
     point_id: Sequence[str],
-    salts: DataFrame,
+    busy: DataFrame | None,
     kernel: Callable,
     added: Sequence[str],
 ) -> DataFrame:
@@ -108,10 +116,10 @@ def _meet(
     group = [*keys, "_salt"]
     width = shuffle_width(points.sparkSession)
     salted_points, copied_partners = (
-        rows.join(salts, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts").repartition(width, *group)
+        _with_salts(rows, keys, busy).withColumn("_salt", F.expr(salt)).drop("_salts").repartition(width, *group)
         for rows, salt in (
-            (points, f"pmod(xxhash64({', '.join(point_id)}), coalesce(_salts, 1))"),
-            (partners, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
+            (points, f"pmod(xxhash64({', '.join(point_id)}), _salts)"),
+            (partners, "explode(sequence(0L, _salts - 1))"),
         )
     )
     schema = StructType([*salted_points.schema, *(partners.schema[name] for name in added)]).toNullable()

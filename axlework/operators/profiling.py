@@ -1,12 +1,15 @@
 """Column profiles, missing-value counts, frequent values and correlations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from axlework.operators.distribution import BEYOND_FENCES, QUARTILES, Distribution, count_values, value_counts
+from axlework.execution import concurrently
+from axlework.functions.numbers import double_sql
+from axlework.operators.distribution import value_counts
+from axlework.operators.order_statistics import FENCE_TOLERANCE, QUARTILES, SortedValues, sorted_columns
 from axlework.operators.ordering import OrderedRows
 from axlework.operators.ranking import top_per_group
 
@@ -21,67 +24,134 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def per_column(rows: DataFrame, aggregates: dict[str, dict[str, Column]]) -> DataFrame:
-    """Run ``{column: {statistic: aggregate}}`` in one pass and return one row per ``column_name``."""
-    records = [
-        F.struct(F.lit(column).alias("column_name"), *(value.alias(name) for name, value in statistics.items()))
-        for column, statistics in aggregates.items()
-    ]
-    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
+def per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Run ``{column: {statistic: SQL aggregate}}`` in one pass and return one row per ``column_name``."""
 
+    def record(statistics: Mapping[str, str]) -> str:
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})"
 
-def numeric_summary(distribution: Distribution, **aggregates: Column) -> DataFrame:
-    """Per group: ``n``, ``missing``, mean, sample deviation, extremes and exact quartiles."""
-    return distribution.with_quantiles(**QUARTILES).with_moments().per_group("n", "missing", *SUMMARY, **aggregates)
+    records = rows.agg(F.expr(f"array({', '.join(map(record, aggregates.values()))}) AS records"))
+    named = F.explode(F.map_from_arrays(F.lit(list(aggregates)), "records")).alias("column_name", "record")
+    return records.select(named).select("column_name", "record.*")
+
+
+def constants(**values: float | None) -> dict[str, str]:
+    """Figures that are known already, to stand among the aggregates of ``per_column``."""
+    return {name: double_sql(value) for name, value in values.items()}
+
+
+def _counts(column: str) -> dict[str, str]:
+    return {"n": f"count(`{column}`)", "missing": f"count(1) - count(`{column}`)"}
+
+
+def summary(column: str, values: SortedValues) -> dict[str, str]:
+    """Aggregates for the mean, sample deviation, extremes and exact quartiles of a numeric column."""
+    return {
+        "mean": f"avg(`{column}`)",
+        "std": f"stddev_samp({f'0 * `{column}`' if values.is_constant else f'`{column}`'})",
+        **constants(min_value=values.quantile(0), **values.quartiles, max_value=values.quantile(1)),
+    }
+
+
+def skewness(column: str, values: SortedValues) -> str:
+    """An aggregate for the bias-adjusted skewness: null below three values, and 0 for a constant column."""
+    if values.n < 3 or values.is_constant:
+        return double_sql(None if values.n < 3 else 0)
+    return f"skewness(`{column}`) * sqrt({values.n}D * {values.n - 1}) / {values.n - 2}"
+
+
+def beyond_fences(column: str, values: SortedValues) -> str:
+    """SQL for whether a row's value of ``column`` lies beyond the fences of ``values``."""
+    lower, upper = map(double_sql, values.fences())
+    return f"(`{column}` < {lower} - {FENCE_TOLERANCE} OR `{column}` > {upper} + {FENCE_TOLERANCE})"
+
+
+def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column of a stored table: ``n``, ``missing`` and its ``summary``."""
+    found = sorted_columns(rows, columns)
+    return per_column(rows, {name: {**_counts(name), **summary(name, values)} for name, values in found.items()})
+
+
+def outlier_report(rows: DataFrame, columns: Mapping[str, SortedValues]) -> DataFrame:
+    """Per column, the interquartile fences and how many values lie beyond them."""
+
+    def statistics(name: str, values: SortedValues) -> dict[str, str]:
+        (q1, _, q3), (lower, upper) = values.quartiles.values(), values.fences()
+        return {
+            "n": f"count(`{name}`)",
+            **constants(q1=q1, q3=q3, iqr=values.iqr, lower_fence=lower, upper_fence=upper),
+            "outlier_count": f"count_if({beyond_fences(name, values)})",
+        }
+
+    report = per_column(rows, {name: statistics(name, values) for name, values in columns.items()})
+    return report.withColumn("outlier_pct", F.expr("100 * outlier_count / greatest(n, 1)"))
+
+
+def column_box_plots(rows: DataFrame, columns: Mapping[str, SortedValues]) -> DataFrame:
+    """Per column: quartiles, whiskers at the outermost values within the fences, and the outlier count."""
+
+    def statistics(name: str, values: SortedValues) -> dict[str, str]:
+        quartiles, inside = constants(**values.quartiles), f"if({beyond_fences(name, values)}, NULL, `{name}`)"
+        return {
+            "n": f"count(`{name}`)",
+            **quartiles,
+            "whisker_low": f"least(min({inside}), {quartiles['q1']})",
+            "whisker_high": f"greatest(max({inside}), {quartiles['q3']})",
+            "outliers": f"count_if({beyond_fences(name, values)})",
+        }
+
+    return per_column(rows, {name: statistics(name, values) for name, values in columns.items()})
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row per column: missing and distinct values, and for numbers zeros, negatives and a summary."""
+    """Per column of a stored table: missing and distinct values, and for numbers zeros, negatives and a summary."""
     numbers = numeric_columns(rows)
-    texts = [name for name in rows.columns if name not in numbers]
-    counts = {"n_rows": F.sum("weight"), "n_distinct": F.count("value")}
-    summaries = []
-    if numbers:
-        signs = {"zeros": count_values("value = 0"), "negatives": count_values("value < 0")}
-        summary = numeric_summary(Distribution.of_columns(rows, numbers), **counts, **signs)
-        summaries.append(summary.withColumn("kind", F.lit("number")))
-    if texts:
-        summary = value_counts(rows, texts, "string").groupBy("column_name")
-        summaries.append(
-            summary.agg(
-                count_values("value IS NULL").alias("missing"),
-                *(count.alias(name) for name, count in counts.items()),
-            ).selectExpr(
-                "*",
-                "'text' AS kind",
-                *(f"bigint(NULL) AS {name}" for name in ("n", "zeros", "negatives")),
-                *(f"double(NULL) AS {name}" for name in SUMMARY),
-            )
-        )
-    combined = summaries[0] if len(summaries) == 1 else summaries[0].unionByName(summaries[1])
-    return combined.withColumn("missing_pct", F.expr("try_divide(100 * missing, n_rows)")).select(
-        "column_name", "kind", "n_rows", "missing", "missing_pct", "n_distinct", "zeros", "negatives", *SUMMARY
+
+    def distinct_counts(columns: list[str], as_type: str) -> dict[str, int]:
+        return dict(value_counts(rows, columns, as_type).groupBy("column_name").count().collect()) if columns else {}
+
+    ordered, distinct_numbers, distinct_texts = concurrently(
+        rows.sparkSession,
+        [
+            lambda: sorted_columns(rows, numbers) if numbers else {},
+            lambda: distinct_counts(numbers, "double"),
+            lambda: distinct_counts([name for name in rows.columns if name not in numbers], "string"),
+        ],
     )
+    distinct = distinct_numbers | distinct_texts
+
+    def statistics(name: str) -> dict[str, str]:
+        is_number, missing = name in numbers, _counts(name)["missing"]
+        return {
+            "kind": "'number'" if is_number else "'text'",
+            "n_rows": "count(1)",
+            "missing": missing,
+            "missing_pct": f"try_divide(100 * ({missing}), count(1))",
+            "n_distinct": f"{distinct.get(name, 0)}L",
+            "zeros": f"count_if(`{name}` = 0)" if is_number else "bigint(NULL)",
+            "negatives": f"count_if(`{name}` < 0)" if is_number else "bigint(NULL)",
+            **(summary(name, ordered[name]) if is_number else constants(**dict.fromkeys(SUMMARY))),
+        }
+
+    return per_column(rows, {name: statistics(name) for name in rows.columns})
 
 
-def approximate_quartiles(column: str) -> dict[str, Column]:
+def approximate_quartiles(column: str) -> dict[str, str]:
     """Aggregates for ``q1``, ``median`` and ``q3`` from one mergeable sketch; each is a value of the column."""
-    sketch = F.expr(f"percentile_approx(double(`{column}`), array(0.25D, 0.5D, 0.75D), {QUANTILE_ACCURACY})")
-    return {name: sketch[place] for place, name in enumerate(QUARTILES)}
+    sketch = f"percentile_approx(double(`{column}`), array(0.25D, 0.5D, 0.75D), {QUANTILE_ACCURACY})"
+    return {name: f"{sketch}[{place}]" for place, name in enumerate(QUARTILES)}
 
 
 def approximate_profile(rows: DataFrame) -> DataFrame:
     """Exact counts with sketched distinct counts and quartiles: one scan, and no shuffle of values."""
     numbers = numeric_columns(rows)
-    no_quartiles = dict.fromkeys(QUARTILES, F.expr("double(NULL)"))
 
-    def statistics(name: str) -> dict[str, Column]:
+    def statistics(name: str) -> dict[str, str]:
         hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
         return {
-            "n": F.count(name),
-            "missing": F.expr(f"count(1) - count(`{name}`)"),
-            "approx_distinct": F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"),
-            **(approximate_quartiles(name) if name in numbers else no_quartiles),
+            **_counts(name),
+            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))",
+            **(approximate_quartiles(name) if name in numbers else constants(**dict.fromkeys(QUARTILES))),
         }
 
     return per_column(rows, {name: statistics(name) for name in rows.columns})
@@ -89,26 +159,14 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its ``missing`` values and their share ``pct`` of the rows, 0 without rows."""
-    nulls = ", ".join(f"count(1) - count(`{name}`)" for name in columns)
-    counted = rows.selectExpr("count(1) AS n_rows", f"array({nulls}) AS nulls")
-    return counted.select(
-        "n_rows", F.explode(F.map_from_arrays(F.lit(list(columns)), "nulls")).alias("column_name", "missing")
-    ).selectExpr("column_name", "missing", "100 * missing / greatest(n_rows, 1) AS pct")
+    counted = per_column(rows, {name: _counts(name) for name in columns})
+    return counted.selectExpr("column_name", "missing", "100 * missing / greatest(n + missing, 1) AS pct")
 
 
 def top_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
     """The ``k`` most frequent non-null values of each column, ties by code point."""
-    counts = value_counts(rows, columns, "string").where("value IS NOT NULL")
-    top = top_per_group(counts, ["column_name"], [F.desc("weight"), F.col("value")], k)
-    return top.selectExpr("column_name", "rank", "value", "weight AS n")
-
-
-def outlier_report(distribution: Distribution) -> DataFrame:
-    """Per group, the interquartile fences and how many values lie beyond them."""
-    report = distribution.with_fences().per_group(
-        "n", "q1", "q3", "iqr", "lower_fence", "upper_fence", outlier_count=count_values(BEYOND_FENCES)
-    )
-    return report.withColumn("outlier_pct", F.expr("100 * outlier_count / greatest(n, 1)"))
+    top = top_per_group(value_counts(rows, columns, "string"), ["column_name"], [F.desc("n"), F.col("value")], k)
+    return top.select("column_name", "rank", "value", "n")
 
 
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -8,19 +8,21 @@ each row then compares its own hash with those.
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import accumulate
 from math import ceil
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from axlework.errors import DataError
-from axlework.execution import collect_bounded
+from axlework.execution import collect_bounded, materialize
 from axlework.functions.hashing import SEED, shuffle_key
-from axlework.operators.distribution import quantile_bucket, quantile_edges
+from axlework.functions.planning import once
+from axlework.operators.distribution import quantile_bucket
+from axlework.operators.order_statistics import sorted_columns
 
 FIFTH = Fraction(1, 5)
 
@@ -42,6 +44,10 @@ class Split:
     def side(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == name)
 
+    def stored(self) -> Self:
+        """The split written out, so that the many passes of a training job need not hash every id again."""
+        return replace(self, rows=materialize(self.rows))
+
 
 class _Place(NamedTuple):
     """A key that is known to be number ``offset`` among the ``size`` keys starting with ``prefix``."""
@@ -108,8 +114,9 @@ def three_way(rows: DataFrame, id_column: str, stratum: str, share: Fraction = F
 
 def with_quantile_strata(rows: DataFrame, target: str, strata: int) -> DataFrame:
     """Add ``stratum``, the quantile bucket of a numeric target, so that it can be stratified like a class."""
-    found = quantile_edges(rows.withColumn("_target", F.lit(target)), ["_target"], F.col(target), strata).first()
-    edges = F.lit(found.edges if found else [0.0])
+    shares = [Fraction(edge, strata) for edge in range(strata + 1)]
+    values = sorted_columns(rows, [target], shares)[target]
+    edges = F.lit(sorted(set(map(values.quantile, shares))) if values.n else [0.0])
     return rows.withColumn("stratum", quantile_bucket(F.col(target), edges, strata))
 
 
@@ -155,7 +162,7 @@ def _cut(
     for part, size in runs:
         sizes[part] += size
     lookup = _search_expression(last_keys, [part for part, _ in runs]) if runs else "0"
-    return keyed.withColumn("_part", F.expr(lookup)).drop("_key"), sizes
+    return keyed.withColumn("_part", once(F.expr(lookup))).drop("_key"), sizes
 
 
 def _count_prefixes(keyed: DataFrame, length: int, bound: int) -> list[tuple[str, int]]:

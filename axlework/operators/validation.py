@@ -58,8 +58,8 @@ def require_rows(rows: DataFrame) -> None:
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
-    """A row's reasons for quarantine: ``column:rule`` for each rule that it breaks."""
-    return F.array_compact(F.array(*(F.when(rule.offences, f"{rule.column}:{rule.name}") for rule in rules)))
+    """A row's reasons for quarantine: ``column:rule`` for each rule that it breaks, or an empty text."""
+    return F.concat_ws(", ", *(F.when(rule.offences, f"{rule.column}:{rule.name}") for rule in rules))
 
 
 def violation_report(rows: DataFrame, rules: Sequence[Rule], id_column: str, examples: int = 5) -> DataFrame:

@@ -5,11 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, materialize
 from axlework.functions import json
 from axlework.functions.planning import once
 from axlework.plans.requests import distinct_requests, with_body
-from axlework.sources.output import job_output
+from axlework.sources.output import ACCEPTED, QUARANTINED, job_output
 from axlework.sources.tables import Source, load
 
 
@@ -71,9 +70,7 @@ def judge(requests: DataFrame) -> DataFrame:
 def fleet_request_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write valid price requests as a typed table, and quarantine the others with every reason."""
     judged = judge(load(spark, source, "scoring_requests"))
-    judged = materialize(judged.withColumn("payload", F.expr("if(accepted, NULL, payload)")))
-    accepted = judged.where("accepted").select("request_id", "received_at", *FIELDS)
-    rejected = judged.where("NOT accepted").select("request_id", "received_at", "payload", "errors")
+    kept = judged.withColumn("payload", F.expr("if(accepted, NULL, payload)"))
     with job_output(spark, output) as out:
-        concurrently(spark, [lambda: out.table("accepted", accepted), lambda: out.table("quarantine", rejected)])
-    return judged.drop("received_at", "payload")
+        written = out.screened_table("requests", kept, F.expr(f"if(accepted, '{ACCEPTED}', '{QUARANTINED}')"))
+    return written.select("request_id", "accepted", "errors", *FIELDS)

@@ -10,9 +10,10 @@ from axlework import __version__
 from axlework.errors import DataError
 from axlework.execution import concurrently, literal_table
 from axlework.functions.hashing import SEED
-from axlework.ml import candidates, training
+from axlework.ml import training
 from axlework.ml.preprocessing import PlainFeatures
 from axlework.ml.store import save_model
+from axlework.ml.trees import Forest
 from axlework.operators import regression_metrics, splits
 from axlework.plans.fleet import dataset
 from axlework.sources.output import job_output
@@ -21,12 +22,13 @@ from axlework.sources.tables import Source
 PURPOSE = "fleet price"
 TREES = 100
 DEPTH = 8
+INPUT_SHARE = 0.6
 
 # A run small enough for a quick check, or to start a service that has no model yet.
 SMOKE_ROWS = 600
 SMOKE_TREES = 30
 
-TASK = training.Task("row_id", dataset.TARGET, PlainFeatures(dataset.FEATURES), sort_by=["vehicle_age", "engine_cc"])
+TASK = training.Task("row_id", dataset.TARGET, PlainFeatures(dataset.FEATURES))
 
 LEDGER_SCHEMA = """
     run_id string, logged_at timestamp, model_type string, n_estimators int, random_state int, n_features int,
@@ -42,7 +44,7 @@ def tracked_run(spark: SparkSession, size: int, trees: int, output: str | None)
     """Train, test and export one forest, append the run to the ledger and return its record from there."""
     fleet = dataset.generate(spark, size)
     summary, split = concurrently(spark, [lambda: dataset.validate(fleet), lambda: splits.holdout(fleet, "row_id")])
-    models = training.fit(TASK, split.side("train"), {"forest": candidates.forest_regressor(trees, DEPTH)})
+    models = training.fit(TASK, split.side("train"), {"forest": Forest(trees, DEPTH, INPUT_SHARE)})
     tested = regression_metrics.metrics(training.predict(TASK, models, split.side("test")), []).first()
     metrics = {name: tested[name] for name in regression_metrics.MEASURES}
     if not all(value is not None and math.isfinite(value) for value in metrics.values()):

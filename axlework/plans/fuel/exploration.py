@@ -5,12 +5,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import materialize
+from axlework.execution import as_literal, concurrently, materialize
 from axlework.operators import charts, profiling
-from axlework.operators.distribution import Distribution, melt
-from axlework.plans.fuel.ingest import NUMBERS, judge, line_accounts, load_cars, usable
+from axlework.operators.distribution import melt
+from axlework.plans.fuel.ingest import NUMBERS, judge, line_accounts, load_cars, load_lines, stored_cars, usable
 from axlework.sources.output import job_output
-from axlework.sources.tables import Source, load
+from axlework.sources.tables import Source
 
 FACTORS = ["cylinders", "origin"]
 HISTOGRAM_BINS = 20
@@ -18,16 +18,22 @@ HISTOGRAM_BINS = 20
 
 def fuel_eda_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Summarise each numeric column: gaps, moments, exact quartiles and its correlation with mpg."""
-    judged = materialize(judge(load(spark, source, "fuel_lines")))
+    judged = materialize(judge(load_lines(spark, source)).drop("line_id", "car_name"))
     cars = usable(judged)
     with_target = profiling.correlations(cars, [(name, "mpg") for name in NUMBERS]).selectExpr(
         "column_a AS column_name", "correlation AS corr_with_mpg"
     )
-    summary = profiling.numeric_summary(Distribution.of_columns(cars, NUMBERS)).join(with_target, "column_name")
+    report, accounts = concurrently(
+        spark,
+        [
+            lambda: as_literal(profiling.numeric_summary(cars, NUMBERS).join(with_target, "column_name")),
+            lambda: line_accounts(judged),
+        ],
+    )
+    gaps = report.where("missing > 0").select("column_name", "missing").orderBy(F.desc("missing"), "column_name")
     with job_output(spark, output) as out:
-        report = out.report("summary", summary)
-        gaps = report.where("missing > 0").select("column_name", "missing").orderBy(F.desc("missing"), "column_name")
-        out.json("overview", {**line_accounts(judged), "missing_values": gaps})
+        out.csv("summary", report)
+        out.json("overview", {**accounts, "missing_values": gaps})
     return report
 
 
@@ -44,10 +50,10 @@ def fuel_boxplot_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Give the box-plot figures of mpg for each cylinder count and each origin."""
     levels = melt(load_cars(spark, source), FACTORS, "double", keep=["mpg"]).where("value IS NOT NULL")
     groups = levels.selectExpr("column_name AS factor", "value AS level", "mpg")
-    return charts.box_plot(Distribution.of(groups, ["factor", "level"], F.col("mpg")))
+    return charts.box_plot(groups, ["factor", "level"], F.col("mpg"))
 
 
 def fuel_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Give a twenty-bin histogram of each numeric column."""
-    cells = melt(load_cars(spark, source), NUMBERS, "double")
+    cells = melt(stored_cars(spark, source, NUMBERS), NUMBERS, "double")
     return charts.histogram(cells, ["column_name"], F.col("value"), HISTOGRAM_BINS)

@@ -4,12 +4,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import materialize
 from axlework.functions.numbers import plain_decimal
 from axlework.functions.planning import once
 from axlework.functions.text import words
 from axlework.ml.store import load_model
-from axlework.plans.fuel.ingest import FEATURES, load_cars, parse_lines
+from axlework.plans.fuel.ingest import FEATURES, load_lines, stored_cars
 from axlework.plans.fuel.training import PURPOSE, fit_and_save
 from axlework.plans.requests import distinct_requests
 from axlework.sources.files import read_csv
@@ -23,7 +22,7 @@ def _saved_model(spark: SparkSession, source: Source, location: str | None) -> P
     """The model at ``location``; without one, a model is first fitted on ``source`` and saved."""
     if location is None:
         with job_output(spark, None) as out:
-            location = fit_and_save(materialize(load_cars(spark, source).drop("car_name")), DEFAULT_CANDIDATE, out)
+            location = fit_and_save(stored_cars(spark, source), DEFAULT_CANDIDATE, out)
     return load_model(spark, location, PURPOSE).pipeline
 
 
@@ -58,7 +57,7 @@ def parse_specs(requests: DataFrame) -> DataFrame:
 
 def fuel_batch_scoring(spark: SparkSession, source: Source, model: str | None = None) -> DataFrame:
     """Predict mpg for every line of the raw file, however incomplete; its own mpg is never read."""
-    cars = parse_lines(load(spark, source, "fuel_lines")).drop("mpg")
+    cars = load_lines(spark, source).drop("mpg")
     scored = _saved_model(spark, source, model).transform(cars)
     return scored.selectExpr("line_id", "car_name", "score AS predicted_mpg")
 

@@ -1,17 +1,23 @@
 """The cleaning job and its reports.
 
-Gaps are filled first, then the skewed columns are capped. One frequency table of the feature columns
-serves every statistic of every stage, so the listings are parsed and deduplicated only once.
+Gaps are filled first, then the skewed columns are capped. Both steps keep values in order, so the quantiles
+of the parsed columns are found once and serve every later stage.
 """
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, materialize
+from axlework.execution import concurrently, literal_table, materialize
 from axlework.ml.preprocessing import CategoryEncoder, CategoryModel, NumericModel, NumericPreparer
 from axlework.operators import charts, profiling
 from axlework.operators.dedup import duplicate_totals
-from axlework.operators.distribution import Distribution, count_values
+from axlework.operators.distribution import melt
+from axlework.operators.order_statistics import SortedValues, sorted_columns
 from axlework.plans.listings.features import (
     CATEGORIES,
     IMPOSSIBLE,
@@ -19,10 +25,10 @@ from axlework.plans.listings.features import (
     NUMBERS,
     PARSED_COLUMNS,
     RAW_COLUMNS,
-    distinct_listings,
-    finish,
+    audit_totals,
+    load_audited_features,
     load_features,
-    row_accounts,
+    stored_features,
 )
 from axlework.plans.listings.leakage import write_leakage_check
 from axlework.plans.listings.profiles import SKEWED, outliers, write_profile
@@ -36,37 +42,48 @@ MAX_DENSE_COLUMNS = 1_000
 
 # The price is the target: it is capped, but never made up.
 CLEANER = NumericPreparer([*NUMBERS, "selling_price"], fill=NUMBERS, cap=SKEWED, scaler=None)
+SKEWED_CLEANER = NumericPreparer(SKEWED, fill=NUMBERS, cap=SKEWED, scaler=None)
 MATRIX_SCALER = NumericPreparer(NUMBERS, cap=NUMBERS, scaler="robust")
 FILLED = [*NUMBERS, *CATEGORIES]
 
 
+@dataclass(frozen=True)
+class Stage:
+    """Listings at some stage of cleaning, with the quantiles that their numeric columns have there."""
+
+    rows: DataFrame
+    columns: Mapping[str, SortedValues]
+
+    @classmethod
+    def of(cls, stored: DataFrame, columns: list[str]) -> Stage:
+        return cls(stored, sorted_columns(stored, columns))
+
+    def fit(self, preparer: NumericPreparer) -> NumericModel:
+        return preparer.fit_sorted(self.rows, self.columns)
+
+    def after(self, preparer: NumericPreparer) -> Stage:
+        """The next stage, which a preparer without a scaler leads to."""
+        return Stage(self.fit(preparer).transform(self.rows), preparer.unscaled(self.columns))
+
+
+@dataclass(frozen=True)
 class Cleaning:
-    """Everything that cleaning learns from materialized feature rows."""
+    """Everything that cleaning learns from stored feature rows."""
 
-    def __init__(self, features: DataFrame) -> None:
-        spark = features.sparkSession
-        self.features = features
-        self.distribution, categories = concurrently(
-            spark,
-            [
-                lambda: Distribution.of_columns(features, CLEANER.columns),
-                lambda: CategoryEncoder(CATEGORIES).fit(features),
-            ],
-        )
-        self.cleaned_distribution = CLEANER.prepared(self.distribution)
-        numbers, scaler = concurrently(
-            spark,
-            [
-                lambda: CLEANER.fit_distribution(self.distribution),
-                lambda: MATRIX_SCALER.fit_distribution(self.cleaned_distribution),
-            ],
+    parsed: Stage
+    capped: Stage
+    categories: CategoryModel
+
+    @classmethod
+    def learn(cls, features: DataFrame) -> Cleaning:
+        parsed, categories = concurrently(
+            features.sparkSession,
+            [lambda: Stage.of(features, CLEANER.columns), lambda: CategoryEncoder(CATEGORIES).fit(features)],
         )
-        self.categories: CategoryModel = categories
-        self.numbers: NumericModel = numbers
-        self.scaler: NumericModel = scaler
+        return cls(parsed, parsed.after(CLEANER), categories)
 
     def cleaned(self) -> DataFrame:
-        filled = self.numbers.transform(self.features).withColumns(self.categories.filled())
+        filled = self.capped.rows.withColumns(self.categories.filled())
         return filled.select("listing_id", "year", "selling_price", "km_driven", *MEASUREMENTS, "seats", *CATEGORIES)
 
     def column_names(self) -> list[str]:
@@ -75,12 +92,13 @@ class Cleaning:
     def matrix(self) -> DataFrame:
         """The model-ready matrix in sparse form: scaled numbers, and the one-hot columns that hold 1."""
         hot_names = ", ".join(f"concat('cat__{name}_', {name})" for name in CATEGORIES)
-        return self.categories.transform(self.scaler.transform(self.cleaned())).selectExpr(
+        scaled = self.capped.fit(MATRIX_SCALER).transform(self.cleaned())
+        return self.categories.with_positions(scaled, first=len(NUMBERS)).selectExpr(
             "listing_id",
             "selling_price",
             *(f"{name} AS num__{name}" for name in NUMBERS),
-            f"array_compact(array({hot_names})) AS hot_names",
-            f"transform(hot_positions, position -> position + {len(NUMBERS)}) AS hot_positions",
+            f"array_except(array({hot_names}), array(string(NULL))) AS hot_names",
+            "hot_positions",
             f"{len(self.column_names())} AS width",
         )
 
@@ -123,73 +141,69 @@ def missing_by_stage(listings: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def scaling_comparison(cleaned: Distribution) -> DataFrame:
+def scaling_comparison(cleaned: Stage) -> DataFrame:
     """Both scalers are linear, so their effect follows from the statistics of the column they scale."""
-    skewed = cleaned.only(SKEWED)
-    statistics = ("mean", "std", "std_pop", "median", "iqr")
-    as_cleaned, as_scaled = (
-        stage.with_fences().with_moments().per_group(*statistics) for stage in (skewed, skewed.filled().clipped())
-    )
-    variants = as_cleaned.selectExpr("*", "'raw' AS variant", "0D AS center", "1D AS spread").union(
-        as_scaled.selectExpr("*", "stack(2, 'standard', mean, std_pop, 'robust', median, iqr)")
-    )
-    scaled = {"mean": "mean - center", "std": "std", "median": "median - center", "iqr": "iqr"}
-    return variants.selectExpr(
+
+    def describe(stage: Stage) -> DataFrame:
+        aggregates = {
+            name: {"n": f"count({name})", **profiling.summary(name, stage.columns[name])} for name in SKEWED
+        }
+        return profiling.per_column(stage.rows, aggregates)
+
+    to_be_scaled = cleaned.after(NumericPreparer(SKEWED, cap=SKEWED, scaler=None))
+    scalers = "stack(2, 'standard', mean, coalesce(std * sqrt((n - 1) / greatest(n, 1)), 0), 'robust', median, q3 - q1)"
+    raw = describe(cleaned).selectExpr("*", "'raw' AS variant", "0D AS center", "1D AS spread")
+    centred = {"mean": "mean - center", "std": "std", "median": "median - center", "iqr": "q3 - q1"}
+    return raw.union(describe(to_be_scaled).selectExpr("*", scalers)).selectExpr(
         "column_name AS feature",
         "variant",
-        *(f"round(({value}) / if(spread = 0, 1, spread), {REPORT_DECIMALS}) AS {name}" for name, value in scaled.items()),
+        *(f"round(({sql}) / if(spread = 0, 1, spread), {REPORT_DECIMALS}) AS {name}" for name, sql in centred.items()),
     )
 
 
-def cleaning_report(distinct: DataFrame, cleaned: Distribution, raw_duplicates: int) -> DataFrame:
-    counts = {
-        **{(measure, "*"): count for measure, count in row_accounts().items()},
-        ("raw_duplicates", "*"): F.lit(raw_duplicates).cast("long"),
-        **{("impossible", name): F.expr(f"count_if({test})") for name, test in IMPOSSIBLE.items()},
-    }
-    for name in FILLED:
-        gaps = f"count_if({name} IS NULL OR {IMPOSSIBLE.get(name, 'false')})"
-        counts["filled", name] = F.expr(f"if({gaps} < count(1), {gaps}, 0)")
-    records = (
-        F.struct(F.lit(measure).alias("measure"), F.lit(column).alias("column_name"), count.alias("n"))
-        for (measure, column), count in counts.items()
-    )
-    capped = cleaned.only(SKEWED).per_group(moved=count_values("capped"))
-    return (
-        distinct.agg(F.array(*records).alias("records"))
-        .select(F.inline("records"))
-        .union(capped.selectExpr("'capped'", "column_name", "moved"))
-    )
+def cleaning_report(parsed: Stage, raw_duplicates: int) -> DataFrame:
+    """The counts of everything that cleaning changes, from one pass over audited feature rows."""
+    filled = {f"filled_{name}": f"if(count({name}) > 0, count_if({name} IS NULL), 0)" for name in FILLED}
+    capped = {}
+    for name in SKEWED:
+        values = parsed.columns[name].filled() if name in FILLED else parsed.columns[name]
+        capped[f"capped_{name}"] = f"count_if({profiling.beyond_fences(name, values)})"
+    totals = audit_totals(parsed.rows, **filled, **capped) | {"raw_duplicates": raw_duplicates}
+    of_rows = ("rows_loaded", "raw_duplicates", "duplicates_removed", "rows_final")
+    of_values = {"impossible": IMPOSSIBLE, "filled": FILLED, "capped": SKEWED}
+    records = [
+        *((measure, "*", totals[measure]) for measure in of_rows),
+        *((measure, name, totals[f"{measure}_{name}"]) for measure, names in of_values.items() for name in names),
+    ]
+    return literal_table(parsed.rows.sparkSession, records, "measure string, column_name string, n bigint")
 
 
-def _cleaned_skewed(features: DataFrame) -> Distribution:
-    return CLEANER.prepared(Distribution.of_columns(features, SKEWED))
+def _skewed_columns(spark: SparkSession, source: Source) -> Stage:
+    return Stage.of(stored_features(spark, source, SKEWED), SKEWED)
 
 
 def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Clean the listings end to end, and write the table, its model-ready matrix and every report."""
+    """Clean the listings end to end, and write the table, its model-ready matrix and every report.
+
+    Returns one row per distinct listing. Gaps hold the column's median or most frequent value, except in the
+    price, and distance, price, economy and power are capped at 1.5 interquartile ranges beyond their quartiles.
+    """
     listings = load(spark, source, "car_listings")
-    distinct = materialize(distinct_listings(listings))
-    features = finish(distinct)
     with job_output(spark, output) as out:
-        cleaning, (_, totals), _ = concurrently(
-            spark,
-            [
-                lambda: Cleaning(features),
-                lambda: write_profile(listings, out),
-                lambda: write_leakage_check(features, out),
-            ],
+        features, (_, totals) = concurrently(
+            spark, [lambda: materialize(load_audited_features(spark, source)), lambda: write_profile(listings, out)]
         )
-        report = cleaning_report(distinct, cleaning.cleaned_distribution, totals["duplicate_rows"])
+        cleaning = Cleaning.learn(features)
         cleaned, *_ = concurrently(
             spark,
             [
                 lambda: out.table("cleaned", cleaning.cleaned()),
                 lambda: cleaning.write_matrix(out),
-                lambda: out.csv("outliers", outliers(cleaning.distribution)),
+                lambda: write_leakage_check(features, cleaning.parsed.columns, out),
+                lambda: out.csv("outliers", outliers(features, cleaning.parsed.columns)),
                 lambda: out.csv("missing_values", missing_by_stage(listings, features)),
-                lambda: out.csv("scaling_comparison", scaling_comparison(cleaning.cleaned_distribution)),
-                lambda: out.json("cleaning_report", {"counts": report}),
+                lambda: out.csv("scaling_comparison", scaling_comparison(cleaning.capped)),
+                lambda: out.json("cleaning_report", {"counts": cleaning_report(cleaning.parsed, totals.duplicate_rows)}),
             ],
         )
     return cleaned
@@ -197,12 +211,11 @@ def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None
 
 def listing_cleaning_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Count what cleaning changes: rows removed, and values blanked, filled and capped."""
-    listings = load(spark, source, "car_listings")
-    distinct, totals = concurrently(
-        spark,
-        [lambda: materialize(distinct_listings(listings)), duplicate_totals(listings.select(*RAW_COLUMNS)).first],
+    raw_totals = duplicate_totals(load(spark, source, "car_listings").select(*RAW_COLUMNS))
+    parsed, totals = concurrently(
+        spark, [lambda: Stage.of(materialize(load_audited_features(spark, source)), SKEWED), raw_totals.first]
     )
-    report = materialize(cleaning_report(distinct, _cleaned_skewed(finish(distinct)), totals.duplicate_rows))
+    report = cleaning_report(parsed, totals.duplicate_rows)
     with job_output(spark, output) as out:
         out.json("cleaning_report", {"counts": report})
     return report
@@ -210,7 +223,7 @@ def listing_cleaning_report(spark: SparkSession, source: Source, output: str | N
 
 def listing_feature_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn the cleaned listings into robust-scaled numbers and named one-hot columns."""
-    cleaning = Cleaning(materialize(load_features(spark, source)))
+    cleaning = Cleaning.learn(stored_features(spark, source, ["listing_id", *PARSED_COLUMNS]))
     with job_output(spark, output) as out:
         cleaning.write_matrix(out)
     return cleaning.matrix()
@@ -223,20 +236,22 @@ def listing_missing_before_after(spark: SparkSession, source: Source) -> DataFra
 
 def listing_scaling_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Show what standard and robust scaling each make of the skewed columns."""
-    return scaling_comparison(_cleaned_skewed(load_features(spark, source)))
+    return scaling_comparison(_skewed_columns(spark, source).after(SKEWED_CLEANER))
 
 
 def listing_density_curves(spark: SparkSession, source: Source) -> DataFrame:
     """Give a smooth density curve of each skewed column after cleaning."""
-    curves = charts.density_curves(_cleaned_skewed(load_features(spark, source)), DENSITY_POINTS)
+    cells = melt(_skewed_columns(spark, source).after(SKEWED_CLEANER).rows, SKEWED, "double")
+    curves = charts.density_curves(cells, ["column_name"], F.col("value"), DENSITY_POINTS)
     return curves.withColumnRenamed("column_name", "feature")
 
 
 def listing_capping_boxplots(spark: SparkSession, source: Source) -> DataFrame:
     """Give the box-plot figures of the skewed columns just before and just after capping."""
-    filled = Distribution.of_columns(load_features(spark, source), SKEWED).filled(NUMBERS)
+    parsed = _skewed_columns(spark, source)
+    stages = {"before": parsed.after(NumericPreparer(SKEWED, NUMBERS, scaler=None)), "after": parsed.after(SKEWED_CLEANER)}
     before, after = (
-        charts.box_plot(distribution).selectExpr(f"'{stage}' AS stage", "*")
-        for stage, distribution in (("before", filled), ("after", filled.clipped()))
+        profiling.column_box_plots(stage.rows, stage.columns).selectExpr(f"'{name}' AS stage", "*")
+        for name, stage in stages.items()
     )
     return before.union(after).withColumnRenamed("column_name", "feature")

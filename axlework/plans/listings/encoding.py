@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlework.execution import materialize
 from axlework.ml.preprocessing import CategoryEncoder, CategoryModel, NumericModel, NumericPreparer
-from axlework.plans.listings.features import CATEGORIES, NUMBERS, load_features
+from axlework.plans.listings.features import CATEGORIES, NUMBERS, stored_features
 from axlework.sources.output import job_output
 from axlework.sources.tables import Source
 
 
 def _listings(spark: SparkSession, source: Source, columns: list[str]) -> DataFrame:
-    features = load_features(spark, source)
-    return materialize(features.selectExpr("listing_id", "selling_price IS NOT NULL AS fitted", *columns))
+    return stored_features(spark, source, ["listing_id", "selling_price IS NOT NULL AS fitted", *columns])
 
 
 def listing_numeric_transform(

@@ -1,9 +1,11 @@
 """From raw listings to typed feature rows. Training and scoring share these steps."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, figures, materialize
+from axlework.execution import figures, materialize, spread
 from axlework.functions import json
 from axlework.functions.numbers import first_number, torque_in_newton_metres
 from axlework.functions.planning import once
@@ -30,9 +32,11 @@ CATEGORIES = [*GIVEN_CATEGORIES, "brand"]
 NUMBERS = ["year", "km_driven", *MEASUREMENTS, "seats"]
 RAW_COLUMNS = ["name", "year", "selling_price", "km_driven", *GIVEN_CATEGORIES, *UNIT_COLUMNS, "seats"]
 PARSED_COLUMNS = ["year", "selling_price", "km_driven", *CATEGORIES, *MEASUREMENTS, "seats"]
+FEATURE_COLUMNS = ["listing_id", *PARSED_COLUMNS, "vehicle_age", "km_per_year"]
 
 # Values that no car has, and that therefore stand for "not known".
 IMPOSSIBLE = {"km_driven": "km_driven < 100", "mileage_kmpl": "mileage_kmpl = 0", "max_power_bhp": "max_power_bhp = 0"}
+_IMPOSSIBLE_FLAGS = {f"impossible_{name}": f"({test}) IS TRUE" for name, test in IMPOSSIBLE.items()}
 
 
 def vehicle_age() -> Column:
@@ -61,36 +65,45 @@ def distinct_listings(listings: DataFrame) -> DataFrame:
     return keep_first(parse_units(listings), PARSED_COLUMNS, "listing_id")
 
 
-def finish(distinct: DataFrame) -> DataFrame:
-    """The feature rows of ``distinct_listings``."""
-    return with_usage(null_impossible(distinct.select("listing_id", *PARSED_COLUMNS)))
+def load_audited_features(spark: SparkSession, source: Source) -> DataFrame:
+    """The feature rows, each with its ``copies`` and with flags for the impossible values that it had."""
+    distinct = distinct_listings(spread(load(spark, source, "car_listings"), "listing_id"))
+    flagged = distinct.withColumns({flag: F.expr(test) for flag, test in _IMPOSSIBLE_FLAGS.items()})
+    return with_usage(null_impossible(flagged)).select(*FEATURE_COLUMNS, "copies", *_IMPOSSIBLE_FLAGS)
 
 
 def load_features(spark: SparkSession, source: Source) -> DataFrame:
     """The feature table, as a plan that has not run yet."""
-    return finish(distinct_listings(load(spark, source, "car_listings")))
+    return load_audited_features(spark, source).select(*FEATURE_COLUMNS)
+
 
+def stored_features(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the feature table, or SQL expressions over them, computed once for several passes."""
+    return materialize(load_features(spark, source).selectExpr(*columns))
 
-def row_accounts() -> dict[str, Column]:
-    """Aggregates over ``distinct_listings`` that say what became of the raw rows."""
-    return {
-        "rows_loaded": F.expr("coalesce(sum(copies), 0)"),
-        "duplicates_removed": F.expr("coalesce(sum(copies - 1), 0)"),
-        "rows_final": F.expr("count(1)"),
+
+def audit_totals(audited: DataFrame, **further: str) -> dict[str, int]:
+    """What became of the raw rows and values, and any ``further`` SQL aggregates, from one pass."""
+    aggregates = {
+        "rows_loaded": "coalesce(sum(copies), 0)",
+        "duplicates_removed": "coalesce(sum(copies - 1), 0)",
+        "rows_final": "count(1)",
+        **{flag: f"count_if({flag})" for flag in _IMPOSSIBLE_FLAGS},
+        **further,
     }
+    return figures(audited, **{name: F.expr(sql) for name, sql in aggregates.items()})
 
 
 def listing_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Parse units, drop re-posts, blank impossible values, add age and usage, and write the feature table."""
-    impossible = {f"impossible_{name}": F.expr(f"count_if({test})") for name, test in IMPOSSIBLE.items()}
-    distinct = materialize(distinct_listings(load(spark, source, "car_listings")))
+    """Parse units, drop re-posts, blank impossible values, add age and usage, and write the feature table.
+
+    Of listings that are equal after parsing, the one with the lowest id stays. The written table also says how
+    many copies each row stands for and which of its values were impossible.
+    """
     with job_output(spark, output) as out:
-        features, counts = concurrently(
-            spark,
-            [lambda: out.table("features", finish(distinct)), lambda: figures(distinct, **row_accounts(), **impossible)],
-        )
-        out.json("feature_report", counts)
-    return features
+        audited = out.table("features", load_audited_features(spark, source))
+        out.json("feature_report", audit_totals(audited))
+    return audited.select(*FEATURE_COLUMNS)
 
 
 def listing_record_features(spark: SparkSession, source: Source) -> DataFrame:

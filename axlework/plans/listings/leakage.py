@@ -1,17 +1,17 @@
 """Splitting listings, and checking that nothing leaks from the test side into training."""
 
+from collections.abc import Mapping
 from copy import deepcopy
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, literal_table, materialize
+from axlework.execution import literal_table, materialize
 from axlework.ml.preprocessing import NumericPreparer
 from axlework.ml.training import FOLDS
 from axlework.operators import splits
-from axlework.operators.distribution import Distribution
-from axlework.plans.listings.features import NUMBERS, RAW_COLUMNS, load_features
+from axlework.operators.order_statistics import MEDIAN, SortedValues, sorted_columns
+from axlework.plans.listings.features import NUMBERS, RAW_COLUMNS, load_features, stored_features
 from axlework.sources.output import Output, job_output
 from axlework.sources.tables import Source, load
 
@@ -22,15 +22,9 @@ def _is_test_row() -> Column:
     return splits.is_held_out("listing_id", ROW_WISE_TEST_SHARE)
 
 
-def write_leakage_check(features: DataFrame, out: Output) -> DataFrame:
+def write_leakage_check(features: DataFrame, pooled: Mapping[str, SortedValues], out: Output) -> DataFrame:
     """Fit preprocessing on the training side, run the test side through it, and report what it learned."""
-
-    def pooled_statistics() -> dict:
-        medians = Distribution.of_columns(features, NUMBERS).with_quantiles(median=Fraction(1, 2))
-        return {row.column_name: row for row in medians.per_group("median", rows=F.sum("weight")).collect()}
-
-    preparer = NumericPreparer(NUMBERS, cap=NUMBERS)
-    model, pooled = concurrently(out.spark, [lambda: preparer.fit(features.where(~_is_test_row())), pooled_statistics])
+    model = NumericPreparer(NUMBERS, cap=NUMBERS).fit(features.where(~_is_test_row()))
     learned = deepcopy(model.statistics)
     test = model.transform(features.where(_is_test_row()))
     test_rows, *test_means = test.agg(F.count("listing_id"), *map(F.avg, NUMBERS)).first()
@@ -39,7 +33,8 @@ def write_leakage_check(features: DataFrame, out: Output) -> DataFrame:
 
     def record(name: str) -> tuple:
         fitted = (learned[name][statistic] for statistic in ("lower", "upper", "center", "spread"))
-        return name, pooled[name].rows - test_rows, test_rows, learned[name]["fill"], pooled[name].median, *fitted
+        train_rows = pooled[name].n + pooled[name].missing - test_rows
+        return name, train_rows, test_rows, learned[name]["fill"], pooled[name].median, *fitted
 
     check = literal_table(
         out.spark,
@@ -54,9 +49,9 @@ def write_leakage_check(features: DataFrame, out: Output) -> DataFrame:
 
 def listing_leakage_check(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set the statistics learned from training rows beside the medians that all rows would give."""
-    features = materialize(load_features(spark, source).select("listing_id", *NUMBERS))
+    features = stored_features(spark, source, ["listing_id", *NUMBERS])
     with job_output(spark, output) as out:
-        return write_leakage_check(features, out)
+        return write_leakage_check(features, sorted_columns(features, NUMBERS, [MEDIAN]), out)
 
 
 def listing_split_overlap(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,14 +1,16 @@
 """What the listings look like before anything is filled or capped."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, materialize
-from axlework.functions.numbers import clip
+from axlework.execution import as_literal, concurrently, materialize
+from axlework.functions.numbers import clip_sql, double_sql
 from axlework.operators import profiling
 from axlework.operators.dedup import duplicate_totals
-from axlework.operators.distribution import Distribution, fences
-from axlework.plans.listings.features import GIVEN_CATEGORIES, RAW_COLUMNS, UNIT_COLUMNS, load_features
+from axlework.operators.order_statistics import FENCE_FACTOR, SortedValues, sorted_columns
+from axlework.plans.listings.features import GIVEN_CATEGORIES, RAW_COLUMNS, UNIT_COLUMNS, load_features, stored_features
 from axlework.sources.output import Output, job_output
 from axlework.sources.tables import Source, load
 
@@ -20,27 +22,20 @@ TEXT_COLUMNS = ["name", *GIVEN_CATEGORIES, *UNIT_COLUMNS]
 TOP_VALUES = 8
 
 
-def write_profile(listings: DataFrame, out: Output) -> tuple[DataFrame, dict[str, int]]:
-    """Profile the raw columns and write the result; return it with the counts of rows and duplicates."""
-    raw, spark = listings.select(*RAW_COLUMNS), out.spark
-    profile, totals = concurrently(
-        spark, [lambda: materialize(profiling.profile(raw)), lambda: duplicate_totals(raw).first().asDict()]
-    )
-    columns = [row.asDict() for row in profile.collect()]
-    out.json("profile", {**totals, "missing_cells": sum(column["missing"] for column in columns), "columns": columns})
+def write_profile(listings: DataFrame, out: Output) -> tuple[DataFrame, Row]:
+    """Profile the raw columns and write the result; return it with the table's ``duplicate_totals``."""
+    raw = listings.select(*RAW_COLUMNS)
+    profile, totals = concurrently(out.spark, [lambda: as_literal(profiling.profile(raw)), duplicate_totals(raw).first])
+    missing_cells = sum(column.missing for column in profile.collect())
+    out.json("profile", {**totals.asDict(), "missing_cells": missing_cells, "columns": profile})
     texts = profile.where("kind = 'text'").select("column_name", "missing", "missing_pct", "n_distinct")
-    concurrently(
-        spark,
-        [
-            lambda: out.csv("numeric_summary", profile.where("kind = 'number'")),
-            lambda: out.csv("categorical_summary", texts),
-        ],
-    )
+    out.csvs({"numeric_summary": lambda: profile.where("kind = 'number'"), "categorical_summary": lambda: texts})
     return profile, totals
 
 
-def outliers(distribution: Distribution) -> DataFrame:
-    return profiling.outlier_report(distribution.only(WATCHED)).withColumnRenamed("column_name", "feature")
+def outliers(features: DataFrame, columns: Mapping[str, SortedValues]) -> DataFrame:
+    report = profiling.outlier_report(features, {name: columns[name] for name in WATCHED})
+    return report.withColumnRenamed("column_name", "feature")
 
 
 def listing_profile(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -62,27 +57,29 @@ def listing_top_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def listing_outlier_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count the values of each measurement that lie beyond its interquartile fences."""
-    return outliers(Distribution.of_columns(load_features(spark, source), WATCHED))
+    features = stored_features(spark, source, WATCHED)
+    return outliers(features, sorted_columns(features, WATCHED))
 
 
 def listing_winsorize_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Cap the skewed columns at fences from sketched quartiles, write that table and report what moved."""
     features = materialize(load_features(spark, source))
     sketches = profiling.per_column(features, {name: profiling.approximate_quartiles(name) for name in SKEWED})
-    bounds = {row.column_name: row for row in sketches.withColumns(fences()).collect()}
-    capped = {name: clip(F.col(name).cast("double"), row.lower_fence, row.upper_fence) for name, row in bounds.items()}
-
-    def effects(name: str) -> dict[str, Column]:
-        found = bounds[name]
-        return {
-            "n": F.count(name),
-            **{figure: F.lit(found[figure]).cast("double") for figure in ("q1", "q3", "lower_fence", "upper_fence")},
-            "capped_low": F.count_if(F.col(name) < found.lower_fence),
-            "capped_high": F.count_if(F.col(name) > found.upper_fence),
-            "capped_mean": F.avg(capped[name]),
+    reach = f"{FENCE_FACTOR}D * (q3 - q1)"
+    capped, effects = {}, {}
+    for name, *figures in sketches.selectExpr("column_name", "q1", "q3", f"q1 - {reach}", f"q3 + {reach}").collect():
+        q1, q3, lower, upper = map(double_sql, figures)
+        capped[name] = clip_sql(f"double({name})", lower, upper)
+        effects[name] = {
+            "n": f"count({name})",
+            "q1": q1,
+            "q3": q3,
+            "lower_fence": lower,
+            "upper_fence": upper,
+            "capped_low": f"count_if({name} < {lower})",
+            "capped_high": f"count_if({name} > {upper})",
+            "capped_mean": f"avg({capped[name]})",
         }
-
     with job_output(spark, output) as out:
-        out.table("capped", features.withColumns(capped))
-    report = profiling.per_column(features, {name: effects(name) for name in SKEWED})
-    return report.withColumnRenamed("column_name", "feature")
+        out.table("capped", features.withColumns({name: F.expr(sql) for name, sql in capped.items()}))
+    return profiling.per_column(features, effects).withColumnRenamed("column_name", "feature")

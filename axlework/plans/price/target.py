@@ -3,31 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.operators import charts
-from axlework.operators.distribution import QUARTILES, Distribution, melt
-from axlework.plans.listings.features import load_features
+from axlework.operators import charts, profiling
+from axlework.operators.distribution import melt
+from axlework.operators.order_statistics import sorted_columns
+from axlework.plans.listings.features import stored_features
 from axlework.sources.tables import Source, load
 
 SCALES = ["price", "log"]
 HISTOGRAM_BINS = 60
 
 
-def _on_both_scales(features: DataFrame) -> DataFrame:
-    """Each listing's price and its logarithm; both are null unless the price is positive."""
-    prices = features.selectExpr("if(selling_price > 0, selling_price, NULL) AS price")
+def _prices(spark: SparkSession, source: Source) -> DataFrame:
+    """Each distinct listing's price and its logarithm; both are null unless the price is positive."""
+    prices = stored_features(spark, source, ["if(selling_price > 0, selling_price, NULL) AS price"])
     return prices.withColumn("log", F.log1p("price"))
 
 
 def price_target_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Describe the usable prices and their skew, plain and on a log scale."""
-    distribution = Distribution.of_columns(_on_both_scales(load_features(spark, source)), SCALES)
-    statistics = ["n", "min_value", "median", "mean", "max_value", "skewness"]
-    summary = distribution.with_quantiles(median=QUARTILES["median"]).with_moments().per_group("missing", *statistics)
-    rows_raw = load(spark, source, "car_listings").count()
-    return summary.selectExpr("column_name AS scale", f"{rows_raw}L AS rows_raw", "missing AS rows_dropped", *statistics)
+    prices, rows_raw = _prices(spark, source), load(spark, source, "car_listings").count()
+    aggregates = {
+        scale: {
+            "rows_raw": f"{rows_raw}L",
+            "rows_dropped": f"count_if({scale} IS NULL)",
+            "n": f"count({scale})",
+            **profiling.summary(scale, values),
+            "skewness": profiling.skewness(scale, values),
+        }
+        for scale, values in sorted_columns(prices, SCALES).items()
+    }
+    return profiling.per_column(prices, aggregates).selectExpr(
+        "column_name AS scale", "rows_raw", "rows_dropped", "n", "min_value", "median", "mean", "max_value", "skewness"
+    )
 
 
 def price_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Give sixty-bin histograms of the usable prices, plain and on a log scale."""
-    prices = melt(_on_both_scales(load_features(spark, source).where("selling_price > 0")), SCALES, "double")
-    return charts.histogram(prices.withColumnRenamed("column_name", "scale"), ["scale"], F.col("value"), HISTOGRAM_BINS)
+    prices = melt(_prices(spark, source), SCALES, "double").withColumnRenamed("column_name", "scale")
+    return charts.histogram(prices, ["scale"], F.col("value"), HISTOGRAM_BINS)

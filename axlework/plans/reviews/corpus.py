@@ -9,13 +9,14 @@ from axlework.execution import concurrently, literal_table, materialize
 from axlework.functions import text
 from axlework.operators import charts
 from axlework.operators.dedup import keep_first
-from axlework.operators.distribution import Distribution
+from axlework.operators.order_statistics import MEDIAN, sorted_columns
 from axlework.sources.output import job_output
 from axlework.sources.tables import Source, load
 
 NEUTRAL_RATING = 3
 POSITIVE_FROM = 4
 
+P95 = Fraction(95, 100)
 LENGTH_BINS = 40
 # Longer reviews are counted as this long, so that a few essays do not squeeze the histogram.
 LONGEST_PLOTTED = 400
@@ -53,18 +54,16 @@ def cleaning_statistics(reviews: DataFrame, lengths: DataFrame) -> DataFrame:
         "count_if(neutral)",
         "count_if(no_text OR no_rating OR neutral)",
     )
-    classes = lengths.selectExpr("count(1)", "count_if(sentiment = 0)", "count_if(sentiment = 1)", "avg(sentiment)")
-
-    def describe_lengths() -> tuple:
-        words = Distribution.of_columns(lengths, ["words"]).with_quantiles(median=Fraction(1, 2), p95=Fraction(19, 20))
-        figures = words.with_moments().per_group("min_value", "median", "mean", "p95", "max_value")
-        return figures.selectExpr("int(min_value)", "median", "mean", "p95", "int(max_value)").first()
-
-    raw, final, words = concurrently(spark, [faults.first, classes.first, describe_lengths])
-    (loaded, *_, dropped), (kept, *_) = raw, final
+    classes = lengths.selectExpr("count_if(sentiment = 0)", "count_if(sentiment = 1)", "avg(sentiment)", "avg(words)")
+    raw, (*balance, mean_words), words = concurrently(
+        spark, [faults.first, classes.first, lambda: sorted_columns(lengths, ["words"], [MEDIAN, P95])["words"]]
+    )
+    loaded, *_, dropped = raw
+    shortest, longest = (int(words.quantile(share)) if words.n else None for share in (0, 1))
+    length = (shortest, words.median, mean_words, words.quantile(P95), longest)
     return literal_table(
         spark,
-        [(*raw, loaded - dropped - kept, *final, *words)],
+        [(*raw, loaded - dropped - words.n, words.n, *balance, *length)],
         """rows_loaded bigint, missing_text bigint, missing_rating bigint, neutral bigint, rows_dropped bigint,
            duplicates_removed bigint, rows_final bigint, n_negative bigint, n_positive bigint, positive_share double,
            words_min int, words_median double, words_mean double, words_p95 double, words_max int""",
@@ -98,5 +97,5 @@ def review_text_normalization(spark: SparkSession, source: Source) -> DataFrame:
 
 def review_length_histogram(spark: SparkSession, source: Source) -> DataFrame:
     """Give a histogram of words per review, by which to judge the fixed sequence length."""
-    lengths = _lengths(load_corpus(spark, source)).selectExpr("'words' AS unit", f"least(words, {LONGEST_PLOTTED}) AS n")
-    return charts.histogram(lengths, ["unit"], F.col("n"), LENGTH_BINS).drop("unit")
+    lengths = materialize(_lengths(load_corpus(spark, source)).selectExpr("'words' AS unit", "words"))
+    return charts.histogram(lengths, ["unit"], F.expr(f"least(words, {LONGEST_PLOTTED})"), LENGTH_BINS).drop("unit")

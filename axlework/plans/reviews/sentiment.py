@@ -1,6 +1,6 @@
-"""A sentiment classifier: class-balanced logistic regression on words and pairs of neighbouring words.
+"""A sentiment classifier: class-balanced naive Bayes on words and pairs of neighbouring words.
 
-The pairs let a linear model tell "good" from "not good".
+The pairs let it tell "good" from "not good". Learning is one counting pass over the training reviews.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from axlework.execution import concurrently, materialize
 from axlework.functions import text
 from axlework.functions.decisions import THRESHOLD, binary_confidence, predicted_label
-from axlework.ml import candidates, training
+from axlework.ml import training
+from axlework.ml.classifiers import NaiveBayes
 from axlework.ml.stage import FittedStage
 from axlework.ml.store import load_model, save_model
 from axlework.operators import binary_metrics, multiclass_metrics, vocabulary
@@ -30,8 +31,7 @@ from axlework.sources.tables import Source, load
 PURPOSE = "review sentiment"
 HASHED_FEATURES = 1 << 16
 # The validation reviews choose among these.
-PENALTIES = (3, 30, 300)
-TOLERANCE = 1e-4
+SMOOTHINGS = (10, 100)
 
 
 @dataclass
@@ -50,11 +50,11 @@ class WordPairFeatures(FittedStage):
 
 
 TASK = training.Task("review_id", "sentiment", WordPairFeatures(HASHED_FEATURES), training.Kind.BINARY)
-CANDIDATES = {f"penalty_{penalty}": candidates.balanced_logistic(penalty, TOLERANCE) for penalty in PENALTIES}
+CANDIDATES = {f"smoothing_{smoothing}": NaiveBayes(smoothing) for smoothing in SMOOTHINGS}
 
 
 def _fit(encoded: DataFrame) -> tuple[PipelineModel, str]:
-    """Fit one model per penalty on the training reviews; return the one that ranks validation reviews best."""
+    """Fit one model per smoothing on the training reviews; return the one that ranks validation reviews best."""
     models = training.fit(TASK, encoded.where("split = 'train'"), CANDIDATES)
     scores = binary_metrics.metrics(training.predict(TASK, models, encoded.where("split = 'validation'")), ["model"])
     areas = dict(scores.select("model", "roc_auc").collect())
@@ -107,8 +107,8 @@ def sentiment_model_training(spark: SparkSession, source: Source, output: str |
                 "review_id", "sentiment", "score", predicted_label(F.col("score")).alias("predicted")
             )
         )
-        predictions = test.selectExpr("'logistic' AS model", "review_id AS item_id", "sentiment AS actual", "score")
-        decisions = test.selectExpr("'logistic' AS model", "sentiment AS actual_class", "predicted AS predicted_class")
+        predictions = test.selectExpr("'bayes' AS model", "review_id AS item_id", "sentiment AS actual", "score")
+        decisions = test.selectExpr("'bayes' AS model", "sentiment AS actual_class", "predicted AS predicted_class")
         reports = {
             "classification_report": partial(multiclass_metrics.classification_report, decisions, ["model"], 2),
             "sample_predictions": partial(sample_predictions, predictions, corpus),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from axlework.execution import materialize, spread
+from axlework.execution import materialize
 from axlework.functions import text
 from axlework.operators import splits, vocabulary
 from axlework.plans.reviews.corpus import load_corpus
@@ -22,8 +22,8 @@ def words_of(column: str) -> Column:
 
 
 def split_into_words(corpus: DataFrame) -> splits.Split:
-    """A materialized corpus in three sets, with each review's ``words``."""
-    tokenized = spread(corpus).select("review_id", "sentiment", words_of("text").alias("words"))
+    """The corpus in three sets, with each review's ``words``."""
+    tokenized = corpus.select("review_id", "sentiment", words_of("text").alias("words"))
     return splits.three_way(materialize(tokenized), "review_id", "sentiment")
 
 
@@ -46,12 +46,12 @@ def review_three_way_split(spark: SparkSession, source: Source) -> DataFrame:
 def review_vocabulary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Learn and save the most frequent words of the training reviews."""
     with job_output(spark, output) as out:
-        return write_vocabulary(split_into_words(materialize(load_corpus(spark, source))), out)
+        return write_vocabulary(split_into_words(load_corpus(spark, source)), out)
 
 
 def review_sequences(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write every review as 120 word ids, by split, together with the vocabulary."""
-    split = split_into_words(materialize(load_corpus(spark, source)))
+    split = split_into_words(load_corpus(spark, source))
     with job_output(spark, output) as out:
         known_words = vocabulary.word_list(write_vocabulary(split, out))
         ids_in_use = len(known_words) + vocabulary.FIRST_WORD_ID

@@ -86,7 +86,7 @@ def index_of(labelled: DataFrame) -> DataFrame:
 
 
 def picture_files(files: DataFrame) -> DataFrame:
-    return spread(files.where(F.col("path").endswith(".ppm")))
+    return spread(files.where(F.col("path").endswith(".ppm")), "file_id")
 
 
 def sign_dataset_index(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -125,7 +125,7 @@ def sign_image_tensors(spark: SparkSession, source: Source) -> DataFrame:
 
 def sign_image_augmentation(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
     """Give each readable training picture slightly turned, shifted and zoomed; each seed is one more epoch."""
-    valid = spread(training_pictures(load(spark, source, "sign_files")).where("class_id IS NOT NULL"))
+    valid = spread(training_pictures(load(spark, source, "sign_files")).where("class_id IS NOT NULL"), "file_id")
     planned = valid.withColumn("change", pictures.random_warp(F.col("file_id"), seed))
     changed = pictures.with_pixels(planned, F.col("change")).where("width IS NOT NULL")
     return changed.select("file_id", "class_id", "change.*", "pixels")

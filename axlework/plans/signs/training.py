@@ -1,16 +1,16 @@
-"""A traffic-sign classifier: class-balanced softmax regression on contrast, colour and edge features."""
+"""A traffic-sign classifier: class-balanced linear discriminants of contrast, colour and edge features."""
 
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlework.execution import concurrently, literal_table, materialize
-from axlework.ml import candidates, training
+from axlework.ml import training
+from axlework.ml.classifiers import linear_discriminants
 from axlework.ml.stage import FittedStage
 from axlework.ml.store import load_model, save_model
 from axlework.operators import multiclass_metrics, pictures, splits, validation
@@ -22,22 +22,20 @@ from axlework.sources.tables import Source, load
 PURPOSE = "traffic sign"
 VALIDATION_SHARE = Fraction(15, 100)
 # The validation pictures choose among these.
-PENALTIES = (1, 10)
-TOLERANCE = 1e-3
+SHRINKAGES = (0.3, 0.1, 0.01)
 
 
 @dataclass
 class DescriptorFeatures(FittedStage):
-    """Adds a picture's ``descriptor`` as the vector ``features``."""
+    """Adds a picture's ``descriptor`` as its ``features``."""
 
     columns: ClassVar = ["descriptor"]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(F.col("descriptor")))
+        return rows.withColumn("features", F.col("descriptor"))
 
 
 TASK = training.Task("file_id", "class_id", DescriptorFeatures(), training.Kind.CLASS)
-CANDIDATES = {f"penalty_{penalty}": candidates.balanced_logistic(penalty, TOLERANCE) for penalty in PENALTIES}
 
 
 @dataclass(frozen=True)
@@ -48,14 +46,16 @@ class _Trained:
 
 
 def _train(files: DataFrame, out: Output) -> _Trained:
-    """Fit one model per penalty, and save the one that classifies the validation pictures best."""
+    """Fit one model per shrinkage, and save the one that classifies the validation pictures best."""
     index = dataset.index_of(dataset.labelled_pictures(files)).drop("path")
     examples = materialize(pictures.with_descriptor(dataset.picture_files(files).drop("path")).join(index, "file_id"))
     validation.enforce(examples, [validation.in_range("class_id", 0, dataset.CLASSES - 1)])
     split = splits.holdout(
         examples.where("subset = 'train'"), "file_id", VALIDATION_SHARE, stratum="class_id", name="validation"
     )
-    models = training.fit(TASK, split.side("train"), CANDIDATES)
+    prepared = training.Prepared.of(TASK, split.side("train"))
+    learned = linear_discriminants(prepared.examples, SHRINKAGES)
+    models = {f"shrinkage_{shrinkage}": prepared.pipeline(model) for shrinkage, model in zip(SHRINKAGES, learned)}
     validated = training.predict(TASK, models, split.side("validation"))
     accuracies = dict(validated.groupBy("model").agg(F.expr("avg(int(score = actual))")).collect())
     best = max(models, key=lambda name: accuracies.get(name, 0))
@@ -75,7 +75,7 @@ def sign_model_training(spark: SparkSession, source: Source, output: str | None
         trained = _train(load(spark, source, "sign_files"), out)
         decisions = materialize(
             trained.model.transform(trained.test).selectExpr(
-                "'softmax' AS model", "class_id AS actual_class", "score AS predicted_class"
+                "'discriminant' AS model", "class_id AS actual_class", "score AS predicted_class"
             )
         )
         reports = {

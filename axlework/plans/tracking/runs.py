@@ -11,11 +11,11 @@ from axlework.sources.tables import Source, load
 LEDGER_KEY = ["run_id", "kind", "name"]
 LOWER_IS_BETTER = ["mae", "rmse", "loss", "val_loss"]
 
-_ENTRY = ["entry_id", "experiment", "step", "text_value", "num_value"]
+_ENTRY = ["entry_id", "experiment", "step", "text_value", "num_value", "logged_at"]
 
 
 def current_entries(log: DataFrame, key: Sequence[str] = tuple(LEDGER_KEY)) -> DataFrame:
-    """Per key, the entry with the highest step, then the latest time, then the highest id. Also works on streams."""
+    """Per key, the entry with the highest step, then the latest time, then the highest id."""
     winner = F.expr("max(struct(step, logged_at, entry_id, experiment, text_value, num_value)) AS winner")
     return log.groupBy(*key).agg(winner).select(*key, *(f"winner.{name}" for name in _ENTRY if name not in key))
 

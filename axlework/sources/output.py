@@ -12,15 +12,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from axlework.execution import collect_bounded, concurrently, materialize, scratch_path
+from axlework.execution import MAX_REPORT_ROWS, collect_bounded, concurrently, materialize, scratch_path
 from axlework.sources import filesystem
 
 POINTER = "CURRENT"
-MAX_DOCUMENT_ROWS = 10_000
+
+# The partitions of a screened table.
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -46,6 +49,10 @@ class Output:
         rows.write.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*map(_quoted, rows.columns))
 
+    def screened_table(self, name: str, rows: DataFrame, verdict: Column) -> DataFrame:
+        """Write a table in one partition per ``verdict``, so that a single pass also fills the quarantine."""
+        return self.table(name, rows.withColumn("verdict", verdict), partition_by=["verdict"])
+
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write headed CSV files; arrays and structs become JSON text."""
         nested = [field.name for field in rows.schema if not isinstance(field.dataType, AtomicType)]
@@ -92,7 +99,7 @@ def _quoted(column: str) -> str:
 
 def _to_json_value(value: object) -> object:
     if isinstance(value, DataFrame):
-        return [row.asDict(recursive=True) for row in collect_bounded(value, MAX_DOCUMENT_ROWS, "report rows")]
+        return [dict(zip(value.columns, row)) for row in collect_bounded(value, MAX_REPORT_ROWS, "report rows")]
     if isinstance(value, datetime):
         return value.isoformat()
     raise TypeError(f"Cannot write {type(value).__name__} as JSON.")

@@ -18,7 +18,7 @@ from axlework.plans.pedestrians.evaluation import IMAGE, MIN_SCORE, Evaluation
 from axlework.plans.pedestrians.scenes import evaluated_images
 from axlework.sources.tables import Source, load
 from axlework.streaming.runner import StreamJob
-from axlework.streaming.table import BatchTable
+from axlework.streaming.table import BatchTable, latest_by
 
 _TALLIES = ", ".join(f"{name} bigint" for name in detection.TALLIES)
 _PER_IMAGE = f"image_id bigint, {_TALLIES}, mean_iou double"
@@ -32,9 +32,8 @@ _TRIPS = """trip_id bigint, route_id bigint, n_samples bigint, n_off_track bigin
 
 def _touched_by(arrived: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
     """The rows of each table whose ``key`` occurs in ``arrived``. The key range lets scans skip older files."""
-    keys = materialize(arrived.select(key).distinct())
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    touched, in_range = broadcast_if_small(keys, count), F.col(key).between(lowest, highest)
+    count, lowest, highest = arrived.agg(F.count(key), F.min(key), F.max(key)).first()
+    touched, in_range = broadcast_if_small(arrived.select(key).distinct(), count), F.col(key).between(lowest, highest)
     return [table.where(in_range).join(touched, key, "left_semi") for table in tables]
 
 
@@ -49,7 +48,7 @@ def detection_totals_stream(spark: SparkSession, source: Source, output: str | N
         ],
     )
     history = BatchTable(spark, job.path("windows"), arrivals.schema)
-    per_image = BatchTable(spark, job.path("per_image"), StructType.fromDDL(_PER_IMAGE), IMAGE)
+    per_image = BatchTable(spark, job.path("per_image"), StructType.fromDDL(_PER_IMAGE), latest_by(IMAGE))
     published = BatchTable(spark, job.path("totals"), StructType.fromDDL(f"batch_id bigint, {_TOTALS}"))
 
     def totals() -> DataFrame:
@@ -74,7 +73,7 @@ def trip_progress_stream(spark: SparkSession, source: Source, output: str | None
         [lambda: trips.route_index(load(spark, source, "route_points")), lambda: job.arrivals(source, "trip_samples")],
     )
     history = BatchTable(spark, job.path("positions"), StructType.fromDDL(_POSITIONS))
-    standings = BatchTable(spark, job.path("trips"), StructType.fromDDL(_TRIPS), trips.TRIP)
+    standings = BatchTable(spark, job.path("trips"), StructType.fromDDL(_TRIPS), latest_by(trips.TRIP))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         history.commit(trips.project(batch, index, HALF_WIDTH_M).sortWithinPartitions("trip_id"), batch_id)

@@ -1,42 +1,49 @@
-"""Tables kept by a streaming aggregation, whose changed rows are upserted after each batch.
+"""Tables into which arriving rows are merged.
 
-There are no watermarks: any row may come any time later and still counts. The aggregations merge rows
-before their shuffle and hold one small record per key.
+There are no watermarks: any row may come any time later and still counts. Listings and log entries are
+reduced batch by batch and merged in the stored table, so those two jobs hold no streaming state at all.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlework.operators.dedup import merge_kept
 from axlework.plans.fleet import requests
 from axlework.plans.listings import features
-from axlework.plans.tracking.runs import LEDGER_KEY, current_entries
+from axlework.plans.tracking.runs import current_entries
 from axlework.sources.tables import Source
 from axlework.streaming.runner import StreamJob
-from axlework.streaming.table import BatchTable
-
-
-def _maintain(job: StreamJob, name: str, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    table = BatchTable(job.spark, job.path(name), updates.schema, key)
-    job.for_each_batch(updates, table.commit, mode="update")
-    return table.read()
+from axlework.streaming.table import BatchTable, latest_by
 
 
 def run_ledger_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the current parameters, metrics and status of every tracked run as log entries arrive."""
+    """Keep the current parameters, metrics and status of every tracked run as log entries arrive.
+
+    The entry with the highest step wins, then the latest, so a straggler never replaces a newer value.
+    """
     job = StreamJob.at(spark, output)
-    return _maintain(job, "ledger", current_entries(job.arrivals(source, "run_logs")), LEDGER_KEY)
+    arrivals = job.arrivals(source, "run_logs")
+    ledger = BatchTable(spark, job.path("ledger"), current_entries(arrivals).schema, current_entries)
+    job.for_each_batch(arrivals, lambda batch, batch_id: ledger.commit(current_entries(batch), batch_id))
+    return ledger.read().drop("logged_at")
 
 
 def listing_incremental_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the deduplicated listing features current, counting how often each listing was posted."""
+    """Keep the deduplicated listing features current, counting how often each listing was posted.
+
+    The table holds values as parsed, because that is what tells listings apart; impossible ones are blanked
+    on the way out.
+    """
     job = StreamJob.at(spark, output)
-    distinct = features.distinct_listings(job.arrivals(source, "car_listings"))
-    # Listings are told apart by their values as parsed, before impossible ones are blanked.
-    keyed = distinct.withColumn("as_parsed", F.struct(*features.PARSED_COLUMNS))
-    table = _maintain(job, "features", features.with_usage(features.null_impossible(keyed)), ["as_parsed"])
-    return table.select(
+    arrivals = job.arrivals(source, "car_listings")
+    table = BatchTable(
+        spark,
+        job.path("features"),
+        features.distinct_listings(arrivals).schema,
+        lambda versions: merge_kept(versions, features.PARSED_COLUMNS, "listing_id"),
+    )
+    job.for_each_batch(arrivals, lambda batch, batch_id: table.commit(features.distinct_listings(batch), batch_id))
+    return features.with_usage(features.null_impossible(table.read())).select(
         "listing_id", "copies", "brand", "year", "selling_price", "km_driven", *features.MEASUREMENTS, "km_per_year"
     )
 
@@ -45,10 +52,14 @@ def request_rejects_stream(spark: SparkSession, source: Source, output: str | No
     """Keep daily counts and shares of accepted price requests and of each reason for rejection."""
     job = StreamJob.at(spark, output)
     by_reason = ", ".join(f"'{reason}', count_if(array_contains(errors, '{reason}'))" for reason in requests.REASONS)
-    days = (
+    verdicts = (
         requests.judge(job.arrivals(source, "scoring_requests"))
         .groupBy(F.to_date("received_at").alias("day"))
         .agg(F.expr("count(1) AS requests"), F.expr(f"map('accepted', count_if(accepted), {by_reason}) AS verdicts"))
+        .selectExpr("*", "explode(verdicts) AS (verdict, n)")
+        .where("n > 0")
+        .selectExpr("day", "verdict", "n", "n / requests AS share")
     )
-    counts = days.selectExpr("*", "explode(verdicts) AS (verdict, n)").where("n > 0")
-    return _maintain(job, "verdicts", counts.selectExpr("day", "verdict", "n", "n / requests AS share"), ["day", "verdict"])
+    table = BatchTable(spark, job.path("verdicts"), verdicts.schema, latest_by(["day", "verdict"]))
+    job.for_each_batch(verdicts, table.commit, mode="update")
+    return table.read()

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,19 +24,31 @@ class _Part(NamedTuple):
     folder: str
 
 
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def keep_all(versions: DataFrame) -> DataFrame:
+    return versions
+
+
+def latest_by(key: Sequence[str]) -> Merge:
+    """The merge in which a key's row replaces that of any earlier batch."""
+    return lambda versions: top_per_group(versions, key, [F.desc("_batch")], 1, "_age").drop("_age")
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch adds one folder of changed rows, so its cost does not grow with the table.
 
-    With ``key`` columns, readers see each key's latest row; without, all rows. A folder counts once it is
-    marked as committed, and a batch that is replayed after that changes nothing. Every ``compact_every``
-    batches the whole table is written instead, after which the older folders are no longer read.
+    Readers see what ``merge`` makes of the rows of all batches. A folder counts once it is marked as
+    committed, and a batch that is replayed after that changes nothing. Every ``compact_every`` batches the
+    merged table is written instead, after which the older folders are no longer read.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
-    key: Sequence[str] = ()
+    merge: Merge = keep_all
     compact_every: int = 50
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
@@ -48,7 +60,7 @@ class BatchTable:
         rows = changes.select(*self.schema.names).withColumn("_batch", F.lit(batch_id).cast("long"))
         compact = len(parts) >= self.compact_every
         if compact:
-            rows = self._latest(rows.unionByName(self._scan(parts)))
+            rows = self.merge(rows.unionByName(self._scan(parts)))
         folder = f"{self.location}/{'full' if compact else 'delta'}-{batch_id:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         filesystem.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
@@ -57,7 +69,7 @@ class BatchTable:
         parts = self._live_parts()
         if not parts:
             return literal_table(self.spark, [], self.schema.toDDL())
-        return (self._latest(self._scan(parts)) if len(parts) > 1 else self._scan(parts)).drop("_batch")
+        return (self.merge(self._scan(parts)) if len(parts) > 1 else self._scan(parts)).drop("_batch")
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """The rows that the latest batch, ``batch_id``, committed."""
@@ -71,6 +83,3 @@ class BatchTable:
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_batch", LongType())])
         return self.spark.read.schema(stored).parquet(*(part.folder for part in parts))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return top_per_group(versions, self.key, [F.desc("_batch")], 1, "_age").drop("_age") if self.key else versions

@@ -7,47 +7,83 @@ from pyspark.sql import functions as F
 
 from axlework.execution import literal_table
 from axlework.operators import charts, profiling
-from axlework.operators.distribution import Distribution, quantile_edges
+from axlework.operators.distribution import quantile_edges, with_group_quantiles
+from axlework.operators.order_statistics import QUARTILES, sorted_columns, sorted_series
 from tests.support import by, tuples
 
-STATISTICS = ("n", "q1", "median", "q3", "mean", "std_pop")
 
+def _cells(spark, groups):
+    records = [(series, value) for series, values in groups.items() for value in values]
+    return literal_table(spark, records, "series int, value double")
 
-def _distribution(spark, groups):
-    records = [(key, value) for key, values in groups.items() for value in values]
-    return Distribution.of(literal_table(spark, records, "key int, v double"), ["key"], F.col("v"))
 
+def _five_numbers(values):
+    return len(values), *np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
 
-def _describe(values):
-    return len(values), *np.quantile(values, [0.25, 0.5, 0.75]), values.mean(), values.std()
 
-
-def test_every_stage_matches_numpy(spark, both_plans):
+@pytest.fixture(scope="module")
+def ragged_groups():
     generator = np.random.default_rng(5)
-    groups = {
+    return {
         key: [*np.round(generator.standard_cauchy(1 + key % 13), key % 2).tolist(), *[None] * (key % 5)]
         for key in range(60)
     }
-    raw = _distribution(spark, groups)
-    stages = [raw, raw.filled(), raw.filled().clipped(), raw.filled().clipped().filled()]
-    found = [by(stage.with_fences().with_moments().per_group(*STATISTICS), "key") for stage in stages]
+
+
+def test_every_cleaning_stage_matches_numpy(spark, ragged_groups):
+    groups = {**ragged_groups, 60: [*np.random.default_rng(1).normal(5000, 1, 999).tolist(), *[None] * 200]}
+    found = sorted_series(_cells(spark, groups), QUARTILES.values())
     for key, values in groups.items():
         given = np.array([value for value in values if value is not None])
         filled = np.array([np.median(given) if value is None else value for value in values])
         q1, q3 = np.quantile(filled, [0.25, 0.75])
         clipped = np.clip(filled, q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
-        for stage, expected in zip(found, (given, filled, clipped, clipped)):
-            assert stage[key][1:] == pytest.approx(_describe(expected))
-
-
-def test_known_quantiles_and_skewness(spark):
-    groups = {1: list(map(float, range(1, 101))), 2: [1.0, None, 3.0, 5.0, 100.0], 3: [0.1] * 7, 4: [None]}
-    described = _distribution(spark, groups).with_fences().with_quantiles(p95=Fraction(19, 20)).with_moments()
-    found = by(described.per_group("n", "q1", "median", "q3", "p95", "std", "skewness"), "key")
-    assert (found[1].q1, found[1].q3, found[1].p95) == pytest.approx((25.75, 75.25, 95.05))
-    assert (found[2].median, found[2].skewness) == pytest.approx((4, pd.Series([1, 3, 5, 100]).skew()))
-    assert (found[3].std, found[3].skewness) == (0, 0)
-    assert tuple(found[4]) == (4, 0, None, None, None, None, None, None)
+        raw = found[key]
+        stages = [raw, raw.filled(), raw.filled().clipped(), raw.filled().clipped().filled()]
+        for stage, expected in zip(stages, (given, filled, clipped, clipped)):
+            described = stage.n, stage.quantile(0), *stage.quartiles.values(), stage.quantile(1)
+            assert described == pytest.approx(_five_numbers(expected), rel=1e-12)
+
+
+def test_quantiles_are_exact_however_tightly_values_crowd(spark):
+    rows = spark.range(60_001).selectExpr(
+        "if(id % 1000 = 0, 1.001D, 1 + id * pow(2, -52)) AS neighbours",
+        "if(id % 3 = 0, 7D, (id - 30000) * 1e-300) AS heaped",
+        "if(id % 2 = 0, double('nan'), if(id < 100, double('inf'), -id)) AS holed",
+    )
+    table = rows.toPandas()
+    for name, values in sorted_columns(rows, rows.columns).items():
+        assert list(values.quartiles.values()) == list(np.quantile(table[name].dropna(), [0.25, 0.5, 0.75]))
+        assert values.missing == table[name].isna().sum()
+
+
+def test_group_quantiles_match_numpy(spark, ragged_groups, both_plans):
+    counted = with_group_quantiles(_cells(spark, ragged_groups), ["series"], F.col("value"), QUARTILES)
+    found = by(counted.select("series", "n", *QUARTILES).distinct(), "series")
+    for key, values in ragged_groups.items():
+        n, _, *quartiles, _ = _five_numbers([value for value in values if value is not None])
+        assert found[key][1:] == pytest.approx((n, *quartiles))
+
+
+def test_known_quantiles_and_moments(spark):
+    rows = spark.range(100).selectExpr(
+        "id + 1 AS counting",
+        "get(array(1, NULL, 3, 5, 100), int(id)) AS skewed",
+        "0.1D AS constant",
+        "double(NULL) AS empty",
+    )
+    columns = sorted_columns(rows, rows.columns, [*QUARTILES.values(), Fraction(19, 20)])
+    aggregates = {
+        name: {**profiling.summary(name, values), "skewness": profiling.skewness(name, values)}
+        for name, values in columns.items()
+    }
+    found = by(profiling.per_column(rows, aggregates), "column_name")
+    skewed = pd.Series([1, 3, 5, 100])
+    assert (found["counting"].q1, found["counting"].q3) == (25.75, 75.25)
+    assert columns["counting"].quantile(Fraction(19, 20)) == pytest.approx(95.05)
+    assert found["skewed"][1:] == pytest.approx((skewed.mean(), skewed.std(), 1, 2.5, 4, 28.75, 100, skewed.skew()))
+    assert (found["constant"].std, found["constant"].skewness) == (0, 0)
+    assert found["empty"][1:] == (None,) * 8
 
 
 def test_equal_quantile_edges_collapse(spark):
@@ -68,7 +104,7 @@ def test_histogram_matches_numpy_and_widens_a_constant_group(spark):
 
 def test_a_density_curve_has_all_points_even_across_a_wide_gap(spark):
     values = np.array([0.0] * 3000 + [1.0] * 2000 + [5000.0])
-    curves = charts.density_curves(_distribution(spark, {1: values.tolist(), 2: [3.0, 3.0]}), 50)
+    curves = charts.density_curves(_cells(spark, {1: values.tolist(), 2: [3.0, 3.0]}), ["series"], F.col("value"), 50)
     found = curves.toPandas().sort_values("point_no")
     assert list(found.point_no) == list(range(50))
     bandwidth = values.std(ddof=1) * len(values) ** -0.2
@@ -76,6 +112,14 @@ def test_a_density_curve_has_all_points_even_across_a_wide_gap(spark):
     assert found.density.to_numpy() == pytest.approx(exact / bandwidth / np.sqrt(2 * np.pi), abs=1e-15)
 
 
+def test_merging_values_into_cells_barely_moves_a_density_curve(spark):
+    values = np.random.default_rng(8).lognormal(size=4000).clip(max=4)
+    found = charts.density_curves(_cells(spark, {1: values.tolist()}), ["series"], F.col("value"), 200).toPandas()
+    offsets = (found.x.to_numpy()[:, None] - values) / found.bandwidth[0]
+    exact = np.exp(-0.5 * offsets**2).mean(axis=1) / found.bandwidth[0] / np.sqrt(2 * np.pi)
+    assert found.density.to_numpy() == pytest.approx(exact, abs=1e-4 * exact.max())
+
+
 def test_correlations_are_pairwise_and_null_where_undefined(spark):
     records = [(1.0, 2.0, 0.1, None), (2.0, 4.0, 0.1, 1.0), (3.0, None, 0.1, None), (4.0, 8.0, 0.1, None)]
     rows = literal_table(spark, records, "w double, x double, y double, z double")

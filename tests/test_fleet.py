@@ -71,7 +71,7 @@ def test_requests_are_rejected_with_every_reason(spark, tmp_path):
     found = jobs.fleet_request_validation(spark, tables, str(tmp_path)).orderBy("request_id").collect()
     assert [row.errors for row in found] == [errors for _, errors in changes] + [["payload:malformed"]]
     assert found[0][3:] == tuple(VALID.values()) and found[2][3:] == (None,) * 5
-    quarantine = spark.read.parquet(str(published(tmp_path) / "quarantine"))
+    quarantine = spark.read.parquet(str(published(tmp_path) / "requests" / "verdict=quarantined"))
     assert {row.payload for row in quarantine.collect()} == set(payloads[2:])
 
 

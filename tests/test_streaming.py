@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from axlework import jobs
 from axlework.execution import literal_table
 from axlework.sources.tables import SCHEMAS
-from axlework.streaming.table import BatchTable
+from axlework.streaming.table import BatchTable, keep_all, latest_by
 from tests.support import assert_same_rows, tuples
 
 STREAMED_TABLES = {
@@ -62,7 +62,8 @@ def test_a_single_file_is_replayed_once_in_several_batches(spark, small, tmp_pat
 @pytest.mark.parametrize("key", [["key"], []])
 def test_a_table_ignores_replays_and_unfinished_folders_and_compacts(spark, tmp_path, key):
     schema = "key int, value int"
-    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(schema), key, compact_every=2)
+    merge = latest_by(key) if key else keep_all
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(schema), merge, compact_every=2)
     assert table.read().isEmpty()
     literal_table(spark, [(0, -1)], schema).write.parquet(str(tmp_path / "delta-0000000000-abc"))
     history = []
