@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each level of tiles is this many times coarser than the one below.
-_LEVEL_RATIO = 8
-
 
 def iou_sql(a: str, b: str) -> str:
     """SQL for the intersection over union of two boxes, 0 if either has no area. Usable in lambdas."""
@@ -27,37 +24,3 @@ def shrunk(box: str, factor: str | float) -> Column:
         f"""struct(int({box}.x + ({box}.w - {w}) / 2) AS x, int({box}.y + ({box}.h - {h}) / 2) AS y,
                    int({w}) AS w, int({h}) AS h)"""
     )
-
-
-def _level(side: str) -> str:
-    return f"floor(log({_LEVEL_RATIO}, greatest({side}, 1)))"
-
-
-def home_tile(box: str) -> Column:
-    """The square tile that holds a box's centre, on the level whose tiles are just larger than the box."""
-    level = _level(f"greatest({box}.w, {box}.h)")
-    side = f"pow({_LEVEL_RATIO}, {level} + 1)"
-    return F.expr(
-        f"""struct({level} AS level,
-                   floor(({box}.x + {box}.w / 2) / {side}) AS across, floor(({box}.y + {box}.h / 2) / {side}) AS down)"""
-    )
-
-
-def tiles_in_reach(box: str, min_iou: float) -> Column:
-    """All tiles that can be home to a box overlapping this one by at least ``min_iou``.
-
-    Such a box differs in size by a factor of at most ``1 / min_iou``, and on each axis the two centres
-    lie within ``(1 / min_iou - 1) / 2`` times the smaller size. That leaves a handful of tiles.
-    """
-    if not 0 < min_iou <= 1:
-        raise ValueError("The overlap threshold must be above 0 and at most 1.")
-    longer, side = f"greatest({box}.w, {box}.h)", f"pow({_LEVEL_RATIO}, level + 1)"
-    levels = f"sequence({_level(f'floor({longer} * {min_iou}D)')}, {_level(f'ceil({longer} / {min_iou}D)')})"
-
-    def span(corner: str, size: str) -> str:
-        centre = f"{box}.{corner} + {box}.{size} / 2"
-        reach = f"(least({box}.{size}, {side}) * {(1 / min_iou - 1) / 2}D + 1)"
-        return f"sequence(floor(({centre} - {reach}) / {side}), floor(({centre} + {reach}) / {side}))"
-
-    column = f"transform({span('y', 'h')}, down -> named_struct('level', level, 'across', across, 'down', down))"
-    return F.expr(f"flatten(transform({levels}, level -> flatten(transform({span('x', 'w')}, across -> {column}))))")

@@ -35,7 +35,9 @@ def bagged_shapes(shard: pa.Table, numbers: Sequence[int], depth: int, input_sha
     for number in numbers:
         random = np.random.default_rng([seed, number])
         drawn = weight * random.poisson(size=len(label))
-        yield grow(binned, drawn * label, drawn, depth, random.random((2**depth, features.shape[1])) < input_share)
+        lots = random.random((2**depth, features.shape[1]))
+        # The lots also break ties, so that inputs which say the same thing share their importance.
+        yield grow(binned, drawn * label, drawn, depth, favour=(lots < input_share) * (1 + 1e-9 * lots))
 
 
 def boosted_shapes(

@@ -48,10 +48,10 @@ def bin_inputs(features: np.ndarray) -> Binned:
     return Binned(cuts, np.ascontiguousarray(listed[:, listed.any(axis=0)]))
 
 
-def grow(binned: Binned, pull: np.ndarray, weight: np.ndarray, depth: int, allowed: np.ndarray | None = None) -> Shape:
+def grow(binned: Binned, pull: np.ndarray, weight: np.ndarray, depth: int, favour: np.ndarray | None = None) -> Shape:
     """Split level by level wherever that best explains ``pull / weight``.
 
-    ``allowed`` says for each node and input whether the one may test the other.
+    ``favour`` has a factor on the gains for each node and input; 0 keeps the node from testing that input.
     """
     cuts, present = binned.cuts, np.flatnonzero(weight)
     passed, measures = binned.highest_passed[present], (pull[present], weight[present])
@@ -69,8 +69,8 @@ def grow(binned: Binned, pull: np.ndarray, weight: np.ndarray, depth: int, allow
             whole.append(np.bincount(slot, measure)[:, None])
             right.append(upto.take(input_end, axis=1) - upto.take(cut_before, axis=1))
         gains = split_gain(*right, *whole)
-        if allowed is not None:
-            gains *= allowed[nodes][:, cuts.inputs]
+        if favour is not None:
+            gains *= favour[nodes][:, cuts.inputs]
         chosen[nodes] = gains.argmax(axis=1)
         cut = chosen[node][:, None]
         node = 2 * node + ((passed >= np.maximum(cut, 1)) & (passed <= input_end[cut])).any(axis=1)

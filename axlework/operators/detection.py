@@ -2,7 +2,7 @@
 
 Both visit an image's boxes in order of priority. An image of ordinary size is one array, folded in one
 expression. A crowded image is never gathered in one place: it is settled in passes, each of which fixes
-the boxes or pairs that nothing of higher priority can still displace.
+the boxes or pairs that nothing of higher priority can still displace, until the rest is of ordinary size.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlework.execution import materialize, materialize_counted, oversized_groups, shuffle_width
-from axlework.functions.boxes import home_tile, iou_sql, tiles_in_reach
+from axlework.execution import materialize, oversized_groups, shuffle_width, spread
+from axlework.functions.boxes import iou_sql
 from axlework.functions.decisions import precision_recall_f1
 from axlework.functions.numbers import ratio_or_zero
 from axlework.limits import BOXES_PER_GROUP
 from axlework.operators.ranking import top_per_group, with_rank
+from axlework.operators.tiles import with_home_tile, with_tiles_in_reach
 
 TALLIES = ("n_truths", "n_detections", "tp", "fp", "fn")
 
@@ -44,13 +45,10 @@ def overlapping_pairs(detections: DataFrame, truths: DataFrame, image: Sequence[
 
     Boxes meet by tile, so only neighbours of similar size are ever compared.
     """
-    reaching = truths.where(_HAS_AREA).select(
-        *image, "box_idx", F.col("box").alias("truth"), F.explode(tiles_in_reach("box", min_iou)).alias("tile")
-    )
+    reaching = with_tiles_in_reach(truths.where(_HAS_AREA), min_iou)
     return (
-        detections.where(_HAS_AREA)
-        .withColumn("tile", home_tile("box"))
-        .join(reaching, [*image, "tile"])
+        with_home_tile(detections.where(_HAS_AREA))
+        .join(reaching.selectExpr(*image, "box_idx", "box AS truth", "tile"), [*image, "tile"])
         .withColumn("iou", F.expr(iou_sql("box", "truth")))
         .where(F.col("iou") >= min_iou)
         .drop("tile", "box", "truth")
@@ -96,6 +94,10 @@ def totals(per_image: DataFrame) -> DataFrame:
     return summed.withColumns({**precision_recall_f1(), "mean_iou": ratio_or_zero("overlap", "tp")}).drop("overlap")
 
 
+def _crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    return oversized_groups(rows, keys, BOXES_PER_GROUP.get(rows.sparkSession))
+
+
 def _by_fullness(
     rows: DataFrame,
     keys: Sequence[str],
@@ -103,7 +105,7 @@ def _by_fullness(
     crowded: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that fit one task and ``crowded`` to the others."""
-    full = oversized_groups(rows, keys, BOXES_PER_GROUP.get(rows.sparkSession))
+    full = _crowded_groups(rows, keys)
     if full is None:
         return ordinary(rows)
     return ordinary(rows.join(full, list(keys), "left_anti")).unionByName(
@@ -130,11 +132,11 @@ def _suppress_ordinary(candidates: DataFrame, keys: Sequence[str], max_iou: floa
 def _suppress_crowded(candidates: DataFrame, keys: Sequence[str], max_iou: float) -> DataFrame:
     candidates = materialize(candidates.distinct())
     kept = [candidates.where(f"NOT ({_HAS_AREA})")]
-    undecided, left = materialize_counted(candidates.where(_HAS_AREA))
-    while left:
-        winners = materialize(_sure_winners(undecided, keys, max_iou))
-        kept.append(winners)
-        undecided, left = materialize_counted(_unaffected_by(winners, undecided, keys, max_iou))
+    undecided = candidates.where(_HAS_AREA)
+    while _crowded_groups(undecided, keys) is not None:
+        kept.append(materialize(_sure_winners(undecided, keys, max_iou)))
+        undecided = materialize(_unaffected_by(kept[-1], undecided, keys, max_iou))
+    kept.append(_suppress_ordinary(undecided, keys, max_iou).drop("det_rank"))
     ranked = with_rank(reduce(DataFrame.unionByName, kept), keys, [F.desc("score"), F.col("idx")], "det_rank")
     return ranked.withColumn("det_rank", F.col("det_rank") - 1)
 
@@ -147,7 +149,7 @@ def _sure_winners(undecided: DataFrame, keys: Sequence[str], max_iou: float) ->
     image's best undecided box always wins, so every pass makes progress.
     """
     front_size = min(_TILE_FRONT, BOXES_PER_GROUP.get(undecided.sparkSession))
-    visits = undecided.withColumn("tile", F.explode(tiles_in_reach("box", max_iou)))
+    visits = with_tiles_in_reach(spread(undecided, "idx"), max_iou)
     front = top_per_group(visits, [*keys, "tile"], [F.desc("score"), F.col("idx")], front_size)
     walk = f"""aggregate(queue, named_struct('kept', slice(queue, 1, 0), 'open', slice(queue, 1, 0)),
         (seen, next) -> CASE
@@ -157,7 +159,9 @@ def _sure_winners(undecided: DataFrame, keys: Sequence[str], max_iou: float) ->
             ELSE named_struct('kept', seen.kept, 'open', array_append(seen.open, next))
         END)"""
     return (
-        front.withColumn("at_home", F.col("tile") == home_tile("box"))
+        with_home_tile(front, "home")
+        .withColumn("at_home", F.expr("tile = home"))
+        .repartition(shuffle_width(undecided.sparkSession), *keys, "tile")
         .groupBy(*keys, "tile")
         .agg(F.expr("sort_array(collect_list(struct(rank, idx, box, score, at_home))) AS queue"))
         .selectExpr(*keys, f"inline({walk}.kept)")
@@ -167,10 +171,10 @@ def _sure_winners(undecided: DataFrame, keys: Sequence[str], max_iou: float) ->
 
 def _unaffected_by(winners: DataFrame, undecided: DataFrame, keys: Sequence[str], max_iou: float) -> DataFrame:
     """The undecided boxes that are neither among the winners nor suppressed by one."""
-    reaching = winners.withColumn("tile", F.explode(tiles_in_reach("box", max_iou))).alias("winner")
+    reaching = with_tiles_in_reach(winners, max_iou).alias("winner")
     same_tile = " AND ".join(f"own.{name} = winner.{name}" for name in (*keys, "tile"))
     decided = f"{same_tile} AND (own.idx = winner.idx OR {iou_sql('own.box', 'winner.box')} > {max_iou}D)"
-    at_home = undecided.withColumn("tile", home_tile("box")).alias("own")
+    at_home = with_home_tile(spread(undecided, "idx")).alias("own")
     return at_home.join(reaching, F.expr(decided), "left_anti").drop("tile")
 
 
@@ -186,12 +190,12 @@ def _match_crowded(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A pair that is the best one left for both its sides is one that the greedy walk takes."""
     sides = [[*keys, "det_rank"], [*keys, "box_idx"]]
     matches = []
-    undecided, left = materialize_counted(pairs.select("*", "pair.det_rank", "pair.box_idx"))
-    while left:
+    undecided = pairs.select("*", "pair.det_rank", "pair.box_idx")
+    while _crowded_groups(undecided, keys) is not None:
         best_of_detection, best_of_truth = (top_per_group(undecided, side, [F.col("pair")], 1) for side in sides)
         taken = materialize(best_of_detection.join(best_of_truth, [*keys, "det_rank", "box_idx"], "left_semi"))
         matches.append(taken.select(*keys, "pair"))
         for side in sides:
             undecided = undecided.join(taken, side, "left_anti")
-        undecided, left = materialize_counted(undecided)
-    return reduce(DataFrame.union, matches)
+        undecided = materialize(undecided)
+    return reduce(DataFrame.union, [*matches, _match_ordinary(undecided, keys)])

@@ -102,6 +102,8 @@ def sorted_columns(
     rows: DataFrame, columns: Sequence[str], shares: Iterable[Fraction] = tuple(QUARTILES.values())
 ) -> dict[str, SortedValues]:
     """The quantiles at ``shares`` of numeric columns. ``rows`` is read several times, so it should be stored."""
+    if not columns:
+        return {}
     numbers = ", ".join(f"double(`{name}`)" for name in columns)
     found = sorted_series(rows.selectExpr(f"posexplode(array({numbers})) AS (series, value)"), shares)
     return {name: found.get(place, _Tally().values()) for place, name in enumerate(columns)}

@@ -30,10 +30,16 @@ _COMBINE = {
 }
 
 
-def position_span(rows: DataFrame, position: str) -> int:
-    """How many values an integer column spans: a bound on every group in which it is unique."""
+def group_size_bound(rows: DataFrame, keys: Sequence[str], position: str) -> int:
+    """At least the number of distinct values that the integer ``position`` has in any one group.
+
+    The range of all positions usually shows that groups are small; they are counted only if it does not.
+    """
     low, high = rows.agg(F.min(position), F.max(position)).first()
-    return 0 if low is None else high - low + 1
+    span = 0 if low is None else high - low + 1
+    if span <= WINDOW_ROWS.get(rows.sparkSession):
+        return span
+    return min(span, *rows.groupBy(*keys).count().agg(F.max("count")).first())
 
 
 @dataclass(frozen=True)
@@ -57,12 +63,12 @@ class OrderedRows:
         return cls(stored, keys, order, blocked=blocks > 1, cheap_to_reread=True)
 
     @classmethod
-    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str, span: int) -> OrderedRows:
-        """Order by an integer that is unique in its group; ``span`` is its ``position_span``."""
+    def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str, bound: int) -> OrderedRows:
+        """Order by an integer that is unique in its group; ``bound`` is its ``group_size_bound``."""
         block_rows = WINDOW_ROWS.get(rows.sparkSession)
-        if span > block_rows:
+        if bound > block_rows:
             rows = rows.withColumn(BLOCK, F.floor(F.col(position) / block_rows))
-        return cls(rows, keys, [F.col(position)], blocked=span > block_rows)
+        return cls(rows, keys, [F.col(position)], blocked=bound > block_rows)
 
     @classmethod
     def at_random(

@@ -1,12 +1,13 @@
 """Column profiles, missing-value counts, frequent values and correlations."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from axlework.execution import concurrently
+from axlework.execution import as_literal, concurrently
 from axlework.functions.numbers import double_sql
 from axlework.operators.distribution import value_counts
 from axlework.operators.order_statistics import FENCE_TOLERANCE, QUARTILES, SortedValues, sorted_columns
@@ -104,21 +105,24 @@ def column_box_plots(rows: DataFrame, columns: Mapping[str, SortedValues]) -> Da
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Per column of a stored table: missing and distinct values, and for numbers zeros, negatives and a summary."""
-    numbers = numeric_columns(rows)
-
-    def distinct_counts(columns: list[str], as_type: str) -> dict[str, int]:
-        return dict(value_counts(rows, columns, as_type).groupBy("column_name").count().collect()) if columns else {}
+    """Per column of a stored table: missing and distinct values, and the most frequent one with its count.
 
-    ordered, distinct_numbers, distinct_texts = concurrently(
+    Numbers also get their zeros, negatives and ``summary``.
+    """
+    numbers = numeric_columns(rows)
+    texts = [name for name in rows.columns if name not in numbers]
+    varieties = [
+        value_counts(rows, columns, as_type)
+        .groupBy("column_name")
+        .agg(F.expr("count(1) AS n_distinct"), F.expr("min(struct(-n, value, n)) AS top"))
+        .selectExpr("column_name", "n_distinct", "string(top.value) AS top_value", "top.n AS top_count")
+        for columns, as_type in ((numbers, "double"), (texts, "string"))
+        if columns
+    ]
+    variety, ordered = concurrently(
         rows.sparkSession,
-        [
-            lambda: sorted_columns(rows, numbers) if numbers else {},
-            lambda: distinct_counts(numbers, "double"),
-            lambda: distinct_counts([name for name in rows.columns if name not in numbers], "string"),
-        ],
+        [lambda: as_literal(reduce(DataFrame.union, varieties)), lambda: sorted_columns(rows, numbers)],
     )
-    distinct = distinct_numbers | distinct_texts
 
     def statistics(name: str) -> dict[str, str]:
         is_number, missing = name in numbers, _counts(name)["missing"]
@@ -127,13 +131,13 @@ def profile(rows: DataFrame) -> DataFrame:
             "n_rows": "count(1)",
             "missing": missing,
             "missing_pct": f"try_divide(100 * ({missing}), count(1))",
-            "n_distinct": f"{distinct.get(name, 0)}L",
             "zeros": f"count_if(`{name}` = 0)" if is_number else "bigint(NULL)",
             "negatives": f"count_if(`{name}` < 0)" if is_number else "bigint(NULL)",
             **(summary(name, ordered[name]) if is_number else constants(**dict.fromkeys(SUMMARY))),
         }
 
-    return per_column(rows, {name: statistics(name) for name in rows.columns})
+    described = per_column(rows, {name: statistics(name) for name in rows.columns})
+    return described.join(variety, "column_name", "left").fillna(0, ["n_distinct", "top_count"])
 
 
 def approximate_quartiles(column: str) -> dict[str, str]:

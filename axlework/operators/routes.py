@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlework.operators.ordering import OrderedRows, position_span
+from axlework.operators.ordering import OrderedRows, group_size_bound
 
 
 def _in_order(points: DataFrame) -> OrderedRows:
     vertices = points.select("route_id", "idx", "x", "y")
-    return OrderedRows.by_position(vertices, ["route_id"], "idx", position_span(vertices, "idx"))
+    return OrderedRows.by_position(vertices, ["route_id"], "idx", group_size_bound(vertices, ["route_id"], "idx"))
 
 
 def _with_neighbours(route: OrderedRows) -> OrderedRows:
     """Add the points ``before`` and ``after``, null at the ends, and ``prev`` and ``next``, which wrap around."""
     point = F.struct("x", "y")
     return (
-        route.previous(before=point)
+        route.overall(first_point=F.min_by(point, "idx"), last_point=F.max_by(point, "idx"))
+        .previous(before=point)
         .following(after=point)
-        .overall(first_point=F.min_by(point, "idx"), last_point=F.max_by(point, "idx"))
         .derive(prev=F.coalesce("before", "last_point"), next=F.coalesce("after", "first_point"))
     )
 

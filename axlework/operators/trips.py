@@ -72,17 +72,18 @@ def project(samples: DataFrame, index: DataFrame, half_width: float, carry: Sequ
     )
 
 
-def progress(projected: DataFrame, step_span: int, max_travel: float) -> OrderedRows:
+def progress(projected: DataFrame, longest: int, max_travel: float) -> OrderedRows:
     """Add the signed ``delta``, ``progress`` and ``laps`` of each trip, counted from the route's start.
 
     A change of position is read the shorter way round, so crossing the first vertex causes no jump. It is
     limited to the mean vertex spacing plus ``max_travel``, so a position glitch cannot earn a lap.
+    ``longest`` is a ``group_size_bound`` of the trips.
     """
     limit = f"(route_length / n_vertices + {max_travel}D)"
     shorter_way = """CASE WHEN change > route_length / 2 THEN change - route_length
                           WHEN change < -route_length / 2 THEN change + route_length ELSE change END"""
     return (
-        OrderedRows.by_position(projected.where("route_length > 0"), TRIP, "step", step_span)
+        OrderedRows.by_position(projected.where("route_length > 0"), TRIP, "step", longest)
         .previous(arc_before=F.col("arc_pos"))
         .derive(change=F.expr("arc_pos - coalesce(arc_before, arc_at_start)"))
         .derive(delta=F.expr(f"least(greatest({shorter_way}, -{limit}), {limit})"))

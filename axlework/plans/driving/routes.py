@@ -10,16 +10,27 @@ HALF_WIDTH_M = 17.0
 
 
 def route_geometry(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write each vertex with its distance along the route, heading and road edges, and mark the start."""
+    """Write each vertex with its distance along the route, heading and road edges, and mark the start.
+
+    The heading points from the previous vertex to the next, the edges lie half a road width to either side, and
+    trips start at the right-most vertex.
+    """
     with job_output(spark, output) as out:
         return out.table("routes", routes.geometry(load(spark, source, "route_points"), HALF_WIDTH_M))
 
 
 def route_smoothing(spark: SparkSession, source: Source, passes: int = 2) -> DataFrame:
-    """Take the jitter out of measured routes by averaging each vertex with its two neighbours."""
+    """Take the jitter out of measured routes by averaging each vertex with its two neighbours.
+
+    The ends count as neighbours, so a route keeps its mean point. Every vertex stays, under its own ``idx``.
+    """
     return routes.smooth(load(spark, source, "route_points"), passes)
 
 
 def route_resampling(spark: SparkSession, source: Source, points: int = 400) -> DataFrame:
-    """Replace each route's uneven vertices by equally spaced points."""
+    """Replace each route's uneven vertices by equally spaced points.
+
+    Point 0 is the first vertex, and ``arc_pos`` is the way from there. A route of no length gives its first
+    vertex over and over.
+    """
     return routes.resample(load(spark, source, "route_points"), points)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from axlework.execution import concurrently
 from axlework.operators import trips
-from axlework.operators.ordering import OrderedRows, position_span
+from axlework.operators.ordering import OrderedRows, group_size_bound
 from axlework.operators.ranking import top_per_group
 from axlework.operators.trips import TRIP
 from axlework.plans.driving.routes import HALF_WIDTH_M
@@ -34,11 +34,11 @@ def _projected(spark: SparkSession, source: Source, carry: Sequence[str] = ()) -
 
 
 def _progress(spark: SparkSession, source: Source, carry: Sequence[str] = ()) -> OrderedRows:
-    projected, span = concurrently(
-        spark,
-        [lambda: _projected(spark, source, carry), lambda: position_span(load(spark, source, "trip_samples"), "step")],
+    samples = load(spark, source, "trip_samples")
+    projected, longest = concurrently(
+        spark, [lambda: _projected(spark, source, carry), lambda: group_size_bound(samples, TRIP, "step")]
     )
-    return trips.progress(projected, span, MAX_TRAVEL_M)
+    return trips.progress(projected, longest, MAX_TRAVEL_M)
 
 
 def _fitness(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,18 +67,29 @@ def _fitness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trip_route_projection(spark: SparkSession, source: Source) -> DataFrame:
-    """Place every sample on its route, and say how far off the centre line it is and whether on the road."""
+    """Place every sample on its route, and say how far off the centre line it is and whether on the road.
+
+    Gives one row per distinct sample that has a position and a known route. This map matching is the first step
+    of all other trip jobs.
+    """
     columns = ["trip_id", "step", "route_id", "nearest_idx", "arc_pos", "distance", "on_track"]
     return _projected(spark, source).select(*columns)
 
 
 def trip_progress(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the signed metres and laps that a trip has covered at each of its samples."""
+    """Give the signed metres and laps that a trip has covered at each of its samples.
+
+    Driving backwards counts against a trip. Lost steps are skipped, and samples off the road still count.
+    """
     return _progress(spark, source).rows.select("trip_id", "step", "route_id", "on_track", "delta", "progress", "laps")
 
 
 def trip_stuck_runs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each trip's longest standstill: never having got going ('cumulative'), or not moving on ('delta')."""
+    """Find each trip's longest standstill: never having got going ('cumulative'), or not moving on ('delta').
+
+    Gives two rows per trip, with the length and the bounding steps of the earliest longest run. The first mode
+    is the rule by which fitness ends a trip; only the second notices a car that stops later on.
+    """
     modes = {"cumulative": "progress", "delta": "delta"}
     streaks = trips.with_streaks(
         _progress(spark, source), **{f"{mode}_run": F.col(watched) < SLOW_BELOW_M for mode, watched in modes.items()}
@@ -99,13 +110,21 @@ def trip_stuck_runs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trip_fitness(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Score each trip up to where it left the road, got stuck or ran out of samples, and write the summaries."""
+    """Score each trip up to where it left the road, got stuck or ran out of samples, and write the summaries.
+
+    Fitness is the metres gained, plus rewards for speed and for laps, less a penalty for leaving the road.
+    ``reason`` says how the trip ended; samples after that are ignored.
+    """
     with job_output(spark, output) as out:
         return out.table("trips", _fitness(spark, source))
 
 
 def generation_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Trace each controller search: the fitness of every generation and the best found up to then."""
+    """Trace each controller search: the fitness of every generation and the best found up to then.
+
+    A trip belongs to the generation of its first sample. Writes the history as CSV and each search's best trip
+    as JSON lines.
+    """
     origins = load(spark, source, "trip_samples").groupBy(*TRIP).agg(
         F.expr("min_by(search_id, step) AS search_id"), F.expr("min_by(generation, step) AS generation")
     )

@@ -58,12 +58,19 @@ def sample_predictions(predictions: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def sentiment_error_analysis(spark: SparkSession, source: Source) -> DataFrame:
-    """Relate each sentiment model's errors to text length, to uncertain scores and to negative reviews."""
+    """Relate each sentiment model's errors to text length, to uncertain scores and to negative reviews.
+
+    Only reviews of the cleaned corpus count. A false alarm is a negative review that was called positive.
+    """
     return explain_errors(binary_predictions(spark, source, "sentiment"), load_corpus(spark, source))
 
 
 def sentiment_sample_predictions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Draw twelve predictions of each sentiment model, half of them wrong, for a person to read."""
+    """Draw twelve predictions of each sentiment model, half of them wrong, for a person to read.
+
+    Right predictions make up for a lack of wrong ones. Every run draws the same sample, which is also written
+    as CSV.
+    """
     sample = sample_predictions(binary_predictions(spark, source, "sentiment"), load_corpus(spark, source))
     with job_output(spark, output) as out:
         return out.report("sample_predictions", sample)

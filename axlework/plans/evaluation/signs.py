@@ -38,7 +38,10 @@ def named_confusions(decisions: DataFrame, names: Sequence[str | None]) -> DataF
 
 
 def sign_decisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Reduce each complete probability vector to its most probable class, with name and confidence."""
+    """Reduce each complete probability vector to its most probable class, with name and confidence.
+
+    The lower class wins a tie. Vectors that are short or have holes are skipped.
+    """
     names = read_class_names(load(spark, source, "sign_files"))
     return _decisions(spark, source).select(
         "model",
@@ -51,15 +54,25 @@ def sign_decisions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sign_classification_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Report precision, recall and F1 of each sign model by class, with their averages and the accuracy."""
+    """Report precision, recall and F1 of each sign model by class, with their averages and the accuracy.
+
+    The macro average takes all 43 classes alike and so exposes neglect of the rare ones; the weighted one
+    follows their frequency.
+    """
     return multiclass_metrics.classification_report(_labelled_decisions(spark, source), ["model"], CLASSES)
 
 
 def sign_confusion_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each sign model's whole confusion matrix, empty cells included."""
+    """Give each sign model's whole confusion matrix, empty cells included.
+
+    ``row_share`` is a cell's part of its actual class, so the diagonal holds the recalls.
+    """
     return multiclass_metrics.confusion_matrix(_labelled_decisions(spark, source), ["model"], CLASSES)
 
 
 def sign_confused_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Name the eight mix-ups that each sign model makes most often."""
+    """Name the eight mix-ups that each sign model makes most often.
+
+    A pair is ordered: taking one sign for another is not the same mistake as the reverse.
+    """
     return named_confusions(_labelled_decisions(spark, source), read_class_names(load(spark, source, "sign_files")))

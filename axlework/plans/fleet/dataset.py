@@ -59,7 +59,11 @@ def market_size(spark: SparkSession, source: Source) -> int:
 
 
 def fleet_dataset(spark: SparkSession, source: Source, output: str | None = None, size: int | None = None) -> DataFrame:
-    """Generate, validate and summarise a synthetic fleet, by default as large as the listing table."""
+    """Generate, validate and summarise a synthetic fleet, by default as large as the listing table.
+
+    The fleet stands in for real sales when the price service is trained. The same size always gives the same
+    vehicles.
+    """
     fleet = generate(spark, market_size(spark, source) if size is None else size)
     with job_output(spark, output) as out:
         out.json("data_summary", validate(fleet))

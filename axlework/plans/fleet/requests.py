@@ -68,7 +68,11 @@ def judge(requests: DataFrame) -> DataFrame:
 
 
 def fleet_request_validation(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write valid price requests as a typed table, and quarantine the others with every reason."""
+    """Write valid price requests as a typed table, and quarantine the others with every reason.
+
+    Gives one row per request, however often it was sent. An error reads ``field:missing``, ``field:type`` or
+    ``field:range``; a payload that is not one JSON object is ``payload:malformed``.
+    """
     judged = judge(load(spark, source, "scoring_requests"))
     kept = judged.withColumn("payload", F.expr("if(accepted, NULL, payload)"))
     with job_output(spark, output) as out:

@@ -71,7 +71,11 @@ def tracked_run(spark: SparkSession, size: int, trees: int, output: str | None)
 def fleet_tracked_training(
     spark: SparkSession, source: Source, output: str | None = None, smoke: bool = False
 ) -> DataFrame:
-    """Train the fleet price forest at full or smoke size, log the run and export the model for serving."""
+    """Train the fleet price forest at full or smoke size, log the run and export the model for serving.
+
+    Returns the run's record as read back from the ledger, which keeps all earlier runs under the same
+    ``output``. Invalid data or metrics that are not finite stop the run before anything is exported.
+    """
     if smoke:
         return tracked_run(spark, SMOKE_ROWS, SMOKE_TREES, output)
     return tracked_run(spark, dataset.market_size(spark, source), TREES, output)

@@ -17,7 +17,10 @@ HISTOGRAM_BINS = 20
 
 
 def fuel_eda_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Summarise each numeric column: gaps, moments, exact quartiles and its correlation with mpg."""
+    """Summarise each numeric column: gaps, moments, exact quartiles and its correlation with mpg.
+
+    Also writes how many lines were copies or unusable, and the columns with gaps, worst first.
+    """
     judged = materialize(judge(load_lines(spark, source)).drop("line_id", "car_name"))
     cars = usable(judged)
     with_target = profiling.correlations(cars, [(name, "mpg") for name in NUMBERS]).selectExpr(
@@ -38,7 +41,10 @@ def fuel_eda_report(spark: SparkSession, source: Source, output: str | None = No
 
 
 def fuel_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
-    """Correlate every numeric column with every other, over the cars that have both values."""
+    """Correlate every numeric column with every other, over the cars that have both values.
+
+    Gives the full square in long form, with the number of cars behind each Pearson coefficient.
+    """
     triangle = profiling.correlations(load_cars(spark, source), list(combinations_with_replacement(NUMBERS, 2)))
     both_ways = "explode(array_distinct(array(array(column_a, column_b), array(column_b, column_a)))) AS pair"
     return triangle.selectExpr(both_ways, "n", "correlation").selectExpr(
@@ -47,13 +53,20 @@ def fuel_correlation_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fuel_boxplot_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the box-plot figures of mpg for each cylinder count and each origin."""
+    """Give the box-plot figures of mpg for each cylinder count and each origin.
+
+    Whiskers reach the last car within 1.5 interquartile ranges of the box; the cars beyond are counted as
+    outliers.
+    """
     levels = melt(load_cars(spark, source), FACTORS, "double", keep=["mpg"]).where("value IS NOT NULL")
     groups = levels.selectExpr("column_name AS factor", "value AS level", "mpg")
     return charts.box_plot(groups, ["factor", "level"], F.col("mpg"))
 
 
 def fuel_histograms(spark: SparkSession, source: Source) -> DataFrame:
-    """Give a twenty-bin histogram of each numeric column."""
+    """Give a twenty-bin histogram of each numeric column.
+
+    Bins are equally wide and span each column's own range; empty ones are included.
+    """
     cells = melt(stored_cars(spark, source, NUMBERS), NUMBERS, "double")
     return charts.histogram(cells, ["column_name"], F.col("value"), HISTOGRAM_BINS)

@@ -56,14 +56,22 @@ def parse_specs(requests: DataFrame) -> DataFrame:
 
 
 def fuel_batch_scoring(spark: SparkSession, source: Source, model: str | None = None) -> DataFrame:
-    """Predict mpg for every line of the raw file, however incomplete; its own mpg is never read."""
+    """Predict mpg for every line of the raw file, however incomplete; its own mpg is never read.
+
+    Gaps are filled with the medians saved in the model. Without ``model``, ridge regression is first fitted on
+    the clean cars, saved and loaded again.
+    """
     cars = load_lines(spark, source).drop("mpg")
     scored = _saved_model(spark, source, model).transform(cars)
     return scored.selectExpr("line_id", "car_name", "score AS predicted_mpg")
 
 
 def fuel_spec_scoring(spark: SparkSession, source: Source, model: str | None = None) -> DataFrame:
-    """Answer requests that specify a car as ``key=value`` tokens, or say what is wrong with them."""
+    """Answer requests that specify a car as ``key=value`` tokens, or say what is wrong with them.
+
+    ``status`` is 'ok', 'empty', 'not_a_pair', 'unknown_key', 'bad_value' or 'missing_key', and only 'ok' gets a
+    prediction. Of a key given twice the last value counts.
+    """
     requests = parse_specs(distinct_requests(load(spark, source, "scoring_requests"), "fuel_specs"))
     cars = requests.withColumns({name: F.get("specs", place) for place, name in enumerate(FEATURES)})
     scored = _saved_model(spark, source, model).transform(cars)

@@ -210,7 +210,11 @@ def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None
 
 
 def listing_cleaning_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Count what cleaning changes: rows removed, and values blanked, filled and capped."""
+    """Count what cleaning changes: rows removed, and values blanked, filled and capped.
+
+    Gives one count per measure and column, with '*' for whole rows. More rows are removed than are raw
+    duplicates, because re-posts under a new title are equal only after parsing.
+    """
     raw_totals = duplicate_totals(load(spark, source, "car_listings").select(*RAW_COLUMNS))
     parsed, totals = concurrently(
         spark, [lambda: Stage.of(materialize(load_audited_features(spark, source)), SKEWED), raw_totals.first]
@@ -222,7 +226,11 @@ def listing_cleaning_report(spark: SparkSession, source: Source, output: str | N
 
 
 def listing_feature_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Turn the cleaned listings into robust-scaled numbers and named one-hot columns."""
+    """Turn the cleaned listings into robust-scaled numbers and named one-hot columns.
+
+    Returns the sparse form, which lists the one-hot columns that hold 1, and writes the full matrix with the
+    unscaled price. Every number is capped first, which flattens a column whose quartiles are equal.
+    """
     cleaning = Cleaning.learn(stored_features(spark, source, ["listing_id", *PARSED_COLUMNS]))
     with job_output(spark, output) as out:
         cleaning.write_matrix(out)
@@ -230,24 +238,38 @@ def listing_feature_matrix(spark: SparkSession, source: Source, output: str | No
 
 
 def listing_missing_before_after(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each column's gaps in the raw listings, after parsing and after filling."""
+    """Count each column's gaps in the raw listings, after parsing and after filling.
+
+    Parsing adds gaps, as unreadable and impossible values become null. A column that a stage lacks counts 0
+    there.
+    """
     return missing_by_stage(load(spark, source, "car_listings"), load_features(spark, source))
 
 
 def listing_scaling_comparison(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what standard and robust scaling each make of the skewed columns."""
+    """Show what standard and robust scaling each make of the skewed columns.
+
+    Gives the mean, deviation, median and interquartile range of each column as cleaned ('raw') and after each
+    scaler, rounded for reading.
+    """
     return scaling_comparison(_skewed_columns(spark, source).after(SKEWED_CLEANER))
 
 
 def listing_density_curves(spark: SparkSession, source: Source) -> DataFrame:
-    """Give a smooth density curve of each skewed column after cleaning."""
+    """Give a smooth density curve of each skewed column after cleaning.
+
+    Each curve has 200 points and reaches a little past the data. Capping shows as a bump at the fence.
+    """
     cells = melt(_skewed_columns(spark, source).after(SKEWED_CLEANER).rows, SKEWED, "double")
     curves = charts.density_curves(cells, ["column_name"], F.col("value"), DENSITY_POINTS)
     return curves.withColumnRenamed("column_name", "feature")
 
 
 def listing_capping_boxplots(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the box-plot figures of the skewed columns just before and just after capping."""
+    """Give the box-plot figures of the skewed columns just before and just after capping.
+
+    Side by side they show that capping removes the outliers and leaves the boxes where they were.
+    """
     parsed = _skewed_columns(spark, source)
     stages = {"before": parsed.after(NumericPreparer(SKEWED, NUMBERS, scaler=None)), "after": parsed.after(SKEWED_CLEANER)}
     before, after = (

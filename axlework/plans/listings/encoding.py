@@ -15,7 +15,11 @@ def _listings(spark: SparkSession, source: Source, columns: list[str]) -> DataFr
 def listing_numeric_transform(
     spark: SparkSession, source: Source, output: str | None = None, scaler: str = "standard"
 ) -> DataFrame:
-    """Fill, cap and scale the numeric columns; ``scaler`` is 'standard' or 'robust'."""
+    """Fill, cap and scale the numeric columns; ``scaler`` is 'standard' or 'robust'.
+
+    Only priced listings, marked ``fitted``, supply statistics. These are saved, loaded again and applied to all
+    listings, as they would be to new ones.
+    """
     preparer = NumericPreparer(NUMBERS, cap=NUMBERS, scaler=scaler)
     listings = _listings(spark, source, NUMBERS)
     with job_output(spark, output) as out:
@@ -24,7 +28,11 @@ def listing_numeric_transform(
 
 
 def listing_one_hot(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """One-hot code the category columns; a value that no priced listing has sets no position."""
+    """One-hot code the category columns; a value that no priced listing has sets no position.
+
+    ``positions`` lists where a listing's vector of ``width`` entries holds 1, and ``n_unseen`` counts its
+    values without a position. The categories are saved and applied as loaded.
+    """
     listings = _listings(spark, source, CATEGORIES)
     with job_output(spark, output) as out:
         CategoryEncoder(CATEGORIES).fit(listings.where("fitted")).save(out.path("category_model"))

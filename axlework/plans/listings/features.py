@@ -107,7 +107,11 @@ def listing_features(spark: SparkSession, source: Source, output: str | None = N
 
 
 def listing_record_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn JSON car records into full feature rows; what is absent or of the wrong type becomes null."""
+    """Turn JSON car records into full feature rows; what is absent or of the wrong type becomes null.
+
+    Measurements may be plain numbers or texts with units. ``readable`` is false if the payload is not one JSON
+    object.
+    """
     numbers, texts = ["year", "km_driven", "seats"], ["name", *GIVEN_CATEGORIES]
     requests = distinct_requests(load(spark, source, "scoring_requests"), "listing_record")
     body = F.col("body")

@@ -48,20 +48,31 @@ def write_leakage_check(features: DataFrame, pooled: Mapping[str, SortedValues],
 
 
 def listing_leakage_check(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Set the statistics learned from training rows beside the medians that all rows would give."""
+    """Set the statistics learned from training rows beside the medians that all rows would give.
+
+    A quarter of the listings is held out by a hash of their id. Whatever those rows hold can move
+    ``pooled_median`` and nothing else.
+    """
     features = stored_features(spark, source, ["listing_id", *NUMBERS])
     with job_output(spark, output) as out:
         return write_leakage_check(features, sorted_columns(features, NUMBERS, [MEDIAN]), out)
 
 
 def listing_split_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the re-posted listings that a row-wise split would put on both sides."""
+    """Find the re-posted listings that a row-wise split would put on both sides.
+
+    Gives one row per group of identical raw listings, with its rows on each side. A model would be tested on
+    rows it has seen, which is why training deduplicates first.
+    """
     shared = splits.overlap(load(spark, source, "car_listings"), RAW_COLUMNS, "listing_id", _is_test_row())
     return shared.drop(*RAW_COLUMNS)
 
 
 def listing_holdout_folds(spark: SparkSession, source: Source) -> DataFrame:
-    """Hold out exactly a fifth of the priced, deduplicated listings and deal the rest into five folds."""
+    """Hold out exactly a fifth of the priced, deduplicated listings and deal the rest into five folds.
+
+    The assignment depends on the listing ids alone, so it is the same however the table is stored.
+    """
     priced = materialize(load_features(spark, source).where("selling_price > 0").select("listing_id"))
     split = splits.holdout(priced, "listing_id", folds=FOLDS)
     splits.require_disjoint(split, "listing_id")

@@ -21,6 +21,9 @@ WATCHED = [*SKEWED, "engine_cc", "torque_nm"]
 TEXT_COLUMNS = ["name", *GIVEN_CATEGORIES, *UNIT_COLUMNS]
 TOP_VALUES = 8
 
+_OF_ANY_COLUMN = ["column_name", "kind", "n_rows", "missing", "missing_pct", "n_distinct"]
+_OF_NUMBERS = ["zeros", "negatives", *profiling.SUMMARY]
+
 
 def write_profile(listings: DataFrame, out: Output) -> tuple[DataFrame, Row]:
     """Profile the raw columns and write the result; return it with the table's ``duplicate_totals``."""
@@ -28,8 +31,12 @@ def write_profile(listings: DataFrame, out: Output) -> tuple[DataFrame, Row]:
     profile, totals = concurrently(out.spark, [lambda: as_literal(profiling.profile(raw)), duplicate_totals(raw).first])
     missing_cells = sum(column.missing for column in profile.collect())
     out.json("profile", {**totals.asDict(), "missing_cells": missing_cells, "columns": profile})
-    texts = profile.where("kind = 'text'").select("column_name", "missing", "missing_pct", "n_distinct")
-    out.csvs({"numeric_summary": lambda: profile.where("kind = 'number'"), "categorical_summary": lambda: texts})
+    out.csvs(
+        {
+            "numeric_summary": lambda: profile.where("kind = 'number'").select(*_OF_ANY_COLUMN, *_OF_NUMBERS),
+            "categorical_summary": lambda: profile.where("kind = 'text'").drop(*_OF_NUMBERS),
+        }
+    )
     return profile, totals
 
 
@@ -39,30 +46,47 @@ def outliers(features: DataFrame, columns: Mapping[str, SortedValues]) -> DataFr
 
 
 def listing_profile(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Profile each raw column exactly: gaps, distinct values and, for numbers, moments and quartiles."""
+    """Profile each raw column exactly: gaps, distinct values and, for numbers, moments and quartiles.
+
+    Copies count like any other row. Writes the profile as JSON, and numeric and categorical summaries as CSV.
+    """
     with job_output(spark, output) as out:
         profile, _ = write_profile(load(spark, source, "car_listings"), out)
-    return profile
+    return profile.select(*_OF_ANY_COLUMN, *_OF_NUMBERS)
 
 
 def listing_profile_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Profile each raw column from sketches, in a single scan that shuffles no values."""
+    """Profile each raw column from sketches, in a single scan that shuffles no values.
+
+    Counts of values and gaps are exact. Distinct counts are off by about one percent, and the ranks of
+    quartiles by at most one in ten thousand.
+    """
     return profiling.approximate_profile(load(spark, source, "car_listings").select(*RAW_COLUMNS))
 
 
 def listing_top_values(spark: SparkSession, source: Source) -> DataFrame:
-    """List the eight most frequent values of each raw text column."""
+    """List the eight most frequent values of each raw text column.
+
+    Values are compared as they are, so stray case and white space show up here.
+    """
     return profiling.top_values(load(spark, source, "car_listings"), TEXT_COLUMNS, TOP_VALUES)
 
 
 def listing_outlier_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the values of each measurement that lie beyond its interquartile fences."""
+    """Count the values of each measurement that lie beyond its interquartile fences.
+
+    This looks at the distinct listings before anything is filled, so its fences can differ from those at which
+    cleaning caps.
+    """
     features = stored_features(spark, source, WATCHED)
     return outliers(features, sorted_columns(features, WATCHED))
 
 
 def listing_winsorize_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Cap the skewed columns at fences from sketched quartiles, write that table and report what moved."""
+    """Cap the skewed columns at fences from sketched quartiles, write that table and report what moved.
+
+    The quartiles take a single pass. Given them, the fences, counts and capped means are exact.
+    """
     features = materialize(load_features(spark, source))
     sketches = profiling.per_column(features, {name: profiling.approximate_quartiles(name) for name in SKEWED})
     reach = f"{FENCE_FACTOR}D * (q3 - q1)"

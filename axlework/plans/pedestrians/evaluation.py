@@ -67,14 +67,22 @@ class Evaluation:
 def pedestrian_detections(
     spark: SparkSession, source: Source, output: str | None = None, min_score: float = MIN_SCORE, shrink: float = SHRINK
 ) -> DataFrame:
-    """Reduce the raw windows of every image to its final detections, and write them."""
+    """Reduce the raw windows of every image to its final detections, and write them.
+
+    Windows above ``min_score`` are shrunk to the person in them. The most confident one then silences those
+    that it overlaps, and so on; ``det_rank`` numbers what is left.
+    """
     detections = detect(load(spark, source, "box_candidates"), min_score, shrink)
     with job_output(spark, output) as out:
         return out.table("detections", detections.select("image_id", "det_rank", "idx", "box.*", "score"))
 
 
 def pedestrian_evaluation_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Count hits, false alarms and misses in every annotated or pedestrian-free image, and write the totals."""
+    """Count hits, false alarms and misses in every annotated or pedestrian-free image, and write the totals.
+
+    A detection hits if it overlaps an annotated box by at least half, and each box is used once, best overlap
+    first. Returns one row per image, also for those without any box.
+    """
     started = time.monotonic()
     with job_output(spark, output) as out:
         per_image = out.report("per_image", Evaluation.load(spark, source).per_image())
@@ -85,7 +93,11 @@ def pedestrian_evaluation_run(spark: SparkSession, source: Source, output: str |
 
 
 def detection_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """List every hit, false alarm and missed pedestrian with its box."""
+    """List every hit, false alarm and missed pedestrian with its box.
+
+    ``position`` is a detection's rank or a missed box's number. Each annotated box appears once, as missed or
+    as the ``matched_box_idx`` of a hit.
+    """
     evaluation = Evaluation.load(spark, source)
     found = (
         evaluation.detections.join(evaluation.images, IMAGE, "left_semi")

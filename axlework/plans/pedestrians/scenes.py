@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlework.execution import spread
 from axlework.functions.boxes import from_corners
 from axlework.functions.text import extract
 from axlework.operators.ranking import sample_per_group, top_per_group
@@ -46,9 +47,9 @@ def annotated_images(files: DataFrame) -> DataFrame:
     )
     annotations = files.where(F.col("path").startswith("scenes/annotations/") & F.col("path").rlike(_ANNOTATION))
     existing = (
-        annotations.select(F.col("file_id").alias("annotation_id"), _boxes(F.col("content")).alias("truths"), guesses)
-        .toDF("annotation_id", "truths", "guesses")
-        .selectExpr("annotation_id", "truths", "posexplode(guesses) AS (preference, path)")
+        spread(annotations, "file_id")
+        .withColumns({"truths": _boxes(F.col("content")), "guesses": guesses})
+        .selectExpr("file_id AS annotation_id", "truths", "posexplode(guesses) AS (preference, path)")
         .join(files.selectExpr("file_id AS image_id", "path"), "path")
     )
     resolved = top_per_group(existing, ["annotation_id"], [F.col("preference")], 1)
@@ -73,7 +74,11 @@ def truth_boxes(images: DataFrame) -> DataFrame:
 
 
 def scene_ground_truth(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write one row per annotated box, tied to an image that exists."""
+    """Write one row per annotated box, tied to an image that exists.
+
+    Corners become position and size, and boxes without an area are dropped. ``n_persons`` counts the people in
+    the box's image.
+    """
     images = annotated_images(load(spark, source, "scene_files"))
     counted = images.withColumn("n_persons", F.size(F.filter("truths", lambda truth: truth.label == PERSON_LABEL)))
     with job_output(spark, output) as out:
@@ -81,7 +86,10 @@ def scene_ground_truth(spark: SparkSession, source: Source, output: str | None =
 
 
 def scene_seeded_sample(spark: SparkSession, source: Source, annotated: int = 288, negative: int = 20) -> DataFrame:
-    """Draw a fixed-size, repeatable subset of the annotated and of the pedestrian-free images."""
+    """Draw a fixed-size, repeatable subset of the annotated and of the pedestrian-free images.
+
+    This is for a quick evaluation that can be compared between runs. A pool with too few images is taken whole.
+    """
     files = load(spark, source, "scene_files")
     with_people, without = (
         sample_per_group(images.selectExpr(f"'{pool}' AS pool", "image_id", "path"), ["pool"], "image_id", size)

@@ -20,7 +20,10 @@ def _prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_target_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the usable prices and their skew, plain and on a log scale."""
+    """Describe the usable prices and their skew, plain and on a log scale.
+
+    Listings are deduplicated first; ``rows_dropped`` counts those of them without a positive price.
+    """
     prices, rows_raw = _prices(spark, source), load(spark, source, "car_listings").count()
     aggregates = {
         scale: {
@@ -38,6 +41,9 @@ def price_target_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """Give sixty-bin histograms of the usable prices, plain and on a log scale."""
+    """Give sixty-bin histograms of the usable prices, plain and on a log scale.
+
+    Bins are equally wide on their scale, and empty ones are included.
+    """
     prices = melt(_prices(spark, source), SCALES, "double").withColumnRenamed("column_name", "scale")
     return charts.histogram(prices, ["scale"], F.col("value"), HISTOGRAM_BINS)

@@ -75,7 +75,10 @@ def _lengths(corpus: DataFrame) -> DataFrame:
 
 
 def review_corpus_cleaning(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the labelled, deduplicated corpus and an account of what cleaning dropped."""
+    """Write the labelled, deduplicated corpus and an account of what cleaning dropped.
+
+    Four stars and more are positive, three say nothing and are dropped, and the rest are negative.
+    """
     reviews = load_reviews(spark, source)
     with job_output(spark, output) as out:
         corpus = out.table("corpus", clean(reviews))
@@ -84,18 +87,27 @@ def review_corpus_cleaning(spark: SparkSession, source: Source, output: str | No
 
 
 def review_cleaning_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Say why reviews are dropped, and describe the class balance and length of those that stay."""
+    """Say why reviews are dropped, and describe the class balance and length of those that stay.
+
+    Gives one row. A review can have several faults, so those counts may add up to more than ``rows_dropped``.
+    """
     reviews = load(spark, source, "product_reviews")
     return cleaning_statistics(reviews, materialize(_lengths(clean(reviews))))
 
 
 def review_text_normalization(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each corpus text without links and tags, in lower case and with single blanks."""
+    """Give each corpus text without links and tags, in lower case and with single blanks.
+
+    Nothing else is removed, because words such as 'not' carry the sentiment.
+    """
     normalized = load_corpus(spark, source).select("review_id", text.normalize("text").alias("clean_text"))
     return normalized.withColumn("n_words", text.word_count("clean_text"))
 
 
 def review_length_histogram(spark: SparkSession, source: Source) -> DataFrame:
-    """Give a histogram of words per review, by which to judge the fixed sequence length."""
+    """Give a histogram of words per review, by which to judge the fixed sequence length.
+
+    There are forty bins, and the last takes in all very long reviews.
+    """
     lengths = materialize(_lengths(load_corpus(spark, source)).selectExpr("'words' AS unit", "words"))
     return charts.histogram(lengths, ["unit"], F.expr(f"least(words, {LONGEST_PLOTTED})"), LENGTH_BINS).drop("unit")

@@ -98,7 +98,11 @@ def classify_lines(lines: DataFrame, model: str) -> DataFrame:
 
 
 def sentiment_model_training(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Train and save the classifier, write its evaluation, and return its predictions for the test reviews."""
+    """Train and save the classifier, write its evaluation, and return its predictions for the test reviews.
+
+    Validation reviews choose the smoothing; test reviews influence nothing. Beside the model lie its
+    vocabulary, metrics, per-class report, sample predictions and error analysis.
+    """
     corpus = materialize(clean(load_reviews(spark, source)))
     with job_output(spark, output) as out:
         model, encoded = _train(corpus, out)
@@ -125,7 +129,11 @@ def sentiment_model_training(spark: SparkSession, source: Source, output: str |
 
 
 def sentiment_batch_scoring(spark: SparkSession, source: Source, model: str | None = None) -> DataFrame:
-    """Classify each line of the 'sentences' requests; without ``model``, one is first trained and saved."""
+    """Classify each line of the 'sentences' requests; without ``model``, one is first trained and saved.
+
+    Lines are normalised and encoded exactly as in training. Blank ones give no row but count towards
+    ``line_no``.
+    """
     if model is None:
         with job_output(spark, None) as out:
             _train(materialize(clean(load_reviews(spark, source))), out)

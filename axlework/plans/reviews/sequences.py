@@ -38,19 +38,29 @@ def encode(split: splits.Split, known_words: list[str]) -> DataFrame:
 
 
 def review_three_way_split(spark: SparkSession, source: Source) -> DataFrame:
-    """Assign each review to 'train', 'validation' or 'test', 80/10/10 within each sentiment."""
+    """Assign each review to 'train', 'validation' or 'test', 80/10/10 within each sentiment.
+
+    The assignment follows a hash of the review id, so all text jobs see the same three sets.
+    """
     labels = materialize(load_corpus(spark, source).select("review_id", "sentiment"))
     return splits.three_way(labels, "review_id", "sentiment").rows
 
 
 def review_vocabulary(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Learn and save the most frequent words of the training reviews."""
+    """Learn and save the most frequent words of the training reviews.
+
+    Ids start at 2, after padding and the unknown word. Equally frequent words go by first appearance.
+    """
     with job_output(spark, output) as out:
         return write_vocabulary(split_into_words(load_corpus(spark, source)), out)
 
 
 def review_sequences(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write every review as 120 word ids, by split, together with the vocabulary."""
+    """Write every review as 120 word ids, by split, together with the vocabulary.
+
+    Short reviews are padded in front, and long ones keep their end. ``n_tokens`` and ``n_unknown`` cover the
+    whole text.
+    """
     split = split_into_words(load_corpus(spark, source))
     with job_output(spark, output) as out:
         known_words = vocabulary.word_list(write_vocabulary(split, out))

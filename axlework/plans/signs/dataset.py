@@ -90,7 +90,10 @@ def picture_files(files: DataFrame) -> DataFrame:
 
 
 def sign_dataset_index(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the index of pictures with a valid class; quarantine the others and report broken label files."""
+    """Write the index of pictures with a valid class; quarantine the others and report broken label files.
+
+    No picture is opened. Of several label lines for one test picture the first counts.
+    """
     files = load(spark, source, "sign_files")
     labelled = materialize(labelled_pictures(files))
     rejected = labelled.where("class_id IS NULL").selectExpr(
@@ -112,19 +115,29 @@ def sign_dataset_index(spark: SparkSession, source: Source, output: str | None =
 
 
 def sign_class_weights(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the training pictures of each class, with the weights that would balance them."""
+    """Count the training pictures of each class, with the weights that would balance them.
+
+    ``imbalance`` is the size of the largest class over that of the smallest.
+    """
     valid = training_pictures(load(spark, source, "sign_files")).where("class_id IS NOT NULL")
     return class_balance(valid, "class_id")
 
 
 def sign_image_tensors(spark: SparkSession, source: Source) -> DataFrame:
-    """Decode every picture into 32 by 32 by 3 values from 0 to 1; an unreadable file gives nulls."""
+    """Decode every picture into 32 by 32 by 3 values from 0 to 1; an unreadable file gives nulls.
+
+    Pictures keep their proportions and are centred on black. ``pixels`` runs by row, column and colour.
+    """
     decoded = pictures.with_pixels(picture_files(load(spark, source, "sign_files")))
     return decoded.selectExpr("file_id", "width IS NOT NULL AS readable", "width", "height", "pixels")
 
 
 def sign_image_augmentation(spark: SparkSession, source: Source, seed: int = SEED) -> DataFrame:
-    """Give each readable training picture slightly turned, shifted and zoomed; each seed is one more epoch."""
+    """Give each readable training picture slightly turned, shifted and zoomed; each seed is one more epoch.
+
+    The changes are returned beside the pixels. They depend on the file id and the seed alone, so a retried task
+    repeats them.
+    """
     valid = spread(training_pictures(load(spark, source, "sign_files")).where("class_id IS NOT NULL"), "file_id")
     planned = valid.withColumn("change", pictures.random_warp(F.col("file_id"), seed))
     changed = pictures.with_pixels(planned, F.col("change")).where("width IS NOT NULL")

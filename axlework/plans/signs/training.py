@@ -70,7 +70,11 @@ def _train(files: DataFrame, out: Output) -> _Trained:
 
 
 def sign_model_training(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Train and save the classifier, then evaluate it once on the test folders."""
+    """Train and save the classifier, then evaluate it once on the test folders.
+
+    Returns one row of picture counts, accuracies and F1 averages. Also writes the per-class report, the
+    confusion matrix and the most confused pairs.
+    """
     with job_output(spark, output) as out:
         trained = _train(load(spark, source, "sign_files"), out)
         decisions = materialize(
@@ -104,7 +108,10 @@ def sign_model_training(spark: SparkSession, source: Source, output: str | None
 
 
 def sign_batch_scoring(spark: SparkSession, source: Source, model: str | None = None) -> DataFrame:
-    """Classify every readable picture; without ``model``, one is first trained and saved."""
+    """Classify every readable picture; without ``model``, one is first trained and saved.
+
+    Only the pixels count, never the path. The class names are those saved with the model.
+    """
     files = load(spark, source, "sign_files")
     if model is None:
         with job_output(spark, None) as out:

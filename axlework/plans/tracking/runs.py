@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.operators.ordering import OrderedRows, position_span
+from axlework.operators.ordering import OrderedRows, group_size_bound
 from axlework.sources.tables import Source, load
 
 LEDGER_KEY = ["run_id", "kind", "name"]
@@ -21,7 +21,11 @@ def current_entries(log: DataFrame, key: Sequence[str] = tuple(LEDGER_KEY)) -> D
 
 
 def best_run_per_metric(spark: SparkSession, source: Source) -> DataFrame:
-    """Name the finished run that leads each experiment in each metric, with its model type."""
+    """Name the finished run that leads each experiment in each metric, with its model type.
+
+    A run is judged by the last value that it logged. Errors and losses are best when low, all else when high,
+    and the lower run id wins a tie.
+    """
     log = load(spark, source, "run_logs")
     about_run = "(kind = 'status' AND name = 'status') OR (kind = 'param' AND name = 'model_type')"
     finished = (
@@ -42,7 +46,11 @@ def best_run_per_metric(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def best_epoch_per_run(spark: SparkSession, source: Source, patience: int = 5) -> DataFrame:
-    """Find each run's best checkpoint, and the epoch at which ``patience`` epochs without a lower loss stop it."""
+    """Find each run's best checkpoint, and the epoch at which ``patience`` epochs without a lower loss stop it.
+
+    The best checkpoint is the first epoch with the highest validation accuracy. Of a value logged twice for one
+    epoch, the later counts.
+    """
     curves = load(spark, source, "run_logs").where("kind = 'metric' AND name IN ('val_loss', 'val_accuracy')")
     epochs = (
         current_entries(curves, ["run_id", "name", "step"])
@@ -51,7 +59,7 @@ def best_epoch_per_run(spark: SparkSession, source: Source, patience: int = 5) -
         .agg(*(F.expr(f"max(if(name = 'val_{name}', num_value, NULL)) AS {name}") for name in ("loss", "accuracy")))
     )
     return (
-        OrderedRows.by_position(epochs, ["run_id"], "step", position_span(curves, "step"))
+        OrderedRows.by_position(epochs, ["run_id"], "step", group_size_bound(curves, ["run_id"], "step"))
         .earlier(lowest=(F.min, F.col("loss")), losses_before=(F.sum, F.expr("int(loss IS NOT NULL)")))
         .derive(loss_no=F.expr("if(loss IS NULL, NULL, coalesce(losses_before, 0))"))
         .running(improved_no=(F.max, F.expr("if(lowest IS NULL OR loss < lowest, loss_no, NULL)")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlework.errors import DataError
 from axlework.operators.validation import require_columns
+from axlework.sources import filesystem
 
 # Where a job finds its tables: a folder holding NAME.parquet, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -53,6 +54,7 @@ def load(spark: SparkSession, source: Source, table: str, require: Sequence[str]
             raise DataError(f"This job needs the table {table}.")
         rows = source[table]
     else:
+        filesystem.require_path(spark, table_path(source, table), "Input table")
         reader = spark.read if require else spark.read.schema(SCHEMAS[table])
         rows = reader.parquet(table_path(source, table))
     if require:

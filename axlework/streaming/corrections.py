@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from axlework.execution import broadcast_if_small, concurrently, materialize
 from axlework.operators import detection, trips
-from axlework.operators.ordering import position_span
+from axlework.operators.ordering import group_size_bound
 from axlework.plans.driving.routes import HALF_WIDTH_M
 from axlework.plans.driving.trips import MAX_TRAVEL_M
 from axlework.plans.pedestrians.evaluation import IMAGE, MIN_SCORE, Evaluation
@@ -78,7 +78,7 @@ def trip_progress_stream(spark: SparkSession, source: Source, output: str | None
     def process(batch: DataFrame, batch_id: int) -> None:
         history.commit(trips.project(batch, index, HALF_WIDTH_M).sortWithinPartitions("trip_id"), batch_id)
         (positions,) = _touched_by(history.changes_of(batch_id), "trip_id", history.read())
-        progress = trips.progress(positions.distinct(), position_span(positions, "step"), MAX_TRAVEL_M)
+        progress = trips.progress(positions.distinct(), group_size_bound(positions, trips.TRIP, "step"), MAX_TRAVEL_M)
         changed = progress.rows.groupBy(*trips.TRIP).agg(
             F.expr("count(1) AS n_samples"),
             F.expr("count_if(NOT on_track) AS n_off_track"),

@@ -34,7 +34,8 @@ def test_plain_decimal_refuses_what_a_cast_would_accept(spark):
 def test_non_finite_values_become_null_and_clipping_keeps_null(spark):
     values = [float("nan"), float("inf"), float("-inf"), None, -7.0]
     assert apply(spark, numbers.finite_or_null, values, "double") == [None, None, None, None, -7]
-    assert apply(spark, lambda v: numbers.clip(v, 0.0, 1.0), [-1.0, 0.5, 2.0, None], "double") == [0, 0.5, 1, None]
+    rows = literal_table(spark, [(-1.0,), (0.5,), (2.0,), (None,)], "v double")
+    assert [clipped for (clipped,) in rows.selectExpr(numbers.clip_sql("v", "0", "1")).collect()] == [0, 0.5, 1, None]
 
 
 def test_stripping_and_splitting_agree_on_white_space(spark):

@@ -14,7 +14,7 @@ from axlework.kernels.batches import in_chunks, to_lists
 from axlework.kernels.trees import MIN_LEAF_WEIGHT, Shape, bin_inputs, grow, leaves
 from axlework.ml.classifiers import linear_discriminants
 from axlework.ml.examples import Examples, describe_labels
-from axlework.ml.linear import Logistic
+from axlework.ml.linear import LeastSquares, Logistic
 from axlework.ml.trees import Boosting, Forest, TreeModel
 from axlework.operators.matrices import sum_over_chunks
 
@@ -117,6 +117,16 @@ def test_without_anything_to_split_on_an_ensemble_predicts_the_mean(spark, candi
     assert predictions(candidate.fit(examples), examples) == pytest.approx([examples.labels.mean] * size)
 
 
+def test_ridge_stays_exact_beside_a_constant_input(spark):
+    generator = np.random.default_rng(5)
+    varying = generator.normal(size=(200, 1)) + 0.1 * generator.normal(size=(200, 4))
+    features = np.column_stack([varying - varying.mean(axis=0), np.zeros(200)])
+    label = features @ [3, -2, 1, 0, 0] + generator.normal(20, 1, 200)
+    model = LeastSquares(penalty=1.0).fit(examples_of(spark, features, label))
+    expected = np.linalg.solve(features.T @ features + np.eye(5), features.T @ label)
+    assert [*model.coefficients, model.intercept] == pytest.approx([*expected, label.mean()], abs=1e-6)
+
+
 @pytest.mark.parametrize("noise", [0, 1])
 def test_both_logistic_solvers_agree_even_on_separable_classes(spark, noise):
     generator = np.random.default_rng(6)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from axlework.execution import literal_table
 from axlework.operators import ranking
-from axlework.operators.ordering import BLOCK, OrderedRows, position_span
+from axlework.operators.ordering import BLOCK, OrderedRows, group_size_bound
 from tests.support import tuples
 
 
@@ -34,7 +34,7 @@ def _skipping_nulls(combine, values):
 @pytest.mark.parametrize("by_position", [True, False])
 def test_running_totals_cross_block_boundaries(rows, groups, both_plans, by_position):
     if by_position:
-        ordered = OrderedRows.by_position(rows, ["key"], "place", position_span(rows, "place"))
+        ordered = OrderedRows.by_position(rows, ["key"], "place", group_size_bound(rows, ["key"], "place"))
     else:
         ordered = OrderedRows.by_value(rows, ["key"], [F.col("place")])
     value = F.col("value")
@@ -48,7 +48,7 @@ def test_running_totals_cross_block_boundaries(rows, groups, both_plans, by_posi
 
 
 def test_neighbours_cross_block_boundaries(rows, groups, both_plans):
-    ordered = OrderedRows.by_position(rows, ["key"], "place", position_span(rows, "place"))
+    ordered = OrderedRows.by_position(rows, ["key"], "place", group_size_bound(rows, ["key"], "place"))
     found = ordered.previous(before=F.col("place")).following(after=F.col("place")).rows
     expected = []
     for key, members in groups.items():
