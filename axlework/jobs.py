@@ -2,6 +2,7 @@
 
 from axlework.plans.driving.routes import route_geometry, route_resampling, route_smoothing
 from axlework.plans.driving.trips import (
+    best_trip_trajectories,
     generation_history,
     trip_fitness,
     trip_progress,
@@ -14,13 +15,23 @@ from axlework.plans.evaluation.binary import (
     ranking_metrics_approx,
     roc_pr_curves,
 )
-from axlework.plans.evaluation.regression import error_by_price_range, largest_price_errors, regression_model_comparison
-from axlework.plans.evaluation.sentiment import sentiment_error_analysis, sentiment_sample_predictions
+from axlework.plans.evaluation.regression import (
+    error_by_price_range,
+    largest_price_errors,
+    price_prediction_grid,
+    regression_model_comparison,
+)
+from axlework.plans.evaluation.sentiment import (
+    sentiment_classification_report,
+    sentiment_error_analysis,
+    sentiment_sample_predictions,
+)
 from axlework.plans.evaluation.signs import (
     sign_classification_report,
     sign_confused_pairs,
     sign_confusion_matrix,
     sign_decisions,
+    sign_misclassified_examples,
 )
 from axlework.plans.fleet.dataset import fleet_dataset
 from axlework.plans.fleet.requests import fleet_request_validation
@@ -28,8 +39,10 @@ from axlework.plans.fleet.training import fleet_tracked_training
 from axlework.plans.fuel.exploration import (
     fuel_boxplot_stats,
     fuel_correlation_matrix,
+    fuel_density_curves,
     fuel_eda_report,
     fuel_histograms,
+    fuel_scatter_grid,
 )
 from axlework.plans.fuel.ingest import fuel_file_ingest
 from axlework.plans.fuel.scoring import fuel_batch_scoring, fuel_csv_scoring, fuel_spec_scoring
@@ -59,7 +72,12 @@ from axlework.plans.listings.profiles import (
     listing_top_values,
     listing_winsorize_approx,
 )
-from axlework.plans.machines.features import failure_leakage_screen, machine_features, machine_validation_report
+from axlework.plans.machines.features import (
+    failure_class_balance,
+    failure_leakage_screen,
+    machine_features,
+    machine_validation_report,
+)
 from axlework.plans.machines.training import (
     failure_batch_scoring,
     failure_logistic_coefficients,
@@ -91,7 +109,7 @@ from axlework.plans.signs.dataset import (
     sign_image_tensors,
 )
 from axlework.plans.signs.training import sign_batch_scoring, sign_model_training
-from axlework.plans.tracking.runs import best_epoch_per_run, best_run_per_metric
+from axlework.plans.tracking.runs import best_epoch_per_run, best_run_per_metric, training_curves
 from axlework.streaming.corrections import detection_totals_stream, trip_progress_stream
 from axlework.streaming.ledgers import listing_incremental_load, request_rejects_stream, run_ledger_upsert
 from axlework.streaming.scoring import failure_stream_scoring, fleet_request_scoring_stream
@@ -99,12 +117,14 @@ from axlework.streaming.scoring import failure_stream_scoring, fleet_request_sco
 __all__ = [
     "best_epoch_per_run",
     "best_run_per_metric",
+    "best_trip_trajectories",
     "binary_model_comparison",
     "detection_outcomes",
     "detection_threshold_sweep",
     "detection_totals_stream",
     "error_by_price_range",
     "failure_batch_scoring",
+    "failure_class_balance",
     "failure_error_analysis",
     "failure_leakage_screen",
     "failure_logistic_coefficients",
@@ -121,12 +141,14 @@ __all__ = [
     "fuel_correlation_matrix",
     "fuel_cross_validation",
     "fuel_csv_scoring",
+    "fuel_density_curves",
     "fuel_eda_report",
     "fuel_file_ingest",
     "fuel_histograms",
     "fuel_horsepower_imputation",
     "fuel_model_training",
     "fuel_ridge_coefficients",
+    "fuel_scatter_grid",
     "fuel_spec_scoring",
     "generation_history",
     "largest_price_errors",
@@ -161,6 +183,7 @@ __all__ = [
     "price_importance_stability",
     "price_model_training",
     "price_permutation_importance",
+    "price_prediction_grid",
     "price_target_summary",
     "ranking_metrics_approx",
     "regression_model_comparison",
@@ -180,6 +203,7 @@ __all__ = [
     "scene_ground_truth",
     "scene_seeded_sample",
     "sentiment_batch_scoring",
+    "sentiment_classification_report",
     "sentiment_error_analysis",
     "sentiment_file_scoring",
     "sentiment_model_training",
@@ -193,7 +217,9 @@ __all__ = [
     "sign_decisions",
     "sign_image_augmentation",
     "sign_image_tensors",
+    "sign_misclassified_examples",
     "sign_model_training",
+    "training_curves",
     "trip_fitness",
     "trip_progress",
     "trip_progress_stream",

@@ -30,16 +30,21 @@ def attach_nearest(points: pa.Table, vertices: pa.Table) -> pa.Table:
     return pa.table([*matched.columns, *found.columns], [*matched.column_names, *found.column_names])
 
 
-def attach_pieces_in_reach(points: pa.Table, pieces: pa.Table) -> pa.Table:
-    """Each point once for every ``piece`` whose bounding box is no farther off than some known vertex."""
+def attach_parts_in_reach(points: pa.Table, parts: pa.Table) -> pa.Table:
+    """Each point once for every ``part`` whose bounding box lies within its ``reach``.
+
+    That is the squared distance to the nearest vertex seen so far, which the parts' known vertices shorten.
+    """
     left, right, bottom, top, known_x, known_y = (
-        pieces[name].to_numpy() for name in ("left", "right", "bottom", "top", "known_x", "known_y")
+        parts[name].to_numpy() for name in ("left", "right", "bottom", "top", "known_x", "known_y")
     )
-    point_numbers, piece_numbers = [], []
+    reach, point_numbers, part_numbers = points["reach"].to_numpy().copy(), [], []
     for start, x, y in _chunks(points, len(left)):
+        chunk = slice(start, start + len(x))
+        reach[chunk] = np.minimum(reach[chunk], ((x - known_x) ** 2 + (y - known_y) ** 2).min(axis=1))
         to_box = (x - np.clip(x, left, right)) ** 2 + (y - np.clip(y, bottom, top)) ** 2
-        to_known = ((x - known_x) ** 2 + (y - known_y) ** 2).min(axis=1, keepdims=True)
-        in_chunk, piece = np.nonzero(to_box <= to_known)
+        in_chunk, part = np.nonzero(to_box <= reach[chunk, None])
         point_numbers.append(start + in_chunk)
-        piece_numbers.append(piece)
-    return points.take(_joined(point_numbers)).append_column("piece", pieces["piece"].take(_joined(piece_numbers)))
+        part_numbers.append(part)
+    closer = points.set_column(points.column_names.index("reach"), "reach", pa.array(reach))
+    return closer.take(_joined(point_numbers)).append_column("part", parts["part"].take(_joined(part_numbers)))

@@ -84,7 +84,8 @@ class NumericPreparer(Learner):
     """Learns three steps, each from what the step before leaves: fill, cap, scale.
 
     ``fill`` names the columns whose nulls get the median (default: all), ``cap`` those that are clipped
-    to their interquartile fences. ``scaler`` is 'standard', 'robust' or None.
+    to their interquartile fences. That flattens a column whose quartiles are equal, unless ``spare_flat`` is set.
+    ``scaler`` is 'standard', 'robust' or None.
     """
 
     columns: Sequence[str]
@@ -92,6 +93,7 @@ class NumericPreparer(Learner):
     cap: Sequence[str] = ()
     scaler: str | None = "standard"
     fence_factor: float = FENCE_FACTOR
+    spare_flat: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -108,8 +110,9 @@ class NumericPreparer(Learner):
         statistics = {}
         for name in self.columns:
             fill = columns[name].median if self._fills(name) else None
-            fences = self._filled(name, columns).fences(self.fence_factor) if name in self.cap else (None, None)
-            statistics[name] = dict(zip(("fill", "lower", "upper"), (fill, *fences)))
+            filled = self._filled(name, columns)
+            lower, upper = filled.fences(self.fence_factor) if self._caps(name, filled) else (None, None)
+            statistics[name] = {"fill": fill, "lower": lower, "upper": upper}
         if self.scaler:
             scaling = self._scaling(NumericModel(statistics).transform(dataset), self.unscaled(columns))
             for name, (center, spread) in scaling.items():
@@ -119,7 +122,13 @@ class NumericPreparer(Learner):
     def unscaled(self, columns: Mapping[str, SortedValues]) -> dict[str, SortedValues]:
         """The columns as filling and capping leave them."""
         filled = {name: self._filled(name, columns) for name in self.columns}
-        return filled | {name: filled[name].clipped(self.fence_factor) for name in self.cap}
+        return {
+            name: values.clipped(self.fence_factor) if self._caps(name, values) else values
+            for name, values in filled.items()
+        }
+
+    def _caps(self, name: str, filled: SortedValues) -> bool:
+        return name in self.cap and not (self.spare_flat and filled.iqr == 0)
 
     def _fills(self, name: str) -> bool:
         return self.fill is None or name in self.fill

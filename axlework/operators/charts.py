@@ -1,6 +1,6 @@
-"""The figures behind histograms, box plots and density curves.
+"""The figures behind histograms, scatter plots, box plots and density curves.
 
-Nulls are ignored throughout. Histograms and density curves read their rows twice, so those should be stored.
+Nulls are ignored throughout. All but box plots read their rows twice, so those should be stored.
 """
 
 from collections.abc import Sequence
@@ -52,6 +52,24 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) ->
     )
 
 
+def scatter_grid(points: DataFrame, keys: Sequence[str], cells: int, colour: Sequence[str] = ()) -> DataFrame:
+    """A scatter plot of ``x`` and ``y`` per group, as the occupied cells of a grid of ``cells`` by ``cells``.
+
+    A cell has its count ``n`` and the mean of its points, for each value of the ``colour`` columns.
+    """
+    given = points.dropna(subset=["x", "y"])
+    extents = given.groupBy(*keys).agg(*(F.expr(f"struct(min({a}) AS low, max({a}) AS high) AS _{a}") for a in "xy"))
+    places = (
+        F.expr(f"int(least(nvl(width_bucket({a}, _{a}.low, _{a}.high, {cells}), 1), {cells})) - 1 AS {a}_cell")
+        for a in "xy"
+    )
+    return (
+        given.join(broadcast_if_small(extents), list(keys))
+        .groupBy(*keys, *colour, *places)
+        .agg(F.expr("count(1) AS n"), F.expr("avg(x) AS mean_x"), F.expr("avg(y) AS mean_y"))
+    )
+
+
 def box_plot(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Per group: quartiles, whiskers at the outermost values within the fences, and the outlier count."""
     reach = f"({FENCE_FACTOR}D * (q3 - q1) + {FENCE_TOLERANCE})"
@@ -74,10 +92,11 @@ def density_curves(rows: DataFrame, keys: Sequence[str], value: Column, points:
     groups have no curve.
     """
     bandwidth = "stddev_samp(value) * pow(count(value), -0.2D) AS bandwidth"
+    cell = F.expr(f"floor((value - least) / bandwidth * {CELLS_PER_BANDWIDTH})")
     cells = (
         _with_group_figures(rows, keys, value, "min(value) AS least", "max(value) AS most", bandwidth)
         .where("least < most")
-        .groupBy(*keys, "least", "most", "bandwidth", F.expr(f"floor((value - least) / bandwidth * {CELLS_PER_BANDWIDTH})"))
+        .groupBy(*keys, "least", "most", "bandwidth", cell)
         .agg(F.expr("avg(value) AS centre"), F.expr("count(1) AS weight"))
     )
     step = f"(most - least + {2 * CURVE_MARGIN} * bandwidth) / {points - 1}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlework.execution import broadcast_if_small, concurrently, materialize, oversized_groups, shuffle_width
-from axlework.kernels.nearest import attach_nearest, attach_pieces_in_reach
+from axlework.kernels.nearest import attach_nearest, attach_parts_in_reach
 from axlework.limits import POINTS_PER_GROUP, VERTICES_PER_GROUP
 from axlework.operators.ranking import top_per_group, with_rank
 
@@ -51,8 +51,28 @@ def _nearest_in_group(
 
 
 def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id: Sequence[str]) -> DataFrame:
+    """Lead the points from the whole route down to the pieces in their reach, through runs of pieces if need be."""
     pieces = materialize(_cut_into_pieces(vertices, key))
-    directory = pieces.groupBy(key, "piece").agg(
+    (last_piece,) = pieces.agg(F.max("piece")).first()
+    fan_out, run_lengths = VERTICES_PER_GROUP.get(points.sparkSession), [1]
+    while run_lengths[-1] * fan_out <= last_piece:
+        run_lengths.append(run_lengths[-1] * fan_out)
+
+    group = [key, "piece"]
+    visits = materialize(points.selectExpr("*", "0L AS piece", "double('inf') AS reach"))
+    for run_length in reversed(run_lengths):
+        parts = _bounding_boxes(pieces, key, run_length).withColumn("piece", F.expr(f"part DIV {fan_out}"))
+        in_reach = _meet(visits, parts, group, point_id, _busy(visits, group), attach_parts_in_reach, ["part"])
+        visits = materialize(in_reach.drop("piece").withColumnRenamed("part", "piece"))
+
+    per_piece = _nearest_in_group(visits.drop("reach"), pieces, group, point_id, _busy(visits, group))
+    squared_distance = F.expr("(x - vertex_x) * (x - vertex_x) + (y - vertex_y) * (y - vertex_y)")
+    return top_per_group(per_piece, point_id, [squared_distance, F.col("idx")], 1, "_place").drop("piece", "_place")
+
+
+def _bounding_boxes(pieces: DataFrame, key: str, run_length: int) -> DataFrame:
+    """The extent of each run of pieces, numbered as ``part``, and one vertex that is known to lie in it."""
+    return pieces.groupBy(key, F.expr(f"piece DIV {run_length} AS part")).agg(
         F.min("vertex_x").alias("left"),
         F.max("vertex_x").alias("right"),
         F.min("vertex_y").alias("bottom"),
@@ -60,13 +80,6 @@ def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id
         F.min_by("vertex_x", "idx").alias("known_x"),
         F.min_by("vertex_y", "idx").alias("known_y"),
     )
-    points = materialize(points)
-    visits = materialize(
-        _meet(points, directory, [key], point_id, _busy(points, [key]), attach_pieces_in_reach, ["piece"])
-    )
-    per_piece = _nearest_in_group(visits, pieces, [key, "piece"], point_id, _busy(visits, [key, "piece"]))
-    squared_distance = F.expr("(x - vertex_x) * (x - vertex_x) + (y - vertex_y) * (y - vertex_y)")
-    return top_per_group(per_piece, point_id, [squared_distance, F.col("idx")], 1, "_place").drop("piece", "_place")
 
 
 def _cut_into_pieces(vertices: DataFrame, key: str) -> DataFrame:

@@ -111,23 +111,24 @@ def sorted_columns(
 
 def sorted_series(cells: DataFrame, shares: Iterable[Fraction]) -> dict[Hashable, SortedValues]:
     """The quantiles at ``shares`` of the double ``value`` in each non-null ``series``. NaN counts as missing."""
-    shares, key_type = list(shares), dict(cells.dtypes)["series"]
+    shares = list(shares)
+    range_schema = f"series {dict(cells.dtypes)['series']}, low double, high double, size bigint"
     cells = cells.selectExpr("series", "nanvl(value, NULL) AS value")
     tallies: dict[Hashable, _Tally] = defaultdict(_Tally)
 
     def count(rows: DataFrame, *bucket: str) -> None:
         counted = rows.groupBy("series", *map(F.expr, bucket)).agg(
-            F.expr("min(value) AS least"), F.expr("max(value) AS most"), F.expr("count(1) AS size")
+            F.expr("min(value) AS least"), F.expr("max(value) AS most"), F.expr("count(1) AS n")
         )
         found = defaultdict(list)
-        for series, *figures in collect_bounded(counted.select("series", "least", "most", "size"), MAX_BUCKETS, "buckets"):
+        for series, *figures in collect_bounded(counted.select("series", "least", "most", "n"), MAX_BUCKETS, "buckets"):
             found[series].append(_Bucket(*figures))
         for series, buckets in found.items():
             tallies[series].refine(buckets, shares)
 
     count(cells, "sign(value)", f"floor({_BUCKETS_PER_E_FOLD} * ln(abs(value)))")
     while unsettled := [(series, *bucket) for series, tally in tallies.items() for bucket in tally.unsettled]:
-        ranges = literal_table(cells.sparkSession, unsettled, f"series {key_type}, low double, high double, size bigint")
+        ranges = literal_table(cells.sparkSession, unsettled, range_schema)
         inside = cells.join(broadcast_if_small(ranges, len(unsettled)), "series").where("value BETWEEN low AND high")
         count(inside, "low", f"floor((value - low) / (high - low) * if(size > {_PARTS}, {_PARTS}, {_FINEST_PARTS}))")
     return {series: tally.values() for series, tally in tallies.items()}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently
+from axlework.execution import broadcast_if_small, concurrently
 from axlework.operators import trips
 from axlework.operators.ordering import OrderedRows, group_size_bound
 from axlework.operators.ranking import top_per_group
@@ -66,6 +66,11 @@ def _fitness(spark: SparkSession, source: Source) -> DataFrame:
     ).withColumn("fitness", F.expr(f"{fitness} - if(reason = 'off_track', {OFF_TRACK_PENALTY}, 0)"))
 
 
+def _fitness_by_search(spark: SparkSession, source: Source) -> DataFrame:
+    first_sample = [F.min_by(name, "step").alias(name) for name in ("search_id", "generation")]
+    return _fitness(spark, source).join(load(spark, source, "trip_samples").groupBy(*TRIP).agg(*first_sample), TRIP)
+
+
 def trip_route_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Place every sample on its route, and say how far off the centre line it is and whether on the road.
 
@@ -125,12 +130,8 @@ def generation_history(spark: SparkSession, source: Source, output: str | None =
     A trip belongs to the generation of its first sample. Writes the history as CSV and each search's best trip
     as JSON lines.
     """
-    origins = load(spark, source, "trip_samples").groupBy(*TRIP).agg(
-        F.expr("min_by(search_id, step) AS search_id"), F.expr("min_by(generation, step) AS generation")
-    )
     generations = (
-        _fitness(spark, source)
-        .join(origins, TRIP)
+        _fitness_by_search(spark, source)
         .groupBy("search_id", "generation")
         .agg(
             F.expr("count(1) AS n_trips"),
@@ -154,3 +155,15 @@ def generation_history(spark: SparkSession, source: Source, output: str | None =
         best_trips = winners.selectExpr("search_id", "generation", "best_trip_id AS trip_id", "best_fitness AS fitness")
         concurrently(spark, [lambda: out.csv("history", history), lambda: out.json_lines("best_trips", best_trips)])
     return history
+
+
+def best_trip_trajectories(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the recorded positions of each search's fittest trip, to be drawn on its route.
+
+    Of equally fit trips the earlier generation wins, then the lower id.
+    """
+    order = [F.desc("fitness"), F.col("generation"), F.col("trip_id")]
+    winners = top_per_group(_fitness_by_search(spark, source), ["search_id"], order, 1)
+    about_trip, position = ["search_id", "generation", *TRIP, "fitness"], ["step", "x", "y", "heading", "speed"]
+    located = load(spark, source, "trip_samples").select(*TRIP, *position).dropna(subset=["x", "y"])
+    return located.join(broadcast_if_small(winners.select(*about_trip)), TRIP).select(*about_trip, *position).distinct()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from axlework.functions.decisions import label_name, predicted_label
 from axlework.functions.text import word_count
+from axlework.operators.multiclass_metrics import classification_report
 from axlework.operators.ranking import balanced_sample
 from axlework.plans.evaluation.predictions import binary_predictions
 from axlework.plans.reviews.corpus import load_corpus
@@ -43,6 +44,11 @@ def explain_errors(predictions: DataFrame, corpus: DataFrame) -> DataFrame:
     )
 
 
+def report_by_class(predictions: DataFrame) -> DataFrame:
+    classes = {"actual_class": F.col("actual").cast("int"), "predicted_class": predicted_label(F.col("score"))}
+    return classification_report(predictions.withColumns(classes), ["model"], classes=2)
+
+
 def sample_predictions(predictions: DataFrame, corpus: DataFrame) -> DataFrame:
     judged = _judged(predictions, corpus, F.substring("text", 1, EXCERPT_LENGTH).alias("excerpt"))
     return balanced_sample(judged, ["model"], "item_id", SAMPLE_SIZE).select(
@@ -74,3 +80,11 @@ def sentiment_sample_predictions(spark: SparkSession, source: Source, output: st
     sample = sample_predictions(binary_predictions(spark, source, "sentiment"), load_corpus(spark, source))
     with job_output(spark, output) as out:
         return out.report("sample_predictions", sample)
+
+
+def sentiment_classification_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Report precision, recall and F1 of each sentiment model for negative ('0') and positive ('1') reviews.
+
+    Most reviews are positive, so only the negative row and the macro average show whether complaints are caught.
+    """
+    return report_by_class(binary_predictions(spark, source, "sentiment"))

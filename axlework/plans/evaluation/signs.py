@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from axlework.functions.decisions import most_probable_class
 from axlework.operators import multiclass_metrics
+from axlework.operators.lookup import attach_details
+from axlework.operators.ranking import top_per_group
 from axlework.plans.evaluation.predictions import outputs_for
 from axlework.plans.signs.dataset import CLASSES, class_name, read_class_names
 from axlework.sources.tables import Source, load
@@ -76,3 +78,30 @@ def sign_confused_pairs(spark: SparkSession, source: Source) -> DataFrame:
     A pair is ordered: taking one sign for another is not the same mistake as the reverse.
     """
     return named_confusions(_labelled_decisions(spark, source), read_class_names(load(spark, source, "sign_files")))
+
+
+def sign_misclassified_examples(spark: SparkSession, source: Source, examples: int = 12) -> DataFrame:
+    """List the first pictures that each sign model gets wrong, for a person to look at.
+
+    Each comes with its path, as far as the file still exists, with both class names and with the confidence
+    of the wrong answer.
+    """
+    files = load(spark, source, "sign_files")
+    names = read_class_names(files)
+    wrong = (
+        _labelled_decisions(spark, source)
+        .where("actual_class != predicted_class")
+        .selectExpr("model", "item_id", "actual_class", "predicted_class", "array_max(class_scores) AS confidence")
+    )
+    first = top_per_group(wrong, ["model"], [F.col("item_id")], examples, "example_no")
+    return attach_details(first, files.selectExpr("file_id AS item_id", "path"), "item_id").select(
+        "model",
+        "example_no",
+        "item_id",
+        "path",
+        "actual_class",
+        "predicted_class",
+        class_name("actual_class", names).alias("actual_name"),
+        class_name("predicted_class", names).alias("predicted_name"),
+        "confidence",
+    )

@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from axlework.execution import as_literal, concurrently, materialize
 from axlework.operators import charts, profiling
 from axlework.operators.distribution import melt
-from axlework.plans.fuel.ingest import NUMBERS, judge, line_accounts, load_cars, load_lines, stored_cars, usable
+from axlework.plans.fuel.ingest import (
+    FEATURES,
+    NUMBERS,
+    judge,
+    line_accounts,
+    load_cars,
+    load_lines,
+    stored_cars,
+    usable,
+)
 from axlework.sources.output import job_output
 from axlework.sources.tables import Source
 
 FACTORS = ["cylinders", "origin"]
 HISTOGRAM_BINS = 20
+DENSITY_POINTS = 200
 
 
 def fuel_eda_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -70,3 +80,20 @@ def fuel_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """
     cells = melt(stored_cars(spark, source, NUMBERS), NUMBERS, "double")
     return charts.histogram(cells, ["column_name"], F.col("value"), HISTOGRAM_BINS)
+
+
+def fuel_density_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """Give a smooth density curve of each numeric column, to lay over its histogram."""
+    cells = melt(stored_cars(spark, source, NUMBERS), NUMBERS, "double")
+    return charts.density_curves(cells, ["column_name"], F.col("value"), DENSITY_POINTS)
+
+
+def fuel_scatter_grid(spark: SparkSession, source: Source, cells: int = 40) -> DataFrame:
+    """Show mpg against each feature, by origin, as a grid that can be drawn however many cars there are.
+
+    The feature runs along ``x`` and mpg along ``y``. A bend in such a cloud is what a linear model will miss.
+    """
+    plotted = [name for name in FEATURES if name != "origin"]
+    cars = melt(stored_cars(spark, source, NUMBERS), plotted, "double", keep=["origin", "mpg"])
+    points = cars.selectExpr("column_name AS feature", "origin", "value AS x", "mpg AS y")
+    return charts.scatter_grid(points, ["feature"], cells, colour=["origin"])

@@ -190,7 +190,7 @@ def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None
     """
     listings = load(spark, source, "car_listings")
     with job_output(spark, output) as out:
-        features, (_, totals) = concurrently(
+        features, (_, raw) = concurrently(
             spark, [lambda: materialize(load_audited_features(spark, source)), lambda: write_profile(listings, out)]
         )
         cleaning = Cleaning.learn(features)
@@ -203,7 +203,7 @@ def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None
                 lambda: out.csv("outliers", outliers(features, cleaning.parsed.columns)),
                 lambda: out.csv("missing_values", missing_by_stage(listings, features)),
                 lambda: out.csv("scaling_comparison", scaling_comparison(cleaning.capped)),
-                lambda: out.json("cleaning_report", {"counts": cleaning_report(cleaning.parsed, totals.duplicate_rows)}),
+                lambda: out.json("cleaning_report", {"counts": cleaning_report(cleaning.parsed, raw.duplicate_rows)}),
             ],
         )
     return cleaned

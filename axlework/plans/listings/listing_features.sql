@@ -1,4 +1,7 @@
-SELECT *, 2020 - year AS vehicle_age, CASE WHEN year IS NOT NULL THEN km_driven / greatest(2020 - year, 1) END AS km_per_year
+SELECT
+    *,
+    2020 - year AS vehicle_age,
+    CASE WHEN year IS NOT NULL THEN km_driven / greatest(2020 - year, 1) END AS km_per_year
 FROM (
     SELECT * EXCLUDE (copies) REPLACE (
         CASE WHEN km_driven >= 100 THEN km_driven END AS km_driven,

@@ -42,23 +42,27 @@ def detect(candidates: DataFrame, min_score: float = MIN_SCORE, shrink: float =
 
 @dataclass(frozen=True)
 class Evaluation:
-    """Materialized images and detections, and the one-to-one matches between their boxes."""
+    """Stored images and detections, and the one-to-one matches between their boxes."""
 
     images: DataFrame
     detections: DataFrame
     matches: DataFrame
 
     @classmethod
-    def of(cls, images: DataFrame, candidates: DataFrame) -> Evaluation:
-        stored_images, detections = concurrently(
-            images.sparkSession, [lambda: materialize(images), lambda: materialize(detect(candidates))]
-        )
-        pairs = detection.overlapping_pairs(detections, truth_boxes(stored_images), IMAGE, MATCH_IOU)
-        return cls(stored_images, detections, detection.match(pairs, IMAGE))
+    def of(cls, images: DataFrame, detections: DataFrame) -> Evaluation:
+        pairs = detection.overlapping_pairs(detections, truth_boxes(images), IMAGE, MATCH_IOU)
+        return cls(images, detections, detection.match(pairs, IMAGE))
 
     @classmethod
     def load(cls, spark: SparkSession, source: Source) -> Evaluation:
-        return cls.of(evaluated_images(load(spark, source, "scene_files")), load(spark, source, "box_candidates"))
+        images, detections = concurrently(
+            spark,
+            [
+                lambda: materialize(evaluated_images(load(spark, source, "scene_files"))),
+                lambda: materialize(detect(load(spark, source, "box_candidates"))),
+            ],
+        )
+        return cls.of(images, detections)
 
     def per_image(self) -> DataFrame:
         return detection.tally(self.images.drop("truths"), self.detections, self.matches, IMAGE)

@@ -19,8 +19,8 @@ from axlework.ml import training
 from axlework.ml.classifiers import NaiveBayes
 from axlework.ml.stage import FittedStage
 from axlework.ml.store import load_model, save_model
-from axlework.operators import binary_metrics, multiclass_metrics, vocabulary
-from axlework.plans.evaluation.sentiment import explain_errors, sample_predictions, sentiment_name
+from axlework.operators import binary_metrics, vocabulary
+from axlework.plans.evaluation.sentiment import explain_errors, report_by_class, sample_predictions, sentiment_name
 from axlework.plans.requests import distinct_requests
 from axlework.plans.reviews import sequences
 from axlework.plans.reviews.corpus import clean, load_reviews
@@ -112,9 +112,8 @@ def sentiment_model_training(spark: SparkSession, source: Source, output: str |
             )
         )
         predictions = test.selectExpr("'bayes' AS model", "review_id AS item_id", "sentiment AS actual", "score")
-        decisions = test.selectExpr("'bayes' AS model", "sentiment AS actual_class", "predicted AS predicted_class")
         reports = {
-            "classification_report": partial(multiclass_metrics.classification_report, decisions, ["model"], 2),
+            "classification_report": partial(report_by_class, predictions),
             "sample_predictions": partial(sample_predictions, predictions, corpus),
             "error_analysis": partial(explain_errors, predictions, corpus),
         }

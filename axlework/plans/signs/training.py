@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import concurrently, literal_table, materialize
+from axlework.execution import broadcast_if_small, concurrently, literal_table, materialize
 from axlework.ml import training
 from axlework.ml.classifiers import linear_discriminants
 from axlework.ml.stage import FittedStage
@@ -47,7 +47,7 @@ class _Trained:
 
 def _train(files: DataFrame, out: Output) -> _Trained:
     """Fit one model per shrinkage, and save the one that classifies the validation pictures best."""
-    index = dataset.index_of(dataset.labelled_pictures(files)).drop("path")
+    index = broadcast_if_small(dataset.index_of(dataset.labelled_pictures(files)).drop("path"))
     examples = materialize(pictures.with_descriptor(dataset.picture_files(files).drop("path")).join(index, "file_id"))
     validation.enforce(examples, [validation.in_range("class_id", 0, dataset.CLASSES - 1)])
     split = splits.holdout(

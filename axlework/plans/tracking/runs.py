@@ -10,6 +10,7 @@ from axlework.sources.tables import Source, load
 
 LEDGER_KEY = ["run_id", "kind", "name"]
 LOWER_IS_BETTER = ["mae", "rmse", "loss", "val_loss"]
+CURVES = ["loss", "accuracy", "val_loss", "val_accuracy"]
 
 _ENTRY = ["entry_id", "experiment", "step", "text_value", "num_value", "logged_at"]
 
@@ -20,6 +21,18 @@ def current_entries(log: DataFrame, key: Sequence[str] = tuple(LEDGER_KEY)) -> D
     return log.groupBy(*key).agg(winner).select(*key, *(f"winner.{name}" for name in _ENTRY if name not in key))
 
 
+def _epoch_entries(spark: SparkSession, source: Source, metrics: list[str]) -> DataFrame:
+    return load(spark, source, "run_logs").where((F.col("kind") == "metric") & F.col("name").isin(metrics))
+
+
+def _by_epoch(entries: DataFrame, metrics: list[str]) -> DataFrame:
+    """One row per run and step, with a column for the latest value of each metric."""
+    latest = current_entries(entries, ["run_id", "name", "step"]).where("num_value IS NOT NULL")
+    return latest.groupBy("run_id", "step").agg(
+        *(F.expr(f"max(if(name = '{name}', num_value, NULL)) AS {name}") for name in metrics)
+    )
+
+
 def best_run_per_metric(spark: SparkSession, source: Source) -> DataFrame:
     """Name the finished run that leads each experiment in each metric, with its model type.
 
@@ -51,15 +64,10 @@ def best_epoch_per_run(spark: SparkSession, source: Source, patience: int = 5) -
     The best checkpoint is the first epoch with the highest validation accuracy. Of a value logged twice for one
     epoch, the later counts.
     """
-    curves = load(spark, source, "run_logs").where("kind = 'metric' AND name IN ('val_loss', 'val_accuracy')")
-    epochs = (
-        current_entries(curves, ["run_id", "name", "step"])
-        .where("num_value IS NOT NULL")
-        .groupBy("run_id", "step")
-        .agg(*(F.expr(f"max(if(name = 'val_{name}', num_value, NULL)) AS {name}") for name in ("loss", "accuracy")))
-    )
+    log = _epoch_entries(spark, source, ["val_loss", "val_accuracy"])
+    epochs = _by_epoch(log, ["val_loss", "val_accuracy"]).toDF("run_id", "step", "loss", "accuracy")
     return (
-        OrderedRows.by_position(epochs, ["run_id"], "step", group_size_bound(curves, ["run_id"], "step"))
+        OrderedRows.by_position(epochs, ["run_id"], "step", group_size_bound(log, ["run_id"], "step"))
         .earlier(lowest=(F.min, F.col("loss")), losses_before=(F.sum, F.expr("int(loss IS NOT NULL)")))
         .derive(loss_no=F.expr("if(loss IS NULL, NULL, coalesce(losses_before, 0))"))
         .running(improved_no=(F.max, F.expr("if(lowest IS NULL OR loss < lowest, loss_no, NULL)")))
@@ -72,3 +80,11 @@ def best_epoch_per_run(spark: SparkSession, source: Source, patience: int = 5) -
             F.expr(f"min(if(loss_no - improved_no = {patience}, step, NULL)) AS stop_epoch"),
         )
     )
+
+
+def training_curves(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each run's training and validation loss and accuracy, epoch by epoch.
+
+    Curves that part ways show overfitting. What a run did not log is null.
+    """
+    return _by_epoch(_epoch_entries(spark, source, CURVES), CURVES).withColumnRenamed("step", "epoch")

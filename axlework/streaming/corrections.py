@@ -5,16 +5,19 @@ jobs need all earlier rows of the affected image or trip. Those live in a histor
 state store, where one busy key would have to fit one task. Each batch recomputes only the keys it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlework.execution import broadcast_if_small, concurrently, materialize
+from axlework.functions.decisions import precision_recall_f1
 from axlework.operators import detection, trips
 from axlework.operators.ordering import group_size_bound
 from axlework.plans.driving.routes import HALF_WIDTH_M
 from axlework.plans.driving.trips import MAX_TRAVEL_M
-from axlework.plans.pedestrians.evaluation import IMAGE, MIN_SCORE, Evaluation
+from axlework.plans.pedestrians.evaluation import IMAGE, MIN_SCORE, Evaluation, detect
 from axlework.plans.pedestrians.scenes import evaluated_images
 from axlework.sources.tables import Source, load
 from axlework.streaming.runner import StreamJob
@@ -31,10 +34,12 @@ _TRIPS = """trip_id bigint, route_id bigint, n_samples bigint, n_off_track bigin
 
 
 def _touched_by(arrived: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
-    """The rows of each table whose ``key`` occurs in ``arrived``. The key range lets scans skip older files."""
-    count, lowest, highest = arrived.agg(F.count(key), F.min(key), F.max(key)).first()
-    touched, in_range = broadcast_if_small(arrived.select(key).distinct(), count), F.col(key).between(lowest, highest)
-    return [table.where(in_range).join(touched, key, "left_semi") for table in tables]
+    """The rows of each table whose ``key`` occurs in ``arrived``, stored. The key range lets scans skip older files."""
+    keys = materialize(arrived.select(key).distinct())
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    touched, in_range = broadcast_if_small(keys, count), F.col(key).between(lowest, highest)
+    subsets = [table.where(in_range).join(touched, key, "left_semi") for table in tables]
+    return concurrently(arrived.sparkSession, [partial(materialize, subset) for subset in subsets])
 
 
 def detection_totals_stream(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -51,14 +56,19 @@ def detection_totals_stream(spark: SparkSession, source: Source, output: str | N
     per_image = BatchTable(spark, job.path("per_image"), StructType.fromDDL(_PER_IMAGE), latest_by(IMAGE))
     published = BatchTable(spark, job.path("totals"), StructType.fromDDL(f"batch_id bigint, {_TOTALS}"))
 
+    n_images, n_truths = images.selectExpr("count(1)", "coalesce(sum(n_truths), 0)").first()
+
     def totals() -> DataFrame:
-        known = images.select(*IMAGE, "n_truths").join(per_image.read().drop("n_truths", "fn"), IMAGE, "left")
-        return detection.totals(known.fillna(0).withColumn("fn", F.expr("n_truths - tp")))
+        """Images that no window has reached yet count too, with all their people missed."""
+        whole_set = {"n_images": f"{n_images}L", "n_truths": f"{n_truths}L", "fn": f"{n_truths}L - tp"}
+        reached = detection.totals(per_image.read())
+        counts = reached.withColumns({name: F.expr(sql) for name, sql in whole_set.items()})
+        return counts.withColumns(precision_recall_f1())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.commit(batch.distinct().sortWithinPartitions(*IMAGE), batch_id)
+        history.commit(batch.sortWithinPartitions(*IMAGE), batch_id)
         windows, changed = _touched_by(history.changes_of(batch_id), "image_id", history.read(), images)
-        per_image.commit(Evaluation.of(changed, windows).per_image(), batch_id)
+        per_image.commit(Evaluation.of(changed, materialize(detect(windows))).per_image(), batch_id)
         published.commit(totals().selectExpr(f"{batch_id}L AS batch_id", "*"), batch_id)
 
     job.for_each_batch(arrivals.where(F.col("score") > MIN_SCORE), process)

@@ -54,7 +54,8 @@ class StreamJob:
 
     def catch_up(self, writer: DataStreamWriter) -> None:
         """Run ``writer`` over everything that has arrived since the last call."""
-        writer.option("checkpointLocation", self.path("checkpoint")).trigger(availableNow=True).start().awaitTermination()
+        resumable = writer.option("checkpointLocation", self.path("checkpoint"))
+        resumable.trigger(availableNow=True).start().awaitTermination()
 
     def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each batch to ``process``, which must be safe to repeat with the same batch id."""

@@ -118,9 +118,10 @@ class Street:
             yield image, truths, kept, match([box for _, box, _ in kept], truths)
 
     def totals(self, **setting):
-        _, truths, kept, matches = (sum(side, []) if place else side for place, side in enumerate(zip(*self.outcomes(**setting))))
-        tp, found, real = len(matches), len(kept), len(truths)
-        return tp, found - tp, real - tp, tp / found, tp / real, 2 * tp / (found + real), sum(m[2] for m in matches) / max(tp, 1)
+        _, truths, kept, matches = zip(*self.outcomes(**setting))
+        real, found, tp = (sum(map(len, per_image)) for per_image in (truths, kept, matches))
+        mean_iou = sum(iou for pairs in matches for *_, iou in pairs) / max(tp, 1)
+        return tp, found - tp, real - tp, tp / found, tp / real, 2 * tp / (found + real), mean_iou
 
 
 @pytest.fixture(scope="module")

@@ -135,7 +135,9 @@ def test_both_logistic_solvers_agree_even_on_separable_classes(spark, noise):
     examples, logistic = examples_of(spark, features, label, 1.0 + 3 * label), Logistic(penalty=2.0)
     newton, fallback = logistic.fit(examples), replace(logistic, newton_steps=1).fit(examples)
     assert newton.coefficients != fallback.coefficients
-    assert [*newton.coefficients, newton.intercept] == pytest.approx([*fallback.coefficients, fallback.intercept], abs=2e-3)
+    assert [*newton.coefficients, newton.intercept] == pytest.approx(
+        [*fallback.coefficients, fallback.intercept], abs=2e-3
+    )
     assert predictions(newton, examples) == pytest.approx(newton.predictor()(features))
 
 

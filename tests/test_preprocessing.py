@@ -28,8 +28,9 @@ def test_gaps_and_non_finite_values_get_the_exact_median(spark):
 def test_scalers(spark):
     data = np.array([1.0, 2.0, 4.0, 8.0, 16.0])
     rows = column(spark, data)
-    assert values_of(NumericPreparer(["v"]).fit(rows).transform(rows)) == pytest.approx((data - data.mean()) / data.std())
-    assert values_of(NumericPreparer(["v"], scaler="robust").fit(rows).transform(rows)) == pytest.approx((data - 4) / 6)
+    standard, robust = (NumericPreparer(["v"], scaler=name).fit(rows) for name in ("standard", "robust"))
+    assert values_of(standard.transform(rows)) == pytest.approx((data - data.mean()) / data.std())
+    assert values_of(robust.transform(rows)) == pytest.approx((data - 4) / 6)
     with pytest.raises(ValueError, match="Unknown scaler 'minmax'"):
         NumericPreparer(["v"], scaler="minmax")
 
@@ -41,6 +42,12 @@ def test_capping_uses_the_fitted_fences_and_may_flatten_a_column(spark):
     assert values_of(flat.transform(column(spark, [0.1, 2.1]))) == [0, 2]
 
 
+def test_a_flat_column_can_be_spared_the_capping(spark):
+    seats = column(spark, [5.0] * 20 + [2.0, 7.0])
+    model = NumericPreparer(["v"], cap=["v"], scaler=None, spare_flat=True).fit(seats)
+    assert values_of(model.transform(seats)) == values_of(seats)
+
+
 def test_an_unseen_group_gets_the_overall_median(spark):
     schema = "g double, v double"
     model = GroupMedianImputer("v", by="g").fit(
@@ -61,7 +68,9 @@ def test_one_hot_positions_follow_code_points(spark, extra):
 def test_stages_survive_saving_inside_a_spark_pipeline(spark, tmp_path):
     records = [(4.0, 70.0, None, "it's"), (4.0, None, None, 'say "é"'), (8.0, 190.0, None, None)]
     rows = literal_table(spark, records, "g double, v double, empty double, class string")
-    model = Pipeline(stages=[FeatureEncoder(["g", "v", "empty"], ["class"], GroupMedianImputer("v", "g"), None)]).fit(rows)
+    model = Pipeline(
+        stages=[FeatureEncoder(["g", "v", "empty"], ["class"], GroupMedianImputer("v", "g"), None)]
+    ).fit(rows)
     model.save(str(tmp_path / "model"))
     found = PipelineModel.load(str(tmp_path / "model")).transform(rows).collect()
     assert [row[:4] for row in found] == records
@@ -78,7 +87,8 @@ def test_a_task_refuses_features_that_leak():
 def test_test_rows_move_only_the_pooled_median(spark):
     def check(test_year):
         held_out = spark.range(80).where("md5(id || '|42') < '4'").toPandas().id.tolist()
-        listings = [{"listing_id": i, "km_driven": 1000 + i, "year": test_year if i in held_out else 1900 + i} for i in range(80)]
+        years = [test_year if i in held_out else 1900 + i for i in range(80)]
+        listings = [{"listing_id": i, "km_driven": 1000 + i, "year": year} for i, year in enumerate(years)]
         return by(jobs.listing_leakage_check(spark, source(spark, car_listings=listings)), "feature")["year"].asDict()
 
     honest, poisoned = check(1900), check(9999)

@@ -37,7 +37,9 @@ def test_ratings_become_labels_and_the_first_copy_stays(spark):
 
 def test_vocabulary_breaks_ties_by_first_appearance(spark):
     texts = literal_table(
-        spark, [(2**62, ["late", "often"]), (-5, ["often", "zebra", "apple", "often"]), (0, [])], "id bigint, words array<string>"
+        spark, [
+            (2**62, ["late", "often"]), (-5, ["often", "zebra", "apple", "often"]), (0, [])
+        ], "id bigint, words array<string>"
     )
     found = vocabulary.learn(texts, "id", F.col("words"), id_limit=5)
     assert sorted(tuples(found)) == [(2, "often", 3), (3, "zebra", 1), (4, "apple", 1)]
@@ -55,7 +57,13 @@ def test_the_classifier_ranks_untouched_reviews(medium, trained):
     assert sorted(found.review_id) == sorted(test.review_id)
     assert list(found.predicted == 1) == list(found.probability >= 0.5)
     assert roc_auc(found.sentiment, found.probability) > 0.7
-    assert {"model", "vocabulary", "metrics.json", "classification_report.csv", "sample_predictions.csv"} <= written(output)
+    assert {
+        "model",
+        "vocabulary",
+        "metrics.json",
+        "classification_report.csv",
+        "sample_predictions.csv",
+    } <= written(output)
 
 
 def test_sentences_that_encode_alike_score_alike(spark, trained):

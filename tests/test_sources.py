@@ -65,7 +65,10 @@ def test_sensor_headers_are_mapped_and_checked(spark, small, tmp_path):
 
 def test_reviews_are_read_from_gzipped_json_lines(spark, tmp_path):
     # Made-up reviews.
-    lines = [{"reviewText": "Good", "summary": "Fine", "overall": 5, "helpful": [0, 1]}, {"reviewText": "Bad", "overall": "?"}]
+    lines = [
+        {"reviewText": "Good", "summary": "Fine", "overall": 5, "helpful": [0, 1]},
+        {"reviewText": "Bad", "overall": "?"},
+    ]
     (tmp_path / "reviews.json.gz").write_bytes(gzip.compress("\n".join(map(json.dumps, lines)).encode()))
     found = files.read_reviews(spark, str(tmp_path / "reviews.json.gz"))
     assert sorted(tuples(found)) == [(1, None, "Fine", "Good", 5), (2, None, None, "Bad", None)]
@@ -83,7 +86,9 @@ def test_a_sign_folder_gives_the_same_index_as_its_table(spark, small, tmp_path)
 
 def test_a_scene_folder_gives_the_same_boxes_as_its_table(spark, small, tmp_path):
     contents = records(stored(small, "scene_files"), "file_id")
-    write_tree(tmp_path, ((path, b"pixels" if content is None else content.encode("latin-1")) for path, content in contents))
+    write_tree(
+        tmp_path, ((path, b"pixels" if content is None else content.encode("latin-1")) for path, content in contents)
+    )
     tree = files.read_scene_tree(spark, str(tmp_path))
     assert_same_rows(tuples(tree.drop("file_id")), [(path, content) for path, content in contents if content != ""])
     found = jobs.scene_ground_truth(spark, {"scene_files": tree})
