@@ -136,7 +136,7 @@ def as_literal(report: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, id_column: str) -> DataFrame:
     """Before costly row-wise work, give every core a share of a scan with few splits; large scans pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 3 > cores:
         return rows
     return rows.repartition(cores, id_column)
 

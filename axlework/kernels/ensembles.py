@@ -28,7 +28,9 @@ class Loss(NamedTuple):
         return [weight * (label - predicted), weight * predicted * (1 - predicted) if self.logistic else weight]
 
 
-def bagged_shapes(shard: pa.Table, numbers: Sequence[int], depth: int, input_share: float, seed: int) -> Iterator[Shape]:
+def bagged_shapes(
+    shard: pa.Table, numbers: Sequence[int], depth: int, input_share: float, seed: int
+) -> Iterator[Shape]:
     """For each tree number, a tree of its own bootstrap sample whose nodes see ``input_share`` of the inputs."""
     features, label, weight = labelled_matrix(shard)
     binned = bin_inputs(features)

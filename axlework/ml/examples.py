@@ -12,10 +12,11 @@ from axlework.errors import DataError
 from axlework.execution import checkpoint
 
 # The examples that a task holds in memory at a time.
-SHARD_ROWS = 50_000
+SHARD_ROWS = 25_000
 
-# As a table grows its partitions first get more, then larger: pairs of rows in each and the most partitions.
-_PARTITIONING = ((5_000, 8), (SHARD_ROWS * 0.9, 1_024), (SHARD_ROWS * 100, math.inf))
+# Rows per partition, and up to how many partitions that size serves. A small table still keeps a few cores
+# busy, a middling one has one shard in each partition, and a huge one does not drown in tasks.
+_PARTITIONING = ((5_000, 8), (SHARD_ROWS * 0.9, 1_024), (SHARD_ROWS * 200, math.inf))
 
 
 class Labels(NamedTuple):

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlework.errors import DataError
 from axlework.execution import collect_bounded, concurrently
 from axlework.functions.numbers import clip_sql, double_sql
 from axlework.ml.stage import FittedStage, Learner
@@ -33,6 +34,8 @@ SCALERS = ("standard", "robust")
 
 # The most category values that a model may hold.
 MAX_LEVELS = 1_000_000
+# The most inputs that ``features`` may have, since that array is dense.
+MAX_INPUTS = 4_000
 
 # No group can have this level, so it stands for all groups together.
 _ALL_GROUPS = float("inf")
@@ -227,6 +230,14 @@ class CategoryModel(FittedStage):
             arrays.append(F.slice(strip, F.expr(f"{size} - coalesce(_code_{number}, -1)"), size))
         return arrays
 
+    def indicator_columns(self) -> list[str]:
+        """Over the columns of ``with_codes``, SQL for the 0/1 column of each position."""
+        return [
+            f"if(_code_{number} <=> {code}, 1Y, 0Y)"
+            for number, values in enumerate(self.categories.values())
+            for code in range(len(values))
+        ]
+
     def with_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
         """Add ``hot_positions`` for a vector whose one-hot part starts at ``first``."""
         offsets = accumulate(map(len, self.categories.values()), initial=first)
@@ -261,7 +272,10 @@ class FeatureEncoder(Learner):
                 lambda: CategoryEncoder(self.categories).fit(dataset),
             ],
         )
-        return FeatureModel(imputer, numbers, categories)
+        model = FeatureModel(imputer, numbers, categories)
+        if len(model.names) > MAX_INPUTS:
+            raise DataError(f"One-hot coding gives {len(model.names):,} inputs, but a model takes {MAX_INPUTS:,}.")
+        return model
 
 
 @dataclass

@@ -106,7 +106,9 @@ class Prepared:
                 lambda: class_weights(rows, task.target) if task.kind in (Kind.BINARY, Kind.CLASS) else None,
             ],
         )
-        encoded = encoder.transform(rows).select(F.col(task.id_column).alias("id"), "features", task.label.alias("label"))
+        encoded = encoder.transform(rows).select(
+            F.col(task.id_column).alias("id"), "features", task.label.alias("label")
+        )
         weighted = with_class_weights(encoded, "label", weights) if weights else encoded.selectExpr("*", "1D AS weight")
         return cls(encoder, Examples(weighted, labels), Score(task.kind, labels.low, labels.high))
 

@@ -14,8 +14,9 @@ from axlework.operators.order_statistics import FENCE_FACTOR, FENCE_TOLERANCE, Q
 
 # A density curve reaches this many bandwidths past the data.
 CURVE_MARGIN = 3
-# Values within one such part of a bandwidth enter a curve by their mean, which moves it by under 0.01%.
-CELLS_PER_BANDWIDTH = 64
+# Values within one such part of a bandwidth enter a curve by their mean and variance, which moves it by
+# less than a ten-millionth of its peak.
+CELLS_PER_BANDWIDTH = 256
 
 
 def _with_group_figures(rows: DataFrame, keys: Sequence[str], value: Column, *figures: str) -> DataFrame:
@@ -97,13 +98,14 @@ def density_curves(rows: DataFrame, keys: Sequence[str], value: Column, points:
         _with_group_figures(rows, keys, value, "min(value) AS least", "max(value) AS most", bandwidth)
         .where("least < most")
         .groupBy(*keys, "least", "most", "bandwidth", cell)
-        .agg(F.expr("avg(value) AS centre"), F.expr("count(1) AS weight"))
+        .agg(F.expr("avg(value) AS centre"), F.expr("var_pop(value) AS variance"), F.expr("count(1) AS weight"))
     )
     step = f"(most - least + {2 * CURVE_MARGIN} * bandwidth) / {points - 1}"
-    kernel = "exp(-0.5D * pow((x - centre) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()))"
+    kernel = "exp(-z * z / 2) * (1 + (z * z - 1) * variance / (2 * bandwidth * bandwidth))"
     return (
         cells.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
         .withColumn("x", F.expr(f"least - {CURVE_MARGIN} * bandwidth + point_no * ({step})"))
+        .withColumn("z", F.expr("(x - centre) / bandwidth"))
         .groupBy(*keys, "point_no", "bandwidth", "x")
-        .agg(F.expr(f"sum(weight * {kernel}) / sum(weight) AS density"))
+        .agg(F.expr(f"sum(weight * {kernel}) / (sum(weight) * bandwidth * sqrt(2 * pi())) AS density"))
     )

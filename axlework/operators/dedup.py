@@ -1,7 +1,9 @@
-"""Deduplication by aggregation, so that a heap of copies is merged before the shuffle."""
+"""Deduplication that merges a heap of copies before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 def keep_first(rows: DataFrame, identity: Sequence[str], id_column: str, carry: Sequence[str] = ()) -> DataFrame:
     """Of rows equal in ``identity`` (null equals null), keep the lowest id and count them as ``copies``.
 
-    Columns in ``carry`` come from the row that stays. On a stream the result updates as copies arrive.
+    Columns in ``carry`` come from the row that stays.
     """
     return rows.groupBy(*identity).agg(
         F.min(id_column).alias(id_column),
@@ -23,6 +25,22 @@ def merge_kept(parts: DataFrame, identity: Sequence[str], id_column: str) -> Dat
     return parts.groupBy(*identity).agg(F.min(id_column).alias(id_column), F.expr("sum(copies) AS copies"))
 
 
+def once_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """Each row once, where rows of equal id are copies. A stream remembers its ids, so a copy may be any time late.
+
+    Spark does not merge a stream's copies before it shuffles them, so each Arrow batch is thinned out first.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates([id_column])
+
+
 def distinct_with_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with its number of ``copies``, itself included."""
     return rows.groupBy(*rows.columns).agg(F.expr("count(1) AS copies"))

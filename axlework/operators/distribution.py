@@ -24,7 +24,9 @@ def value_counts(rows: DataFrame, columns: Sequence[str], as_type: str) -> DataF
     return cells.groupBy("column_name", "value").agg(F.expr("count(1) AS n"))
 
 
-def with_group_quantiles(rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, Fraction]) -> DataFrame:
+def with_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, shares: Mapping[str, Fraction]
+) -> DataFrame:
     """Each group's distinct ``value``s with their ``weight``, the group's size ``n`` and its named quantiles.
 
     Quantiles interpolate linearly and ignore nulls. Ranks are worked out in integers, so none is off by one.

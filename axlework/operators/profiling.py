@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from axlework.execution import as_literal, concurrently
+from axlework.execution import as_literal, concurrently, literal_table
 from axlework.functions.numbers import double_sql
 from axlework.operators.distribution import value_counts
 from axlework.operators.order_statistics import FENCE_TOLERANCE, QUARTILES, SortedValues, sorted_columns
@@ -176,24 +176,22 @@ def top_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:
 def correlations(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation of each pair over the rows that have both values; null where undefined.
 
-    The ``regr_`` sums are used because ``corr`` fails on a constant side in ANSI mode. One row of nulls
-    is added so that an empty table still reports every pair.
+    The covariance is divided here because ``corr`` fails on a constant side in ANSI mode.
     """
-    records = ", ".join(
-        f"named_struct('column_a', '{a}', 'column_b', '{b}', 'a', double(`{a}`), 'b', double(`{b}`))" for a, b in pairs
-    )
-    columns = sorted({name for pair in pairs for name in pair})
-    null_row = rows.sparkSession.range(1, numPartitions=1).selectExpr(*(f"NULL AS `{name}`" for name in columns))
-    return (
-        rows.select(*columns)
-        .union(null_row)
-        .selectExpr(f"inline(array({records}))")
-        .groupBy("column_a", "column_b")
-        .agg(
-            F.expr("regr_count(a, b) AS n"),
-            F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b))) AS correlation"),
-        )
+    firsts, seconds = (", ".join(f"double(`{name}`)" for name in side) for side in zip(*pairs))
+    varies = "min(a) < max(a) AND min(b) < max(b)"
+    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    measured = (
+        rows.selectExpr(f"array({firsts}) AS firsts", f"array({seconds}) AS seconds")
+        .selectExpr("posexplode_outer(firsts) AS (pair, a)", "seconds")
+        .selectExpr("pair", "a", "seconds[pair] AS b")
+        .dropna()
+        .groupBy("pair")
+        .agg(F.expr("count(1) AS n"), F.expr(f"if({varies}, {pearson}, NULL) AS correlation"))
     )
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    names = literal_table(rows.sparkSession, numbered, "pair int, column_a string, column_b string")
+    return names.join(measured, "pair", "left").drop("pair").fillna(0, ["n"])
 
 
 def class_balance(rows: DataFrame, label: str) -> DataFrame:

@@ -75,7 +75,7 @@ def project(samples: DataFrame, index: DataFrame, half_width: float, carry: Sequ
 def progress(projected: DataFrame, longest: int, max_travel: float) -> OrderedRows:
     """Add the signed ``delta``, ``progress`` and ``laps`` of each trip, counted from the route's start.
 
-    A change of position is read the shorter way round, so crossing the first vertex causes no jump. It is
+    A change of position is read the shorter way around, so crossing the first vertex causes no jump. It is
     limited to the mean vertex spacing plus ``max_travel``, so a position glitch cannot earn a lap.
     ``longest`` is a ``group_size_bound`` of the trips.
     """

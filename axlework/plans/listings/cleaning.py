@@ -92,8 +92,7 @@ class Cleaning:
     def matrix(self) -> DataFrame:
         """The model-ready matrix in sparse form: scaled numbers, and the one-hot columns that hold 1."""
         hot_names = ", ".join(f"concat('cat__{name}_', {name})" for name in CATEGORIES)
-        scaled = self.capped.fit(MATRIX_SCALER).transform(self.cleaned())
-        return self.categories.with_positions(scaled, first=len(NUMBERS)).selectExpr(
+        return self.categories.with_positions(self._scaled(), first=len(NUMBERS)).selectExpr(
             "listing_id",
             "selling_price",
             *(f"{name} AS num__{name}" for name in NUMBERS),
@@ -104,14 +103,18 @@ class Cleaning:
 
     def write_matrix(self, out: Output) -> None:
         names = self.column_names()
-        matrix = self.matrix().drop("hot_names", "width")
         if len(names) <= MAX_DENSE_COLUMNS:
-            indicators = (f"tinyint(array_contains(hot_positions, {i}))" for i in range(len(NUMBERS), len(names)))
-            dense = matrix.selectExpr("listing_id", *names[: len(NUMBERS)], *indicators, "selling_price")
+            coded = self.categories.with_codes(self._scaled())
+            dense = coded.selectExpr("listing_id", *NUMBERS, *self.categories.indicator_columns(), "selling_price")
             matrix = dense.toDF("listing_id", *_distinct_in_any_case(names), "selling_price")
+        else:
+            matrix = self.matrix().drop("hot_names", "width")
         out.table("matrix", matrix)
         out.json("matrix_columns", {"columns": names})
 
+    def _scaled(self) -> DataFrame:
+        return self.capped.fit(MATRIX_SCALER).transform(self.cleaned())
+
 
 def _distinct_in_any_case(names: list[str]) -> list[str]:
     """Spark ignores case in column names, so later names that differ only in case get their position."""
@@ -271,7 +274,10 @@ def listing_capping_boxplots(spark: SparkSession, source: Source) -> DataFrame:
     Side by side they show that capping removes the outliers and leaves the boxes where they were.
     """
     parsed = _skewed_columns(spark, source)
-    stages = {"before": parsed.after(NumericPreparer(SKEWED, NUMBERS, scaler=None)), "after": parsed.after(SKEWED_CLEANER)}
+    stages = {
+        "before": parsed.after(NumericPreparer(SKEWED, NUMBERS, scaler=None)),
+        "after": parsed.after(SKEWED_CLEANER),
+    }
     before, after = (
         profiling.column_box_plots(stage.rows, stage.columns).selectExpr(f"'{name}' AS stage", "*")
         for name, stage in stages.items()

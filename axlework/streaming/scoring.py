@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from axlework.ml.store import has_model, load_model
+from axlework.operators.dedup import once_each
 from axlework.plans.fleet import requests
 from axlework.plans.fleet import training as fleet
 from axlework.plans.machines import training as failures
@@ -49,6 +50,6 @@ def failure_stream_scoring(
         if not has_model(spark, model):
             failures.train_default_model(load_log(spark, source), model)
     saved = load_model(spark, model, failures.PURPOSE)
-    readings = job.arrivals(source, "machine_readings").select(*INPUTS).dropDuplicates(["udi"])
+    readings = once_each(job.arrivals(source, "machine_readings").select(*INPUTS), "udi")
     scored = failures.score_readings(readings, saved)
     return job.append(scored.select("udi", *DERIVED, "failure_probability", "predicted_failure"), "scores")

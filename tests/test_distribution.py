@@ -102,6 +102,12 @@ def test_histogram_matches_numpy_and_widens_a_constant_group(spark):
         assert list(found[found.key == key].low) == pytest.approx(edges[:-1])
 
 
+def test_a_scatter_grid_keeps_every_complete_point(spark):
+    records = [(1, 0.0, 5.0), (1, 1.0, 5.0), (1, 10.0, 5.0), (1, 99.0, None), (2, -3.0, 2.0)]
+    found = charts.scatter_grid(literal_table(spark, records, "plot int, x double, y double"), ["plot"], 4)
+    assert sorted(tuples(found)) == [(1, 0, 0, 2, 0.5, 5), (1, 3, 0, 1, 10, 5), (2, 0, 0, 1, -3, 2)]
+
+
 def test_a_density_curve_has_all_points_even_across_a_wide_gap(spark):
     values = np.array([0.0] * 3000 + [1.0] * 2000 + [5000.0])
     curves = charts.density_curves(_cells(spark, {1: values.tolist(), 2: [3.0, 3.0]}), ["series"], F.col("value"), 50)
@@ -117,7 +123,7 @@ def test_merging_values_into_cells_barely_moves_a_density_curve(spark):
     found = charts.density_curves(_cells(spark, {1: values.tolist()}), ["series"], F.col("value"), 200).toPandas()
     offsets = (found.x.to_numpy()[:, None] - values) / found.bandwidth[0]
     exact = np.exp(-0.5 * offsets**2).mean(axis=1) / found.bandwidth[0] / np.sqrt(2 * np.pi)
-    assert found.density.to_numpy() == pytest.approx(exact, abs=1e-4 * exact.max())
+    assert found.density.to_numpy() == pytest.approx(exact, abs=1e-7 * exact.max())
 
 
 def test_correlations_are_pairwise_and_null_where_undefined(spark):

@@ -63,8 +63,14 @@ def test_requests_are_rejected_with_every_reason(spark, tmp_path):
     changes = [
         ({}, []),
         ({"vehicle_age": 0.0, "km_driven": "2000000", "extra": [1]}, []),
-        ({"vehicle_age": 5.5, "mileage_kmpl": 0, "engine_cc": None}, ["vehicle_age:type", "mileage_kmpl:range", "engine_cc:missing"]),
-        ({"vehicle_age": True, "km_driven": 10**30, "max_power_bhp": "1e2"}, ["vehicle_age:type", "km_driven:range", "max_power_bhp:type"]),
+        (
+            {"vehicle_age": 5.5, "mileage_kmpl": 0, "engine_cc": None},
+            ["vehicle_age:type", "mileage_kmpl:range", "engine_cc:missing"],
+        ),
+        (
+            {"vehicle_age": True, "km_driven": 10**30, "max_power_bhp": "1e2"},
+            ["vehicle_age:type", "km_driven:range", "max_power_bhp:type"],
+        ),
     ]
     payloads = [json.dumps({**VALID, **change}) for change, _ in changes] + [json.dumps(VALID) + "}"]
     tables = source(spark, scoring_requests=requests_of("fleet_price", payloads))

@@ -22,17 +22,15 @@ def test_first_number_reads_unit_strings(spark):
 
 
 def test_torque_is_converted_from_kilogram_metres(spark):
-    found = apply(
-        spark, numbers.torque_in_newton_metres, ["190Nm@ 2000rpm", "22.4 KGM at 1750", "12.7@ 2,700(kgm@ rpm)"]
-    )
+    texts = ["190Nm@ 2000rpm", "22.4 KGM at 1750", "12.7@ 2,700(kgm@ rpm)"]
+    found = apply(spark, numbers.torque_in_newton_metres, texts)
     assert found == pytest.approx([190, 22.4 * 9.80665, 12.7 * 9.80665])
 
 
 def test_plain_decimal_refuses_what_a_cast_would_accept(spark):
     refused = ["1e3", "NaN", "Infinity", " 1", "1\n", "1d", "14,5", "?", ".", "", None]
-    assert apply(
-        spark, numbers.plain_decimal, ["2870.", "-.5", "+3", *refused]
-    ) == [2870, -0.5, 3] + [None] * len(refused)
+    found = apply(spark, numbers.plain_decimal, ["2870.", "-.5", "+3", *refused])
+    assert found == [2870, -0.5, 3] + [None] * len(refused)
 
 
 def test_non_finite_values_become_null_and_clipping_keeps_null(spark):
@@ -82,9 +80,8 @@ def test_the_first_largest_probability_wins(spark):
     ],
 )
 def test_intersection_over_union(spark, a, b, expected):
-    assert literal_table(
-        spark, [(a, b)], f"a {BOX}, b {BOX}"
-    ).selectExpr(boxes.iou_sql("a", "b")).first()[0] == expected
+    pair = literal_table(spark, [(a, b)], f"a {BOX}, b {BOX}")
+    assert pair.selectExpr(boxes.iou_sql("a", "b")).first()[0] == expected
 
 
 def test_shrinking_rounds_half_to_even_and_truncates_corners(spark):

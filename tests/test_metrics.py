@@ -31,7 +31,9 @@ def scorings():
 
 
 def _rows(spark, labels, shapes):
-    return literal_table(spark, [(name, *pair) for name, scores in shapes.items() for pair in zip(labels, scores)], SCORED)
+    return literal_table(
+        spark, [(name, *pair) for name, scores in shapes.items() for pair in zip(labels, scores)], SCORED
+    )
 
 
 def test_ranking_measures_are_exact_under_ties(spark, scorings, both_plans):
@@ -74,11 +76,14 @@ def test_rows_without_a_fold_count_only_overall(spark):
     rows = literal_table(spark, records, f"{SCORED}, fold int")
     found = regression_metrics.overall_and_across_folds(rows, ["model"]).first()
     assert (found.n, found.mae, found.r2, found.n_folds) == pytest.approx((4, 1, 0.5, 2))
-    assert (found.cv_mae_mean, found.cv_mae_std, found.cv_r2_mean, found.cv_r2_std) == pytest.approx((1.75, 1.25, 0.5, 0))
+    assert (found.cv_mae_mean, found.cv_mae_std) == pytest.approx((1.75, 1.25))
+    assert (found.cv_r2_mean, found.cv_r2_std) == pytest.approx((0.5, 0))
 
 
 def test_absent_classes_count_in_the_macro_average(spark):
-    rows = literal_table(spark, [("m", 0, 0), ("m", 0, 1), ("m", 1, 1)], "model string, actual_class int, predicted_class int")
+    rows = literal_table(
+        spark, [("m", 0, 0), ("m", 0, 1), ("m", 1, 1)], "model string, actual_class int, predicted_class int"
+    )
     found = by(multiclass_metrics.classification_report(rows, ["model"], 3), "label")
     assert found["2"][2:] == (0, 0, 0, 0)
     assert found["macro"][2:] == pytest.approx((0.5, 0.5, 4 / 9, 3))

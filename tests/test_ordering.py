@@ -38,9 +38,8 @@ def test_running_totals_cross_block_boundaries(rows, groups, both_plans, by_posi
     else:
         ordered = OrderedRows.by_value(rows, ["key"], [F.col("place")])
     value = F.col("value")
-    found = ordered.running(
-        total=(F.sum, value), most=(F.max, value)
-    ).earlier(least=(F.min, value)).overall(n=F.count(value))
+    running = ordered.running(total=(F.sum, value), most=(F.max, value))
+    found = running.earlier(least=(F.min, value)).overall(n=F.count(value))
     expected = []
     for key, members in groups.items():
         places, values = zip(*members)

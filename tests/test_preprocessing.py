@@ -68,9 +68,8 @@ def test_one_hot_positions_follow_code_points(spark, extra):
 def test_stages_survive_saving_inside_a_spark_pipeline(spark, tmp_path):
     records = [(4.0, 70.0, None, "it's"), (4.0, None, None, 'say "é"'), (8.0, 190.0, None, None)]
     rows = literal_table(spark, records, "g double, v double, empty double, class string")
-    model = Pipeline(
-        stages=[FeatureEncoder(["g", "v", "empty"], ["class"], GroupMedianImputer("v", "g"), None)]
-    ).fit(rows)
+    encoder = FeatureEncoder(["g", "v", "empty"], ["class"], GroupMedianImputer("v", "g"), scaler=None)
+    model = Pipeline(stages=[encoder]).fit(rows)
     model.save(str(tmp_path / "model"))
     found = PipelineModel.load(str(tmp_path / "model")).transform(rows).collect()
     assert [row[:4] for row in found] == records

@@ -36,11 +36,8 @@ def test_ratings_become_labels_and_the_first_copy_stays(spark):
 
 
 def test_vocabulary_breaks_ties_by_first_appearance(spark):
-    texts = literal_table(
-        spark, [
-            (2**62, ["late", "often"]), (-5, ["often", "zebra", "apple", "often"]), (0, [])
-        ], "id bigint, words array<string>"
-    )
+    records = [(2**62, ["late", "often"]), (-5, ["often", "zebra", "apple", "often"]), (0, [])]
+    texts = literal_table(spark, records, "id bigint, words array<string>")
     found = vocabulary.learn(texts, "id", F.col("words"), id_limit=5)
     assert sorted(tuples(found)) == [(2, "often", 3), (3, "zebra", 1), (4, "apple", 1)]
 

@@ -35,7 +35,8 @@ def resized(picture):
 
 def test_tensors_of_every_shape(spark):
     shapes = [(32, 32), (15, 15), (17, 40), (200, 61), (1, 1), (1, 90), (90, 2)]
-    files = {f"{i}.ppm": ppm(noise(*shape), "P6 # note\n#more\n{w}\t{h} 255 ") + b"tail" for i, shape in enumerate(shapes)}
+    header = "P6 # note\n#more\n{w}\t{h} 255 "
+    files = {f"{i}.ppm": ppm(noise(*shape), header) + b"tail" for i, shape in enumerate(shapes)}
     found = by(jobs.sign_image_tensors(spark, tree(spark, files)), "file_id")
     for i, shape in enumerate(shapes):
         assert (found[i].readable, found[i].height, found[i].width) == (True, *shape)
@@ -59,7 +60,8 @@ def test_warping_turns_shifts_and_never_mirrors():
 
 def test_augmentation_is_seeded_bounded_and_for_training_pictures_only(spark):
     files = {f"train/00003/{i}.ppm": ppm(noise(20, 20)) for i in range(40)}
-    tables = tree(spark, {**files, "test/b/0.ppm": ppm(noise(9, 9)), "train/x/0.ppm": ppm(noise(9, 9)), "train/1/0.ppm": b""})
+    others = {"test/b/0.ppm": ppm(noise(9, 9)), "train/x/0.ppm": ppm(noise(9, 9)), "train/1/0.ppm": b""}
+    tables = tree(spark, files | others)
     found = by(jobs.sign_image_augmentation(spark, tables), "file_id")
     assert set(found) == set(range(40))
     assert len({row.rotation for row in found.values()}) == 40
@@ -67,7 +69,8 @@ def test_augmentation_is_seeded_bounded_and_for_training_pictures_only(spark):
         assert max(abs(row.rotation), abs(row.shift_x), abs(row.shift_y)) <= 0.06 and abs(row.zoom - 1) <= 0.08
         expected = pictures.warp(pictures.to_tensor(noise(20, 20)), row.rotation, row.shift_x, row.shift_y, row.zoom)
         assert np.allclose(row.pixels, expected.ravel())
-    assert by(jobs.sign_image_augmentation(spark, {"sign_files": tables["sign_files"].repartition(3)}), "file_id") == found
+    rearranged = {"sign_files": tables["sign_files"].repartition(3)}
+    assert by(jobs.sign_image_augmentation(spark, rearranged), "file_id") == found
     assert by(jobs.sign_image_augmentation(spark, tables, seed=43), "file_id")[0] != found[0]
 
 

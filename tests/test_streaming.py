@@ -53,9 +53,10 @@ def test_a_crash_and_another_order_change_nothing(spark, small, tmp_path, name,
 
 
 def test_a_single_file_is_replayed_once_in_several_batches(spark, small, tmp_path):
+    posted = parquet.read_metadata(f"{small}/car_listings.parquet").num_rows
     for _ in range(2):
         table = jobs.listing_incremental_load(spark, small, str(tmp_path))
-        assert table.selectExpr("sum(copies)").first()[0] == parquet.read_metadata(f"{small}/car_listings.parquet").num_rows
+        assert table.selectExpr("sum(copies)").first()[0] == posted
     assert len(list((tmp_path / "features").glob("delta-*"))) == 3
 
 
