@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -56,3 +57,25 @@ def tight_limits(spark):
 def both_plans(request):
     if request.param == "distributed_plan":
         request.getfixturevalue("tight_limits")
+
+
+@pytest.fixture(scope="session")
+def case_outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, case_outcomes):
+    """Give the outcome of ``work`` for this test's parameters, having run it for all selected cases at once.
+
+    A job on small tables mostly waits for its plans, so several fit on the cores together.
+    """
+
+    def outcome_of(work):
+        if request.node.nodeid not in case_outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                case_outcomes.update({case.nodeid: pool.submit(work, **case.callspec.params) for case in cases})
+        return case_outcomes.pop(request.node.nodeid).result()
+
+    return outcome_of

@@ -55,8 +55,9 @@ def empty(small, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", sorted(ACCEPTING))
-def test_empty_tables_give_empty_or_zero_reports(spark, empty, name):
-    assert len(getattr(jobs, name)(spark, empty).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables_give_empty_or_zero_reports(spark, empty, side_by_side, name):
+    rows = side_by_side(lambda name: getattr(jobs, name)(spark, empty).collect())
+    assert len(rows) == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(REFUSING))

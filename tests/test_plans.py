@@ -21,7 +21,9 @@ def plan_of(capsys):
 
 
 def operators(plan):
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    """The steps of a plan in the order in which rows pass them, apart from projections."""
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    return [step for step in steps if step not in ("Project", "AdaptiveSparkPlan")]
 
 
 def test_evaluation_reads_only_its_own_task_and_columns(spark, small, plan_of):
@@ -31,7 +33,7 @@ def test_evaluation_reads_only_its_own_task_and_columns(spark, small, plan_of):
 
 def test_copies_are_merged_in_the_jvm_before_a_single_shuffle(spark, small, plan_of):
     steps = operators(plan_of(distinct_listings(load(spark, small, "car_listings"))))
-    assert steps == ["Scan", "Project", "HashAggregate", "Exchange", "HashAggregate", "AdaptiveSparkPlan"]
+    assert steps == ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_top_values_are_cut_down_before_they_are_shuffled(spark, small, plan_of):

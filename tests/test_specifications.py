@@ -31,13 +31,16 @@ SIZE_DEPENDENT = [
 
 @pytest.mark.parametrize("name", SPECIFIED)
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_job_returns_what_its_sql_states(spark, data_root, tables, name):
-    folder = f"{data_root}/{tables}"
-    if tables == "odd" and not Path(folder).exists():
-        pytest.skip("the tables with extra nulls and repeats are not installed")
-    assert_as_specified(getattr(jobs, name)(spark, folder), folder, name)
+def test_job_returns_what_its_sql_states(spark, data_root, side_by_side, tables, name):
+    def compare(tables, name):
+        folder = f"{data_root}/{tables}"
+        if tables == "odd" and not Path(folder).exists():
+            pytest.skip("the tables with extra nulls and repeats are not installed")
+        assert_as_specified(getattr(jobs, name)(spark, folder), folder, name)
+
+    side_by_side(compare)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_distributed_plans_give_the_same_rows(spark, small, tight_limits, name):
-    assert_as_specified(getattr(jobs, name)(spark, small), small, name)
+def test_distributed_plans_give_the_same_rows(spark, small, tight_limits, side_by_side, name):
+    side_by_side(lambda name: assert_as_specified(getattr(jobs, name)(spark, small), small, name))

@@ -30,8 +30,8 @@ def _forget_last_commit(output):
         path.unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(("name", "streamed"), STREAMED_TABLES.items())
-def test_a_crash_and_another_order_change_nothing(spark, small, tmp_path, name, streamed):
+def _compare_resumed_with_straight_run(spark, small, tmp_path, name):
+    streamed = STREAMED_TABLES[name]
     job, tables, output = getattr(jobs, name), tmp_path / "tables", tmp_path / "resumed"
     expected = tuples(job(spark, small, str(tmp_path / "straight")))
     options = {"model": str(tmp_path / "straight" / "model")} if "scoring" in name else {}
@@ -52,6 +52,11 @@ def test_a_crash_and_another_order_change_nothing(spark, small, tmp_path, name,
     assert_same_rows(tuples(job(spark, str(tables), str(output), **options)), expected)
 
 
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_crash_and_another_order_change_nothing(spark, small, tmp_path, side_by_side, name):
+    side_by_side(lambda name: _compare_resumed_with_straight_run(spark, small, tmp_path / name, name))
+
+
 def test_a_single_file_is_replayed_once_in_several_batches(spark, small, tmp_path):
     posted = parquet.read_metadata(f"{small}/car_listings.parquet").num_rows
     for _ in range(2):
