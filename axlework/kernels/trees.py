@@ -13,6 +13,9 @@ import numpy as np
 CUTS_PER_INPUT = 63
 MIN_LEAF_WEIGHT = 2
 
+# Where a threshold lies between two values. At exactly half way, rounding would decide about a value in the middle.
+_THRESHOLD_PLACE = 0.5 + 1e-7
+
 
 class Shape(NamedTuple):
     """The input that each node tests and its threshold. An ensemble has one row per tree."""
@@ -37,7 +40,8 @@ def bin_inputs(features: np.ndarray) -> Binned:
         distinct = np.unique(column)
         quantiles = np.quantile(column, np.linspace(0, 1, CUTS_PER_INPUT + 1), method="lower")
         below = (distinct if len(distinct) <= CUTS_PER_INPUT else np.unique(quantiles))[:-1]
-        thresholds.append(below / 2 + distinct[np.searchsorted(distinct, below) + 1] / 2)
+        above = distinct[np.searchsorted(distinct, below) + 1]
+        thresholds.append(below + _THRESHOLD_PLACE * (above - below))
         count = np.searchsorted(thresholds[-1], column)
         passed.append(np.where(count > 0, known + count, 0))
         known += len(below)

@@ -85,7 +85,8 @@ class Boosting:
     logistic: bool = False
 
     def fit(self, examples: Examples) -> TreeModel:
-        loss = Loss(self.logistic, 0.0 if self.logistic else examples.labels.mean)
+        # The mean's last digits depend on the partitioning, and they would decide between equally good splits.
+        loss = Loss(self.logistic, 0.0 if self.logistic else float(f"{examples.labels.mean:.8g}"))
         stride = max(min(examples.partitions, round(_MAX_SHAPING_RATE / self.rate)), 1)
         shaper = partial(boosted_shapes, depth=self.depth, loss=loss, rate=self.rate, stride=stride)
         ensemble = _shape(examples, self.trees, shaper)

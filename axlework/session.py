@@ -26,8 +26,15 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str = "axlework", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; without ``master`` the choice is left to ``spark-submit``."""
+    """Start or join a session; without ``master`` the choice is left to ``spark-submit``.
+
+    A local session shuffles into one partition per core, unless told otherwise.
+    """
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
