@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from axlework import jobs
 from axlework.execution import literal_table
+from axlework.operators.dedup import merge_kept
 from axlework.sources.tables import SCHEMAS
 from axlework.streaming.table import BatchTable, keep_all, latest_by
 from tests.support import assert_same_rows, tuples
@@ -81,3 +82,13 @@ def test_a_table_ignores_replays_and_unfinished_folders_and_compacts(spark, tmp_
         assert_same_rows(tuples(table.changes_of(batch_id)), changes)
         assert_same_rows(tuples(table.read()), list(dict(history).items()) if key else history)
     assert all("/full-0000000004-" in path for path in table.read().inputFiles())
+
+
+def test_compaction_keeps_counts_that_are_summed_across_batches(spark, tmp_path):
+    schema = "colour string, id bigint, copies bigint"
+    table = BatchTable(
+        spark, str(tmp_path), StructType.fromDDL(schema), lambda rows: merge_kept(rows, ["colour"], "id"), 2
+    )
+    for batch_id in range(5):
+        table.commit(literal_table(spark, [(None, 10 - batch_id, 2)], schema), batch_id)
+        assert tuples(table.read()) == [(None, 10 - batch_id, 2 * (batch_id + 1))]
