@@ -12,6 +12,9 @@ from axlework.kernels.trees import Shape, bin_inputs, grow, leaves
 # Added to a boosted leaf's weight, so that a nearly empty leaf takes no huge step.
 DAMPING = 1.0
 
+# Rows that are scored together; their columns then stay in the processor's cache from tree to tree.
+_CACHED_ROWS = 14_000
+
 
 class Loss(NamedTuple):
     """Squared error, or the ``logistic`` loss of a 0/1 label, with the score that every row starts from."""
@@ -76,6 +79,8 @@ def leaf_sums(shard: pa.Table, ensemble: Shape, loss: Loss, rate: float) -> np.n
 
 def predict(features: np.ndarray, ensemble: Shape, values: np.ndarray, loss: Loss) -> np.ndarray:
     score = np.full(len(features), loss.base)
-    for leaf, leaf_values in zip(leaves(ensemble, features), values):
-        score += leaf_values[leaf]
+    for start in range(0, len(features), _CACHED_ROWS):
+        block = slice(start, start + _CACHED_ROWS)
+        for leaf, leaf_values in zip(leaves(ensemble, features[block]), values):
+            score[block] += leaf_values[leaf]
     return loss.prediction(score)

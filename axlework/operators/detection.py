@@ -15,6 +15,7 @@ from axlework.execution import materialize, oversized_groups, shuffle_width, spr
 from axlework.functions.boxes import iou_sql
 from axlework.functions.decisions import precision_recall_f1
 from axlework.functions.numbers import ratio_or_zero
+from axlework.functions.planning import once
 from axlework.limits import BOXES_PER_GROUP
 from axlework.operators.ranking import top_per_group, with_rank
 from axlework.operators.tiles import with_home_tile, with_tiles_in_reach
@@ -49,7 +50,7 @@ def overlapping_pairs(detections: DataFrame, truths: DataFrame, image: Sequence[
     return (
         with_home_tile(detections.where(_HAS_AREA))
         .join(reaching.selectExpr(*image, "box_idx", "box AS truth", "tile"), [*image, "tile"])
-        .withColumn("iou", F.expr(iou_sql("box", "truth")))
+        .withColumn("iou", once(F.expr(iou_sql("box", "truth"))))
         .where(F.col("iou") >= min_iou)
         .drop("tile", "box", "truth")
     )
