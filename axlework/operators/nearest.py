@@ -54,7 +54,7 @@ def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id
     """Lead the points from the whole route down to the pieces in their reach, through runs of pieces if need be."""
     pieces = materialize(_cut_into_pieces(vertices, key))
     (last_piece,) = pieces.agg(F.max("piece")).first()
-    fan_out, run_lengths = VERTICES_PER_GROUP.get(points.sparkSession), [1]
+    fan_out, run_lengths = max(VERTICES_PER_GROUP.get(points.sparkSession), 2), [1]
     while run_lengths[-1] * fan_out <= last_piece:
         run_lengths.append(run_lengths[-1] * fan_out)
 

@@ -60,6 +60,7 @@ def test_reruns_agree_and_all_stay_in_the_ledger(spark, medium, tmp_path):
 
 
 def test_requests_are_rejected_with_every_reason(spark, tmp_path):
+    # Made-up requests, some of them faulty on purpose.
     changes = [
         ({}, []),
         ({"vehicle_age": 0.0, "km_driven": "2000000", "extra": [1]}, []),

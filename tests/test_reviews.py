@@ -15,6 +15,7 @@ def trained(spark, medium, tmp_path_factory):
 
 
 def test_ratings_become_labels_and_the_first_copy_stays(spark):
+    # Made-up reviews.
     reviews = [
         (" Fine. ", "\xa0Works. ", 4.0),
         ("Fine.", "Works.", 1.0),
