@@ -49,13 +49,18 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(text, F.lit(_WORD))
 
 
+def lower(text: Column | str) -> Column:
+    """Lower case by Unicode's rules. Spark's plain ``lower`` follows the JVM's locale, so "I" may become "ı"."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def normalize(text: Column | str) -> Column:
     """Drop links, then tags, lower the case and collapse white space.
 
     Punctuation and stop words stay, because negations carry sentiment.
     """
     plain = F.regexp_replace(F.regexp_replace(text, _LINK, " "), _TAG, " ")
-    return F.trim(F.regexp_replace(F.lower(plain), _GAP, " "))
+    return F.trim(F.regexp_replace(lower(plain), _GAP, " "))
 
 
 def tokens(normalized: Column | str) -> Column:
