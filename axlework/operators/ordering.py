@@ -58,9 +58,15 @@ class OrderedRows:
         stored, count = materialize_counted(rows)
         blocks = min(math.ceil(count / WINDOW_ROWS.get(rows.sparkSession)), MAX_BLOCKS)
         if blocks > 1:
-            ranges = stored.repartitionByRange(blocks, *keys, *order)
-            stored = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-        return cls(stored, keys, order, blocked=blocks > 1, cheap_to_reread=True)
+            return cls.in_ranges(stored, keys, order, blocks)
+        return cls(stored, keys, order, cheap_to_reread=True)
+
+    @classmethod
+    def in_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], blocks: int) -> OrderedRows:
+        """Range-partition the rows into ``blocks`` of about equal size, which large groups span."""
+        ranges = rows.repartitionByRange(blocks, *keys, *order)
+        stored = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        return cls(stored, keys, order, blocked=True, cheap_to_reread=True)
 
     @classmethod
     def by_position(cls, rows: DataFrame, keys: Sequence[str], position: str, bound: int) -> OrderedRows:
