@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.llm import mixing, packing, secret_scan
+from axlework.llm import mixing, packing, secret_scan, toxicity
 from axlework.llm.documents import read_table
 from axlework.llm.exact_dedup import exact_duplicates
 from axlework.llm.neighbours import nearest_neighbours
@@ -34,6 +34,23 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
+def is_held_out(id_column: str = "doc_id") -> Column:
+    """True for the fixed third of the documents whose labels are kept for evaluation."""
+    return (F.crc32(F.col(id_column).cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The classifier, trained on the labels that are not held out."""
+    return toxicity.train(docs, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, whether its label was held out, its toxicity score and whether that reaches 0.7."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(docs, read_table(spark, folder, "labels")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the first one with the same text apart from spacing, and how many there are."""
     groups = exact_duplicates(read_table(spark, folder, "documents"))
