@@ -95,19 +95,16 @@ def train(
 
     Other labels, null included, and labels without a document are ignored. Copies of a text count once, and as
     toxic if any of their labels says so. The features are the n-grams whose counts differ significantly between
-    the classes, at most the ``max_features`` most significant. Both classes weigh the same. Without such
-    n-grams, as with no examples or one class only, the model gives every text 0.5.
+    the classes, at most the ``max_features`` most significant. Without such n-grams, as with no examples or
+    one class only, the model gives every text 0.5.
     """
     examples = _examples(docs, labels.select(id_column, label_column), id_column, text_column, max_examples, seed)
     buckets, ratios = _telling_buckets(examples, max_features)
     if not len(buckets):
         return ToxicityModel(buckets, ratios, np.zeros(0), 0.0)
 
-    rows, toxic = figures(examples, rows=F.count("*"), toxic=F.sum("label")).values()
-    weight = F.when(F.col("label") == 1, rows / (2 * toxic)).otherwise(rows / (2 * (rows - toxic)))
-    vectors = materialize(_with_features(examples, buckets, ratios).select("label", weight.alias("weight"), "features"))
-    solver = LogisticRegression(regParam=penalty / rows, standardization=False, weightCol="weight", tol=1e-4)
-    fitted = solver.fit(vectors)
+    vectors, count = materialize_counted(_with_features(examples, buckets, ratios).select("label", "features"))
+    fitted = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-5).fit(vectors)
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
