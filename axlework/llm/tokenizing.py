@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-_REMEMBERED_BYTES = 128 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
+_REMEMBERED_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 120
 _WORDS_PER_CALL = 500
 _SEPARATOR = "|"
@@ -47,18 +47,25 @@ class Encoder:
             self._known, self._known_bytes = {}, 0
         words = pc.ascii_split_whitespace(texts)
         coded = words.values.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            encoded = self._encode_words(new)
-            self._known.update(zip(new, encoded, strict=True))
-            self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, encoded))
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary()).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(np.equal(encoded, None))
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            new = unknown[start : start + _WORDS_PER_CALL]
+            encoded[new] = self._learn(distinct[new])
+        ids = pa.array(encoded, pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
 
+    def _learn(self, words: Sequence[str]) -> np.ndarray:
+        encoded = self._encode_words(words)
+        self._known.update(zip(words, encoded, strict=True))
+        self._known_bytes += _BYTES_PER_ENTRY * len(words) + sum(map(len, encoded))
+        return np.array(encoded, object)
+
     def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """One call for all words, unless the separator's token also turns up inside one of them."""
         ids = self._ids(f" {_SEPARATOR} ".join(words))
-        cuts = np.flatnonzero(np.isin(ids, self._separator)).tolist()
+        cuts = np.flatnonzero(ids == self._separator[0]).tolist()
         if len(self._separator) != 1 or len(cuts) != len(words) - 1:
             return [self._ids(word).tobytes() for word in words]
         return [ids[before + 1 : end].tobytes() for before, end in zip([-1, *cuts], [*cuts, len(ids)])]
@@ -84,7 +91,7 @@ def token_pieces(
     ending = np.array(end_id, ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
             pieces = []
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"]), strict=True):
                 ids = np.frombuffer(encoded + ending, ID_TYPE)
