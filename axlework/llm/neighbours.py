@@ -44,7 +44,7 @@ class CurveSettings:
 
     curves: int = 16
     dimensions: int = 12
-    recall: float = 0.97
+    recall: float = 0.98
     window: int | None = None
     sample_size: int = 256
     page_rows: int = 1024
