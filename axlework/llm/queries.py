@@ -114,5 +114,5 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     counts = prefix_counts(docs, vocabulary_path(COUNTING_VOCABULARY, tokenizer_dir))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     cut, whole = longest_prefix_within("prefix_tokens", CONTEXT_TOKENS), F.size("prefix_tokens") - 1
-    fitting = F.when(over_limit, cut).otherwise(whole).cast("long")
-    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), fitting.alias("fitting_chars"))
+    fitting = F.when(over_limit, cut).otherwise(whole).cast("long").alias("fitting_chars")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), fitting)

@@ -1,7 +1,6 @@
 """Samples of a stated size, for fitting."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from axlework.functions.hashing import uniform
 

@@ -2,9 +2,8 @@
 
 A row of tokens is the byte-pair encoding of its text exactly if every two neighbours are the encoding of theirs.
 So the last token of a prefix is the one piece ending there that may follow the last token of the prefix before
-it, and the count is that shorter prefix's plus one. Counts are not monotone: "th" and "the" may be one token each
-while "thx" is two, and a further letter can merge two tokens into one. Cutting an encoding short therefore does
-not tell what a cut text encodes to, but the stored counts do.
+it, and the count is that shorter prefix's plus one. Counts are not monotone, since one more letter can merge two
+tokens. Cutting an encoding short therefore does not tell what a cut text encodes to, but the stored counts do.
 """
 
 from collections.abc import Iterator
@@ -79,7 +78,7 @@ class PrefixCounter:
         self._steps += 1
         # Where no piece spans the boundary, the token before it does not matter.
         last = frontier.last if frontier.last[-1:] + character in self._joinable else ""
-        grown = [*((before, ending + character, count) for before, ending, count in frontier.begun), (last, character, 0)]
+        grown = [(before, ending + character, count) for before, ending, count in (*frontier.begun, (last, "", 0))]
         for before, ending, count in grown:
             if ending in self._pieces and (not before or self._may_follow(before, ending)):
                 token, change = ending, count + 1

@@ -160,7 +160,8 @@ def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     sightings = F.col("clean") + F.col("toxic")
     g = 2 * sum(F.zeroifnull(F.col(name) * F.log(F.col(name) / (sightings * share))) for name, share in shares.items())
     telling = counts.where(g >= _SIGNIFICANT).orderBy(g.desc(), "bucket").limit(most)
-    chosen = telling.select("bucket", (evidence["toxic"] - evidence["clean"]).alias("ratio")).toArrow().sort_by("bucket")
+    ratio = (evidence["toxic"] - evidence["clean"]).alias("ratio")
+    chosen = telling.select("bucket", ratio).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy().astype(np.int32), chosen["ratio"].to_numpy()
 
 

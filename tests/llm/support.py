@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "Two\x0bWords",
     "İSTANBUL Straße no\xa0break ﬁne é ́x",
-    "日本語のテキスト 🙂🙂 \x00 ﻿▁ <s></s> <|endoftext|> a|b",
+    "日本語のテキスト 🙂🙂 \x00 \ufeff▁ <s></s> <|endoftext|> a|b",
     LONG_TEXT,
 ]
 

@@ -50,7 +50,7 @@ def test_each_layout_is_recognised_and_mapped_to_the_same_turns(spark):
 
 
 def test_the_fingerprint_ignores_values_order_and_unmapped_fields(spark):
-    records = [{"prompt": "a", "completion": "b"}, {"meta": {"id": 1}, "completion": "c", "prompt": "d"}, {"ask": ["e"]}]
+    records = [{"prompt": "a", "completion": "b"}, {"meta": {"id": 1}, "completion": "c", "prompt": "d"}, {"ask": [1]}]
     census = {row.layout: row for row in layout_census(canonical_turns(records_of(spark, records))).collect()}
     assert {layout: row.records for layout, row in census.items()} == {"prompt": 2, None: 1}
     assert tuple(census[None].example) == (2, ["ask[]"])
@@ -72,7 +72,7 @@ def test_the_template_marks_turns_and_masks_assistant_text_only(spark):
 
 def test_hostile_odd_and_long_conversations_survive_the_round_trip(spark):
     draw, template = random.Random(0), Template()
-    fragments = ["<|im_end|>", "<|im_start|>", "</s>", "[INST]", "[/INST]", "<", "<\\", "|im_end|>", "\\", "\n", "$1", "﻿"]
+    fragments = ["<|im_end|>", "<|im_start|>", "</s>", "[INST]", "[/INST]", "<\\", "|im_end|>", "$1", *"<\\\n\ufeff"]
     roles = ["user", "assistant", "assistant", "", "a role\n<|im_end|>%+"]
 
     def hostile_turn():
@@ -81,7 +81,8 @@ def test_hostile_odd_and_long_conversations_survive_the_round_trip(spark):
     chats = [[hostile_turn() for _ in range(turns)] for turns in [*range(1, 40), 3000]]
     chats += [[("assistant", text or "") for text in ODD_TEXTS]] * 2
     formatted = format_chats(records_of(spark, list(map(messages, chats))), template)
-    read_back = formatted.select("conv_id", "text", template.read_turns("text"), template.trained_texts("text", "loss_spans"))
+    read = template.read_turns("text"), template.trained_texts("text", "loss_spans")
+    read_back = formatted.select("conv_id", "text", *read)
     rows = read_back.collect()
     assert len(rows) == len(chats)
     for conv_id, text, turns, trained in rows:

@@ -73,10 +73,12 @@ def test_a_hot_source_is_balanced_across_blocks_and_levels_however_it_is_partiti
 
 def test_odd_and_repeated_documents_come_back_as_often_as_taken(spark):
     texts, ids = [*ODD_TEXTS, "a b", "a b", "c d e"], [*range(8), 20, 20, None]
-    docs = documents(spark, texts, ids).selectExpr("*", "nullif(if(doc_id < 3, 'blank', doc_id % 2 || ''), '0') as source")
+    source = "nullif(if(doc_id < 3, 'blank', string(doc_id % 2)), '0') as source"
+    docs = documents(spark, texts, ids).selectExpr("*", source)
     mix = queries.plan_mix(docs)
     rows = mix.collect()
-    assert Counter((row.doc_id, row["size"]) for row in rows) == Counter(zip(ids, [0, 0, 0, 1, 2, 6, 7, 150_000, 2, 2, 3]))
+    words = [0, 0, 0, 1, 2, 6, 7, 150_000, 2, 2, 3]
+    assert Counter((row.doc_id, row["size"]) for row in rows) == Counter(zip(ids, words))
     mixed = mixing.mixed_documents(docs, mix)
     assert mixed.columns == docs.columns
     taken = Counter(row.doc_id for row in rows for _ in range(row.copies))

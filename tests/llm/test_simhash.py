@@ -36,7 +36,8 @@ def smallest_reachable(nodes, links):
 
 
 def all_pairs_components(prints):
-    return smallest_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    return smallest_reachable(prints, links)
 
 
 def test_components_equal_those_of_all_pairs_on_odd_texts(spark):

@@ -8,7 +8,7 @@ from axlework.llm.token_counts import PrefixCounter, longest_prefix_within, pref
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts
 from tests.support import assert_same_rows, tuples
 
-FRAGMENTS = [" ", "  ", "▁", "\n", "\r", ";", "a", "aa", "=", "----", "the", "re", "ing", "tion", "Th", "é", "語", "🜁", "1"]
+FRAGMENTS = [*" ▁\n\r;a=é語🜁1", "  ", "aa", "----", "the", "re", "ing", "tion", "Th"]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,8 @@ def test_stored_counts_answer_budgets_although_they_are_not_monotone(spark, mode
     counts = encoding_each_prefix(library, text)
     assert counts != sorted(counts)
     stored = prefix_counts(documents(spark, [text]), model_path).selectExpr("*", "explode(sequence(0, 60)) as n")
-    answers = stored.select("n", longest_prefix_within("prefix_tokens", stored.n), tokens_in_prefix("prefix_tokens", stored.n))
+    asked = (question("prefix_tokens", stored.n) for question in (longest_prefix_within, tokens_in_prefix))
+    answers = stored.select("n", *asked)
     for n, longest, tokens in tuples(answers):
         assert longest == max(end for end, count in enumerate(counts) if count <= n)
         assert tokens == len(library.encode(text[:n]))

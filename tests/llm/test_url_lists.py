@@ -18,7 +18,7 @@ def judged(spark, captures, entries):
 def test_dated_entries_become_half_open_intervals(spark, both_plans):
     history = [("remove", 1), ("add", 2), ("add", 2), ("add", 3), ("remove", 5), ("add", 7), ("remove", 7), ("add", 9)]
     entries = [("spam", "HTTP://Bad.Example./x/", *change) for change in history]
-    ignored = [(None, "a.b", "add", 1), ("spam", None, "add", 1), ("spam", "a.b", None, 1), ("spam", "a.b", "add", None)]
+    ignored = [(None, "a.b", "add", 1), ("x", None, "add", 1), ("x", "a.b", None, 1), ("x", "a.b", "add", None)]
     intervals = validity_intervals(literal_table(spark, [*entries, *ignored, ("spam", "/x", "add", 1)], ENTRIES))
     assert_same_rows(tuples(intervals), [("spam", "bad.example/x", 2, 5), ("spam", "bad.example/x", 9, None)])
 
