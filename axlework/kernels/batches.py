@@ -34,3 +34,9 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def labelled_matrix(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``features``, ``label`` and ``weight`` of training examples."""
     return to_matrix(examples["features"]), examples["label"].to_numpy(), examples["weight"].to_numpy()
+
+
+def labelled_design(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``features`` with a last column of ones, the ``label`` as a class id, and the ``weight``."""
+    features, label, weight = labelled_matrix(examples)
+    return np.column_stack([features, np.ones(len(label))]), label.astype(int), weight

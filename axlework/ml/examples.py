@@ -1,8 +1,7 @@
 """Encoded training rows, as learners get them."""
 
 import math
-import threading
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,53 +9,42 @@ from pyspark.sql import functions as F
 
 from axlework.errors import DataError
 from axlework.execution import checkpoint
+from axlework.ml.features import Layout
 
-# The examples that a task holds in memory at a time.
-SHARD_ROWS = 25_000
-
-# Rows per partition, and up to how many partitions that size serves. A small table still keeps a few cores
-# busy, a middling one has one shard in each partition, and a huge one does not drown in tasks.
-_PARTITIONING = ((5_000, 8), (SHARD_ROWS * 0.9, 1_024), (SHARD_ROWS * 200, math.inf))
+_MOST_ROWS_PER_PARTITION = 200_000
 
 
 class Labels(NamedTuple):
-    """The count, mean, population deviation and range of the training labels."""
+    """The count and range of the training labels."""
 
     n: int
-    mean: float
-    std: float
     low: float
     high: float
 
 
 def describe_labels(rows: DataFrame, label: Column) -> Labels:
-    labels = Labels(*rows.agg(*(call(label) for call in (F.count, F.avg, F.stddev_pop, F.min, F.max))).first())
-    if labels.n == 0:
-        raise DataError("There are no rows to learn from.")
-    return labels
+    return Labels(*rows.agg(F.count(label), F.min(label), F.max(label)).first())
 
 
 @dataclass
 class Examples:
-    """``rows`` of a unique ``id``, ``features``, ``label`` and ``weight``."""
+    """``rows`` of a unique ``id``, ``features``, ``label`` and ``weight``; sparse features have a ``layout``."""
 
     rows: DataFrame
     labels: Labels
-    _is_dealt: bool = field(default=False, init=False)
-    _dealing: threading.Lock = field(default_factory=threading.Lock, init=False)
+    layout: Layout | None = None
 
-    @property
-    def partitions(self) -> int:
-        return max(min(math.ceil(self.labels.n / rows), most) for rows, most in _PARTITIONING)
+    def __post_init__(self) -> None:
+        if self.labels.n == 0:
+            raise DataError("There are no rows to learn from.")
 
-    def dealt(self) -> DataFrame:
-        """The examples dealt at random into ``partitions``, so that any run of rows is a fair sample of all.
+    def dealt_vectors(self, rows_for_one: int) -> DataFrame:
+        """All examples as checkpointed Spark ML vectors, in one partition if there are at most ``rows_for_one``.
 
-        The layout depends on the ids alone, which makes a rerun give the same model on any cluster. It is
-        checkpointed once, and from then on all learners read it as ``rows``.
+        Spark ML draws its samples by partition and place. Here those depend on the ids alone, so a rerun gives
+        the same trees however the table is stored. Every partition sends statistics for every node of a tree, so
+        their number grows with the root of the rows, until they are full.
         """
-        with self._dealing:
-            if not self._is_dealt:
-                shuffled = self.rows.repartition(self.partitions, "id").sortWithinPartitions(F.xxhash64("id"), "id")
-                self.rows, self._is_dealt = checkpoint(shuffled), True
-            return self.rows
+        n = self.labels.n
+        partitions = math.ceil(max(math.sqrt(n / rows_for_one), n / _MOST_ROWS_PER_PARTITION))
+        return checkpoint(self.layout.transform(self.rows.repartition(partitions, "id").sortWithinPartitions("id")))

@@ -9,37 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlework.errors import DataError
-from axlework.execution import collect_bounded, concurrently
+from axlework.execution import concurrently, materialize
 from axlework.functions.numbers import clip_sql, double_sql
+from axlework.ml.features import Layout, sparse_features
 from axlework.ml.stage import FittedStage, Learner
-from axlework.operators.distribution import value_counts
-from axlework.operators.lookup import literal_array, with_mapped
-from axlework.operators.order_statistics import (
-    FENCE_FACTOR,
-    MEDIAN,
-    QUARTILES,
-    SortedValues,
-    sorted_columns,
-    sorted_series,
-)
+from axlework.operators.distribution import group_medians, value_counts
+from axlework.operators.lookup import INLINE_ENTRIES, Pairs, as_pairs, with_mapped
+from axlework.operators.order_statistics import FENCE_FACTOR, MEDIAN, QUARTILES, SortedValues, sorted_columns
+from axlework.operators.ordering import OrderedRows
 from axlework.operators.validation import require_columns
 
 SCALERS = ("standard", "robust")
 
-# The most category values that a model may hold.
-MAX_LEVELS = 1_000_000
-# The most inputs that ``features`` may have, since that array is dense.
-MAX_INPUTS = 4_000
-
-# No group can have this level, so it stands for all groups together.
-_ALL_GROUPS = float("inf")
-
 
 def _finite(column: str) -> str:
     return f"if(abs(double(`{column}`)) < double('inf'), double(`{column}`), NULL)"
@@ -53,13 +40,15 @@ class GroupMedianImputer(Learner):
     by: str
 
     def _fit(self, dataset: DataFrame) -> GroupMedianModel:
-        cells = dataset.selectExpr(
-            f"explode(array({_finite(self.by)}, {double_sql(_ALL_GROUPS)})) AS series",
-            f"{_finite(self.column)} AS value",
+        cells = dataset.selectExpr(f"{_finite(self.by)} AS level", f"{_finite(self.column)} AS number")
+        medians, overall = concurrently(
+            dataset.sparkSession,
+            [
+                lambda: as_pairs(group_medians(cells.dropna(), ["level"], F.col("number"))),
+                lambda: sorted_columns(cells, ["number"], [MEDIAN])["number"].median,
+            ],
         )
-        medians = {level: values.median for level, values in sorted_series(cells.dropna(), [MEDIAN]).items()}
-        overall = medians.pop(_ALL_GROUPS, None)
-        return GroupMedianModel(self.column, self.by, sorted(map(list, medians.items())), overall)
+        return GroupMedianModel(self.column, self.by, medians, overall)
 
 
 @dataclass
@@ -68,7 +57,7 @@ class GroupMedianModel(FittedStage):
 
     column: str
     by: str
-    medians: list[list[float]]
+    medians: Pairs
     overall: float | None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -181,14 +170,29 @@ class CategoryEncoder(Learner):
     columns: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> CategoryModel:
-        counts: dict[str, dict[str, int]] = {column: {} for column in self.columns}
-        if self.columns:
-            table = value_counts(dataset, self.columns, "string")
-            for column, value, count in sorted(collect_bounded(table, MAX_LEVELS, "category values")):
-                counts[column][value] = count
+        if not self.columns:
+            return CategoryModel({}, {}, {})
+        counts = value_counts(dataset, self.columns, "string")
+        first = counts.limit(INLINE_ENTRIES + 1).collect()
+        return self._from_list(sorted(first)) if len(first) <= INLINE_ENTRIES else self._from_table(counts)
+
+    def _from_list(self, counts: Sequence[tuple[str, str, int]]) -> CategoryModel:
+        seen = {column: {value: n for name, value, n in counts if name == column} for column in self.columns}
+        return CategoryModel(
+            {column: [[value, code] for code, value in enumerate(values)] for column, values in seen.items()},
+            {column: len(values) for column, values in seen.items()},
+            {column: max(values, key=values.get, default=None) for column, values in seen.items()},
+        )
+
+    def _from_table(self, counts: DataFrame) -> CategoryModel:
+        """The same model for columns with very many values, whose codes stay in a table."""
+        coded = materialize(OrderedRows.by_value(counts, ["column_name"], [F.col("value")]).numbered("place").result())
+        summary = coded.groupBy("column_name").agg(F.count("*"), F.expr("min(struct(-n, value)).value")).collect()
+        by_column = {column: coded.where(F.col("column_name") == column) for column in self.columns}
         return CategoryModel(
-            {column: list(seen) for column, seen in counts.items()},
-            {column: max(seen, key=seen.get, default=None) for column, seen in counts.items()},
+            {name: as_pairs(rows.selectExpr("value", "int(place - 1) AS code")) for name, rows in by_column.items()},
+            dict.fromkeys(self.columns, 0) | {column: size for column, size, _ in summary},
+            dict.fromkeys(self.columns) | {column: value for column, _, value in summary},
         )
 
 
@@ -196,9 +200,20 @@ class CategoryEncoder(Learner):
 class CategoryModel(FittedStage):
     """Adds ``hot_positions``: where the row's one-hot vector holds 1. An unseen value sets nothing."""
 
-    categories: dict[str, list[str]]
+    codes: dict[str, Pairs]
+    sizes: dict[str, int]
     most_frequent: dict[str, str | None]
 
+    @property
+    def width(self) -> int:
+        return sum(self.sizes.values())
+
+    @cached_property
+    def categories(self) -> dict[str, list[str]]:
+        """The values of each column by code. Coding never needs them all at once; outputs that name them do."""
+        listed = (pairs.collect() if isinstance(pairs, DataFrame) else pairs for pairs in self.codes.values())
+        return {column: sorted(value for value, _ in pairs) for column, pairs in zip(self.codes, listed)}
+
     @property
     def names(self) -> list[str]:
         """The name ``COLUMN_VALUE`` of each position."""
@@ -215,34 +230,22 @@ class CategoryModel(FittedStage):
     def with_codes(self, dataset: DataFrame) -> DataFrame:
         """Add ``_code_N``, the place of the row's value among those of the Nth column."""
         for number, (column, value) in enumerate(self.filled().items()):
-            codes = [(known, code) for code, known in enumerate(self.categories[column])]
-            dataset = with_mapped(dataset, value.cast("string"), f"_code_{number}", codes, "string", "int")
+            dataset = with_mapped(dataset, value.cast("string"), f"_code_{number}", self.codes[column], "string", "int")
         return dataset
 
-    def indicators(self) -> list[Column]:
-        """Over the columns of ``with_codes``, one 0/1 array per category column.
-
-        Each is a window on a constant strip of zeros with a single 1, which keeps the generated code short.
-        """
-        arrays = []
-        for number, size in enumerate(map(len, self.categories.values())):
-            strip = literal_array([0] * (size - 1) + [1] + [0] * size, "double")
-            arrays.append(F.slice(strip, F.expr(f"{size} - coalesce(_code_{number}, -1)"), size))
-        return arrays
+    def positions(self, first: int = 0) -> list[str]:
+        """Over the columns of ``with_codes``, SQL for each column's one-hot position, counted from ``first``."""
+        offsets = accumulate(self.sizes.values(), initial=first)
+        return [f"_code_{number} + {next(offsets)}" for number in range(len(self.sizes))]
 
     def indicator_columns(self) -> list[str]:
         """Over the columns of ``with_codes``, SQL for the 0/1 column of each position."""
-        return [
-            f"if(_code_{number} <=> {code}, 1Y, 0Y)"
-            for number, values in enumerate(self.categories.values())
-            for code in range(len(values))
-        ]
+        sizes = enumerate(self.sizes.values())
+        return [f"if(_code_{number} <=> {code}, 1Y, 0Y)" for number, size in sizes for code in range(size)]
 
     def with_positions(self, dataset: DataFrame, first: int = 0) -> DataFrame:
         """Add ``hot_positions`` for a vector whose one-hot part starts at ``first``."""
-        offsets = accumulate(map(len, self.categories.values()), initial=first)
-        positions = ", ".join(f"_code_{number} + {next(offsets)}" for number in range(len(self.categories)))
-        hot = f"array_except(array({positions}), array(int(NULL))) AS hot_positions"
+        hot = f"array_except(array({', '.join(self.positions(first))}), array(int(NULL))) AS hot_positions"
         return self.with_codes(dataset).selectExpr(*(f"`{name}`" for name in dataset.columns), hot)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -272,15 +275,12 @@ class FeatureEncoder(Learner):
                 lambda: CategoryEncoder(self.categories).fit(dataset),
             ],
         )
-        model = FeatureModel(imputer, numbers, categories)
-        if len(model.names) > MAX_INPUTS:
-            raise DataError(f"One-hot coding gives {len(model.names):,} inputs, but a model takes {MAX_INPUTS:,}.")
-        return model
+        return FeatureModel(imputer, numbers, categories)
 
 
 @dataclass
 class FeatureModel(FittedStage):
-    """Adds the array ``features`` and leaves all other columns as they are."""
+    """Adds sparse ``features`` and leaves all other columns as they are."""
 
     imputer: GroupMedianModel | None
     numbers: NumericModel
@@ -289,7 +289,11 @@ class FeatureModel(FittedStage):
     @property
     def columns(self) -> list[str]:
         """The table columns that the model reads."""
-        return [*self.numbers.statistics, *self.categories.categories]
+        return [*self.numbers.statistics, *self.categories.codes]
+
+    @cached_property
+    def layout(self) -> Layout:
+        return Layout(len(self.numbers.statistics), len(self.categories.codes), self.categories.width)
 
     @property
     def names(self) -> list[str]:
@@ -306,9 +310,8 @@ class FeatureModel(FittedStage):
         inputs = dataset.selectExpr("struct(*) AS _row", *(f"`{name}`" for name in self.columns))
         coded = self.categories.with_codes(self.imputer.transform(inputs) if self.imputer else inputs)
         # A column that had no value to learn from carries no information, and enters as 0.
-        numbers = ", ".join(f"coalesce({self.numbers.sql(name)}, 0D)" for name in self.numbers.statistics)
-        features = F.concat(F.expr(f"array({numbers})"), *self.categories.indicators())
-        return coded.select("_row.*", features.alias("features"))
+        numbers = [f"coalesce({self.numbers.sql(name)}, 0D)" for name in self.numbers.statistics]
+        return coded.select("_row.*", sparse_features(numbers, self.categories.positions()).alias("features"))
 
 
 @dataclass
@@ -320,7 +323,10 @@ class PlainFeatures(FittedStage):
 
     columns: list[str]
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(len(self.columns))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         require_columns(dataset.columns, self.columns)
-        values = ", ".join(f"coalesce(double(`{name}`), 0D)" for name in self.columns)
-        return dataset.withColumn("features", F.expr(f"array({values})"))
+        return dataset.withColumn("features", sparse_features([f"nvl(double(`{name}`), 0)" for name in self.columns]))

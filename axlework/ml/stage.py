@@ -7,6 +7,7 @@ from dataclasses import fields
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 
 from axlework.sources import filesystem
 
@@ -19,7 +20,10 @@ class Learner(Estimator):
 
 
 class FittedStage(Model, MLReadable, MLWritable):
-    """A dataclass of learned statistics that saves and loads alone or inside a ``PipelineModel``."""
+    """A dataclass of learned statistics that saves and loads alone or inside a ``PipelineModel``.
+
+    Statistics that grow with the data are DataFrames, and are saved as tables beside the rest.
+    """
 
     kinds: dict[str, type] = {}
 
@@ -44,12 +48,28 @@ class _StageWriter(MLWriter):
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        filesystem.write_text(self.sparkSession, f"{path}/metadata", json.dumps(self.stage, default=_to_record))
+        tables = {}
+
+        def to_record(part: object) -> dict:
+            if not isinstance(part, DataFrame):
+                return _to_record(part)
+            tables[name := f"table-{len(tables)}"] = part
+            return {"class": class_name(DataFrame), "name": name}
+
+        text = json.dumps(self.stage, default=to_record)
+        for name, table in tables.items():
+            table.write.parquet(f"{path}/{name}")
+        filesystem.write_text(self.sparkSession, f"{path}/metadata", text)
 
 
 class _StageReader(MLReader):
     def load(self, path: str) -> FittedStage:
-        return json.loads(filesystem.read_text(self.sparkSession, f"{path}/metadata"), object_hook=_from_record)
+        def from_record(record: dict) -> object:
+            if record.get("class") == class_name(DataFrame):
+                return self.sparkSession.read.parquet(f"{path}/{record['name']}")
+            return _from_record(record)
+
+        return json.loads(filesystem.read_text(self.sparkSession, f"{path}/metadata"), object_hook=from_record)
 
 
 def class_name(kind: type) -> str:

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial, reduce
 from typing import Protocol
 
-import numpy as np
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlework.execution import collect_bounded, concurrently, literal_table, materialize
-from axlework.functions.numbers import double_sql
-from axlework.ml.examples import Examples, describe_labels
+from axlework.ml.examples import Examples, Labels, describe_labels
 from axlework.ml.preprocessing import FeatureModel
 from axlework.ml.stage import FittedStage, Learner
 from axlework.operators.lookup import with_mapped
@@ -24,6 +22,9 @@ from axlework.operators.splits import Split
 FOLDS = 5
 MAX_CLASSES = 1_000
 
+# Logarithms between these stand for positive numbers whose squares can still be summed.
+_LOG_RANGE = (1e-9, 300.0)
+
 
 class Candidate(Protocol):
     """A kind of model with its settings. What it learns adds ``prediction`` to rows that have ``features``."""
@@ -44,20 +45,16 @@ class Kind(StrEnum):
 class Score(FittedStage):
     """Turns ``prediction`` into ``score``: a number in the target's unit, the probability of 1, or a class.
 
-    A logarithm is first held between the ``low`` and ``high`` of the training labels, because exponentiating
-    a linear extrapolation may overflow.
+    A number that was learned as its logarithm is kept positive and finite, and not limited otherwise.
     """
 
     kind: str
-    low: float
-    high: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scores = {
-            Kind.LOG_NUMBER: f"expm1(least(greatest(prediction, {double_sql(self.low)}), {double_sql(self.high)}))",
-            Kind.BINARY: "least(prediction, 1D)",
-        }
-        return dataset.withColumn("score", F.expr(scores.get(self.kind, "prediction"))).drop("features", "prediction")
+        score, (low, high) = F.col("prediction"), map(F.lit, _LOG_RANGE)
+        if self.kind == Kind.LOG_NUMBER:
+            score = F.expm1(F.least(F.greatest(score, low), high))
+        return dataset.withColumn("score", score).drop("features", "prediction")
 
 
 @dataclass(frozen=True)
@@ -98,19 +95,21 @@ class Prepared:
 
     @classmethod
     def of(cls, task: Task, rows: DataFrame) -> Prepared:
-        labels, encoder, weights = concurrently(
+        def describe() -> tuple[Labels, list | None]:
+            if task.kind not in (Kind.BINARY, Kind.CLASS):
+                return describe_labels(rows, task.label), None
+            counts = _class_counts(rows, task.target)
+            return Labels(sum(counts.values()), min(counts, default=0), max(counts, default=0)), _balancing(counts)
+
+        (labels, weights), encoder = concurrently(
             rows.sparkSession,
-            [
-                lambda: describe_labels(rows, task.label),
-                lambda: task.encoder.fit(rows) if isinstance(task.encoder, Estimator) else task.encoder,
-                lambda: class_weights(rows, task.target) if task.kind in (Kind.BINARY, Kind.CLASS) else None,
-            ],
+            [describe, lambda: task.encoder.fit(rows) if isinstance(task.encoder, Estimator) else task.encoder],
         )
         encoded = encoder.transform(rows).select(
             F.col(task.id_column).alias("id"), "features", task.label.alias("label")
         )
         weighted = with_class_weights(encoded, "label", weights) if weights else encoded.selectExpr("*", "1D AS weight")
-        return cls(encoder, Examples(weighted, labels), Score(task.kind, labels.low, labels.high))
+        return cls(encoder, Examples(weighted, labels, getattr(encoder, "layout", None)), Score(task.kind))
 
     def pipeline(self, learned: Transformer) -> PipelineModel:
         """The whole model, which adds ``score`` to any table that has the task's feature columns."""
@@ -123,7 +122,8 @@ def encoder_of(model: PipelineModel) -> FeatureModel:
 
 
 def learned_part_of(model: PipelineModel) -> Transformer:
-    return model.stages[1]
+    """The stage of a linear model or a regression that makes its predictions."""
+    return model.stages[-2]
 
 
 def score_encoded(model: PipelineModel, encoded: DataFrame) -> DataFrame:
@@ -132,20 +132,17 @@ def score_encoded(model: PipelineModel, encoded: DataFrame) -> DataFrame:
     return scored.withColumnRenamed("_features", "features")
 
 
-def matrix_scorer(model: PipelineModel) -> Callable[[np.ndarray], np.ndarray]:
-    """``score_encoded`` of a linear or tree model as a function of a feature matrix, for use inside tasks."""
-    predictor, finish = learned_part_of(model).predictor(), model.stages[-1]
-    if finish.kind != Kind.LOG_NUMBER:
-        return predictor
-    low, high = finish.low, finish.high
-    return lambda features: np.expm1(predictor(features).clip(low, high))
-
-
 def class_weights(training: DataFrame, label: str) -> list[tuple[int, float]]:
     """Pairs of class and weight under which all classes of the training rows weigh the same."""
-    counts = collect_bounded(training.groupBy(F.col(label).cast("int")).count(), MAX_CLASSES, "classes")
-    total = sum(count for _, count in counts)
-    return [(level, total / (len(counts) * count)) for level, count in sorted(counts)]
+    return _balancing(_class_counts(training, label))
+
+
+def _class_counts(training: DataFrame, label: str) -> dict[int, int]:
+    return dict(collect_bounded(training.groupBy(F.col(label).cast("int")).count(), MAX_CLASSES, "classes"))
+
+
+def _balancing(counts: Mapping[int, int]) -> list[tuple[int, float]]:
+    return [(level, sum(counts.values()) / (len(counts) * count)) for level, count in sorted(counts.items())]
 
 
 def with_class_weights(rows: DataFrame, label: str, weights: Sequence[tuple[int, float]]) -> DataFrame:
@@ -155,8 +152,6 @@ def with_class_weights(rows: DataFrame, label: str, weights: Sequence[tuple[int,
 def fit(task: Task, rows: DataFrame, candidates: Mapping[str, Candidate]) -> dict[str, PipelineModel]:
     """Learn the preprocessing once from the stored ``rows``, then all candidates side by side."""
     prepared = Prepared.of(task, rows)
-    if len(candidates) > 1:
-        prepared.examples.dealt()
     fits = [partial(candidate.fit, prepared.examples) for candidate in candidates.values()]
     return dict(zip(candidates, map(prepared.pipeline, concurrently(rows.sparkSession, fits))))
 

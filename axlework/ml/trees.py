@@ -1,63 +1,31 @@
-"""Random forests and boosted trees in two passes over the examples.
+"""Random forests and boosted trees: Spark ML's, fitted on all examples and scored in the JVM."""
 
-Spark ML reads all examples once per tree level, which for 400 boosted trees is over a thousand times. Here
-the first pass has each partition of the dealt examples shape its share of the trees. The second sends every
-example down every tree and sums the leaves, so all leaf values and importances rest on the whole table.
-"""
-
-from __future__ import annotations
-
-from collections.abc import Callable, Iterator, Sequence
+import threading
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from axlework.functions.hashing import SEED
-from axlework.kernels.batches import in_chunks, to_lists, to_matrix
-from axlework.kernels.ensembles import DAMPING, Loss, bagged_shapes, boosted_shapes, leaf_sums, predict
-from axlework.kernels.trees import Shape, split_gain
-from axlework.ml.examples import SHARD_ROWS, Examples
-from axlework.ml.stage import FittedStage
-from axlework.operators.matrices import sum_over_chunks
-
-# The largest step in which a partition works its way to the trees that it has to shape.
-_MAX_SHAPING_RATE = 0.4
-
-
-@dataclass
-class TreeModel(FittedStage):
-    """Adds the ``prediction`` of an ensemble; each array has one row per tree."""
+from axlework.ml.classifiers import ProbabilityOfOne
+from axlework.ml.examples import Examples
 
-    inputs: np.ndarray
-    thresholds: np.ndarray
-    values: np.ndarray
-    logistic: bool = False
-    base: float = 0.0
-    # By input position, the variance that a forest's splits remove; trailing zeros are left out.
-    gains: Sequence[float] = ()
+MIN_LEAF_ROWS = 5
 
-    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
-        """The model as a function of a feature matrix, for use inside tasks."""
-        ensemble, loss = Shape(self.inputs, self.thresholds), Loss(self.logistic, self.base)
-        return partial(predict, ensemble=ensemble, values=self.values, loss=loss)
+# The split statistics that one task of a forest gathers in a pass.
+_STATISTICS_MB = 16
+# A growing forest takes some hundred megabytes where the job was submitted, and two keep the cores busy.
+_FOREST_SLOTS = threading.BoundedSemaphore(2)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        predictor = self.predictor()
-
-        @F.arrow_udf("double")
-        def prediction(features: pa.Array) -> pa.Array:
-            return pa.array(predictor(to_matrix(features)))
-
-        return dataset.withColumn("prediction", prediction("features"))
+# A forest's few, heavy passes gain from more partitions much sooner than the many light ones of boosting.
+_FOREST_ROWS_FOR_ONE = 1_000
+_BOOSTING_ROWS_FOR_ONE = 40_000
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Averages trees of bootstrap samples; for a 0/1 label that is the probability of 1.
+    """Averages trees of bootstrap samples; if ``classify``, it gives the probability that a 0/1 label is 1.
 
     Each node considers a random ``input_share`` of the inputs.
     """
@@ -65,62 +33,40 @@ class Forest:
     trees: int
     depth: int
     input_share: float = 1.0
+    classify: bool = False
     seed: int = SEED
 
-    def fit(self, examples: Examples) -> TreeModel:
-        shaper = partial(bagged_shapes, depth=self.depth, input_share=self.input_share, seed=self.seed)
-        ensemble = _shape(examples, self.trees, shaper)
-        pull, weight = _sum_leaves(examples, ensemble, Loss(), rate=0)
-        means = np.divide(pull, weight, out=np.zeros_like(pull), where=weight > 0)
-        return TreeModel(*ensemble, means / self.trees, gains=_gain_by_input(ensemble, pull, weight))
+    def fit(self, examples: Examples) -> PipelineModel:
+        learner = (RandomForestClassifier if self.classify else RandomForestRegressor)(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy=str(float(self.input_share)),
+            minInstancesPerNode=MIN_LEAF_ROWS,
+            maxMemoryInMB=_STATISTICS_MB,
+        )
+        with _FOREST_SLOTS:
+            return _fitted(learner.setSeed(self.seed), examples, _FOREST_ROWS_FOR_ONE, self.classify)
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Adds up trees that each correct ``rate`` of the error left, squared or, for a 0/1 label, ``logistic``."""
+    """Adds up trees that each correct ``rate`` of the error left: squared, or logistic if ``classify``."""
 
     trees: int
     depth: int
     rate: float
-    logistic: bool = False
-
-    def fit(self, examples: Examples) -> TreeModel:
-        # The mean's last digits depend on the partitioning, and they would decide between equally good splits.
-        loss = Loss(self.logistic, 0.0 if self.logistic else float(f"{examples.labels.mean:.8g}"))
-        stride = max(min(examples.partitions, round(_MAX_SHAPING_RATE / self.rate)), 1)
-        shaper = partial(boosted_shapes, depth=self.depth, loss=loss, rate=self.rate, stride=stride)
-        ensemble = _shape(examples, self.trees, shaper)
-        pull, weight = _sum_leaves(examples, ensemble, loss, self.rate)
-        return TreeModel(*ensemble, self.rate * pull / (weight + DAMPING), *loss)
-
-
-def _shape(examples: Examples, trees: int, shaper: Callable[[pa.Table, range], Iterator[Shape]]) -> Shape:
-    """Hand the trees to the partitions in turn; each shapes its own on its first shard."""
-    partitions = examples.partitions
-
-    def shape_own_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = next(in_chunks(batches, SHARD_ROWS), None)
-        if shard is not None:
-            numbers = range(shard["turn"][0].as_py(), trees, partitions)
-            inputs, thresholds = (to_lists(np.array(part)) for part in zip(*shaper(shard, numbers)))
-            yield pa.record_batch({"tree": list(numbers), "inputs": inputs, "thresholds": thresholds})
-
-    in_turn = examples.dealt().withColumn("turn", F.spark_partition_id()).where(F.col("turn") < trees)
-    shaped = in_turn.mapInArrow(shape_own_trees, "tree bigint, inputs array<bigint>, thresholds array<double>")
-    ensemble = shaped.toArrow().sort_by("tree")
-    return Shape(to_matrix(ensemble["inputs"]).astype(np.int32), to_matrix(ensemble["thresholds"]))
-
-
-def _sum_leaves(examples: Examples, ensemble: Shape, loss: Loss, rate: float) -> list[np.ndarray]:
-    sums = sum_over_chunks(examples.dealt(), partial(leaf_sums, ensemble=ensemble, loss=loss, rate=rate), SHARD_ROWS)
-    return np.hsplit(sums, 2)
-
-
-def _gain_by_input(ensemble: Shape, pull: np.ndarray, weight: np.ndarray) -> list[float]:
-    """Merge the leaves' sums level by level, crediting each node's gain to the input that it tests."""
-    gains = np.zeros(ensemble.inputs.shape)
-    while (width := pull.shape[1] // 2) > 0:
-        left = pull[:, ::2], weight[:, ::2]
-        pull, weight = (sums[:, ::2] + sums[:, 1::2] for sums in (pull, weight))
-        gains[:, width : 2 * width] = split_gain(*left, pull, weight)
-    return np.bincount(ensemble.inputs.ravel(), gains.ravel()).tolist()
+    classify: bool = False
+
+    def fit(self, examples: Examples) -> PipelineModel:
+        learner = (GBTClassifier if self.classify else GBTRegressor)(
+            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate
+        )
+        return _fitted(learner.setSeed(SEED), examples, _BOOSTING_ROWS_FOR_ONE, self.classify)
+
+
+def _fitted(learner: Estimator, examples: Examples, rows_for_one: int, classify: bool) -> PipelineModel:
+    vectors = examples.dealt_vectors(rows_for_one)
+    if classify:
+        vectors = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    ensemble = learner.setWeightCol("weight").fit(vectors)
+    return PipelineModel([examples.layout, ensemble, *([ProbabilityOfOne()] if classify else [])])

@@ -50,6 +50,11 @@ def with_group_quantiles(
     )
 
 
+def group_medians(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """The exact ``median`` of each group that has a value."""
+    return with_group_quantiles(rows, keys, value, {"median": Fraction(1, 2)}).select(*keys, "median").distinct()
+
+
 def quantile_edges(rows: DataFrame, keys: Sequence[str], value: Column, buckets: int) -> DataFrame:
     """Per group, the ascending distinct ``edges`` of equally filled buckets, both extremes included."""
     shares = {f"edge_{i}": Fraction(i, buckets) for i in range(buckets + 1)}

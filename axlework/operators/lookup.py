@@ -6,27 +6,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlework.execution import broadcast_if_small, literal_table, materialize_counted
+from axlework.execution import broadcast_if_small, literal_table, materialize, materialize_counted
 
 # A list up to this long is searched in place; a longer one is joined.
 INLINE_ENTRIES = 256
 
+# Keys with their values: a list, or a stored table of these two columns.
+Pairs = Sequence[Sequence] | DataFrame
+
 
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array, passed to Spark in one piece and folded into a literal there."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def with_mapped(
-    rows: DataFrame, key: Column, name: str, pairs: Sequence[Sequence], key_type: str, value_type: str
-) -> DataFrame:
+def as_pairs(table: DataFrame) -> Pairs:
+    """A table of keys and values as a sorted list if it is short, and else stored."""
+    stored = materialize(table)
+    first = stored.limit(INLINE_ENTRIES + 1).collect()
+    return sorted(map(list, first)) if len(first) <= INLINE_ENTRIES else stored
+
+
+def with_mapped(rows: DataFrame, key: Column, name: str, pairs: Pairs, key_type: str, value_type: str) -> DataFrame:
     """Add as ``name`` the value that ``pairs`` gives for ``key``, or null. Also works on streams."""
-    if len(pairs) <= INLINE_ENTRIES:
+    if isinstance(pairs, DataFrame):
+        table, count = pairs, pairs.count()
+    elif len(pairs) > INLINE_ENTRIES:
+        table, count = literal_table(rows.sparkSession, pairs, f"key {key_type}, value {value_type}"), len(pairs)
+    else:
         place = F.array_position(literal_array([pair[0] for pair in pairs], key_type), key)
         values = literal_array([pair[1] for pair in pairs], value_type)
         return rows.withColumn(name, F.get(values, place.cast("int") - 1))
-    table = literal_table(rows.sparkSession, pairs, f"_mapped_key {key_type}, `{name}` {value_type}")
-    return rows.join(broadcast_if_small(table, len(pairs)), key == F.col("_mapped_key"), "left").drop("_mapped_key")
+    mapping = broadcast_if_small(table.toDF("_mapped_key", name), count)
+    return rows.join(mapping, key == F.col("_mapped_key"), "left").drop("_mapped_key")
 
 
 def attach_details(picked: DataFrame, details: DataFrame, key: str) -> DataFrame:

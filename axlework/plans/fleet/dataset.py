@@ -58,13 +58,15 @@ def market_size(spark: SparkSession, source: Source) -> int:
     return load(spark, source, "car_listings").count()
 
 
-def fleet_dataset(spark: SparkSession, source: Source, output: str | None = None, size: int | None = None) -> DataFrame:
+def fleet_dataset(
+    spark: SparkSession, source: Source, output: str | None = None, size: int | None = None, seed: int = SEED
+) -> DataFrame:
     """Generate, validate and summarise a synthetic fleet, by default as large as the listing table.
 
-    The fleet stands in for real sales when the price service is trained. The same size always gives the same
-    vehicles.
+    The fleet stands in for real sales when the price service is trained. The same size and seed always give the
+    same vehicles.
     """
-    fleet = generate(spark, market_size(spark, source) if size is None else size)
+    fleet = generate(spark, market_size(spark, source) if size is None else size, seed)
     with job_output(spark, output) as out:
         out.json("data_summary", validate(fleet))
     return fleet

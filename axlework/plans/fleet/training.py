@@ -1,4 +1,4 @@
-"""Training the fleet price forest as a tracked run."""
+"""Training the fleet price forest as a tracked run, and pricing vehicles with it."""
 
 import math
 from datetime import UTC, datetime
@@ -12,12 +12,12 @@ from axlework.execution import concurrently, literal_table
 from axlework.functions.hashing import SEED
 from axlework.ml import training
 from axlework.ml.preprocessing import PlainFeatures
-from axlework.ml.store import save_model
+from axlework.ml.store import SavedModel, has_model, load_model, save_model
 from axlework.ml.trees import Forest
 from axlework.operators import regression_metrics, splits
-from axlework.plans.fleet import dataset
-from axlework.sources.output import job_output
-from axlework.sources.tables import Source
+from axlework.plans.fleet import dataset, requests
+from axlework.sources.output import ACCEPTED, QUARANTINED, job_output
+from axlework.sources.tables import Source, load
 
 PURPOSE = "fleet price"
 TREES = 100
@@ -40,11 +40,13 @@ def read_ledger(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{location}/ledger")
 
 
-def tracked_run(spark: SparkSession, size: int, trees: int, output: str | None) -> DataFrame:
+def tracked_run(spark: SparkSession, size: int, trees: int, output: str | None, seed: int = SEED) -> DataFrame:
     """Train, test and export one forest, append the run to the ledger and return its record from there."""
-    fleet = dataset.generate(spark, size)
-    summary, split = concurrently(spark, [lambda: dataset.validate(fleet), lambda: splits.holdout(fleet, "row_id")])
-    models = training.fit(TASK, split.side("train"), {"forest": Forest(trees, DEPTH, INPUT_SHARE)})
+    fleet = dataset.generate(spark, size, seed)
+    summary, split = concurrently(
+        spark, [lambda: dataset.validate(fleet), lambda: splits.holdout(fleet, "row_id", seed=seed)]
+    )
+    models = training.fit(TASK, split.side("train"), {"forest": Forest(trees, DEPTH, INPUT_SHARE, seed=seed)})
     tested = regression_metrics.metrics(training.predict(TASK, models, split.side("test")), []).first()
     metrics = {name: tested[name] for name in regression_metrics.MEASURES}
     if not all(value is not None and math.isfinite(value) for value in metrics.values()):
@@ -53,7 +55,7 @@ def tracked_run(spark: SparkSession, size: int, trees: int, output: str | None)
     parameters = {
         "model_type": "forest",
         "n_estimators": trees,
-        "random_state": SEED,
+        "random_state": seed,
         "n_features": len(dataset.FEATURES),
         "dataset_size": size,
         "n_test": tested.n,
@@ -68,8 +70,28 @@ def tracked_run(spark: SparkSession, size: int, trees: int, output: str | None)
     return read_ledger(spark, out.location).where(F.col("run_id") == out.run_id).drop("logged_at")
 
 
+def exported_model(spark: SparkSession, location: str, seed: int = SEED) -> SavedModel:
+    """The model at ``location``. If there is none, a small one is first trained and exported as a tracked run."""
+    if not has_model(spark, location):
+        tracked_run(spark, SMOKE_ROWS, SMOKE_TREES, location, seed)
+    return load_model(spark, location, PURPOSE)
+
+
+def answer(sent: DataFrame, model: SavedModel) -> DataFrame:
+    """The judged requests; accepted ones get a ``prediction`` and lose their payload. Also works on streams."""
+    accepted = F.col("accepted")
+    return model.pipeline.transform(requests.judge(sent)).withColumns(
+        {
+            "prediction": F.when(accepted, F.round("score", 2)),
+            "model_type": F.when(accepted, model.metadata["parameters"]["model_type"]),
+            "model_version": F.when(accepted, model.metadata["app_version"]),
+            "payload": F.when(~accepted, F.col("payload")),
+        }
+    )
+
+
 def fleet_tracked_training(
-    spark: SparkSession, source: Source, output: str | None = None, smoke: bool = False
+    spark: SparkSession, source: Source, output: str | None = None, smoke: bool = False, seed: int = SEED
 ) -> DataFrame:
     """Train the fleet price forest at full or smoke size, log the run and export the model for serving.
 
@@ -77,5 +99,21 @@ def fleet_tracked_training(
     ``output``. Invalid data or metrics that are not finite stop the run before anything is exported.
     """
     if smoke:
-        return tracked_run(spark, SMOKE_ROWS, SMOKE_TREES, output)
-    return tracked_run(spark, dataset.market_size(spark, source), TREES, output)
+        return tracked_run(spark, SMOKE_ROWS, SMOKE_TREES, output, seed)
+    return tracked_run(spark, dataset.market_size(spark, source), TREES, output, seed)
+
+
+def fleet_batch_scoring(
+    spark: SparkSession, source: Source, output: str | None = None, model: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Price every valid request with the exported model, and quarantine the others with their reasons.
+
+    If ``model`` holds none yet, a small one is trained there with ``seed``. The prices are those that the scoring
+    stream gives with the same model.
+    """
+    with job_output(spark, output) as out:
+        saved = exported_model(spark, model or f"{out.location}/model", seed)
+        answers = answer(load(spark, source, "scoring_requests"), saved).drop("score")
+        written = out.screened_table("predictions", answers, F.expr(f"if(accepted, '{ACCEPTED}', '{QUARANTINED}')"))
+    priced = written.where(F.col("verdict") == ACCEPTED)
+    return priced.select("request_id", *dataset.FEATURES, "prediction", "model_type", "model_version")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,6 @@ from axlework.plans.listings.features import (
     RAW_COLUMNS,
     audit_totals,
     load_audited_features,
-    load_features,
     stored_features,
 )
 from axlework.plans.listings.leakage import write_leakage_check
@@ -37,8 +38,6 @@ from axlework.sources.tables import Source, load
 
 DENSITY_POINTS = 200
 REPORT_DECIMALS = 4
-# A matrix up to this wide is written with a column per name, a wider one in sparse form.
-MAX_DENSE_COLUMNS = 1_000
 
 # The price is the target: it is capped, but never made up.
 CLEANER = NumericPreparer([*NUMBERS, "selling_price"], fill=NUMBERS, cap=SKEWED, scaler=None)
@@ -98,17 +97,18 @@ class Cleaning:
             *(f"{name} AS num__{name}" for name in NUMBERS),
             f"array_except(array({hot_names}), array(string(NULL))) AS hot_names",
             "hot_positions",
-            f"{len(self.column_names())} AS width",
+            f"{len(NUMBERS) + self.categories.width} AS width",
         )
 
-    def write_matrix(self, out: Output) -> None:
+    def write_matrix(self, out: Output, sparse: bool) -> None:
+        """Write a column for each name, or if ``sparse`` the positions of the one-hot columns that hold 1."""
         names = self.column_names()
-        if len(names) <= MAX_DENSE_COLUMNS:
+        if sparse:
+            matrix = self.matrix().drop("hot_names", "width")
+        else:
             coded = self.categories.with_codes(self._scaled())
             dense = coded.selectExpr("listing_id", *NUMBERS, *self.categories.indicator_columns(), "selling_price")
             matrix = dense.toDF("listing_id", *_distinct_in_any_case(names), "selling_price")
-        else:
-            matrix = self.matrix().drop("hot_names", "width")
         out.table("matrix", matrix)
         out.json("matrix_columns", {"columns": names})
 
@@ -124,24 +124,17 @@ def _distinct_in_any_case(names: list[str]) -> list[str]:
     return [name if first[name.lower()] == position else f"{name}#{position}" for position, name in enumerate(names)]
 
 
-def missing_by_stage(listings: DataFrame, features: DataFrame) -> DataFrame:
-    """Filling leaves gaps only in the price and in columns without any value, so it need not be run."""
-    raw = profiling.missing_values(listings, RAW_COLUMNS).toDF("column_name", "missing_raw", "pct_raw")
-    before = profiling.missing_values(features, PARSED_COLUMNS).toDF("column_name", "missing_before", "pct_before")
-    stays = "column_name = 'selling_price' OR pct_before = 100"
-    return (
-        raw.join(before, "column_name", "full")
-        .fillna(0)
-        .selectExpr(
-            "column_name",
-            "missing_raw",
-            "missing_before",
-            f"if({stays}, missing_before, 0) AS missing_after",
-            "pct_raw",
-            "pct_before",
-            f"if({stays}, pct_before, 0D) AS pct_after",
-        )
-    )
+def missing_by_stage(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
+    """Beside the ``missing_values`` of the raw listings, those counted in the parsed and in the cleaned ones."""
+    stages = {
+        "raw": raw,
+        "before": profiling.missing_values(cleaning.parsed.rows, PARSED_COLUMNS),
+        "after": profiling.missing_values(cleaning.cleaned(), PARSED_COLUMNS),
+    }
+    stacked = reduce(DataFrame.union, (rows.withColumn("stage", F.lit(name)) for name, rows in stages.items()))
+    measures = product(("missing", "pct"), stages)
+    columns = (F.expr(f"sum(if(stage = '{stage}', {measure}, 0)) AS {measure}_{stage}") for measure, stage in measures)
+    return stacked.coalesce(1).groupBy("column_name").agg(*columns)
 
 
 def scaling_comparison(cleaned: Stage) -> DataFrame:
@@ -185,7 +178,9 @@ def _skewed_columns(spark: SparkSession, source: Source) -> Stage:
     return Stage.of(stored_features(spark, source, SKEWED), SKEWED)
 
 
-def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def listing_cleaning_run(
+    spark: SparkSession, source: Source, output: str | None = None, sparse: bool = False
+) -> DataFrame:
     """Clean the listings end to end, and write the table, its model-ready matrix and every report.
 
     Returns one row per distinct listing. Gaps hold the column's median or most frequent value, except in the
@@ -193,18 +188,19 @@ def listing_cleaning_run(spark: SparkSession, source: Source, output: str | None
     """
     listings = load(spark, source, "car_listings")
     with job_output(spark, output) as out:
-        features, (_, raw) = concurrently(
+        features, (profile, raw) = concurrently(
             spark, [lambda: materialize(load_audited_features(spark, source)), lambda: write_profile(listings, out)]
         )
         cleaning = Cleaning.learn(features)
+        raw_gaps = profile.selectExpr("column_name", "missing", "zeroifnull(missing_pct) AS pct")
         cleaned, *_ = concurrently(
             spark,
             [
                 lambda: out.table("cleaned", cleaning.cleaned()),
-                lambda: cleaning.write_matrix(out),
+                lambda: cleaning.write_matrix(out, sparse),
                 lambda: write_leakage_check(features, cleaning.parsed.columns, out),
                 lambda: out.csv("outliers", outliers(features, cleaning.parsed.columns)),
-                lambda: out.csv("missing_values", missing_by_stage(listings, features)),
+                lambda: out.csv("missing_values", missing_by_stage(raw_gaps, cleaning)),
                 lambda: out.csv("scaling_comparison", scaling_comparison(cleaning.capped)),
                 lambda: out.json("cleaning_report", {"counts": cleaning_report(cleaning.parsed, raw.duplicate_rows)}),
             ],
@@ -228,15 +224,18 @@ def listing_cleaning_report(spark: SparkSession, source: Source, output: str | N
     return report
 
 
-def listing_feature_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def listing_feature_matrix(
+    spark: SparkSession, source: Source, output: str | None = None, sparse: bool = False
+) -> DataFrame:
     """Turn the cleaned listings into robust-scaled numbers and named one-hot columns.
 
     Returns the sparse form, which lists the one-hot columns that hold 1, and writes the full matrix with the
-    unscaled price. Every number is capped first, which flattens a column whose quartiles are equal.
+    unscaled price. Every number is capped first, which flattens a column whose quartiles are equal. For
+    thousands of category values, ``sparse`` writes positions in place of a column for each.
     """
     cleaning = Cleaning.learn(stored_features(spark, source, ["listing_id", *PARSED_COLUMNS]))
     with job_output(spark, output) as out:
-        cleaning.write_matrix(out)
+        cleaning.write_matrix(out, sparse)
     return cleaning.matrix()
 
 
@@ -246,7 +245,8 @@ def listing_missing_before_after(spark: SparkSession, source: Source) -> DataFra
     Parsing adds gaps, as unreadable and impossible values become null. A column that a stage lacks counts 0
     there.
     """
-    return missing_by_stage(load(spark, source, "car_listings"), load_features(spark, source))
+    cleaning = Cleaning.learn(stored_features(spark, source, ["listing_id", *PARSED_COLUMNS]))
+    return missing_by_stage(profiling.missing_values(load(spark, source, "car_listings"), RAW_COLUMNS), cleaning)
 
 
 def listing_scaling_comparison(spark: SparkSession, source: Source) -> DataFrame:

@@ -40,6 +40,6 @@ def listing_one_hot(spark: SparkSession, source: Source, output: str | None = No
     return model.transform(listings).selectExpr(
         "listing_id",
         "hot_positions AS positions",
-        f"{len(model.names)} AS width",
+        f"{model.width} AS width",
         f"{len(CATEGORIES)} - size(hot_positions) AS n_unseen",
     )

@@ -1,35 +1,71 @@
 """Splitting listings, and checking that nothing leaks from the test side into training."""
 
 from collections.abc import Mapping
-from copy import deepcopy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import literal_table, materialize
-from axlework.ml.preprocessing import NumericPreparer
+from axlework.execution import concurrently, figures, literal_table, materialize
+from axlework.ml.preprocessing import NumericModel, NumericPreparer
 from axlework.ml.training import FOLDS
 from axlework.operators import splits
+from axlework.operators.distribution import group_medians, melt
 from axlework.operators.order_statistics import MEDIAN, SortedValues, sorted_columns
 from axlework.plans.listings.features import NUMBERS, RAW_COLUMNS, load_features, stored_features
 from axlework.sources.output import Output, job_output
 from axlework.sources.tables import Source, load
 
 ROW_WISE_TEST_SHARE = 0.25
+PREPARER = NumericPreparer(NUMBERS, cap=NUMBERS)
+# A fitted statistic agrees with a recomputed one if they differ by no more than this share.
+TOLERANCE = 1e-9
 
 
 def _is_test_row() -> Column:
     return splits.is_held_out("listing_id", ROW_WISE_TEST_SHARE)
 
 
+def _agree(fitted: float | None, recomputed: float | None) -> bool:
+    if fitted is None or recomputed is None:
+        return fitted is recomputed
+    return abs(fitted - recomputed) <= TOLERANCE * max(1, abs(recomputed))
+
+
+def _training_mean(name: str, learned: Mapping[str, float | None]) -> Column:
+    """The mean of the training values after filling and clipping as learned, worked out apart from the model."""
+    fill, lower, upper = (F.lit(learned[statistic]).cast("double") for statistic in ("fill", "lower", "upper"))
+    return F.avg(F.when(~F.col("is_test"), F.least(F.greatest(F.coalesce(name, fill), lower), upper)))
+
+
+def check_against_training_rows(features: DataFrame, model: NumericModel) -> dict:
+    """From one pass: whether each fill value halves the training values and each centre is their mean.
+
+    Also gives the number of test rows and their means after scaling, which should be near 0 but not 0.
+    """
+
+    def evidence(name: str) -> Column:
+        learned, value = model.statistics[name], F.when(~F.col("is_test"), F.col(name))
+        beyond = F.greatest(F.count_if(value < learned["fill"]), F.count_if(value > learned["fill"]))
+        test_mean = F.expr(f"avg(if(is_test, {model.sql(name)}, NULL))")
+        return F.struct(2 * beyond <= F.count(value), _training_mean(name, learned), test_mean)
+
+    sides = features.withColumn("is_test", _is_test_row())
+    found = figures(sides, test_rows=F.count_if("is_test"), **{name: evidence(name) for name in NUMBERS})
+    halved, train_means, test_means = zip(*(found[name] for name in NUMBERS))
+    centres = (model.statistics[name]["center"] for name in NUMBERS)
+    return {
+        "medians_ok": all(halved),
+        "means_ok": all(map(_agree, centres, train_means)),
+        "test_rows": found["test_rows"],
+        "scaled_test_means": dict(zip(NUMBERS, test_means)),
+    }
+
+
 def write_leakage_check(features: DataFrame, pooled: Mapping[str, SortedValues], out: Output) -> DataFrame:
-    """Fit preprocessing on the training side, run the test side through it, and report what it learned."""
-    model = NumericPreparer(NUMBERS, cap=NUMBERS).fit(features.where(~_is_test_row()))
-    learned = deepcopy(model.statistics)
-    test = model.transform(features.where(_is_test_row()))
-    test_rows, *test_means = test.agg(F.count("listing_id"), *map(F.avg, NUMBERS)).first()
-    if model.statistics != learned:
-        raise RuntimeError("Transforming the test rows changed the fitted statistics.")
+    """Fit preprocessing on the training side, check it against those rows, and report what it learned."""
+    model = PREPARER.fit(features.where(~_is_test_row()))
+    learned, checked = model.statistics, check_against_training_rows(features, model)
+    test_rows = checked["test_rows"]
 
     def record(name: str) -> tuple:
         fitted = (learned[name][statistic] for statistic in ("lower", "upper", "center", "spread"))
@@ -42,8 +78,7 @@ def write_leakage_check(features: DataFrame, pooled: Mapping[str, SortedValues],
         """feature string, train_rows bigint, test_rows bigint, train_median double, pooled_median double,
            lower_fence double, upper_fence double, capped_mean double, capped_std double""",
     )
-    scaled_means = dict(zip(NUMBERS, test_means))
-    out.json("leakage_check", {"statistics_unchanged": True, "scaled_test_means": scaled_means, "features": check})
+    out.json("leakage_check", {**checked, "features": check})
     return check
 
 
@@ -58,6 +93,44 @@ def listing_leakage_check(spark: SparkSession, source: Source, output: str | Non
         return write_leakage_check(features, sorted_columns(features, NUMBERS, [MEDIAN]), out)
 
 
+def listing_fit_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Recompute the medians and means of the training rows, and hold two fits of the preprocessing against them.
+
+    The fit on the training rows must agree. The one on pooled rows is a control: where it disagrees, the audit
+    shows that it would notice a leak.
+    """
+    features = stored_features(spark, source, ["listing_id", *NUMBERS]).withColumn("is_test", _is_test_row())
+    training = features.where("NOT is_test")
+    honest, leaky, medians = concurrently(
+        spark,
+        [
+            lambda: PREPARER.fit(training),
+            lambda: PREPARER.fit(features),
+            lambda: dict(group_medians(melt(training, NUMBERS, "double"), ["column_name"], F.col("value")).collect()),
+        ],
+    )
+    fits = {"train": honest.statistics, "pooled": leaky.statistics}
+    means = figures(features, **{on: F.array(*map(_training_mean, fit, fit.values())) for on, fit in fits.items()})
+
+    def held(fitted: float | None, recomputed: float | None) -> tuple:
+        return fitted, recomputed, _agree(fitted, recomputed)
+
+    audit = literal_table(
+        spark,
+        [
+            (on, name, *held(fit[name]["fill"], medians.get(name)), *held(fit[name]["center"], mean))
+            for on, fit in fits.items()
+            for name, mean in zip(fit, means[on])
+        ],
+        """fitted_on string, feature string, fitted_median double, train_median double, median_ok boolean,
+           fitted_mean double, train_mean double, mean_ok boolean""",
+    )
+    assertions = (F.bool_and(f"{statistic}_ok").alias(f"{statistic}s_ok") for statistic in ("median", "mean"))
+    with job_output(spark, output) as out:
+        out.json("fit_audit", {"fits": audit.groupBy("fitted_on").agg(*assertions), "features": audit})
+    return audit
+
+
 def listing_split_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Find the re-posted listings that a row-wise split would put on both sides.
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlework.ml.store import has_model, load_model
 from axlework.operators.dedup import once_each
-from axlework.plans.fleet import requests
 from axlework.plans.fleet import training as fleet
 from axlework.plans.machines import training as failures
-from axlework.plans.machines.features import DERIVED, INPUTS, load_log
+from axlework.plans.machines.features import DERIVED, INPUTS, stored_log
 from axlework.sources.tables import Source
 from axlework.streaming.runner import StreamJob
 
@@ -24,17 +23,10 @@ def fleet_request_scoring_stream(
     of rejections is the quarantine: it keeps their payloads and reasons.
     """
     job = StreamJob.at(spark, output)
-    model = model or job.path("model")
-    if not has_model(spark, model):
-        fleet.tracked_run(spark, fleet.SMOKE_ROWS, fleet.SMOKE_TREES, model)
-    saved = load_model(spark, model, fleet.PURPOSE)
-    answers = saved.pipeline.transform(requests.judge(job.arrivals(source, "scoring_requests"))).selectExpr(
-        "request_id",
-        f"if(accepted, {ANSWERED}, {REJECTED}) AS status",
-        "if(accepted, round(score, 2), NULL) AS prediction",
-        f"if(accepted, '{saved.metadata['app_version']}', NULL) AS model_version",
-        "if(accepted, NULL, payload) AS payload",
-        "errors",
+    saved = fleet.exported_model(spark, model or job.path("model"))
+    status = f"if(accepted, {ANSWERED}, {REJECTED}) AS status"
+    answers = fleet.answer(job.arrivals(source, "scoring_requests"), saved).selectExpr(
+        "request_id", status, "prediction", "model_version", "payload", "errors"
     )
     table = job.append(answers, "answers", partition_by=("status",))
     return table.select("request_id", "status", "prediction", "model_version")
@@ -48,7 +40,7 @@ def failure_stream_scoring(
     if model is None:
         model = job.path("model")
         if not has_model(spark, model):
-            failures.train_default_model(load_log(spark, source), model)
+            failures.train_default_model(stored_log(spark, source), model)
     saved = load_model(spark, model, failures.PURPOSE)
     readings = once_each(job.arrivals(source, "machine_readings").select(*INPUTS), "udi")
     scored = failures.score_readings(readings, saved)

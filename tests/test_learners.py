@@ -1,31 +1,39 @@
-"""The learners against brute force, closed forms and Spark ML's own estimators."""
+"""The learners against closed forms and on data whose answer is known."""
 
 from dataclasses import replace
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from axlework.kernels.batches import in_chunks, to_lists
-from axlework.kernels.trees import MIN_LEAF_WEIGHT, Shape, bin_inputs, grow, leaves
+from axlework.ml import training
 from axlework.ml.classifiers import linear_discriminants
+from axlework.ml.epochs import Schedule
 from axlework.ml.examples import Examples, describe_labels
+from axlework.ml.features import Layout, sparse_features
 from axlework.ml.linear import LeastSquares, Logistic
-from axlework.ml.trees import Boosting, Forest, TreeModel
+from axlework.ml.preprocessing import FeatureEncoder
+from axlework.ml.store import load_model, save_model
+from axlework.ml.trees import Boosting, Forest
 from axlework.operators.matrices import sum_over_chunks
+from axlework.sources.output import job_output
 
 
-def examples_of(spark, features, label, weight=None):
+def dense_examples(spark, features, label, weight=None):
     weight = np.ones(len(label)) if weight is None else weight
     columns = {"id": np.arange(len(label)), "features": to_lists(features), "label": label * 1.0, "weight": weight}
     rows = spark.createDataFrame(pa.table(columns))
     return Examples(rows, describe_labels(rows, F.col("label")))
 
 
+def examples_of(spark, features, label, weight=None):
+    dense, width = dense_examples(spark, features, label, weight), features.shape[1]
+    rows = dense.rows.withColumn("features", sparse_features([f"features[{place}]" for place in range(width)]))
+    return Examples(rows, dense.labels, Layout(width))
+
+
 def predictions(model, examples):
     return model.transform(examples.rows).toPandas().sort_values("id").prediction.to_numpy()
 
@@ -50,71 +58,47 @@ def test_sums_cover_every_chunk_and_skip_empty_partitions(spark):
     assert found == pytest.approx(np.array([[700, 0], [sum(range(300, 1000)), 0]]))
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_every_node_takes_the_best_of_all_splits(seed):
-    generator = np.random.default_rng(seed)
-    features = generator.integers(0, [30, 5, 2, 2, 1], (120, 5)).astype(float)
-    label, weight = generator.normal(size=120) + 2 * features[:, 2], generator.integers(0, 4, 120).astype(float)
-
-    def squared_error(chosen):
-        return weight[chosen] @ (label[chosen] - np.average(label[chosen], weights=weight[chosen])) ** 2
-
-    def best_error(chosen, depth):
-        above = (features[:, place] > cut for place, cut in product(range(5), range(30)))
-        splits = [(chosen & side, chosen & ~side) for side in above]
-        splits = [sides for sides in splits if min(weight[side].sum() for side in sides) >= MIN_LEAF_WEIGHT]
-        if depth == 0 or not splits:
-            return squared_error(chosen)
-        best = min(splits, key=lambda sides: sum(map(squared_error, sides)))
-        return sum(best_error(side, depth - 1) for side in best)
-
-    (leaf,) = leaves(grow(bin_inputs(features), weight * label, weight, 3), features)
-    assert sum(squared_error(leaf == number) for number in set(leaf)) == pytest.approx(best_error(weight > 0, 3))
+@pytest.mark.parametrize("candidate", [Forest(3, 1, classify=True), Boosting(2, 1, 0.5, classify=True)])
+def test_trees_find_a_split_that_forty_of_four_hundred_thousand_rows_show(spark, candidate):
+    rows = spark.range(400_000).selectExpr("id", "id % 97 AS noise", "int(id % 10000 = 9999) AS failed")
+    rows = rows.withColumn("grade", F.expr("if(failed = 1, 'rare', 'common' || id % 3)"))
+    task = training.Task("id", "failed", FeatureEncoder(["noise"], ["grade"]), training.Kind.BINARY)
+    scored = training.fit_one(task, rows, candidate).transform(rows)
+    scores = dict(scored.select("failed", "score").distinct().collect())
+    assert scores[0] < 0.1 and scores[1] > 0.9
 
 
-def test_ensembles_predict_as_well_as_those_of_spark_ml(spark):
-    examples, held_out = examples_of(spark, *landscape(12_000, 1)), examples_of(spark, *landscape(2_000, 2))
-    vectors, held_out_vectors = (
-        side.rows.withColumn("features", array_to_vector("features")).coalesce(2) for side in (examples, held_out)
-    )
-    peers = {
-        Forest(20, 7): RandomForestRegressor(numTrees=20, maxDepth=7, featureSubsetStrategy="all", seed=1),
-        Boosting(30, 3, 0.2): GBTRegressor(maxIter=30, maxDepth=3, stepSize=0.2, seed=1),
-    }
-    rmse = F.expr("sqrt(avg(pow(label - prediction, 2)))")
-    for candidate, peer in peers.items():
-        (own,) = candidate.fit(examples).transform(held_out.rows).agg(rmse).first()
-        (other,) = peer.fit(vectors).transform(held_out_vectors).agg(rmse).first()
-        assert own < 1.1 * other
-
-
-def test_forest_leaves_and_importances_rest_on_all_examples(spark):
-    features, label = landscape(16_000, 3)
-    examples = examples_of(spark, features, label)
-    forest = Forest(trees=2, depth=4).fit(examples)
-    assert examples.partitions > 2
-    reached = list(leaves(Shape(forest.inputs, forest.thresholds), features))
-    means = [(np.bincount(leaf, label) / np.bincount(leaf).clip(1))[leaf] for leaf in reached]
-    assert predictions(forest, examples) == pytest.approx(np.mean(means, axis=0))
-    assert sum(forest.gains) == pytest.approx(len(label) * np.var(means, axis=1).sum())
-
-
-@pytest.mark.parametrize("candidate", [Forest(6, 5, input_share=0.5), Boosting(12, 3, 0.2, logistic=True)])
+@pytest.mark.parametrize("candidate", [Forest(6, 5, input_share=0.5), Boosting(12, 3, 0.2, classify=True)])
 def test_an_ensemble_ignores_the_layout_of_its_rows_and_survives_saving(spark, tmp_path, candidate):
     features, target = landscape(7_000, 4)
     examples = examples_of(spark, features, target > 0)
-    rearranged = Examples(examples.rows.repartition(5).sortWithinPartitions(F.desc("id")), examples.labels)
-    candidate.fit(rearranged).save(str(tmp_path / "model"))
-    found = predictions(TreeModel.load(str(tmp_path / "model")), examples)
+    rearranged = replace(examples, rows=examples.rows.repartition(5).sortWithinPartitions(F.desc("id")))
+    with job_output(spark, str(tmp_path)) as out:
+        save_model(out, "test", candidate.fit(rearranged), {})
+    found = predictions(load_model(spark, str(tmp_path), "test").pipeline, examples)
     assert found == pytest.approx(predictions(candidate.fit(examples), examples), rel=1e-12)
     assert ((found >= 0.5) == (target > 0)).mean() > 0.85
 
 
-@pytest.mark.parametrize("size", [1, 9])
-@pytest.mark.parametrize("candidate", [Forest(20, 3), Boosting(5, 3, 0.1)])
-def test_without_anything_to_split_on_an_ensemble_predicts_the_mean(spark, candidate, size):
-    examples = examples_of(spark, np.ones((size, 2)), np.arange(size) + 3)
-    assert predictions(candidate.fit(examples), examples) == pytest.approx([examples.labels.mean] * size)
+@pytest.mark.parametrize(("candidate", "tolerance"), [(Forest(200, 3), 0.05), (Boosting(5, 3, 0.1), 1e-9)])
+def test_without_anything_to_split_on_an_ensemble_predicts_the_mean(spark, candidate, tolerance):
+    examples = examples_of(spark, np.ones((9, 2)), np.arange(9) + 3)
+    assert predictions(candidate.fit(examples), examples) == pytest.approx([7] * 9, rel=tolerance)
+
+
+def test_least_squares_is_the_shortest_solution_and_extrapolates_freely(spark):
+    generator = np.random.default_rng(8)
+    x, colour = generator.normal(size=80), generator.integers(0, 4, 80)
+    price = np.expm1(10 + 0.5 * x + 0.2 * colour + generator.normal(0, 0.05, 80))
+    rows = spark.createDataFrame(pa.table({"id": range(80), "x": x, "colour": colour.astype(str), "price": price}))
+    task = training.Task("id", "price", FeatureEncoder(["x"], ["colour"], scaler=None), training.Kind.LOG_NUMBER)
+    far_out = spark.createDataFrame(pa.table({"x": [-15.0, 20.0], "colour": ["1", "unseen"]}))
+    found = [row.score for row in training.fit_one(task, rows, LeastSquares()).transform(far_out).collect()]
+
+    design, label = np.column_stack([x, np.eye(4)[colour]]), np.log1p(price)
+    coefficients, *_ = np.linalg.lstsq(design - design.mean(axis=0), label - label.mean(), rcond=1e-10)
+    expected = np.expm1(([[-15, 0, 1, 0, 0], [20, 0, 0, 0, 0]] - design.mean(axis=0)) @ coefficients + label.mean())
+    assert found == pytest.approx(expected) and found[0] < price.min() and found[1] > price.max()
 
 
 def test_ridge_stays_exact_beside_a_constant_input(spark):
@@ -138,14 +122,15 @@ def test_both_logistic_solvers_agree_even_on_separable_classes(spark, noise):
     assert [*newton.coefficients, newton.intercept] == pytest.approx(
         [*fallback.coefficients, fallback.intercept], abs=2e-3
     )
-    assert predictions(newton, examples) == pytest.approx(newton.predictor()(features))
+    margins = features @ newton.coefficients + newton.intercept
+    assert predictions(newton, examples) == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
 def test_discriminants_give_the_posterior_of_the_classes_that_occur(spark):
     generator = np.random.default_rng(7)
     label = generator.choice([1, 2, 5], 400, p=[0.1, 0.3, 0.6])
     features, weight = generator.normal(size=(400, 3)) + np.outer(label, [1, -0.5, 0]), 1 / np.bincount(label)[label]
-    examples = examples_of(spark, features, label, weight)
+    examples = dense_examples(spark, features, label, weight)
     (model,) = linear_discriminants(examples, [0.0])
 
     offsets = {level: features - features[label == level].mean(axis=0) for level in (1, 2, 5)}
@@ -154,3 +139,15 @@ def test_discriminants_give_the_posterior_of_the_classes_that_occur(spark):
     found = model.transform(examples.rows).toPandas().sort_values("id")
     assert list(found.prediction) == [(1, 2, 5)[best] for best in likelihoods.argmax(axis=0)]
     assert found.confidence.to_numpy() == pytest.approx(likelihoods.max(axis=0) / likelihoods.sum(axis=0))
+    probabilities = np.stack(found.probabilities)
+    assert probabilities[:, [1, 2, 5]] == pytest.approx((likelihoods / likelihoods.sum(axis=0)).T)
+    assert not probabilities[:, [0, 3, 4]].any()
+
+
+def test_epochs_slow_down_and_then_stop_when_validation_only_gets_worse(spark):
+    features = np.random.default_rng(9).normal(size=(60, 2))
+    rows, contrary = (dense_examples(spark, features, sign * features[:, 0] > 0).rows.coalesce(1) for sign in (1, -1))
+    history = list(Schedule(rate=1.0).run(lambda _: rows, contrary, 2))
+    assert [epoch.rate for epoch in history] == [1, 1, 1, 1, 0.5, 0.5]
+    assert history[0].loss == pytest.approx(np.log(2)) and (np.diff([epoch.loss for epoch in history]) < 0).all()
+    assert history[-1].accuracy > 0.9 > 0.1 > history[-1].val_accuracy

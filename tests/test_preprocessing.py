@@ -1,12 +1,18 @@
+from dataclasses import replace
+
 import numpy as np
+import pyarrow.parquet as parquet
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from axlework import jobs
 from axlework.errors import DataError
 from axlework.execution import literal_table
-from axlework.ml.preprocessing import CategoryEncoder, FeatureEncoder, GroupMedianImputer, NumericPreparer
+from axlework.ml.preprocessing import CategoryEncoder, FeatureEncoder, FeatureModel, GroupMedianImputer, NumericPreparer
 from axlework.ml.training import Task
+from axlework.operators import profiling
+from axlework.plans.listings import cleaning, leakage
+from axlework.plans.listings.features import PARSED_COLUMNS, stored_features
 from tests.support import by, document, published, source, specified, tuples, written
 
 NAN = float("nan")
@@ -73,11 +79,58 @@ def test_stages_survive_saving_inside_a_spark_pipeline(spark, tmp_path):
     model.save(str(tmp_path / "model"))
     found = PipelineModel.load(str(tmp_path / "model")).transform(rows).collect()
     assert [row[:4] for row in found] == records
-    assert [list(row.features) for row in found] == [[4, 70, 0, 1, 0], [4, 70, 0, 0, 1], [8, 190, 0, 1, 0]]
+    assert [tuple(row.features) for row in found] == [([4, 70, 0], [0]), ([4, 70, 0], [1]), ([8, 190, 0], [0])]
     with pytest.raises(DataError, match="lacks required columns: v, class"):
         model.transform(rows.drop("v", "class"))
 
 
+def test_very_many_groups_and_categories_are_learned_and_saved_as_tables(spark, tmp_path, both_plans):
+    columns = "id % 2000 AS g", "if(id < 4000, id, NULL) AS v", "string(id % 3000) AS c"
+    rows = spark.range(6000).selectExpr("id", *columns)
+    FeatureEncoder(["g", "v"], ["c"], GroupMedianImputer("v", "g"), scaler=None).fit(rows).save(str(tmp_path / "model"))
+    assert (tmp_path / "model" / "metadata").stat().st_size < 2000
+    found = FeatureModel.load(str(tmp_path / "model")).transform(rows.where("id >= 4000")).select("id", "features.*")
+    codes = {value: code for code, value in enumerate(sorted(map(str, range(3000))))}
+    assert sorted(tuples(found)) == [(n, [n % 2000, n - 3000], [codes[str(n % 3000)]]) for n in range(4000, 6000)]
+
+
+@pytest.mark.parametrize("brands", [30, 1200])
+def test_the_matrix_has_one_layout_at_every_width(spark, tmp_path, brands):
+    listings = source(spark, car_listings=[{"listing_id": n, "name": f"b{n:04d}"} for n in range(brands)])
+    jobs.listing_feature_matrix(spark, listings, str(tmp_path))
+    matrix = parquet.read_table(published(tmp_path) / "matrix").to_pandas().sort_values("listing_id")
+    assert list(matrix.columns[8:]) == [*(f"cat__brand_b{n:04d}" for n in range(brands)), "selling_price"]
+    assert (matrix.filter(like="cat__").to_numpy() == np.eye(brands)).all()
+
+
+def test_a_filler_that_does_nothing_shows_in_the_missing_report(spark, small):
+    features = stored_features(spark, small, ["listing_id", *PARSED_COLUMNS])
+    sound = cleaning.Cleaning.learn(features)
+    raw = profiling.missing_values(features, ["seats"])
+    broken = cleaning.missing_by_stage(raw, replace(sound, capped=sound.parsed))
+    seats = by(broken, "column_name")["seats"]
+    assert seats.missing_after == seats.missing_before > 0
+
+
+def test_a_fit_on_pooled_rows_fails_both_leakage_reports(spark, tmp_path):
+    held_out = spark.range(80).where("md5(id || '|42') < '4'").toPandas().id.tolist()
+    listings = [{"listing_id": n, "km_driven": 1000 + n + 500 * (n in held_out), "seats": 5.0} for n in range(80)]
+    tables = source(spark, car_listings=listings)
+    audit = {row[:2]: row for row in jobs.listing_fit_audit(spark, tables, str(tmp_path)).collect()}
+    assert len(audit) == 14 and audit["train", "year"][2:] == (None, None, True, None, None, True)
+    assert {key for key, row in audit.items() if not (row.median_ok and row.mean_ok)} == {("pooled", "km_driven")}
+    training = [1000 + n for n in range(80) if n not in held_out]
+    assert audit["pooled", "km_driven"].train_median == np.median(training)
+    assert audit["train", "km_driven"].train_mean == pytest.approx(np.mean(training))
+    assert {"fitted_on": "pooled", "medians_ok": False, "means_ok": False} in document(tmp_path, "fit_audit")["fits"]
+
+    features = stored_features(spark, tables, ["*"])
+    leaky = leakage.check_against_training_rows(features, leakage.PREPARER.fit(features))
+    assert not leaky["medians_ok"] and not leaky["means_ok"]
+    jobs.listing_leakage_check(spark, tables, str(tmp_path))
+    assert all(document(tmp_path, "leakage_check")[name] for name in ("medians_ok", "means_ok"))
+
+
 def test_a_task_refuses_features_that_leak():
     with pytest.raises(ValueError, match="must not be features: flag"):
         Task("id", "label", FeatureEncoder(["speed", "flag"]), excluded=["flag"])
