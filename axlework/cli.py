@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlework import jobs
 from axlework.errors import DataError, MissingPathError
+from axlework.execution import scratch_scope
 from axlework.session import build_session
 from axlework.sources import filesystem
 from axlework.sources.files import read_raw
@@ -82,7 +83,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(arguments.job.__name__, arguments.master)
     try:
-        run(spark, arguments).show(PREVIEW_ROWS)
+        with scratch_scope(spark):
+            run(spark, arguments).show(PREVIEW_ROWS)
     except (DataError, MissingPathError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

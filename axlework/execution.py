@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from axlework.errors import DataError
 from axlework.limits import BROADCAST_ROWS
+from axlework.sources import filesystem
 
 T = TypeVar("T")
 
@@ -26,6 +28,8 @@ T = TypeVar("T")
 MAX_REPORT_ROWS = 10_000
 
 _folder_lock = threading.Lock()
+# A property of the calling thread, which the threads of ``concurrently`` inherit.
+_SCRATCH_FOLDER = "spark.axlework.scratchFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,7 +59,24 @@ def _local_folder(master: str) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH_FOLDER) or shared_folder(spark)
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables made inside the block in a new folder, and remove that folder when it ends.
+
+    Results that are not written out by then can no longer be read.
+    """
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_SCRATCH_FOLDER), scratch_path(spark, "scope")
+    context.setLocalProperty(_SCRATCH_FOLDER, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_FOLDER, outer)
+        filesystem.remove_own_folder(spark, own)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

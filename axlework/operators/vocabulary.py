@@ -1,5 +1,7 @@
 """A frequency-ordered vocabulary, and texts as sequences of its ids."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -44,10 +46,12 @@ def encode(texts: DataFrame, words: Column, known_words: list[str], length: int)
     """
 
     @F.arrow_udf("array<int>")
-    def look_up(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.values, value_set=pa.array(known_words, lists.type.value_type))
-        ids = pc.add(places, pa.scalar(FIRST_WORD_ID, pa.int32())).fill_null(UNKNOWN_ID)
-        return type(lists).from_arrays(lists.offsets, ids)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = pa.array(known_words, pa.string())
+        for lists in batches:
+            places = pc.index_in(lists.values, value_set=known)
+            ids = pc.add(places, pa.scalar(FIRST_WORD_ID, pa.int32())).fill_null(UNKNOWN_ID)
+            yield type(lists).from_arrays(lists.offsets, ids)
 
     sequences = {
         "n_tokens": F.size("_ids"),

@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from axlework.errors import MissingPathError
@@ -46,6 +48,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write beside ``path`` and rename, so that no reader ever meets a half-written file."""
+    draft = f"{path}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    hadoop, (system, location) = spark._jvm.org.apache.hadoop.fs, _locate(spark, path)
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(draft), location, overwrite)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made, under a fresh name, in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

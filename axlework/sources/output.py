@@ -2,7 +2,7 @@
 
 Each run writes into a new folder below the output location and, once it has succeeded, names that
 folder in the file ``CURRENT``. A rerun thus replaces the earlier outputs all at once, a failed run
-replaces nothing, and no job ever deletes anything.
+replaces nothing, and no job deletes what an earlier run wrote.
 """
 
 import json
@@ -84,7 +84,7 @@ def job_output(spark: SparkSession, location: str | None) -> Iterator[Output]:
     run_id = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     output = Output(spark, location or scratch_path(spark, "output"), run_id)
     yield output
-    filesystem.write_text(spark, f"{output.location}/{POINTER}", run_id)
+    filesystem.replace_text(spark, f"{output.location}/{POINTER}", run_id)
 
 
 def current_run(spark: SparkSession, location: str) -> str | None:

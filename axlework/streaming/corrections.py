@@ -5,7 +5,8 @@ jobs need all earlier rows of the affected image or trip. Those live in a histor
 state store, where one busy key would have to fit one task. Each batch recomputes only the keys it touches.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,21 @@ _POSITIONS = """trip_id bigint, route_id bigint, step int, arc_pos double, on_tr
 _TRIPS = """trip_id bigint, route_id bigint, n_samples bigint, n_off_track bigint,
     last_step int, progress double, laps double"""
 
+_KEY_RANGES = 32
+
 
 def _touched_by(arrived: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
-    """The rows of each table whose ``key`` occurs in ``arrived``, stored. The key range lets scans skip older files."""
+    """The rows of each table whose ``key`` occurs in ``arrived``, stored.
+
+    Scans are given a few tight ranges around those keys, so that a stray late row costs one more file and not
+    all that lie between it and the present.
+    """
     keys = materialize(arrived.select(key).distinct())
     count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    touched, in_range = broadcast_if_small(keys, count), F.col(key).between(lowest, highest)
-    subsets = [table.where(in_range).join(touched, key, "left_semi") for table in tables]
+    stretch = F.width_bucket(key, F.lit(lowest), F.lit(highest), _KEY_RANGES)
+    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    in_ranges = reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges), F.lit(False))
+    subsets = [table.where(in_ranges).join(broadcast_if_small(keys, count), key, "left_semi") for table in tables]
     return concurrently(arrived.sparkSession, [partial(materialize, subset) for subset in subsets])
 
 
@@ -52,7 +61,7 @@ def detection_totals_stream(spark: SparkSession, source: Source, output: str | N
             lambda: job.arrivals(source, "box_candidates"),
         ],
     )
-    history = BatchTable(spark, job.path("windows"), arrivals.schema)
+    history = BatchTable(spark, job.path("windows"), arrivals.schema, cluster_by="image_id")
     per_image = BatchTable(spark, job.path("per_image"), StructType.fromDDL(_PER_IMAGE), latest_by(IMAGE))
     published = BatchTable(spark, job.path("totals"), StructType.fromDDL(f"batch_id bigint, {_TOTALS}"))
 
@@ -66,7 +75,7 @@ def detection_totals_stream(spark: SparkSession, source: Source, output: str | N
         return counts.withColumns(precision_recall_f1())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.commit(batch.sortWithinPartitions(*IMAGE), batch_id)
+        history.commit(batch, batch_id)
         windows, changed = _touched_by(history.changes_of(batch_id), "image_id", history.read(), images)
         per_image.commit(Evaluation.of(changed, materialize(detect(windows))).per_image(), batch_id)
         published.commit(totals().selectExpr(f"{batch_id}L AS batch_id", "*"), batch_id)
@@ -82,11 +91,11 @@ def trip_progress_stream(spark: SparkSession, source: Source, output: str | None
         spark,
         [lambda: trips.route_index(load(spark, source, "route_points")), lambda: job.arrivals(source, "trip_samples")],
     )
-    history = BatchTable(spark, job.path("positions"), StructType.fromDDL(_POSITIONS))
+    history = BatchTable(spark, job.path("positions"), StructType.fromDDL(_POSITIONS), cluster_by="trip_id")
     standings = BatchTable(spark, job.path("trips"), StructType.fromDDL(_TRIPS), latest_by(trips.TRIP))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.commit(trips.project(batch, index, HALF_WIDTH_M).sortWithinPartitions("trip_id"), batch_id)
+        history.commit(trips.project(batch, index, HALF_WIDTH_M), batch_id)
         (positions,) = _touched_by(history.changes_of(batch_id), "trip_id", history.read())
         progress = trips.progress(positions.distinct(), group_size_bound(positions, trips.TRIP, "step"), MAX_TRAVEL_M)
         changed = progress.rows.groupBy(*trips.TRIP).agg(

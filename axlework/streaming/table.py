@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,12 @@ from axlework.operators.ranking import top_per_group
 from axlework.sources import filesystem
 
 _COMMITTED = "_COMMITTED"
-_FOLDER = re.compile(rf"(.*/(delta|full)-([0-9]+)-[0-9a-f]+)/{_COMMITTED}")
+_FOLDER = re.compile(rf"(.*/tier([0-9]+)-([0-9]+)-[0-9a-f]+)/{_COMMITTED}")
 
 
 class _Part(NamedTuple):
     batch_id: int
-    is_full: bool
+    tier: int
     folder: str
 
 
@@ -41,15 +41,21 @@ class BatchTable:
     """Each batch adds one folder of changed rows, so its cost does not grow with the table.
 
     Readers see what ``merge`` makes of the rows of all batches. A folder counts once it is marked as
-    committed, and a batch that is replayed after that changes nothing. Every ``compact_every`` batches the
-    merged table is written instead, after which the older folders are no longer read.
+    committed, and a batch that is replayed after that changes nothing. Whenever ``compact_every`` folders of one
+    tier have gathered, they are merged into one of the next, so a row is rewritten, and folders are live, only
+    logarithmically often in the number of batches. Rows lie in ranges of ``cluster_by``, which lets a search for
+    some keys skip most files.
+
+    Folders that this run wrote are removed one merge after they were replaced; those of earlier runs are left.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
     merge: Merge = keep_all
-    compact_every: int = 50
+    compact_every: int = 16
+    cluster_by: str | None = None
+    _written: set[str] = field(default_factory=set, init=False)
 
     def commit(self, changes: DataFrame, batch_id: int) -> None:
         parts = self._live_parts()
@@ -58,12 +64,18 @@ class BatchTable:
             changes.write.format("noop").mode("append").save()
             return
         rows = changes.select(*self.schema.names).withColumn("_batch", F.lit(batch_id).cast("long"))
-        compact = len(parts) >= self.compact_every
-        if compact:
-            rows = self.merge(rows.unionByName(self._scan(parts)))
-        folder = f"{self.location}/{'full' if compact else 'delta'}-{batch_id:010d}-{uuid.uuid4().hex}"
+        tier, staying, peers = 0, len(parts), self.compact_every - 1
+        while staying >= peers and parts[staying - peers].tier == tier:
+            tier, staying = tier + 1, staying - peers
+        if tier:
+            rows = self.merge(rows.unionByName(self._scan(parts[staying:])))
+            self._remove_replaced(parts)
+        if self.cluster_by:
+            rows = (rows.repartitionByRange(self.cluster_by) if tier else rows).sortWithinPartitions(self.cluster_by)
+        folder = filesystem.qualified(self.spark, f"{self.location}/tier{tier}-{batch_id:010d}-{uuid.uuid4().hex}")
         rows.write.parquet(folder)
         filesystem.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
+        self._written.add(folder)
 
     def read(self) -> DataFrame:
         parts = self._live_parts()
@@ -77,8 +89,15 @@ class BatchTable:
 
     def _live_parts(self) -> list[_Part]:
         markers = map(_FOLDER.fullmatch, filesystem.matching(self.spark, f"{self.location}/*/{_COMMITTED}"))
-        parts = sorted(_Part(int(found[3]), found[2] == "full", found[1]) for found in markers if found)
-        return parts[max((place for place, part in enumerate(parts) if part.is_full), default=0) :]
+        live: list[_Part] = []
+        for part in sorted(_Part(int(found[3]), int(found[2]), found[1]) for found in markers if found):
+            live = [*(earlier for earlier in live if earlier.tier >= part.tier), part]
+        return live
+
+    def _remove_replaced(self, live: Sequence[_Part]) -> None:
+        for folder in self._written.difference(part.folder for part in live):
+            filesystem.remove_own_folder(self.spark, folder)
+            self._written.remove(folder)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         stored = StructType([*self.schema, StructField("_batch", LongType())])

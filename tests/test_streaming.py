@@ -23,6 +23,10 @@ STREAMED_TABLES = {
 }
 
 
+def _folders_read(table):
+    return sorted({path.split("/")[-2].rpartition("-")[0] for path in table.read().inputFiles()})
+
+
 def _forget_last_commit(output):
     """Leave the checkpoint as a crash would, after a batch wrote its output but before it was marked done."""
     commits = output / "checkpoint" / "commits"
@@ -63,7 +67,7 @@ def test_a_single_file_is_replayed_once_in_several_batches(spark, small, tmp_pat
     for _ in range(2):
         table = jobs.listing_incremental_load(spark, small, str(tmp_path))
         assert table.selectExpr("sum(copies)").first()[0] == posted
-    assert len(list((tmp_path / "features").glob("delta-*"))) == 3
+    assert len(list((tmp_path / "features").glob("tier0-*"))) == 3
 
 
 @pytest.mark.parametrize("key", [["key"], []])
@@ -72,7 +76,7 @@ def test_a_table_ignores_replays_and_unfinished_folders_and_compacts(spark, tmp_
     merge = latest_by(key) if key else keep_all
     table = BatchTable(spark, str(tmp_path), StructType.fromDDL(schema), merge, compact_every=2)
     assert table.read().isEmpty()
-    literal_table(spark, [(0, -1)], schema).write.parquet(str(tmp_path / "delta-0000000000-abc"))
+    literal_table(spark, [(0, -1)], schema).write.parquet(str(tmp_path / "tier0-0000000000-abc"))
     history = []
     for batch_id in range(5):
         changes = [(batch_id, batch_id), (None, batch_id)]
@@ -81,7 +85,16 @@ def test_a_table_ignores_replays_and_unfinished_folders_and_compacts(spark, tmp_
         history += changes
         assert_same_rows(tuples(table.changes_of(batch_id)), changes)
         assert_same_rows(tuples(table.read()), list(dict(history).items()) if key else history)
-    assert all("/full-0000000004-" in path for path in table.read().inputFiles())
+    assert _folders_read(table) == ["tier0-0000000004", "tier2-0000000003"]
+
+
+def test_a_long_history_is_rewritten_only_tier_by_tier_and_leaves_few_folders(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL("id bigint"), compact_every=4, cluster_by="id")
+    for batch_id in range(55):
+        table.commit(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert sorted(tuples(table.read())) == [(batch_id,) for batch_id in range(55)]
+    assert [name[-2:] for name in _folders_read(table)] == ["52", "53", "54", "51", "15", "31", "47"]
+    assert len(list(tmp_path.glob("tier*"))) == 7 + 3
 
 
 def test_compaction_keeps_counts_that_are_summed_across_batches(spark, tmp_path):
