@@ -7,6 +7,7 @@ from axlework.plans.driving.trips import (
     trip_fitness,
     trip_progress,
     trip_route_projection,
+    trip_sensor_rays,
     trip_stuck_runs,
 )
 from axlework.plans.evaluation.binary import (
@@ -35,7 +36,7 @@ from axlework.plans.evaluation.signs import (
 )
 from axlework.plans.fleet.dataset import fleet_dataset
 from axlework.plans.fleet.requests import fleet_request_validation
-from axlework.plans.fleet.training import fleet_tracked_training
+from axlework.plans.fleet.training import fleet_batch_scoring, fleet_tracked_training
 from axlework.plans.fuel.exploration import (
     fuel_boxplot_stats,
     fuel_correlation_matrix,
@@ -64,7 +65,12 @@ from axlework.plans.listings.cleaning import (
 )
 from axlework.plans.listings.encoding import listing_numeric_transform, listing_one_hot
 from axlework.plans.listings.features import listing_features, listing_record_features
-from axlework.plans.listings.leakage import listing_holdout_folds, listing_leakage_check, listing_split_overlap
+from axlework.plans.listings.leakage import (
+    listing_fit_audit,
+    listing_holdout_folds,
+    listing_leakage_check,
+    listing_split_overlap,
+)
 from axlework.plans.listings.profiles import (
     listing_outlier_report,
     listing_profile,
@@ -85,12 +91,14 @@ from axlework.plans.machines.training import (
     failure_stratified_split,
 )
 from axlework.plans.pedestrians.evaluation import (
+    detection_calibrated_run,
     detection_outcomes,
     detection_threshold_sweep,
     pedestrian_detections,
     pedestrian_evaluation_run,
 )
 from axlework.plans.pedestrians.scenes import scene_ground_truth, scene_seeded_sample
+from axlework.plans.pedestrians.streets import pedestrian_pixel_detection, street_detection_run, street_gradient_blocks
 from axlework.plans.price.importance import price_importance_grouped, price_importance_run, price_importance_stability
 from axlework.plans.price.target import price_histogram, price_target_summary
 from axlework.plans.price.training import price_batch_scoring, price_model_training, price_permutation_importance
@@ -108,121 +116,15 @@ from axlework.plans.signs.dataset import (
     sign_image_augmentation,
     sign_image_tensors,
 )
-from axlework.plans.signs.training import sign_batch_scoring, sign_model_training
+from axlework.plans.signs.training import (
+    sign_augmented_training,
+    sign_batch_scoring,
+    sign_class_probabilities,
+    sign_model_training,
+)
 from axlework.plans.tracking.runs import best_epoch_per_run, best_run_per_metric, training_curves
 from axlework.streaming.corrections import detection_totals_stream, trip_progress_stream
 from axlework.streaming.ledgers import listing_incremental_load, request_rejects_stream, run_ledger_upsert
 from axlework.streaming.scoring import failure_stream_scoring, fleet_request_scoring_stream
 
-__all__ = [
-    "best_epoch_per_run",
-    "best_run_per_metric",
-    "best_trip_trajectories",
-    "binary_model_comparison",
-    "detection_outcomes",
-    "detection_threshold_sweep",
-    "detection_totals_stream",
-    "error_by_price_range",
-    "failure_batch_scoring",
-    "failure_class_balance",
-    "failure_error_analysis",
-    "failure_leakage_screen",
-    "failure_logistic_coefficients",
-    "failure_model_training",
-    "failure_stratified_split",
-    "failure_stream_scoring",
-    "fleet_dataset",
-    "fleet_request_scoring_stream",
-    "fleet_request_validation",
-    "fleet_tracked_training",
-    "fuel_batch_scoring",
-    "fuel_binned_split",
-    "fuel_boxplot_stats",
-    "fuel_correlation_matrix",
-    "fuel_cross_validation",
-    "fuel_csv_scoring",
-    "fuel_density_curves",
-    "fuel_eda_report",
-    "fuel_file_ingest",
-    "fuel_histograms",
-    "fuel_horsepower_imputation",
-    "fuel_model_training",
-    "fuel_ridge_coefficients",
-    "fuel_scatter_grid",
-    "fuel_spec_scoring",
-    "generation_history",
-    "largest_price_errors",
-    "listing_capping_boxplots",
-    "listing_cleaning_report",
-    "listing_cleaning_run",
-    "listing_density_curves",
-    "listing_feature_matrix",
-    "listing_features",
-    "listing_holdout_folds",
-    "listing_incremental_load",
-    "listing_leakage_check",
-    "listing_missing_before_after",
-    "listing_numeric_transform",
-    "listing_one_hot",
-    "listing_outlier_report",
-    "listing_profile",
-    "listing_profile_approx",
-    "listing_record_features",
-    "listing_scaling_comparison",
-    "listing_split_overlap",
-    "listing_top_values",
-    "listing_winsorize_approx",
-    "machine_features",
-    "machine_validation_report",
-    "pedestrian_detections",
-    "pedestrian_evaluation_run",
-    "price_batch_scoring",
-    "price_histogram",
-    "price_importance_grouped",
-    "price_importance_run",
-    "price_importance_stability",
-    "price_model_training",
-    "price_permutation_importance",
-    "price_prediction_grid",
-    "price_target_summary",
-    "ranking_metrics_approx",
-    "regression_model_comparison",
-    "request_rejects_stream",
-    "review_cleaning_stats",
-    "review_corpus_cleaning",
-    "review_length_histogram",
-    "review_sequences",
-    "review_text_normalization",
-    "review_three_way_split",
-    "review_vocabulary",
-    "roc_pr_curves",
-    "route_geometry",
-    "route_resampling",
-    "route_smoothing",
-    "run_ledger_upsert",
-    "scene_ground_truth",
-    "scene_seeded_sample",
-    "sentiment_batch_scoring",
-    "sentiment_classification_report",
-    "sentiment_error_analysis",
-    "sentiment_file_scoring",
-    "sentiment_model_training",
-    "sentiment_sample_predictions",
-    "sign_batch_scoring",
-    "sign_class_weights",
-    "sign_classification_report",
-    "sign_confused_pairs",
-    "sign_confusion_matrix",
-    "sign_dataset_index",
-    "sign_decisions",
-    "sign_image_augmentation",
-    "sign_image_tensors",
-    "sign_misclassified_examples",
-    "sign_model_training",
-    "training_curves",
-    "trip_fitness",
-    "trip_progress",
-    "trip_progress_stream",
-    "trip_route_projection",
-    "trip_stuck_runs",
-]
+__all__ = [name for name in dir() if not name.startswith("_")]

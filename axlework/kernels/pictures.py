@@ -1,6 +1,7 @@
-"""Decoding, resizing, warping and describing one picture."""
+"""Decoding, resizing, warping, describing and marking one picture."""
 
 import re
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 
@@ -24,6 +25,22 @@ def decode_ppm(content: bytes) -> np.ndarray | None:
     return np.frombuffer(content, np.uint8, 3 * width * height, header.end()).reshape(height, width, 3)
 
 
+def encode_ppm(picture: np.ndarray) -> bytes:
+    return b"P6\n%d %d\n255\n" % (picture.shape[1], picture.shape[0]) + picture.tobytes()
+
+
+def outline(picture: np.ndarray, boxes: Iterable[Mapping[str, int]], colour: Sequence[int]) -> np.ndarray:
+    """A copy with the outermost two pixels of each box coloured, as far as they lie in the picture."""
+    marked = picture.copy()
+    for box in boxes:
+        left, top, right, bottom = box["x"], box["y"], box["x"] + box["w"], box["y"] + box["h"]
+        across = [(top, top + 2, left, right), (bottom - 2, bottom, left, right)]
+        down = [(top, bottom, left, left + 2), (top, bottom, right - 2, right)]
+        for first_row, end_row, first_column, end_column in np.maximum(across + down, 0):
+            marked[first_row:end_row, first_column:end_column] = colour
+    return marked
+
+
 def _sample(picture: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Bilinear values at fractional positions; positions outside the picture read its edge."""
     height, width = picture.shape[:2]
@@ -36,16 +53,19 @@ def _sample(picture: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.nd
     return upper * (1 - down) + lower * down
 
 
+def resized(picture: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Bilinear values at the centres of the new pixels, rounded to whole ones."""
+    rows, columns = ((np.arange(size) + 0.5) * side / size - 0.5 for side, size in zip(picture.shape, (height, width)))
+    return np.rint(_sample(picture, rows[:, None], columns[None, :]))
+
+
 def to_tensor(picture: np.ndarray) -> np.ndarray:
     """Fit a picture, undistorted and centred, on a black square, with values from 0 to 1."""
-    longer = max(picture.shape[:2])
-    positions, window = [], []
-    for side in picture.shape[:2]:
-        size, offset = max(1, SIDE * side // longer), SIDE * (longer - side) // (2 * longer)
-        positions.append((np.arange(size) + 0.5) * side / size - 0.5)
-        window.append(slice(offset, offset + size))
+    sides, longer = picture.shape[:2], max(picture.shape[:2])
+    height, width = (max(1, SIDE * side // longer) for side in sides)
+    top, left = (SIDE * (longer - side) // (2 * longer) for side in sides)
     tensor = np.zeros((SIDE, SIDE, 3), np.float32)
-    tensor[tuple(window)] = np.rint(_sample(picture, positions[0][:, None], positions[1][None, :])) / 255
+    tensor[top : top + height, left : left + width] = resized(picture, height, width) / 255
     return tensor
 
 

@@ -5,11 +5,11 @@ over as many groups as they need. The vertices of a very long route are cut into
 point visits only the pieces that can hold its nearest vertex.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from axlework.execution import broadcast_if_small, concurrently, materialize, oversized_groups, shuffle_width
 from axlework.kernels.nearest import attach_nearest, attach_parts_in_reach
@@ -31,7 +31,7 @@ def nearest_vertex_join(
     busy, long_routes = concurrently(
         spark,
         [
-            lambda: _busy(points if census is None else census, [key]),
+            lambda: busy_groups(points if census is None else census, [key]),
             lambda: oversized_groups(vertices, [key], VERTICES_PER_GROUP.get(spark)),
         ],
     )
@@ -46,8 +46,8 @@ def nearest_vertex_join(
 def _nearest_in_group(
     points: DataFrame, vertices: DataFrame, keys: list[str], point_id: Sequence[str], busy: DataFrame | None
 ) -> DataFrame:
-    added = [name for name in vertices.columns if name not in keys]
-    return _meet(points, vertices, keys, point_id, busy, attach_nearest, added)
+    added = [field for field in vertices.schema if field.name not in keys]
+    return meet_in_groups(points, vertices, keys, point_id, busy, attach_nearest, added)
 
 
 def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id: Sequence[str]) -> DataFrame:
@@ -62,10 +62,11 @@ def _nearest_by_piece(points: DataFrame, vertices: DataFrame, key: str, point_id
     visits = materialize(points.selectExpr("*", "0L AS piece", "double('inf') AS reach"))
     for run_length in reversed(run_lengths):
         parts = _bounding_boxes(pieces, key, run_length).withColumn("piece", F.expr(f"part DIV {fan_out}"))
-        in_reach = _meet(visits, parts, group, point_id, _busy(visits, group), attach_parts_in_reach, ["part"])
+        busy = busy_groups(visits, group)
+        in_reach = meet_in_groups(visits, parts, group, point_id, busy, attach_parts_in_reach, [parts.schema["part"]])
         visits = materialize(in_reach.drop("piece").withColumnRenamed("part", "piece"))
 
-    per_piece = _nearest_in_group(visits.drop("reach"), pieces, group, point_id, _busy(visits, group))
+    per_piece = _nearest_in_group(visits.drop("reach"), pieces, group, point_id, busy_groups(visits, group))
     squared_distance = F.expr("(x - vertex_x) * (x - vertex_x) + (y - vertex_y) * (y - vertex_y)")
     return top_per_group(per_piece, point_id, [squared_distance, F.col("idx")], 1, "_place").drop("piece", "_place")
 
@@ -104,7 +105,7 @@ def _cut_into_pieces(vertices: DataFrame, key: str) -> DataFrame:
     return ranked.selectExpr(*vertices.columns, piece)
 
 
-def _busy(points: DataFrame, keys: list[str]) -> DataFrame | None:
+def busy_groups(points: DataFrame, keys: list[str]) -> DataFrame | None:
     return oversized_groups(points, keys, POINTS_PER_GROUP.get(points.sparkSession))
 
 
@@ -116,14 +117,14 @@ def _with_salts(rows: DataFrame, keys: list[str], busy: DataFrame | None) -> Dat
     return rows.join(busy, keys, "left").withColumn("_salts", needed).drop("count")
 
 
-def _meet(
+def meet_in_groups(
     points: DataFrame,
     partners: DataFrame,
     keys: list[str],
     point_id: Sequence[str],
     busy: DataFrame | None,
     kernel: Callable,
-    added: Sequence[str],
+    added: Iterable[StructField],
 ) -> DataFrame:
     """Run ``kernel`` on each salted group of points together with a copy of all its key's partners."""
     group = [*keys, "_salt"]
@@ -135,6 +136,6 @@ def _meet(
             (partners, "explode(sequence(0L, _salts - 1))"),
         )
     )
-    schema = StructType([*salted_points.schema, *(partners.schema[name] for name in added)]).toNullable()
+    schema = StructType([*salted_points.schema, *added]).toNullable()
     met = salted_points.groupBy(*group).cogroup(copied_partners.groupBy(*group)).applyInArrow(kernel, schema)
     return met.drop("_salt")

@@ -22,6 +22,12 @@ def _with_neighbours(route: OrderedRows) -> OrderedRows:
     )
 
 
+def segments(points: DataFrame) -> DataFrame:
+    """The stretch from each vertex to the next; that of a route's only vertex has no length."""
+    ends = ["x AS from_x", "y AS from_y", "next.x AS to_x", "next.y AS to_y"]
+    return _with_neighbours(_in_order(points)).result().selectExpr("route_id", "idx", *ends)
+
+
 def measure(points: DataFrame) -> DataFrame:
     """Each vertex with its neighbours, its outgoing ``segment`` length and its ``arc_pos`` along the route.
 

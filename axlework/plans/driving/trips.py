@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlework.execution import broadcast_if_small, concurrently
-from axlework.operators import trips
+from axlework.operators import rays, trips
 from axlework.operators.ordering import OrderedRows, group_size_bound
 from axlework.operators.ranking import top_per_group
 from axlework.operators.trips import TRIP
@@ -18,6 +18,11 @@ STEP_SECONDS = 0.1
 # The distance of one step at top speed.
 MAX_TRAVEL_M = 5.5
 
+# What a controller senses: rays at these angles to its heading, their range, and its speed as a share of the top.
+RAY_ANGLES = (-1.1, -0.6, -0.25, 0.0, 0.25, 0.6, 1.1)
+RAY_RANGE_M = 120
+TOP_SPEED = 55
+
 # A trip is stuck after this many samples in succession below this distance.
 STUCK_SAMPLES = 90
 SLOW_BELOW_M = 0.5
@@ -81,6 +86,20 @@ def trip_route_projection(spark: SparkSession, source: Source) -> DataFrame:
     return _projected(spark, source).select(*columns)
 
 
+def trip_sensor_rays(spark: SparkSession, source: Source) -> DataFrame:
+    """Give what the controller saw at every located sample: seven distances to the road's edge, and its speed.
+
+    ``distances`` are whole metres up to 120, and 1 off the road. ``observation`` is the controller's input: those
+    distances as shares of the range, then the speed as a share of the top speed.
+    """
+    samples = load(spark, source, "trip_samples").select(*TRIP, "step", "x", "y", "heading", "speed")
+    located, points = samples.dropna(subset=["x", "y", "heading"]), load(spark, source, "route_points")
+    sensed = rays.with_edge_distances(located, points, ["trip_id", "step"], RAY_ANGLES, RAY_RANGE_M, HALF_WIDTH_M)
+    shares = [F.col("distances")[ray] / RAY_RANGE_M for ray in range(len(RAY_ANGLES))]
+    observation = F.array(*shares, F.col("speed") / TOP_SPEED)
+    return sensed.select("trip_id", "step", "route_id", "distances", observation.alias("observation"))
+
+
 def trip_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Give the signed metres and laps that a trip has covered at each of its samples.
 

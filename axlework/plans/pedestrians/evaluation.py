@@ -54,12 +54,12 @@ class Evaluation:
         return cls(images, detections, detection.match(pairs, IMAGE))
 
     @classmethod
-    def load(cls, spark: SparkSession, source: Source) -> Evaluation:
+    def load(cls, spark: SparkSession, source: Source, min_score: float, shrink: float) -> Evaluation:
         images, detections = concurrently(
             spark,
             [
                 lambda: materialize(evaluated_images(load(spark, source, "scene_files"))),
-                lambda: materialize(detect(load(spark, source, "box_candidates"))),
+                lambda: materialize(detect(load(spark, source, "box_candidates"), min_score, shrink)),
             ],
         )
         return cls.of(images, detections)
@@ -67,6 +67,24 @@ class Evaluation:
     def per_image(self) -> DataFrame:
         return detection.tally(self.images.drop("truths"), self.detections, self.matches, IMAGE)
 
+    def outcomes(self) -> DataFrame:
+        found = (
+            self.detections.join(self.images, IMAGE, "left_semi")
+            .join(self.matches, [*IMAGE, "det_rank"], "left")
+            .selectExpr(
+                "image_id",
+                "if(iou IS NULL, 'false_positive', 'matched') AS outcome",
+                "det_rank AS position",
+                "box.*",
+                "score",
+                "box_idx AS matched_box_idx",
+                "iou",
+            )
+        )
+        unmatched = truth_boxes(self.images).join(self.matches, [*IMAGE, "box_idx"], "left_anti")
+        missed = unmatched.selectExpr("image_id", "'missed' AS outcome", "box_idx AS position", "box.*")
+        return found.unionByName(missed, allowMissingColumns=True)
+
 
 def pedestrian_detections(
     spark: SparkSession, source: Source, output: str | None = None, min_score: float = MIN_SCORE, shrink: float = SHRINK
@@ -81,7 +99,9 @@ def pedestrian_detections(
         return out.table("detections", detections.select("image_id", "det_rank", "idx", "box.*", "score"))
 
 
-def pedestrian_evaluation_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def pedestrian_evaluation_run(
+    spark: SparkSession, source: Source, output: str | None = None, min_score: float = MIN_SCORE, shrink: float = SHRINK
+) -> DataFrame:
     """Count hits, false alarms and misses in every annotated or pedestrian-free image, and write the totals.
 
     A detection hits if it overlaps an annotated box by at least half, and each box is used once, best overlap
@@ -89,37 +109,22 @@ def pedestrian_evaluation_run(spark: SparkSession, source: Source, output: str |
     """
     started = time.monotonic()
     with job_output(spark, output) as out:
-        per_image = out.report("per_image", Evaluation.load(spark, source).per_image())
+        per_image = out.report("per_image", Evaluation.load(spark, source, min_score, shrink).per_image())
         totals = detection.totals(per_image).first().asDict()
         out.json("metrics", totals)
         out.json("runtime", {"images_evaluated": totals["n_images"], "seconds": time.monotonic() - started})
     return per_image
 
 
-def detection_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+def detection_outcomes(
+    spark: SparkSession, source: Source, min_score: float = MIN_SCORE, shrink: float = SHRINK
+) -> DataFrame:
     """List every hit, false alarm and missed pedestrian with its box.
 
     ``position`` is a detection's rank or a missed box's number. Each annotated box appears once, as missed or
     as the ``matched_box_idx`` of a hit.
     """
-    evaluation = Evaluation.load(spark, source)
-    found = (
-        evaluation.detections.join(evaluation.images, IMAGE, "left_semi")
-        .join(evaluation.matches, [*IMAGE, "det_rank"], "left")
-        .selectExpr(
-            "image_id",
-            "if(iou IS NULL, 'false_positive', 'matched') AS outcome",
-            "det_rank AS position",
-            "box.*",
-            "score",
-            "box_idx AS matched_box_idx",
-            "iou",
-        )
-    )
-    missed = truth_boxes(evaluation.images).join(evaluation.matches, [*IMAGE, "box_idx"], "left_anti")
-    return found.unionByName(
-        missed.selectExpr("image_id", "'missed' AS outcome", "box_idx AS position", "box.*"), allowMissingColumns=True
-    )
+    return Evaluation.load(spark, source, min_score, shrink).outcomes()
 
 
 def detection_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
@@ -158,3 +163,30 @@ def detection_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     measures = precision_recall_f1()
     sweep = counted.withColumns(measures).select(*setting, "tp", "fp", "fn", *measures, "mean_iou")
     return flag_best(sweep, [F.desc("f1"), F.col("threshold"), F.col("shrink")], "best")
+
+
+def detection_calibrated_run(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    min_score: float | None = None,
+    shrink: float | None = None,
+) -> DataFrame:
+    """Evaluate every image at the setting that the sweep finds best, or at the one that is given.
+
+    Returns one row per image with that setting. Also writes the totals, and every hit, false alarm and miss.
+    """
+    if min_score is None or shrink is None:
+        best = detection_threshold_sweep(spark, source).where("best").first()
+        min_score = best.threshold if min_score is None else min_score
+        shrink = best.shrink if shrink is None else shrink
+    setting = {"shrink": float(shrink), "threshold": float(min_score)}
+    evaluation = Evaluation.load(spark, source, min_score, shrink)
+    constants = (F.lit(value).alias(name) for name, value in setting.items())
+    counts = evaluation.per_image().select("image_id", "path", *constants, *detection.TALLIES, "mean_iou")
+    with job_output(spark, output) as out:
+        per_image, _ = concurrently(
+            spark, [lambda: out.report("per_image", counts), lambda: out.csv("outcomes", evaluation.outcomes())]
+        )
+        out.json("metrics", setting | detection.totals(per_image).first().asDict())
+    return per_image

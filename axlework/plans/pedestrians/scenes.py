@@ -23,7 +23,7 @@ _BOX_LINE = (
 )
 
 
-def _boxes(content: Column) -> Column:
+def annotated_boxes(content: Column) -> Column:
     """The labelled boxes of an annotation's text that have an area, in text order."""
 
     def parse(line: Column) -> Column:
@@ -48,7 +48,7 @@ def annotated_images(files: DataFrame) -> DataFrame:
     annotations = files.where(F.col("path").startswith("scenes/annotations/") & F.col("path").rlike(_ANNOTATION))
     existing = (
         spread(annotations, "file_id")
-        .withColumns({"truths": _boxes(F.col("content")), "guesses": guesses})
+        .withColumns({"truths": annotated_boxes(F.col("content")), "guesses": guesses})
         .selectExpr("file_id AS annotation_id", "truths", "posexplode(guesses) AS (preference, path)")
         .join(files.selectExpr("file_id AS image_id", "path"), "path")
     )

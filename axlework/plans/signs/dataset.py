@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from axlework.errors import DataError
 from axlework.execution import concurrently, materialize, spread
 from axlework.functions.hashing import SEED
 from axlework.functions.text import extract
@@ -31,10 +32,10 @@ def read_class_names(files: DataFrame) -> list[str | None]:
     """The name of each class id; None where the names file is absent or has no entry."""
     found = files.where(F.col("path") == CLASS_NAMES_FILE).select("content").first()
     try:
-        names = dict(json.loads(found.content)) if found else {}
-    except (ValueError, TypeError):
-        names = {}
-    return [names.get(str(class_id)) for class_id in range(CLASSES)]
+        names = json.loads(found.content) if found else {}
+        return [names.get(str(class_id)) for class_id in range(CLASSES)]
+    except (ValueError, AttributeError) as error:
+        raise DataError(f"{CLASS_NAMES_FILE} is not a JSON object.") from error
 
 
 def class_name(class_id: str, names: Sequence[str | None]) -> Column:
@@ -85,8 +86,9 @@ def index_of(labelled: DataFrame) -> DataFrame:
     return labelled.where("class_id IS NOT NULL").select("file_id", "path", "subset", "class_id")
 
 
-def picture_files(files: DataFrame) -> DataFrame:
-    return spread(files.where(F.col("path").endswith(".ppm")), "file_id")
+def without_valid_class(labelled: DataFrame) -> DataFrame:
+    reason = "if(label IS NULL, 'missing_class', 'invalid_class') AS reason"
+    return labelled.where("class_id IS NULL").selectExpr("file_id", "path", "label", reason)
 
 
 def sign_dataset_index(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -96,9 +98,6 @@ def sign_dataset_index(spark: SparkSession, source: Source, output: str | None =
     """
     files = load(spark, source, "sign_files")
     labelled = materialize(labelled_pictures(files))
-    rejected = labelled.where("class_id IS NULL").selectExpr(
-        "file_id", "path", "label", "if(label IS NULL, 'missing_class', 'invalid_class') AS reason"
-    )
     broken = label_files(files).selectExpr(
         "path", "name_place IS NULL AS lacks_filename", "class_place IS NULL AS lacks_class_id"
     )
@@ -107,7 +106,7 @@ def sign_dataset_index(spark: SparkSession, source: Source, output: str | None =
             spark,
             [
                 lambda: out.table("index", index_of(labelled)),
-                lambda: out.table("quarantine", rejected),
+                lambda: out.table("quarantine", without_valid_class(labelled)),
                 lambda: out.csv("broken_label_files", broken.where("lacks_filename OR lacks_class_id")),
             ],
         )
@@ -128,7 +127,7 @@ def sign_image_tensors(spark: SparkSession, source: Source) -> DataFrame:
 
     Pictures keep their proportions and are centred on black. ``pixels`` runs by row, column and colour.
     """
-    decoded = pictures.with_pixels(picture_files(load(spark, source, "sign_files")))
+    decoded = pictures.with_pixels(pictures.picture_files(load(spark, source, "sign_files")))
     return decoded.selectExpr("file_id", "width IS NOT NULL AS readable", "width", "height", "pixels")
 
 

@@ -1,4 +1,4 @@
-"""A traffic-sign classifier: class-balanced linear discriminants of contrast, colour and edge features."""
+"""Traffic-sign classifiers: class-balanced linear models of contrast, colour and edge features."""
 
 from dataclasses import dataclass
 from fractions import Fraction
@@ -8,12 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlework.execution import broadcast_if_small, concurrently, literal_table, materialize
+from axlework.errors import DataError
+from axlework.execution import broadcast_if_small, checkpoint, concurrently, literal_table, materialize, spread
+from axlework.functions.hashing import SEED
 from axlework.ml import training
 from axlework.ml.classifiers import linear_discriminants
+from axlework.ml.epochs import Schedule
 from axlework.ml.stage import FittedStage
-from axlework.ml.store import load_model, save_model
-from axlework.operators import multiclass_metrics, pictures, splits, validation
+from axlework.ml.store import SavedModel, load_model, save_model
+from axlework.operators import multiclass_metrics, pictures, splits
 from axlework.plans.evaluation.signs import named_confusions
 from axlework.plans.signs import dataset
 from axlework.sources.output import Output, job_output
@@ -45,14 +48,27 @@ class _Trained:
     test: DataFrame
 
 
-def _train(files: DataFrame, out: Output) -> _Trained:
-    """Fit one model per shrinkage, and save the one that classifies the validation pictures best."""
-    index = broadcast_if_small(dataset.index_of(dataset.labelled_pictures(files)).drop("path"))
-    examples = materialize(pictures.with_descriptor(dataset.picture_files(files).drop("path")).join(index, "file_id"))
-    validation.enforce(examples, [validation.in_range("class_id", 0, dataset.CLASSES - 1)])
-    split = splits.holdout(
-        examples.where("subset = 'train'"), "file_id", VALIDATION_SHARE, stratum="class_id", name="validation"
+def _examples(files: DataFrame, out: Output, keep_files: bool = False) -> tuple[DataFrame, splits.Split]:
+    """The described pictures and the split of their training subset; those without a valid class are reported."""
+    labelled = materialize(dataset.labelled_pictures(files))
+    readable = pictures.picture_files(files).drop("path")
+    if keep_files:
+        readable = readable.withColumn("file", F.col("content"))
+    index = broadcast_if_small(dataset.index_of(labelled).drop("path"), labelled.count())
+    examples, _ = concurrently(
+        files.sparkSession,
+        [
+            lambda: materialize(pictures.with_descriptor(readable).join(index, "file_id")),
+            lambda: out.csv("pictures_without_class", dataset.without_valid_class(labelled)),
+        ],
     )
+    subset = examples.where("subset = 'train'")
+    return examples, splits.holdout(subset, "file_id", VALIDATION_SHARE, stratum="class_id", name="validation")
+
+
+def _train(files: DataFrame, out: Output) -> _Trained:
+    """Fit one discriminant model per shrinkage, and save the one that classifies the validation pictures best."""
+    examples, split = _examples(files, out)
     prepared = training.Prepared.of(TASK, split.side("train"))
     learned = linear_discriminants(prepared.examples, SHRINKAGES)
     models = {f"shrinkage_{shrinkage}": prepared.pipeline(model) for shrinkage, model in zip(SHRINKAGES, learned)}
@@ -69,6 +85,16 @@ def _train(files: DataFrame, out: Output) -> _Trained:
     return _Trained(models[best], metadata, examples.where("subset = 'test'"))
 
 
+def _scored_pictures(files: DataFrame, model: str | None) -> tuple[DataFrame, SavedModel]:
+    """Every readable picture with the output of a saved model; without ``model``, one is first trained and saved."""
+    if model is None:
+        with job_output(files.sparkSession, None) as out:
+            _train(files, out)
+        model = out.location
+    saved = load_model(files.sparkSession, model, PURPOSE)
+    return saved.pipeline.transform(pictures.with_descriptor(pictures.picture_files(files))), saved
+
+
 def sign_model_training(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Train and save the classifier, then evaluate it once on the test folders.
 
@@ -112,16 +138,79 @@ def sign_batch_scoring(spark: SparkSession, source: Source, model: str | None =
 
     Only the pixels count, never the path. The class names are those saved with the model.
     """
+    scored, saved = _scored_pictures(load(spark, source, "sign_files"), model)
+    name = dataset.class_name("score", saved.metadata["class_names"])
+    return scored.select("file_id", "path", F.col("score").alias("class_id"), name.alias("class_name"), "confidence")
+
+
+def sign_class_probabilities(
+    spark: SparkSession, source: Source, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Give every readable picture its 43 class probabilities; without ``model``, one is first trained and saved.
+
+    They are also written as a ``model_outputs`` table, which the sign evaluation jobs can read. ``subset`` and
+    ``actual`` are null for a picture without a valid label.
+    """
     files = load(spark, source, "sign_files")
-    if model is None:
-        with job_output(spark, None) as out:
-            _train(files, out)
-        model = out.location
-    saved = load_model(spark, model, PURPOSE)
-    return saved.pipeline.transform(pictures.with_descriptor(dataset.picture_files(files))).select(
-        "file_id",
-        "path",
-        F.col("score").alias("class_id"),
-        dataset.class_name("score", saved.metadata["class_names"]).alias("class_name"),
-        "confidence",
+    scored, saved = _scored_pictures(files, model)
+    index = broadcast_if_small(dataset.index_of(dataset.labelled_pictures(files)).drop("path"))
+    outputs = scored.join(index, "file_id", "left").selectExpr(
+        "file_id AS item_id",
+        "'sign' AS task",
+        f"'{saved.metadata['model']}' AS model",
+        "int(NULL) AS fold",
+        "double(class_id) AS actual",
+        "double(NULL) AS score",
+        f"probabilities || array_repeat(0D, {dataset.CLASSES} - size(probabilities)) AS class_scores",
+        "subset",
     )
+    with job_output(spark, output) as out:
+        return out.table("model_outputs.parquet", outputs).select("item_id", "subset", "actual", "class_scores")
+
+
+def sign_augmented_training(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    augment: bool = True,
+    epochs: int = Schedule.max_epochs,
+    seed: int = SEED,
+) -> DataFrame:
+    """Train a softmax classifier on pictures that are turned, shifted and zoomed anew in every epoch.
+
+    Returns the history, one row per epoch. Training stops early when the validation loss no longer falls. The
+    epoch with the highest validation accuracy is ``best``: its model is saved, and alone meets the test pictures.
+    """
+    files = load(spark, source, "sign_files")
+    with job_output(spark, output) as out:
+        examples, split = _examples(files, out, keep_files=True)
+        if not all(split.sizes.values()):
+            raise DataError("Training needs pictures to learn from and pictures to validate with.")
+        originals = split.side("train").selectExpr("file_id", "file AS content", "class_id AS label")
+        weighted = training.with_class_weights(originals, "label", training.class_weights(originals, "label"))
+        stored = checkpoint(spread(weighted, "file_id"))
+
+        def changed(epoch: int) -> DataFrame:
+            change = pictures.random_warp(F.struct("file_id", F.lit(epoch)), seed) if augment else None
+            return pictures.with_descriptor(stored, change).withColumnRenamed("descriptor", "features")
+
+        validation = split.side("validation").selectExpr("descriptor AS features", "class_id AS label", "1D AS weight")
+        history = list(Schedule(epochs).run(changed, materialize(validation), dataset.CLASSES))
+        best = max(history, key=lambda epoch: epoch.val_accuracy)
+        model = PipelineModel([TASK.encoder, best.model, training.Score(TASK.kind)])
+        decisions = model.transform(examples.where("subset = 'test'"))
+        tested = decisions.selectExpr("count(1) AS n_test", "avg(int(score = class_id)) AS accuracy").first()
+
+        sizes = split.sizes["train"], split.sizes["validation"]
+        table = literal_table(
+            spark,
+            [(e.epoch, *sizes, *e[1:-1], e is best, tested.accuracy if e is best else None) for e in history],
+            """epoch int, n_train bigint, n_validation bigint, rate double, loss double, accuracy double,
+               val_loss double, val_accuracy double, best boolean, test_accuracy double""",
+        )
+        metadata = {"model": "softmax", "epoch": best.epoch, "validation_accuracy": best.val_accuracy}
+        names = dataset.read_class_names(files)
+        save_model(out, PURPOSE, model, {**metadata, "rows": split.sizes, "class_names": names})
+        out.csv("history", table)
+        out.json("metrics", {**metadata, **tested.asDict()})
+    return table.drop("rate")

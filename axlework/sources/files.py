@@ -159,6 +159,7 @@ _READERS = {
     "product_reviews": read_reviews,
     "sign_files": read_tree,
     "scene_files": read_scene_tree,
+    "street_files": read_tree,
 }
 
 

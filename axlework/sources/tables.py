@@ -24,6 +24,7 @@ SCHEMAS = {
     "product_reviews": "review_id bigint, product_code string, summary string, review_text string, overall double",
     "sign_files": "file_id bigint, path string, content binary",
     "scene_files": "file_id bigint, path string, content string",
+    "street_files": "file_id bigint, path string, content binary",
     "box_candidates": "image_id bigint, idx int, x int, y int, w int, h int, score double",
     "route_points": "route_id bigint, idx int, x double, y double",
     "trip_samples": """

@@ -17,6 +17,7 @@ FIXED_ROWS = {
     "fuel_eda_report": 8,
     "listing_capping_boxplots": 8,
     "listing_cleaning_report": 23,
+    "listing_fit_audit": 14,
     "listing_leakage_check": 7,
     "listing_missing_before_after": 18,
     "listing_outlier_report": 6,
@@ -28,9 +29,11 @@ FIXED_ROWS = {
     "review_cleaning_stats": 1,
 }
 WITHOUT_SQL = {
+    "detection_calibrated_run",
     "detection_outcomes",
     "failure_logistic_coefficients",
     "failure_stratified_split",
+    "fleet_batch_scoring",
     "fleet_request_scoring_stream",
     "fuel_binned_split",
     "listing_holdout_folds",
@@ -41,6 +44,8 @@ WITHOUT_SQL = {
     "sentiment_sample_predictions",
     "sign_image_augmentation",
     "sign_image_tensors",
+    "street_gradient_blocks",
+    "trip_sensor_rays",
 }
 REFUSING = {"machine_validation_report", "fuel_ridge_coefficients", "price_batch_scoring", "sign_model_training"}
 ACCEPTING = (set(specifications()) & set(jobs.__all__) | set(FIXED_ROWS) | WITHOUT_SQL) - REFUSING

@@ -89,3 +89,15 @@ def test_the_service_answers_each_request_once(spark, medium):
     assert list(judged.prediction > 0) == list(judged.model_version == "1.0.0") == list(judged.accepted)
     driven = judged[judged.km_driven > 0]
     assert abs(driven.prediction / fair_price(driven) - 1).median() < 0.2
+
+
+def test_batch_scoring_gives_fair_prices_and_those_of_the_stream(spark, small, tmp_path):
+    model, output = str(tmp_path / "model"), tmp_path / "batch"
+    priced = jobs.fleet_batch_scoring(spark, small, str(output), model, seed=7).toPandas()
+    assert read_ledger(spark, model).first().random_state == 7
+    assert set(zip(priced.model_type, priced.model_version)) == {("forest", "1.0.0")}
+    assert abs(priced.prediction / fair_price(priced) - 1).median() < 0.25
+    streamed = jobs.fleet_request_scoring_stream(spark, small, model=model).toPandas().set_index("request_id")
+    assert dict(zip(priced.request_id, priced.prediction)) == streamed.prediction.dropna().to_dict()
+    quarantine = spark.read.parquet(str(published(output) / "predictions" / "verdict=quarantined"))
+    assert quarantine.where("size(errors) > 0").count() == len(streamed) - len(priced) > 0

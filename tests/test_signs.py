@@ -3,8 +3,9 @@ import pyarrow.parquet as parquet
 import pytest
 
 from axlework import jobs
-from axlework.errors import MissingPathError
+from axlework.errors import DataError, MissingPathError
 from axlework.kernels import pictures
+from axlework.plans.signs import dataset
 from tests.support import by, published, source, specified, tuples, written
 
 
@@ -119,3 +120,31 @@ def test_a_saved_model_classifies_held_out_pictures(spark, medium, tmp_path):
 def test_scoring_says_when_the_model_is_missing(spark, small, tmp_path):
     with pytest.raises(MissingPathError, match="Saved traffic sign model not found"):
         jobs.sign_batch_scoring(spark, small, str(tmp_path))
+
+
+def test_corrupt_class_names_are_an_error(spark):
+    # Made-up files: one cut short, and one that is no object.
+    for content in (b'{"0": "Sto', b"[1, 2]"):
+        with pytest.raises(DataError, match="class_names.json"):
+            dataset.read_class_names(tree(spark, {"class_names.json": content})["sign_files"])
+
+
+def test_augmented_training_saves_its_best_epoch_whose_probabilities_can_be_evaluated(spark, medium, tmp_path):
+    model, scores = str(tmp_path / "model"), tmp_path / "scores"
+    history = jobs.sign_augmented_training(spark, medium, model, epochs=6).toPandas().sort_values("epoch")
+    assert list(history.epoch) == [1, 2, 3, 4, 5, 6] and history.val_loss.is_monotonic_decreasing
+    assert list(history.index[history.best]) == [history.val_accuracy.idxmax()]
+    (test_accuracy,) = history.test_accuracy.dropna()
+    assert test_accuracy > 0.7
+    unlabelled = spark.read.csv(str(published(model) / "pictures_without_class.csv"), header=True)
+    assert "invalid_class" in {row.reason for row in unlabelled.collect()}
+
+    found = jobs.sign_class_probabilities(spark, medium, str(scores), model).toPandas().sort_values("item_id")
+    decided = jobs.sign_batch_scoring(spark, medium, model).toPandas().sort_values("file_id")
+    probabilities = np.stack(found.class_scores)
+    assert probabilities.shape == (len(decided), 43) and probabilities.sum(axis=1) == pytest.approx(1)
+    assert list(probabilities.argmax(axis=1)) == list(decided.class_id)
+    assert probabilities.max(axis=1) == pytest.approx(decided.confidence.to_numpy())
+    assert (probabilities.argmax(axis=1) == found.actual)[found.subset == "test"].mean() == pytest.approx(test_accuracy)
+    report = by(jobs.sign_classification_report(spark, str(published(scores))), "label")
+    assert report["accuracy"].f1 >= test_accuracy
