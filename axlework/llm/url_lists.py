@@ -38,9 +38,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .distinct()
     )
     removed_at = F.when(F.col("action") == "remove", F.col("effective_at"))
-    latest_first = OrderedRows.by_value(changes, _ENTRY, [F.desc("effective_at"), F.desc("action")])
+    latest_first = [F.desc("effective_at"), F.desc("action")]
     return (
-        latest_first.running(valid_to=(F.min, removed_at))
+        OrderedRows.in_ranges(changes, _ENTRY, latest_first, shuffle_width(entries.sparkSession))
+        .running(valid_to=(F.min, removed_at))
         .result()
         .where("action = 'add' and (valid_to is null or effective_at < valid_to)")
         .groupBy(*_ENTRY, "valid_to")
