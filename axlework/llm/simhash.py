@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from axlework.execution import materialize
+from axlework.execution import materialize, shuffle_width
 from axlework.llm.components import connected_components
 from axlework.llm.documents import kept_documents, text_hash, texts_of
 from axlework.llm.skew import salted_join
@@ -70,6 +70,8 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     variants = (
         prints.select("fingerprint")
         .distinct()
+        # Left to itself, Spark would size these tasks by the fingerprints and not by their many variants.
+        .repartition(shuffle_width(prints.sparkSession), F.xxhash64("fingerprint"))
         .select("fingerprint", F.explode(flips).alias("flipped"))
         .select(_differences("fingerprint", "flipped").alias("variant"), "flipped")
     )
