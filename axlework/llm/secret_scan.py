@@ -40,7 +40,7 @@ SHAPES = (
 RANDOM = "random"
 MAX_CHARS_PER_TOKEN = 1.8
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 # Strings that may tokenize badly without being secrets.
 _HARMLESS = re.compile(
@@ -50,7 +50,7 @@ _HARMLESS = re.compile(
     | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})         # UUID
     | 0[0-9A-HJKMNP-TV-Z]{25}                                  # ULID
     | [0-9+/_-]+                                               # numbers, dates and telephone numbers
-    | (?:(?:[A-Z]?[a-z]{1,16}+|[A-Z]{1,16}+)?[0-9]*+(?:[/_-]++|$))++  # words and numbers between separators
+    | (?:(?:[A-Z]?[a-z]{1,19}+|[A-Z]{1,19}+)?[0-9]*+(?:[/_-]++|$))++  # words and numbers between separators
     """,
     re.VERBOSE,
 )
