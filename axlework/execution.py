@@ -135,6 +135,8 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[tuple]:
     """Collect a table of statistics, failing instead of exhausting memory if it is not small."""
+    if rows.isLocal():
+        return list(map(tuple, rows.collect()))
     collected = rows.limit(limit + 1).toArrow()
     if collected.num_rows > limit:
         raise DataError(f"Found more than {limit:,} {what}.")

@@ -20,7 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlework.execution import broadcast_if_small, collect_bounded, literal_table
+from axlework.execution import collect_bounded
+from axlework.operators.lookup import with_mapped
 
 MEDIAN = Fraction(1, 2)
 QUARTILES = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
@@ -109,16 +110,19 @@ def sorted_columns(
     return {name: found.get(place, _Tally().values()) for place, name in enumerate(columns)}
 
 
-def sorted_series(cells: DataFrame, shares: Iterable[Fraction]) -> dict[Hashable, SortedValues]:
-    """The quantiles at ``shares`` of the double ``value`` in each non-null ``series``. NaN counts as missing."""
+def sorted_series(cells: DataFrame, shares: Iterable[Fraction], weight: str = "1") -> dict[Hashable, SortedValues]:
+    """The quantiles at ``shares`` of the double ``value`` in each non-null ``series``. NaN counts as missing.
+
+    ``weight`` is SQL for how many values a cell stands for.
+    """
     shares = list(shares)
-    range_schema = f"series {dict(cells.dtypes)['series']}, low double, high double, size bigint"
-    cells = cells.selectExpr("series", "nanvl(value, NULL) AS value")
+    range_types = dict(cells.dtypes)["series"], "array<struct<low double, high double, size bigint>>"
+    cells = cells.selectExpr("series", "nanvl(value, NULL) AS value", f"{weight} AS weight")
     tallies: dict[Hashable, _Tally] = defaultdict(_Tally)
 
     def count(rows: DataFrame, *bucket: str) -> None:
         counted = rows.groupBy("series", *map(F.expr, bucket)).agg(
-            F.expr("min(value) AS least"), F.expr("max(value) AS most"), F.expr("count(1) AS n")
+            F.expr("min(value) AS least"), F.expr("max(value) AS most"), F.expr("sum(weight) AS n")
         )
         found = defaultdict(list)
         for series, *figures in collect_bounded(counted.select("series", "least", "most", "n"), MAX_BUCKETS, "buckets"):
@@ -127,9 +131,10 @@ def sorted_series(cells: DataFrame, shares: Iterable[Fraction]) -> dict[Hashable
             tallies[series].refine(buckets, shares)
 
     count(cells, "sign(value)", f"floor({_BUCKETS_PER_E_FOLD} * ln(abs(value)))")
-    while unsettled := [(series, *bucket) for series, tally in tallies.items() for bucket in tally.unsettled]:
-        ranges = literal_table(cells.sparkSession, unsettled, range_schema)
-        inside = cells.join(broadcast_if_small(ranges, len(unsettled)), "series").where("value BETWEEN low AND high")
+    while any(tally.unsettled for tally in tallies.values()):
+        ranges = [(series, [bucket._asdict() for bucket in tally.unsettled]) for series, tally in tallies.items()]
+        beside = with_mapped(cells, F.col("series"), "ranges", ranges, *range_types).selectExpr("*", "inline(ranges)")
+        inside = beside.where("value BETWEEN low AND high")
         count(inside, "low", f"floor((value - low) / (high - low) * if(size > {_PARTS}, {_PARTS}, {_FINEST_PARTS}))")
     return {series: tally.values() for series, tally in tallies.items()}
 

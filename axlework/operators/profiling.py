@@ -1,16 +1,16 @@
 """Column profiles, missing-value counts, frequent values and correlations."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from axlework.execution import as_literal, concurrently, literal_table
+from axlework.execution import as_literal, literal_table, materialize
 from axlework.functions.numbers import double_sql
 from axlework.operators.distribution import value_counts
-from axlework.operators.order_statistics import FENCE_TOLERANCE, QUARTILES, SortedValues, sorted_columns
+from axlework.operators.lookup import with_mapped
+from axlework.operators.order_statistics import FENCE_TOLERANCE, QUARTILES, SortedValues, sorted_columns, sorted_series
 from axlework.operators.ordering import OrderedRows
 from axlework.operators.ranking import top_per_group
 
@@ -20,20 +20,33 @@ SUMMARY = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
 QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 14
 
+# For each column, SQL aggregates by the name of their statistic.
+Aggregates = Mapping[str, Mapping[str, str]]
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def per_column(rows: DataFrame, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
+def per_column(rows: DataFrame, aggregates: Aggregates) -> DataFrame:
     """Run ``{column: {statistic: SQL aggregate}}`` in one pass and return one row per ``column_name``."""
+    return _by_column(rows.agg(_records(aggregates).alias("records")), "records", aggregates)
+
+
+def per_column_together(rows: DataFrame, **reports: Aggregates) -> dict[str, DataFrame]:
+    """Several ``per_column`` reports from a single pass, which runs at once."""
+    totals = as_literal(rows.agg(*(_records(aggregates).alias(name) for name, aggregates in reports.items())))
+    return {name: _by_column(totals, name, aggregates) for name, aggregates in reports.items()}
+
+
+def _records(aggregates: Aggregates) -> Column:
+    fields = (", ".join(f"{sql} AS {name}" for name, sql in statistics.items()) for statistics in aggregates.values())
+    return F.array(*(F.expr(f"struct({listed})") for listed in fields))
 
-    def record(statistics: Mapping[str, str]) -> str:
-        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})"
 
-    records = rows.agg(F.expr(f"array({', '.join(map(record, aggregates.values()))}) AS records"))
-    named = F.explode(F.map_from_arrays(F.lit(list(aggregates)), "records")).alias("column_name", "record")
-    return records.select(named).select("column_name", "record.*")
+def _by_column(totals: DataFrame, records: str, aggregates: Aggregates) -> DataFrame:
+    named = F.explode(F.map_from_arrays(F.lit(list(aggregates)), records)).alias("column_name", "record")
+    return totals.select(named).select("column_name", "record.*")
 
 
 def constants(**values: float | None) -> dict[str, str]:
@@ -73,19 +86,12 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, {name: {**_counts(name), **summary(name, values)} for name, values in found.items()})
 
 
-def outlier_report(rows: DataFrame, columns: Mapping[str, SortedValues]) -> DataFrame:
-    """Per column, the interquartile fences and how many values lie beyond them."""
-
-    def statistics(name: str, values: SortedValues) -> dict[str, str]:
-        (q1, _, q3), (lower, upper) = values.quartiles.values(), values.fences()
-        return {
-            "n": f"count(`{name}`)",
-            **constants(q1=q1, q3=q3, iqr=values.iqr, lower_fence=lower, upper_fence=upper),
-            "outlier_count": f"count_if({beyond_fences(name, values)})",
-        }
-
-    report = per_column(rows, {name: statistics(name, values) for name, values in columns.items()})
-    return report.withColumn("outlier_pct", F.expr("100 * outlier_count / greatest(n, 1)"))
+def outlier_statistics(column: str, values: SortedValues) -> dict[str, str]:
+    """Aggregates for a column's interquartile fences and for how many of its values lie beyond them."""
+    (q1, _, q3), (lower, upper) = values.quartiles.values(), values.fences()
+    n, outliers = f"count(`{column}`)", f"count_if({beyond_fences(column, values)})"
+    fences = constants(q1=q1, q3=q3, iqr=values.iqr, lower_fence=lower, upper_fence=upper)
+    return {"n": n, **fences, "outlier_count": outliers, "outlier_pct": f"100 * {outliers} / greatest({n}, 1)"}
 
 
 def column_box_plots(rows: DataFrame, columns: Mapping[str, SortedValues]) -> DataFrame:
@@ -105,39 +111,59 @@ def column_box_plots(rows: DataFrame, columns: Mapping[str, SortedValues]) -> Da
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Per column of a stored table: missing and distinct values, and the most frequent one with its count.
+    """Per column: missing and distinct values, and the most frequent one with its count.
 
-    Numbers also get their zeros, negatives and ``summary``.
+    Numbers also get their zeros, negatives and ``summary``. The table is scanned once, to count each value of
+    each column; everything else follows from those counts.
     """
     numbers = numeric_columns(rows)
-    texts = [name for name in rows.columns if name not in numbers]
-    varieties = [
-        value_counts(rows, columns, as_type)
-        .groupBy("column_name")
-        .agg(F.expr("count(1) AS n_distinct"), F.expr("min(struct(-n, value, n)) AS top"))
-        .selectExpr("column_name", "n_distinct", "string(top.value) AS top_value", "top.n AS top_count")
-        for columns, as_type in ((numbers, "double"), (texts, "string"))
-        if columns
-    ]
-    variety, ordered = concurrently(
-        rows.sparkSession,
-        [lambda: as_literal(reduce(DataFrame.union, varieties)), lambda: sorted_columns(rows, numbers)],
+    cells = (
+        f"'{name}', " + (f"double(`{name}`), string(NULL)" if name in numbers else f"double(NULL), string(`{name}`)")
+        for name in rows.columns
+    )
+    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(cells)}) AS (series, value, text)")
+    counts = materialize(stacked.groupBy("series", "value", "text").agg(F.expr("count(1) AS n")))
+    ordered = sorted_series(counts.where(F.col("series").isin(numbers)), QUARTILES.values(), "n")
+
+    # Moments are taken about the median, which keeps them exact for a constant column and accurate for others.
+    medians = [(name, values.median) for name, values in ordered.items()]
+    given = with_mapped(counts.dropna("all", subset=["value", "text"]), counts.series, "m", medians, "string", "double")
+    measured = given.groupBy("series").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("count(1) AS n_distinct"),
+        F.expr("min(struct(-n, value, text, n)) AS top"),
+        F.expr("sum(n * int(value = 0)) AS zeros"),
+        F.expr("sum(n * int(value < 0)) AS negatives"),
+        F.expr("sum(n * (value - m)) AS offsets"),
+        F.expr("sum(n * (value - m) * (value - m)) AS squares"),
     )
 
-    def statistics(name: str) -> dict[str, str]:
-        is_number, missing = name in numbers, _counts(name)["missing"]
-        return {
-            "kind": "'number'" if is_number else "'text'",
-            "n_rows": "count(1)",
-            "missing": missing,
-            "missing_pct": f"try_divide(100 * ({missing}), count(1))",
-            "zeros": f"count_if(`{name}` = 0)" if is_number else "bigint(NULL)",
-            "negatives": f"count_if(`{name}` < 0)" if is_number else "bigint(NULL)",
-            **(summary(name, ordered[name]) if is_number else constants(**dict.fromkeys(SUMMARY))),
-        }
-
-    described = per_column(rows, {name: statistics(name) for name in rows.columns})
-    return described.join(variety, "column_name", "left").fillna(0, ["n_distinct", "top_count"])
+    def known(name: str) -> tuple:
+        shares = (0, *QUARTILES.values(), 1)
+        quantiles = (ordered[name].quantile(share) if name in ordered else None for share in shares)
+        return name, "number" if name in numbers else "text", *quantiles
+
+    n_rows = next((values.n + values.missing for values in ordered.values()), None) or rows.count()
+    schema = f"series string, kind string, {', '.join(f'{name} double' for name in SUMMARY[2:])}"
+    return (
+        literal_table(rows.sparkSession, map(known, rows.columns), schema)
+        .join(measured, "series", "left")
+        .fillna(0, ["n", "n_distinct"])
+        .selectExpr(
+            "series AS column_name",
+            "kind",
+            f"{n_rows}L AS n_rows",
+            f"{n_rows} - n AS missing",
+            f"try_divide(100 * ({n_rows} - n), {n_rows}) AS missing_pct",
+            *(f"if(kind = 'number', zeroifnull({name}), NULL) AS {name}" for name in ("zeros", "negatives")),
+            "median + offsets / nullif(n, 0) AS mean",
+            "sqrt(try_divide(squares - offsets * offsets / nullif(n, 0), n - 1)) AS std",
+            *SUMMARY[2:],
+            "n_distinct",
+            "coalesce(string(top.value), top.text) AS top_value",
+            "zeroifnull(top.n) AS top_count",
+        )
+    )
 
 
 def approximate_quartiles(column: str) -> dict[str, str]:
@@ -161,10 +187,14 @@ def approximate_profile(rows: DataFrame) -> DataFrame:
     return per_column(rows, {name: statistics(name) for name in rows.columns})
 
 
+def missing_statistics(column: str) -> dict[str, str]:
+    """Aggregates for a column's ``missing`` values and their share ``pct`` of the rows, 0 without rows."""
+    missing = _counts(column)["missing"]
+    return {"missing": missing, "pct": f"100 * ({missing}) / greatest(count(1), 1)"}
+
+
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, its ``missing`` values and their share ``pct`` of the rows, 0 without rows."""
-    counted = per_column(rows, {name: _counts(name) for name in columns})
-    return counted.selectExpr("column_name", "missing", "100 * missing / greatest(n + missing, 1) AS pct")
+    return per_column(rows, {name: missing_statistics(name) for name in columns})
 
 
 def top_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +21,18 @@ from axlework.operators.dedup import duplicate_totals
 from axlework.operators.distribution import melt
 from axlework.operators.order_statistics import SortedValues, sorted_columns
 from axlework.plans.listings.features import (
+    AUDIT_TOTALS,
     CATEGORIES,
     IMPOSSIBLE,
     MEASUREMENTS,
     NUMBERS,
     PARSED_COLUMNS,
     RAW_COLUMNS,
-    audit_totals,
     load_audited_features,
     stored_features,
 )
 from axlework.plans.listings.leakage import write_leakage_check
-from axlework.plans.listings.profiles import SKEWED, outliers, write_profile
+from axlework.plans.listings.profiles import SKEWED, outlier_aggregates, write_profile
 from axlework.sources.output import Output, job_output
 from axlework.sources.tables import Source, load
 
@@ -45,6 +45,8 @@ SKEWED_CLEANER = NumericPreparer(SKEWED, fill=NUMBERS, cap=SKEWED, scaler=None)
 MATRIX_SCALER = NumericPreparer(NUMBERS, cap=NUMBERS, scaler="robust")
 FILLED = [*NUMBERS, *CATEGORIES]
 
+_GAPS = {name: profiling.missing_statistics(name) for name in PARSED_COLUMNS}
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -112,6 +114,28 @@ class Cleaning:
         out.table("matrix", matrix)
         out.json("matrix_columns", {"columns": names})
 
+    def reports(self, raw_gaps: DataFrame, raw_duplicates: int) -> dict[str, DataFrame]:
+        """What cleaning found and did, from one pass over the audited feature rows and one over the cleaned."""
+        cleaned, scaling = _scaling_aggregates(Stage(self.cleaned(), self.capped.columns))
+        of_parsed = {"outliers": outlier_aggregates(self.parsed.columns), "changes": _change_aggregates(self.parsed)}
+        before, after = concurrently(
+            cleaned.sparkSession,
+            [
+                lambda: profiling.per_column_together(self.parsed.rows, gaps=_GAPS, **of_parsed),
+                lambda: profiling.per_column_together(cleaned, gaps=_GAPS, scaling=scaling),
+            ],
+        )
+        return {
+            "outliers": before["outliers"].withColumnRenamed("column_name", "feature"),
+            "missing_values": _side_by_side(raw=raw_gaps, before=before["gaps"], after=after["gaps"]),
+            "scaling_comparison": _scaling_comparison(after["scaling"]),
+            "cleaning_report": _cleaning_report(before["changes"], raw_duplicates),
+        }
+
+    def missing_by_stage(self, raw_gaps: DataFrame) -> DataFrame:
+        before, after = (profiling.per_column(rows, _GAPS) for rows in (self.parsed.rows, self.cleaned()))
+        return _side_by_side(raw=raw_gaps, before=before, after=after)
+
     def _scaled(self) -> DataFrame:
         return self.capped.fit(MATRIX_SCALER).transform(self.cleaned())
 
@@ -124,54 +148,60 @@ def _distinct_in_any_case(names: list[str]) -> list[str]:
     return [name if first[name.lower()] == position else f"{name}#{position}" for position, name in enumerate(names)]
 
 
-def missing_by_stage(raw: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """Beside the ``missing_values`` of the raw listings, those counted in the parsed and in the cleaned ones."""
-    stages = {
-        "raw": raw,
-        "before": profiling.missing_values(cleaning.parsed.rows, PARSED_COLUMNS),
-        "after": profiling.missing_values(cleaning.cleaned(), PARSED_COLUMNS),
-    }
+def _side_by_side(**stages: DataFrame) -> DataFrame:
+    """The ``missing_values`` of several stages, with one row per column; a column that a stage lacks counts 0."""
     stacked = reduce(DataFrame.union, (rows.withColumn("stage", F.lit(name)) for name, rows in stages.items()))
     measures = product(("missing", "pct"), stages)
     columns = (F.expr(f"sum(if(stage = '{stage}', {measure}, 0)) AS {measure}_{stage}") for measure, stage in measures)
     return stacked.coalesce(1).groupBy("column_name").agg(*columns)
 
 
-def scaling_comparison(cleaned: Stage) -> DataFrame:
-    """Both scalers are linear, so their effect follows from the statistics of the column they scale."""
+def _scaling_aggregates(cleaned: Stage) -> tuple[DataFrame, profiling.Aggregates]:
+    """Rows and aggregates that describe each skewed column as it is, and as a scaler would fill and cap it."""
+    preparer = NumericPreparer(SKEWED, cap=SKEWED, scaler=None)
+    model, recapped = cleaned.fit(preparer), preparer.unscaled(cleaned.columns)
 
-    def describe(stage: Stage) -> DataFrame:
-        aggregates = {
-            name: {"n": f"count({name})", **profiling.summary(name, stage.columns[name])} for name in SKEWED
-        }
-        return profiling.per_column(stage.rows, aggregates)
+    def described(column: str, values: SortedValues) -> str:
+        statistics = {"n": f"count({column})", **profiling.summary(column, values)}
+        return f"struct({', '.join(f'{sql} AS {name}' for name, sql in statistics.items())})"
+
+    return cleaned.rows.withColumns({f"recapped_{name}": F.expr(model.sql(name)) for name in SKEWED}), {
+        name: {"raw": described(name, cleaned.columns[name]), "capped": described(f"recapped_{name}", recapped[name])}
+        for name in SKEWED
+    }
 
-    to_be_scaled = cleaned.after(NumericPreparer(SKEWED, cap=SKEWED, scaler=None))
-    scalers = "stack(2, 'standard', mean, coalesce(std * sqrt((n - 1) / greatest(n, 1)), 0), 'robust', median, q3 - q1)"
-    raw = describe(cleaned).selectExpr("*", "'raw' AS variant", "0D AS center", "1D AS spread")
+
+def _scaling_comparison(described: DataFrame) -> DataFrame:
+    """Both scalers are linear, so their effect follows from the statistics of the column they scale."""
+    variants = """stack(3,
+        'raw', raw, 0D, 1D,
+        'standard', capped, capped.mean, coalesce(capped.std * sqrt((capped.n - 1) / greatest(capped.n, 1)), 0),
+        'robust', capped, capped.median, capped.q3 - capped.q1) AS (variant, given, center, spread)"""
     centred = {"mean": "mean - center", "std": "std", "median": "median - center", "iqr": "q3 - q1"}
-    return raw.union(describe(to_be_scaled).selectExpr("*", scalers)).selectExpr(
-        "column_name AS feature",
-        "variant",
-        *(f"round(({sql}) / if(spread = 0, 1, spread), {REPORT_DECIMALS}) AS {name}" for name, sql in centred.items()),
-    )
+    scaled = (f"round(({sql}) / if(spread = 0, 1, spread), {REPORT_DECIMALS}) {name}" for name, sql in centred.items())
+    stacked = described.selectExpr("column_name AS feature", variants).select("*", "given.*")
+    return stacked.selectExpr("feature", "variant", *scaled)
 
 
-def cleaning_report(parsed: Stage, raw_duplicates: int) -> DataFrame:
-    """The counts of everything that cleaning changes, from one pass over audited feature rows."""
+def _change_aggregates(parsed: Stage) -> profiling.Aggregates:
+    """The counts of everything that cleaning changes in audited feature rows."""
     filled = {f"filled_{name}": f"if(count({name}) > 0, count_if({name} IS NULL), 0)" for name in FILLED}
     capped = {}
     for name in SKEWED:
         values = parsed.columns[name].filled() if name in FILLED else parsed.columns[name]
         capped[f"capped_{name}"] = f"count_if({profiling.beyond_fences(name, values)})"
-    totals = audit_totals(parsed.rows, **filled, **capped) | {"raw_duplicates": raw_duplicates}
+    return {"*": AUDIT_TOTALS | filled | capped}
+
+
+def _cleaning_report(changes: DataFrame, raw_duplicates: int) -> DataFrame:
+    totals = changes.first().asDict() | {"raw_duplicates": raw_duplicates}
     of_rows = ("rows_loaded", "raw_duplicates", "duplicates_removed", "rows_final")
     of_values = {"impossible": IMPOSSIBLE, "filled": FILLED, "capped": SKEWED}
     records = [
         *((measure, "*", totals[measure]) for measure in of_rows),
         *((measure, name, totals[f"{measure}_{name}"]) for measure, names in of_values.items() for name in names),
     ]
-    return literal_table(parsed.rows.sparkSession, records, "measure string, column_name string, n bigint")
+    return literal_table(changes.sparkSession, records, "measure string, column_name string, n bigint")
 
 
 def _skewed_columns(spark: SparkSession, source: Source) -> Stage:
@@ -193,16 +223,19 @@ def listing_cleaning_run(
         )
         cleaning = Cleaning.learn(features)
         raw_gaps = profile.selectExpr("column_name", "missing", "zeroifnull(missing_pct) AS pct")
+
+        def write_reports() -> None:
+            reports = cleaning.reports(raw_gaps, raw.duplicate_rows)
+            out.json("cleaning_report", {"counts": reports.pop("cleaning_report")})
+            concurrently(spark, [partial(out.csv, name, report) for name, report in reports.items()])
+
         cleaned, *_ = concurrently(
             spark,
             [
                 lambda: out.table("cleaned", cleaning.cleaned()),
                 lambda: cleaning.write_matrix(out, sparse),
                 lambda: write_leakage_check(features, cleaning.parsed.columns, out),
-                lambda: out.csv("outliers", outliers(features, cleaning.parsed.columns)),
-                lambda: out.csv("missing_values", missing_by_stage(raw_gaps, cleaning)),
-                lambda: out.csv("scaling_comparison", scaling_comparison(cleaning.capped)),
-                lambda: out.json("cleaning_report", {"counts": cleaning_report(cleaning.parsed, raw.duplicate_rows)}),
+                write_reports,
             ],
         )
     return cleaned
@@ -218,7 +251,7 @@ def listing_cleaning_report(spark: SparkSession, source: Source, output: str | N
     parsed, totals = concurrently(
         spark, [lambda: Stage.of(materialize(load_audited_features(spark, source)), SKEWED), raw_totals.first]
     )
-    report = cleaning_report(parsed, totals.duplicate_rows)
+    report = _cleaning_report(profiling.per_column(parsed.rows, _change_aggregates(parsed)), totals.duplicate_rows)
     with job_output(spark, output) as out:
         out.json("cleaning_report", {"counts": report})
     return report
@@ -246,7 +279,7 @@ def listing_missing_before_after(spark: SparkSession, source: Source) -> DataFra
     there.
     """
     cleaning = Cleaning.learn(stored_features(spark, source, ["listing_id", *PARSED_COLUMNS]))
-    return missing_by_stage(profiling.missing_values(load(spark, source, "car_listings"), RAW_COLUMNS), cleaning)
+    return cleaning.missing_by_stage(profiling.missing_values(load(spark, source, "car_listings"), RAW_COLUMNS))
 
 
 def listing_scaling_comparison(spark: SparkSession, source: Source) -> DataFrame:
@@ -255,7 +288,8 @@ def listing_scaling_comparison(spark: SparkSession, source: Source) -> DataFrame
     Gives the mean, deviation, median and interquartile range of each column as cleaned ('raw') and after each
     scaler, rounded for reading.
     """
-    return scaling_comparison(_skewed_columns(spark, source).after(SKEWED_CLEANER))
+    cleaned = _skewed_columns(spark, source).after(SKEWED_CLEANER)
+    return _scaling_comparison(profiling.per_column(*_scaling_aggregates(cleaned)))
 
 
 def listing_density_curves(spark: SparkSession, source: Source) -> DataFrame:

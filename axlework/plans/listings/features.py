@@ -38,6 +38,14 @@ FEATURE_COLUMNS = ["listing_id", *PARSED_COLUMNS, "vehicle_age", "km_per_year"]
 IMPOSSIBLE = {"km_driven": "km_driven < 100", "mileage_kmpl": "mileage_kmpl = 0", "max_power_bhp": "max_power_bhp = 0"}
 _IMPOSSIBLE_FLAGS = {f"impossible_{name}": f"({test}) IS TRUE" for name, test in IMPOSSIBLE.items()}
 
+# Aggregates over audited feature rows, for what became of the raw rows and values.
+AUDIT_TOTALS = {
+    "rows_loaded": "coalesce(sum(copies), 0)",
+    "duplicates_removed": "coalesce(sum(copies - 1), 0)",
+    "rows_final": "count(1)",
+    **{flag: f"count_if({flag})" for flag in _IMPOSSIBLE_FLAGS},
+}
+
 
 def vehicle_age() -> Column:
     return F.try_subtract(F.lit(VALUATION_YEAR), "year")
@@ -82,18 +90,6 @@ def stored_features(spark: SparkSession, source: Source, columns: Sequence[str])
     return materialize(load_features(spark, source).selectExpr(*columns))
 
 
-def audit_totals(audited: DataFrame, **further: str) -> dict[str, int]:
-    """What became of the raw rows and values, and any ``further`` SQL aggregates, from one pass."""
-    aggregates = {
-        "rows_loaded": "coalesce(sum(copies), 0)",
-        "duplicates_removed": "coalesce(sum(copies - 1), 0)",
-        "rows_final": "count(1)",
-        **{flag: f"count_if({flag})" for flag in _IMPOSSIBLE_FLAGS},
-        **further,
-    }
-    return figures(audited, **{name: F.expr(sql) for name, sql in aggregates.items()})
-
-
 def listing_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Parse units, drop re-posts, blank impossible values, add age and usage, and write the feature table.
 
@@ -102,7 +98,7 @@ def listing_features(spark: SparkSession, source: Source, output: str | None = N
     """
     with job_output(spark, output) as out:
         audited = out.table("features", load_audited_features(spark, source))
-        out.json("feature_report", audit_totals(audited))
+        out.json("feature_report", figures(audited, **{name: F.expr(sql) for name, sql in AUDIT_TOTALS.items()}))
     return audited.select(*FEATURE_COLUMNS)
 
 

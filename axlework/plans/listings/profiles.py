@@ -40,9 +40,8 @@ def write_profile(listings: DataFrame, out: Output) -> tuple[DataFrame, Row]:
     return profile, totals
 
 
-def outliers(features: DataFrame, columns: Mapping[str, SortedValues]) -> DataFrame:
-    report = profiling.outlier_report(features, {name: columns[name] for name in WATCHED})
-    return report.withColumnRenamed("column_name", "feature")
+def outlier_aggregates(columns: Mapping[str, SortedValues]) -> profiling.Aggregates:
+    return {name: profiling.outlier_statistics(name, columns[name]) for name in WATCHED}
 
 
 def listing_profile(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -79,7 +78,8 @@ def listing_outlier_report(spark: SparkSession, source: Source) -> DataFrame:
     cleaning caps.
     """
     features = stored_features(spark, source, WATCHED)
-    return outliers(features, sorted_columns(features, WATCHED))
+    report = profiling.per_column(features, outlier_aggregates(sorted_columns(features, WATCHED)))
+    return report.withColumnRenamed("column_name", "feature")
 
 
 def listing_winsorize_approx(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -107,7 +107,7 @@ def test_a_filler_that_does_nothing_shows_in_the_missing_report(spark, small):
     features = stored_features(spark, small, ["listing_id", *PARSED_COLUMNS])
     sound = cleaning.Cleaning.learn(features)
     raw = profiling.missing_values(features, ["seats"])
-    broken = cleaning.missing_by_stage(raw, replace(sound, capped=sound.parsed))
+    broken = replace(sound, capped=sound.parsed).missing_by_stage(raw)
     seats = by(broken, "column_name")["seats"]
     assert seats.missing_after == seats.missing_before > 0
 
