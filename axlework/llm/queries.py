@@ -90,10 +90,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of the documents, with a checksum in place of its token ids."""
-    pieces = token_pieces(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checksummed = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(checksummed, SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of ``plan_sequences`` themselves, one row each, with their token ids."""
+    return packing.assemble(packing.pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

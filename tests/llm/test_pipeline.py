@@ -1,9 +1,10 @@
 """The insult here is made up for the tests."""
 
+import zlib
 from collections import Counter
 
 import corpus_pipeline
-from axlework.execution import literal_table, materialize
+from axlework.execution import concurrently, literal_table, materialize
 from tests.llm.support import LONG_TEXT, documents, prose
 from tests.support import tuples
 
@@ -36,3 +37,14 @@ def test_no_documents_give_no_sequences(spark, small, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{small}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_written_sequences_hold_the_pieces_that_a_run_lists(spark, small, tmp_path):
+    output = str(tmp_path / "sequences")
+    both = [lambda: corpus_pipeline.run(spark, small), lambda: corpus_pipeline.write_sequences(spark, small, output)]
+    listed, _ = concurrently(spark, both)
+    ids = dict(tuples(spark.read.parquet(output).select("sequence_id", "ids")))
+    pieces = listed.collect()
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
