@@ -3,17 +3,23 @@
 Every stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but
 the last return documents with their columns unchanged. A null text counts as empty throughout, a repeated row is
 dropped as the copy that it is, ties go to the smaller id, and no documents give no sequences.
+
+``python corpus_pipeline.py TABLES OUTPUT`` writes the sequences with their token ids, ready for training.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from axlework.execution import materialize, spread
+from axlework.execution import materialize, scratch_scope, spread
 from axlework.llm.documents import read_table
 from axlework.llm.exact_dedup import drop_exact_duplicates
 from axlework.llm.mixing import mixed_documents
-from axlework.llm.queries import plan_mix, plan_sequences, toxicity_model
+from axlework.llm.queries import plan_mix, plan_sequences, toxicity_model, training_sequences
 from axlework.llm.simhash import drop_near_duplicates
 from axlework.llm.toxicity import drop_toxic
+from axlework.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +56,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each one's result as Parquet for the next."""
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents``, storing each one's result as Parquet for the next."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the sequences whose pieces ``run`` lists, with their token ids, as a new Parquet table."""
+    with scratch_scope(spark):
+        training_sequences(_through(STAGES[:-1], spark, sf_dir)).write.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the sequences")
+    arguments = parser.parse_args()
+    write_sequences(build_session("corpus_pipeline"), arguments.tables, arguments.output)
