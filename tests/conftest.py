@@ -1,9 +1,14 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 
 from axlework import limits
+from axlework.plans.fuel import training as fuel
+from axlework.plans.machines import training as failures
+from axlework.plans.price import importance
+from axlework.plans.price import training as price
 from axlework.session import build_session
 
 # So low that a few hundred rows already take the plans meant for oversized groups.
@@ -61,6 +66,17 @@ def both_plans(request):
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture(params=["few_trees", pytest.param("all_trees", marks=pytest.mark.slow)])
+def ensembles(request, monkeypatch):
+    """Run a training job as it is, which takes minutes, and also with small ensembles in place of its own."""
+    if request.param == "few_trees":
+        monkeypatch.setattr(importance, "FOREST", replace(importance.FOREST, trees=20))
+        for candidates in (fuel.CANDIDATES, failures.CANDIDATES, price.CANDIDATES):
+            monkeypatch.setitem(candidates, "forest", replace(candidates["forest"], trees=20))
+            if "boosted" in candidates:
+                monkeypatch.setitem(candidates, "boosted", replace(candidates["boosted"], trees=30, rate=0.4))
+
+
 @pytest.fixture(scope="session")
 def case_outcomes():
     return {}
