@@ -22,7 +22,7 @@ def run_log(spark, *entries):
     """Entries of run, kind, name, step and value, logged at one time in this order."""
     logged = [
         (n, "e", datetime(2024, 3, 1), *entry[:4], *((None, entry[4]) if entry[1] == "metric" else (entry[4], None)))
-        for entry_id, entry in enumerate(entries)
+        for n, entry in enumerate(entries)
     ]
     columns = "entry_id experiment logged_at run_id kind name step text_value num_value"
     return source(spark, run_logs=records(columns, *logged))
