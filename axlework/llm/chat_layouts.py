@@ -12,7 +12,13 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlework.execution import oversized_groups
 from axlework.llm.documents import text_or_empty
+from axlework.operators.dedup import distinct_with_copies
+from axlework.operators.ordering import OrderedRows
+
+SEGMENT_TURNS = 256
+WHOLE = 0
 
 
 @dataclass(frozen=True)
@@ -144,15 +150,37 @@ def layout_census(canonical: DataFrame) -> DataFrame:
     return canonical.groupBy("fingerprint", "layout").agg(F.count("*").alias("records"), example)
 
 
-def turns_from_rows(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns`` from a table with a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
+def turns_from_rows(rows: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """``conv_id``, ``segment`` and ``turns`` from a row per turn: ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and
-    repeated rows stay. A conversation becomes one value, as its formatted text must, so it has to fit a task.
+    A conversation of up to ``segment_turns`` turns is one row, whose segment is ``WHOLE``. A longer one is cut
+    into consecutive segments numbered from 1, so no task gathers it; their formatted texts join to its own.
+    A null role or text is empty, and null is an id like any other. Turns without a number come last, ties are
+    ordered by role and text, and repeated rows stay. Other columns are ignored, and no rows give none.
     """
     turn = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", turn.alias("said"))))
-    return rows.groupBy("conv_id").agg(in_order.said.alias("turns"))
+    spoken = rows.select(F.struct("conv_id").alias("chat"), "turn", turn.alias("said"))
+    placed = spoken.withColumns({"copies": F.lit(1), "segment": F.lit(WHOLE).cast("long")})
+    long_chats = oversized_groups(spoken, ["chat"], segment_turns)
+    if long_chats is not None:
+        cut = _in_segments(spoken.join(long_chats, "chat", "left_semi"), segment_turns)
+        placed = placed.join(long_chats, "chat", "left_anti").unionByName(cut)
+    repeated = F.array_repeat("said", F.col("copies").cast("int")).alias("repeated")
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", repeated)))
+    return placed.groupBy("chat.conv_id", "segment").agg(F.flatten(in_order.repeated).alias("turns"))
+
+
+def _in_segments(spoken: DataFrame, size: int) -> DataFrame:
+    """Each distinct turn with every ``segment`` that it reaches into, and its ``copies`` there."""
+    ordered = OrderedRows.by_value(distinct_with_copies(spoken), ["chat"], [F.asc_nulls_last("turn"), F.col("said")])
+    inside = F.expr(f"least(upto, segment * {size}) - greatest(upto - copies, (segment - 1) * {size})")
+    return (
+        ordered.running(upto=(F.sum, F.col("copies")))
+        .result()
+        .selectExpr("*", f"explode(sequence((upto - copies) div {size} + 1, (upto - 1) div {size} + 1)) as segment")
+        .withColumn("copies", inside)
+        .drop("upto")
+    )
 
 
 def field_paths(record: Column, depth: int) -> Column:

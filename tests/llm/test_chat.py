@@ -6,7 +6,7 @@ import random
 import pytest
 
 from axlework.execution import literal_table
-from axlework.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns, layout_census, turns_from_rows
+from axlework.llm.chat_layouts import LAYOUTS, WHOLE, Layout, Turn, canonical_turns, layout_census, turns_from_rows
 from axlework.llm.chat_templates import Template, format_chats
 from tests.llm.support import ODD_TEXTS, plan_of
 from tests.support import by, tuples
@@ -99,6 +99,26 @@ def test_rows_become_turns_in_order_whatever_is_null_or_repeated(spark):
     assert found == {1: [("", "y"), ("", "y"), ("a", ""), ("b", "x"), ("user", "last")], None: [("user", "z")]}
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_long_conversation_is_cut_into_full_segments_that_join_to_the_whole(spark, both_plans, hot_id):
+    draw, schema = random.Random(1), "conv_id long, turn long, role string, text string, segment string"
+    said = [(draw.choice([None, *range(30)]), draw.choice(["user", "assistant"]), f"</s>{n % 9}") for n in range(150)]
+    said += [(4, "user", "again")] * 45
+    rows = literal_table(spark, [*((hot_id, *turn, "mine") for turn in said), (1, 0, "user", "Q", "mine")], schema)
+    in_order = [turn[1:] for turn in sorted(said, key=lambda turn: (turn[0] is None, turn[0] or 0, *turn[1:]))]
+
+    def rendered(segment_turns):
+        chats = turns_from_rows(rows, segment_turns).withColumn("text", Template().render("turns").text)
+        return sorted(chats.collect(), key=lambda row: (row.conv_id != 1, row.segment))
+
+    (short, *segments), (_, whole) = rendered(20), rendered(len(said))
+    assert (short.segment, whole.segment, pairs(short.turns)) == (WHOLE, WHOLE, [("user", "Q")])
+    expected = [(hot_id, n + 1, in_order[20 * n : 20 * (n + 1)]) for n in range(10)]
+    assert [(row.conv_id, row.segment, pairs(row.turns)) for row in segments] == expected
+    assert "".join(row.text for row in segments) == whole.text
+    assert tuples(turns_from_rows(rows.limit(0))) == []
+
+
 def test_formatting_needs_neither_python_nor_a_shuffle(spark):
     formatted = format_chats(spark.range(5).selectExpr("id as conv_id", "string(id) as record"))
     assert not any(word in plan_of(formatted) for word in ("Python", "Arrow", "Pandas", "Exchange"))
