@@ -44,10 +44,7 @@ def _member(name: str) -> Column:
 
 
 def judge(requests: DataFrame) -> DataFrame:
-    """Each distinct price request with ``accepted``, all its ``errors`` and, if accepted, its typed values.
-
-    Also works on streams.
-    """
+    """Each distinct price request with ``accepted``, all its ``errors`` and, if accepted, its typed values."""
     errors = f"if(body IS NULL, array('{MALFORMED}'), array_compact(array({', '.join(map(_fault, FIELDS))})))"
     return (
         with_body(distinct_requests(requests, "fleet_price"), list(FIELDS))

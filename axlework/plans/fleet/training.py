@@ -78,7 +78,7 @@ def exported_model(spark: SparkSession, location: str, seed: int = SEED) -> Save
 
 
 def answer(sent: DataFrame, model: SavedModel) -> DataFrame:
-    """The judged requests; accepted ones get a ``prediction`` and lose their payload. Also works on streams."""
+    """The judged requests; accepted ones get a ``prediction`` and lose their payload."""
     accepted = F.col("accepted")
     return model.pipeline.transform(requests.judge(sent)).withColumns(
         {

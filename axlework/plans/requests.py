@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from axlework.functions.json import strict_object
 from axlework.functions.planning import once
-from axlework.operators.dedup import once_each
 
 
 def distinct_requests(requests: DataFrame, kind: str) -> DataFrame:
-    """The requests of one kind, each once however often it was retried. Also works on streams."""
-    chosen = requests.where(F.col("kind") == kind).select("request_id", "received_at", "payload")
-    return once_each(chosen, "request_id")
+    """The requests of one kind, each once however often it was retried."""
+    return requests.where(F.col("kind") == kind).select("request_id", "received_at", "payload").distinct()
 
 
 def with_body(requests: DataFrame, members: list[str]) -> DataFrame:

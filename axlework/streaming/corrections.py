@@ -5,14 +5,11 @@ jobs need all earlier rows of the affected image or trip. Those live in a histor
 state store, where one busy key would have to fit one task. Each batch recomputes only the keys it touches.
 """
 
-from functools import partial, reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from axlework.execution import broadcast_if_small, concurrently, materialize
+from axlework.execution import concurrently, materialize
 from axlework.functions.decisions import precision_recall_f1
 from axlework.operators import detection, trips
 from axlework.operators.ordering import group_size_bound
@@ -22,7 +19,7 @@ from axlework.plans.pedestrians.evaluation import IMAGE, MIN_SCORE, Evaluation,
 from axlework.plans.pedestrians.scenes import evaluated_images
 from axlework.sources.tables import Source, load
 from axlework.streaming.runner import StreamJob
-from axlework.streaming.table import BatchTable, latest_by
+from axlework.streaming.table import BatchTable, latest_by, touched_by
 
 _TALLIES = ", ".join(f"{name} bigint" for name in detection.TALLIES)
 _PER_IMAGE = f"image_id bigint, {_TALLIES}, mean_iou double"
@@ -33,23 +30,6 @@ _POSITIONS = """trip_id bigint, route_id bigint, step int, arc_pos double, on_tr
 _TRIPS = """trip_id bigint, route_id bigint, n_samples bigint, n_off_track bigint,
     last_step int, progress double, laps double"""
 
-_KEY_RANGES = 32
-
-
-def _touched_by(arrived: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
-    """The rows of each table whose ``key`` occurs in ``arrived``, stored.
-
-    Scans are given a few tight ranges around those keys, so that a stray late row costs one more file and not
-    all that lie between it and the present.
-    """
-    keys = materialize(arrived.select(key).distinct())
-    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
-    stretch = F.width_bucket(key, F.lit(lowest), F.lit(highest), _KEY_RANGES)
-    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
-    in_ranges = reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges), F.lit(False))
-    subsets = [table.where(in_ranges).join(broadcast_if_small(keys, count), key, "left_semi") for table in tables]
-    return concurrently(arrived.sparkSession, [partial(materialize, subset) for subset in subsets])
-
 
 def detection_totals_stream(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep per-image results current as detector windows arrive, and publish the totals after each batch."""
@@ -76,7 +56,7 @@ def detection_totals_stream(spark: SparkSession, source: Source, output: str | N
 
     def process(batch: DataFrame, batch_id: int) -> None:
         history.commit(batch, batch_id)
-        windows, changed = _touched_by(history.changes_of(batch_id), "image_id", history.read(), images)
+        windows, changed = touched_by(history.changes_of(batch_id), "image_id", history.read(), images)
         per_image.commit(Evaluation.of(changed, materialize(detect(windows))).per_image(), batch_id)
         published.commit(totals().selectExpr(f"{batch_id}L AS batch_id", "*"), batch_id)
 
@@ -96,7 +76,7 @@ def trip_progress_stream(spark: SparkSession, source: Source, output: str | None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         history.commit(trips.project(batch, index, HALF_WIDTH_M), batch_id)
-        (positions,) = _touched_by(history.changes_of(batch_id), "trip_id", history.read())
+        (positions,) = touched_by(history.changes_of(batch_id), "trip_id", history.read())
         progress = trips.progress(positions.distinct(), group_size_bound(positions, trips.TRIP, "step"), MAX_TRAVEL_M)
         changed = progress.rows.groupBy(*trips.TRIP).agg(
             F.expr("count(1) AS n_samples"),

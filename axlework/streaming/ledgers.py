@@ -1,7 +1,7 @@
 """Tables into which arriving rows are merged.
 
-There are no watermarks: any row may come any time later and still counts. Listings and log entries are
-reduced batch by batch and merged in the stored table, so those two jobs hold no streaming state at all.
+There are no watermarks: any row may come any time later and still counts. Rows are reduced batch by batch and
+merged in the stored table, so these jobs hold no streaming state at all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,10 @@ from axlework.plans.listings import features
 from axlework.plans.tracking.runs import current_entries
 from axlework.sources.tables import Source
 from axlework.streaming.runner import StreamJob
-from axlework.streaming.table import BatchTable, latest_by
+from axlework.streaming.table import BatchTable
+
+# The verdict that every request gets, so that its count is the day's total.
+_RECEIVED = "received"
 
 
 def run_ledger_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -48,18 +51,31 @@ def listing_incremental_load(spark: SparkSession, source: Source, output: str |
     )
 
 
+def _verdicts(sent: DataFrame) -> DataFrame:
+    verdicts = f"array_append(if(accepted, array('accepted'), errors), '{_RECEIVED}') AS verdicts"
+    return requests.judge(sent).selectExpr("request_id", "date(received_at) AS day", verdicts)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "verdict").agg(F.sum("n").alias("n"))
+
+
+def _daily_counts(judged: DataFrame) -> DataFrame:
+    return _summed(judged.selectExpr("day", "explode(verdicts) AS verdict", "1L AS n"))
+
+
 def request_rejects_stream(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep daily counts and shares of accepted price requests and of each reason for rejection."""
     job = StreamJob.at(spark, output)
-    by_reason = ", ".join(f"'{reason}', count_if(array_contains(errors, '{reason}'))" for reason in requests.REASONS)
-    verdicts = (
-        requests.judge(job.arrivals(source, "scoring_requests"))
-        .groupBy(F.to_date("received_at").alias("day"))
-        .agg(F.expr("count(1) AS requests"), F.expr(f"map('accepted', count_if(accepted), {by_reason}) AS verdicts"))
-        .selectExpr("*", "explode(verdicts) AS (verdict, n)")
-        .where("n > 0")
-        .selectExpr("day", "verdict", "n", "n / requests AS share")
-    )
-    table = BatchTable(spark, job.path("verdicts"), verdicts.schema, latest_by(["day", "verdict"]))
-    job.for_each_batch(verdicts, table.commit, mode="update")
-    return table.read()
+    arrivals = job.arrivals(source, "scoring_requests")
+    verdicts = _verdicts(arrivals)
+    judged = BatchTable(spark, job.path("requests"), verdicts.schema, cluster_by="request_id")
+    counts = BatchTable(spark, job.path("verdicts"), _daily_counts(verdicts).schema, _summed)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        judged.commit_new(_verdicts(batch), batch_id)
+        counts.commit(_daily_counts(judged.changes_of(batch_id)), batch_id)
+
+    job.for_each_batch(arrivals, process)
+    shares = counts.read().selectExpr("*", "n / max(n) OVER (PARTITION BY day) AS share")
+    return shares.where(F.col("verdict") != _RECEIVED)

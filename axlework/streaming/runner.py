@@ -8,9 +8,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from axlework.execution import scratch_path
+from axlework.execution import scratch_path, scratch_scope
 from axlework.sources import filesystem
 from axlework.sources.tables import SCHEMAS, Source, load, table_path
 
@@ -52,19 +51,18 @@ class StreamJob:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.options(maxFilesPerTrigger=per_batch, recursiveFileLookup=True).parquet(folder)
 
-    def catch_up(self, writer: DataStreamWriter) -> None:
-        """Run ``writer`` over everything that has arrived since the last call."""
-        resumable = writer.option("checkpointLocation", self.path("checkpoint"))
-        resumable.trigger(availableNow=True).start().awaitTermination()
+    def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None]) -> None:
+        """Hand ``process`` all that has arrived since the last call; it must be safe to repeat with a batch id.
 
-    def for_each_batch(self, rows: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-        """Hand each batch to ``process``, which must be safe to repeat with the same batch id."""
-        self.catch_up(rows.writeStream.outputMode(mode).foreachBatch(process))
+        The scratch tables of a batch are released when it ends.
+        """
+
+        def scoped(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                process(batch, batch_id)
 
-    def append(self, rows: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Append to a Parquet table exactly once, and return the whole table."""
-        self.catch_up(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name)))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        writer = rows.writeStream.foreachBatch(scoped).option("checkpointLocation", self.path("checkpoint"))
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     def _deal_into_files(self, rows: DataFrame) -> str:
         finished = filesystem.matching(self.spark, self.path("replay-*/_SUCCESS"))

@@ -1,35 +1,50 @@
-"""Scoring rows as they arrive, each exactly once however late or often it is sent."""
+"""Scoring rows as they arrive, each exactly once however late or often it is sent.
+
+Copies within a batch are merged before its shuffle. Later ones are recognised by the table of results itself, so
+there is no streaming state that would grow with the ids.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from axlework.ml.store import has_model, load_model
-from axlework.operators.dedup import once_each
 from axlework.plans.fleet import training as fleet
 from axlework.plans.machines import training as failures
 from axlework.plans.machines.features import DERIVED, INPUTS, stored_log
 from axlework.sources.tables import Source
 from axlework.streaming.runner import StreamJob
+from axlework.streaming.table import BatchTable
 
 ANSWERED = 200
 REJECTED = 422
 
+_QUARANTINE = "request_id bigint, payload string, errors array<string>"
+
 
 def fleet_request_scoring_stream(
     spark: SparkSession, source: Source, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Answer each price request with the exported model, training a small one first if there is none.
 
-    Answers and rejections are two partitions of one table, so that one commit covers both. The partition
-    of rejections is the quarantine: it keeps their payloads and reasons.
+    Every request gets an answer. Rejected ones also go to a quarantine table, with their payloads and reasons.
     """
     job = StreamJob.at(spark, output)
     saved = fleet.exported_model(spark, model or job.path("model"))
-    status = f"if(accepted, {ANSWERED}, {REJECTED}) AS status"
-    answers = fleet.answer(job.arrivals(source, "scoring_requests"), saved).selectExpr(
-        "request_id", status, "prediction", "model_version", "payload", "errors"
-    )
-    table = job.append(answers, "answers", partition_by=("status",))
-    return table.select("request_id", "status", "prediction", "model_version")
+    arrivals = job.arrivals(source, "scoring_requests")
+
+    def answered(sent: DataFrame) -> DataFrame:
+        rows = fleet.answer(sent, saved).selectExpr("*", f"if(accepted, {ANSWERED}, {REJECTED}) AS status")
+        return rows.select("request_id", "status", "prediction", "model_version", "payload", "errors")
+
+    answers = BatchTable(spark, job.path("answers"), answered(arrivals).schema, cluster_by="request_id")
+    quarantine = BatchTable(spark, job.path("quarantine"), StructType.fromDDL(_QUARANTINE))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        answers.commit_new(answered(batch), batch_id)
+        quarantine.commit(answers.changes_of(batch_id).where(f"status = {REJECTED}"), batch_id)
+
+    job.for_each_batch(arrivals, process)
+    return answers.read().drop("payload", "errors")
 
 
 def failure_stream_scoring(
@@ -42,6 +57,12 @@ def failure_stream_scoring(
         if not has_model(spark, model):
             failures.train_default_model(stored_log(spark, source), model)
     saved = load_model(spark, model, failures.PURPOSE)
-    readings = once_each(job.arrivals(source, "machine_readings").select(*INPUTS), "udi")
-    scored = failures.score_readings(readings, saved)
-    return job.append(scored.select("udi", *DERIVED, "failure_probability", "predicted_failure"), "scores")
+    arrivals = job.arrivals(source, "machine_readings").select(*INPUTS)
+
+    def scored(readings: DataFrame) -> DataFrame:
+        rows = failures.score_readings(readings.distinct(), saved)
+        return rows.select("udi", *DERIVED, "failure_probability", "predicted_failure")
+
+    scores = BatchTable(spark, job.path("scores"), scored(arrivals).schema, cluster_by="udi")
+    job.for_each_batch(arrivals, lambda batch, batch_id: scores.commit_new(scored(batch), batch_id))
+    return scores.read()

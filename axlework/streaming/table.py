@@ -4,16 +4,19 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from axlework.execution import literal_table
+from axlework.execution import broadcast_if_small, concurrently, literal_table, materialize
 from axlework.operators.ranking import top_per_group
 from axlework.sources import filesystem
 
+_KEY_RANGES = 32
 _COMMITTED = "_COMMITTED"
 _FOLDER = re.compile(rf"(.*/tier([0-9]+)-([0-9]+)-[0-9a-f]+)/{_COMMITTED}")
 
@@ -36,6 +39,21 @@ def latest_by(key: Sequence[str]) -> Merge:
     return lambda versions: top_per_group(versions, key, [F.desc("_batch")], 1, "_age").drop("_age")
 
 
+def touched_by(arrived: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of each table whose ``key`` occurs in ``arrived``, stored.
+
+    Scans are given a few tight ranges around those keys, so that a stray late row costs one more file and not
+    all that lie between it and the present.
+    """
+    keys = materialize(arrived.select(key).distinct())
+    count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
+    stretch = F.width_bucket(key, F.lit(lowest), F.lit(highest), _KEY_RANGES)
+    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    in_ranges = reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges), F.lit(False))
+    subsets = [table.where(in_ranges).join(broadcast_if_small(keys, count), key, "left_semi") for table in tables]
+    return concurrently(arrived.sparkSession, [partial(materialize, subset) for subset in subsets])
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch adds one folder of changed rows, so its cost does not grow with the table.
@@ -60,8 +78,6 @@ class BatchTable:
     def commit(self, changes: DataFrame, batch_id: int) -> None:
         parts = self._live_parts()
         if parts and parts[-1].batch_id >= batch_id:
-            # Stateful operators upstream commit their state only if the batch is consumed.
-            changes.write.format("noop").mode("append").save()
             return
         rows = changes.select(*self.schema.names).withColumn("_batch", F.lit(batch_id).cast("long"))
         tier, staying, peers = 0, len(parts), self.compact_every - 1
@@ -77,6 +93,12 @@ class BatchTable:
         filesystem.write_text(self.spark, f"{folder}/{_COMMITTED}", "")
         self._written.add(folder)
 
+    def commit_new(self, distinct: DataFrame, batch_id: int) -> None:
+        """Commit those rows whose ``cluster_by`` key the table does not have yet, however long ago it got it."""
+        arrived = materialize(distinct)
+        (known,) = touched_by(arrived, self.cluster_by, self.read().select(self.cluster_by))
+        self.commit(arrived.join(known, self.cluster_by, "left_anti"), batch_id)
+
     def read(self) -> DataFrame:
         parts = self._live_parts()
         if not parts:

@@ -82,8 +82,10 @@ def test_requests_are_rejected_with_every_reason(spark, tmp_path):
     assert {row.payload for row in quarantine.collect()} == set(payloads[2:])
 
 
-def test_the_service_answers_each_request_once(spark, medium):
-    answers = jobs.fleet_request_scoring_stream(spark, medium).toPandas()
+def test_the_service_answers_each_request_once(spark, medium, tmp_path):
+    answers = jobs.fleet_request_scoring_stream(spark, medium, str(tmp_path)).toPandas()
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "*")).where("size(errors) > 0").toPandas()
+    assert sorted(quarantined.request_id) == sorted(answers.request_id[answers.status == 422])
     judged = specified(medium, "fleet_request_validation").to_pandas().merge(answers, on="request_id", how="outer")
     assert answers.request_id.is_unique and list(judged.status) == list(np.where(judged.accepted, 200, 422))
     assert list(judged.prediction > 0) == list(judged.model_version == "1.0.0") == list(judged.accepted)

@@ -1,14 +1,18 @@
 """Streams that stop, fail and resume."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow.parquet as parquet
 import pytest
 from pyspark.sql.types import StructType
 
 from axlework import jobs
-from axlework.execution import literal_table
+from axlework.execution import literal_table, materialize
 from axlework.operators.dedup import merge_kept
 from axlework.sources.tables import SCHEMAS
+from axlework.streaming.runner import StreamJob
 from axlework.streaming.table import BatchTable, keep_all, latest_by
 from tests.support import assert_same_rows, tuples
 
@@ -97,6 +101,20 @@ def test_a_long_history_is_rewritten_only_tier_by_tier_and_leaves_few_folders(sp
     assert len(list(tmp_path.glob("tier*"))) == 7 + 3
 
 
+def test_a_key_is_committed_only_with_the_first_batch_that_brings_it(spark, tmp_path):
+    schema = "id bigint, batch int"
+    table = BatchTable(spark, str(tmp_path), StructType.fromDDL(schema), compact_every=2, cluster_by="id")
+    for batch_id, ids in enumerate([[1, 10**15], [], [2], [10**15, 3, 1]]):
+        table.commit_new(literal_table(spark, [(key, batch_id) for key in ids], schema), batch_id)
+    assert sorted(tuples(table.read())) == [(1, 0), (2, 2), (3, 3), (10**15, 0)]
+
+
+def test_each_batch_releases_its_scratch_tables(spark, small, tmp_path):
+    job, files = StreamJob.at(spark, str(tmp_path)), []
+    job.for_each_batch(job.arrivals(small, "run_logs"), lambda batch, _: files.extend(materialize(batch).inputFiles()))
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_compaction_keeps_counts_that_are_summed_across_batches(spark, tmp_path):
     schema = "colour string, id bigint, copies bigint"
     table = BatchTable(
