@@ -12,7 +12,7 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlework.execution import oversized_groups
+from axlework.execution import broadcast_if_small, materialize_counted
 from axlework.llm.documents import text_or_empty
 from axlework.operators.dedup import distinct_with_copies
 from axlework.operators.ordering import OrderedRows
@@ -161,8 +161,9 @@ def turns_from_rows(rows: DataFrame, segment_turns: int = SEGMENT_TURNS) -> Data
     turn = F.struct(text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
     spoken = rows.select(F.struct("conv_id").alias("chat"), "turn", turn.alias("said"))
     placed = spoken.withColumns({"copies": F.lit(1), "segment": F.lit(WHOLE).cast("long")})
-    long_chats = oversized_groups(spoken, ["chat"], segment_turns)
-    if long_chats is not None:
+    long_chats, count = materialize_counted(spoken.groupBy("chat").count().where(F.col("count") > segment_turns))
+    if count:
+        long_chats = broadcast_if_small(long_chats, count)
         cut = _in_segments(spoken.join(long_chats, "chat", "left_semi"), segment_turns)
         placed = placed.join(long_chats, "chat", "left_anti").unionByName(cut)
     repeated = F.array_repeat("said", F.col("copies").cast("int")).alias("repeated")
