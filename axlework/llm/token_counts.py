@@ -6,9 +6,11 @@ it, and the count is that shorter prefix's plus one. Counts are not monotone, si
 tokens. Cutting an encoding short therefore does not tell what a cut text encodes to, but the stored counts do.
 """
 
-from collections.abc import Iterator
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from operator import attrgetter, getitem
 
 import numpy as np
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from axlework.llm.documents import texts_of
 from axlework.llm.tasks import per_worker, text_slices
@@ -43,35 +46,34 @@ class _Frontier(dict):
         return following
 
 
-class PrefixCounter:
-    """Counts for a SentencePiece BPE model with byte fallback that leaves its text unnormalised."""
+class _Recurrence(ABC):
+    """The dynamic programme for one vocabulary, whose pieces are ``spelled`` in the order of their ids."""
 
-    def __init__(self, model: bytes):
-        self._model = SentencePieceProcessor(model_proto=model)
-        spelled = (self._model.id_to_piece(number).replace("▁", " ") for number in range(len(self._model)))
+    def __init__(self, spelled: Iterable[str]):
         self._pieces = {piece: number for number, piece in enumerate(spelled) if self._encode(piece) == [number]}
         self._stems = {piece[:end] for piece in self._pieces for end in range(1, len(piece))}
         self._joinable = {piece[at : at + 2] for piece in self._pieces for at in range(len(piece) - 1)}
         self._may_follow = lru_cache(_MAX_PAIRS)(self._stay_apart)
         self._frontiers: dict[tuple, _Frontier] = {}
         self._steps = 0
-        probe = " Uncharacteristically,  ﬁne\tthexylophones 42 €🜁\n"
-        if self.counts(probe).tolist() != [len(self._model.encode(probe[:end])) for end in range(len(probe) + 1)]:
-            raise ValueError("Prefix counts need a SentencePiece BPE model with byte fallback and no normalisation.")
 
+    @abstractmethod
     def counts(self, text: str) -> np.ndarray:
         """At each index, the number of tokens that so many code points of ``text`` encode to."""
-        # The model puts a blank before every text but the empty one, and reads its own sign for blanks as one.
-        spaced = " " + text.replace("▁", " ")
+
+    @abstractmethod
+    def _encode(self, fragment: str) -> list[int]:
+        """The ids that merging alone makes of one or two pieces."""
+
+    def _running_counts(self, symbols: str) -> np.ndarray:
+        """The count after each of the ``symbols``, of which there is at least one."""
         frontier, changes = self._frontier(0, "", ()), []
-        for start in range(0, len(spaced), _CHARACTERS_AT_ONCE):
+        for start in range(0, len(symbols), _CHARACTERS_AT_ONCE):
             self._forget_if_full()
-            path = list(accumulate(spaced[start : start + _CHARACTERS_AT_ONCE], getitem, initial=frontier))
+            path = list(accumulate(symbols[start : start + _CHARACTERS_AT_ONCE], getitem, initial=frontier))
             changes.append(np.fromiter(map(attrgetter("change"), path), np.int32, len(path))[1:])
             frontier = path[-1]
-        counts = np.concatenate(changes).cumsum(dtype=np.int32)
-        counts[0] = 0
-        return counts
+        return np.concatenate(changes).cumsum(dtype=np.int32)
 
     def step(self, frontier: _Frontier, character: str) -> _Frontier:
         """The recurrence: find the last token of the prefix that is one character longer."""
@@ -103,19 +105,87 @@ class PrefixCounter:
     def _stay_apart(self, left: str, right: str) -> bool:
         return self._encode(left + right) == [self._pieces[left], self._pieces[right]]
 
+
+class PrefixCounter(_Recurrence):
+    """Counts for a SentencePiece BPE model with byte fallback that leaves its text unnormalised."""
+
+    def __init__(self, model: bytes):
+        self._model = SentencePieceProcessor(model_proto=model)
+        super().__init__(self._model.id_to_piece(number).replace("▁", " ") for number in range(len(self._model)))
+        probe = " Uncharacteristically,  ﬁne\tthexylophones 42 €🜁\n"
+        if self.counts(probe).tolist() != [len(self._model.encode(probe[:end])) for end in range(len(probe) + 1)]:
+            raise ValueError("Prefix counts need a SentencePiece BPE model with byte fallback and no normalisation.")
+
+    def counts(self, text: str) -> np.ndarray:
+        # The model puts a blank before every text but the empty one, and reads its own sign for blanks as one.
+        counts = self._running_counts(" " + text.replace("▁", " "))
+        counts[0] = 0
+        return counts
+
     def _encode(self, fragment: str) -> list[int]:
         """Encode without the leading blank, which a line break keeps away from the fragment."""
         return self._model.encode("\n" + fragment)[2:]
 
 
+class BytePrefixCounter(_Recurrence):
+    """Counts for a byte-level BPE of ``tokenizers``, which splits a text into words and merges within those."""
+
+    def __init__(self, definition: bytes):
+        tokenizer = Tokenizer.from_buffer(definition)
+        self._model, self._splitter = tokenizer.model, tokenizer.pre_tokenizer
+        byte_level = isinstance(self._splitter, pre_tokenizers.ByteLevel) and not self._splitter.add_prefix_space
+        if not byte_level or not isinstance(self._model, models.BPE) or tokenizer.normalizer is not None:
+            raise ValueError("Prefix counts need a byte-level BPE tokenizer that leaves its text as it is.")
+        added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), reverse=True)
+        self._added = re.compile("|".join(map(re.escape, added)) or "(?!)")
+        super().__init__(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
+
+    def counts(self, text: str) -> np.ndarray:
+        # The string of a special token is ordinary text until its last character makes it one token.
+        counts, done = np.zeros(len(text) + 1, np.int32), 0
+        for special in self._added.finditer(text):
+            counts[done : special.end()] = counts[done] + self._ordinary_counts(text[done : special.end() - 1])
+            done = special.end()
+            counts[done] = counts[special.start()] + 1
+        counts[done:] = counts[done] + self._ordinary_counts(text[done:])
+        return counts
+
+    def _ordinary_counts(self, text: str) -> np.ndarray:
+        """A cut can split its last words anew: a leading blank joins the white space before it, and 're falls apart."""
+        as_split, spans = self._counts_as_split(text)
+        counts = as_split.copy()
+        for (before, _), (start, end) in pairwise([(0, 0), *spans]):
+            if text[start] == "'" or text[before:start].isspace():
+                for cut in range(start + 1, min(start + 2, end) + 1):
+                    ending, _ = self._counts_as_split(text[before:cut])
+                    counts[cut] = as_split[before] + ending[-1]
+        return counts
+
+    def _counts_as_split(self, text: str) -> tuple[np.ndarray, list[tuple[int, int]]]:
+        """The counts of all prefixes if they kept the word boundaries of the whole text, and those words' spans."""
+        words = self._splitter.pre_tokenize_str(text)
+        # No piece holds a plain blank, so one parts the words, and counts as a token that is taken off again.
+        symbols = " " + " ".join(word for word, _ in words)
+        is_gap = np.frombuffer(symbols.encode("utf-32-le"), np.uint32) == ord(" ")
+        by_byte = (self._running_counts(symbols) - is_gap.cumsum())[~is_gap]
+        starts_character = np.frombuffer(f"{text} ".encode(), np.uint8) >> 6 != 0b10
+        return np.append(0, by_byte)[starts_character], [span for _, span in words]
+
+    def _encode(self, fragment: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(fragment)]
+
+
 def prefix_counts(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``prefix_tokens`` of each row, without begin or end tokens.
 
     ``prefix_tokens[i]`` is the number of tokens of the text's first ``i`` code points, encoded on their own. A
-    null or empty text has ``[0]``. The strings of special tokens are ordinary text. Repeated rows give repeated
-    results and an empty table gives none.
+    null or empty text has ``[0]``. Repeated rows give repeated results and an empty table gives none.
+
+    ``model_path`` is a SentencePiece model, or the ``.json`` file of a byte-level BPE. As in their libraries, the
+    string of a special token is ordinary text to the first and one token to the second.
     """
-    counter = per_worker(docs.sparkSession, model_path, PrefixCounter)
+    kind = BytePrefixCounter if model_path.endswith(".json") else PrefixCounter
+    counter = per_worker(docs.sparkSession, model_path, kind)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from axlework.llm import queries, token_counts
 from axlework.llm.tasks import vocabulary_path
@@ -9,6 +12,8 @@ from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts
 from tests.support import assert_same_rows, tuples
 
 FRAGMENTS = [*" ▁\n\r;a=é語🜁1", "  ", "aa", "----", "the", "re", "ing", "tion", "Th"]
+WORD_EDGES = [*FRAGMENTS, *"'.ls\t\xa0\x1c\u2028", "'re", "'ll", "\n\n", "<|", "<|endoftext|>"]
+BYTE_LEVEL = "byte_bpe_50k.json"
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +31,12 @@ def counter(library):
     return PrefixCounter(library.serialized_model_proto())
 
 
+@pytest.fixture(scope="module")
+def byte_level():
+    definition = Path(vocabulary_path(BYTE_LEVEL)).read_bytes()
+    return token_counts.BytePrefixCounter(definition), Tokenizer.from_buffer(definition)
+
+
 def encoding_each_prefix(library, text):
     return [len(library.encode(text[:end])) for end in range(len(text) + 1)]
 
@@ -36,6 +47,21 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, library, text):
     assert counter.counts(text).tolist() == encoding_each_prefix(library, text)
 
 
+@settings(max_examples=1500, deadline=None, database=None)
+@given(strategies.text(max_size=40) | strategies.lists(strategies.sampled_from(WORD_EDGES), max_size=40).map("".join))
+def test_every_prefix_counts_as_if_split_and_encoded_alone(byte_level, text):
+    counter, library = byte_level
+    assert counter.counts(text).tolist() == encoding_each_prefix(library, text)
+
+
+def test_a_json_vocabulary_counts_odd_rows_unless_it_normalises(spark, byte_level):
+    _, library = byte_level
+    counted = prefix_counts(documents(spark, ODD_TEXTS), vocabulary_path(BYTE_LEVEL)).select("doc_id", "n_tokens")
+    assert sorted(tuples(counted)) == [(n, len(library.encode(text or ""))) for n, text in enumerate(ODD_TEXTS)]
+    with pytest.raises(ValueError):
+        token_counts.BytePrefixCounter(Path(vocabulary_path(queries.PACKING_VOCABULARY)).read_bytes())
+
+
 def test_long_runs_are_right_while_the_counter_keeps_forgetting(counter, library, monkeypatch):
     monkeypatch.setattr(token_counts, "_MAX_FRONTIERS", 5)
     monkeypatch.setattr(token_counts, "_CHARACTERS_AT_ONCE", 7)
