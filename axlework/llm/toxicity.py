@@ -1,21 +1,25 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
 This is the NB-LR of Wang and Manning, "Baselines and Bigrams". Scaling each feature by its ratio lets the penalty
-spare the n-grams that naive Bayes finds telling. An n-gram counts once per text, so one insult weighs as much in
-a long document as in a short one, and parts of words carry over to inflections that training never saw.
+spare the n-grams that naive Bayes finds telling. An n-gram weighs 1 + ln of its count among a text's distinct
+words, whatever the text's length: an insult is not diluted in a long document, several forms of it weigh more than
+one chance likeness, and parts of words carry over to inflections that training never saw.
 """
 
 import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from axlework.execution import broadcast_if_small, figures, materialize, materialize_counted, spread
 from axlework.functions.hashing import SEED
@@ -34,10 +38,18 @@ BUCKET_BITS = 22
 _SIGNIFICANT = 10.83
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"\w+")
+_LABELLED_VECTORS = StructType().add("label", "integer").add("features", VectorUDT())
 
 
-def ngram_buckets(text: str) -> np.ndarray:
-    """The sorted, distinct hash buckets of the character n-grams of each lowered word, padded with blanks."""
+class Ngrams(NamedTuple):
+    """Sorted, distinct hash ``buckets`` and their ``counts``."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+
+
+def ngrams(text: str) -> Ngrams:
+    """The character n-grams of a text's distinct words, each lowered and padded with blanks."""
     padded = f" {' '.join(set(_WORD.findall(text.lower())))} "
     characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
     is_letter = characters != ord(" ")
@@ -48,15 +60,17 @@ def ngram_buckets(text: str) -> np.ndarray:
             found.append(hashes[in_one_word])
         in_one_word = in_one_word & is_letter[length - 1 :]
     buckets = np.sort((np.concatenate(found) >> (64 - BUCKET_BITS)).astype(np.int32))
-    return buckets[np.diff(buckets, prepend=-1) > 0]
+    firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
+    return Ngrams(buckets[firsts], np.diff(firsts, append=len(buckets)))
 
 
-def _present(features: np.ndarray, text: str) -> np.ndarray:
-    """The positions of those of the sorted buckets ``features`` that a text has."""
-    buckets = ngram_buckets(text)
+def _term_weights(features: np.ndarray, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of those of the sorted buckets ``features`` that a text has, and what each weighs there."""
+    buckets, counts = ngrams(text)
     buckets = buckets[buckets <= features.max(initial=-1)]
     positions = np.searchsorted(features, buckets)
-    return positions[features[positions] == buckets]
+    known = np.flatnonzero(features[positions] == buckets)
+    return positions[known], 1 + np.log(counts[known])
 
 
 @dataclass(frozen=True)
@@ -74,7 +88,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = np.array([weights[_present(buckets, text.as_py())].sum() for text in texts]) + intercept
+            terms = (_term_weights(buckets, text.as_py()) for text in texts)
+            margins = np.array([weights[positions] @ values for positions, values in terms]) + intercept
             return pa.array(np.exp(-np.logaddexp(0, -margins)))
 
         return toxicity(text_or_empty(text))
@@ -94,8 +109,8 @@ def train(
     """Learn from a seeded sample of at most ``max_examples`` of the documents that are labelled 0 or 1.
 
     Other labels, null included, and labels without a document are ignored. Copies of a text count once, and as
-    toxic if any of their labels says so. The features are the n-grams whose counts differ significantly between
-    the classes, at most the ``max_features`` most significant. Without such n-grams, as with no examples or
+    toxic if any of their labels says so. The features are the n-grams that are significantly more common in
+    toxic texts, at most the ``max_features`` most significant. Without such n-grams, as with no examples or
     one class only, the model gives every text 0.5.
     """
     examples = _examples(docs, labels.select(id_column, label_column), id_column, text_column, max_examples, seed)
@@ -103,7 +118,7 @@ def train(
     if not len(buckets):
         return ToxicityModel(buckets, ratios, np.zeros(0), 0.0)
 
-    vectors, count = materialize_counted(_with_features(examples, buckets, ratios).select("label", "features"))
+    vectors, count = materialize_counted(_labelled_vectors(examples, buckets, ratios))
     fitted = LogisticRegression(regParam=penalty / count, standardization=False, tol=1e-5).fit(vectors)
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
@@ -138,13 +153,13 @@ def _examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: s
 
 
 def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted buckets that tell the classes apart, and their log-count ratios."""
+    """The sorted buckets that point to a toxic text, and their log-count ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts_with = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in text_slices(batches):
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                texts_with[label, ngram_buckets(text)] += 1
+                texts_with[label, ngrams(text).buckets] += 1
         seen = np.flatnonzero(texts_with.any(axis=0))
         yield pa.record_batch({"bucket": seen, "clean": texts_with[0, seen], "toxic": texts_with[1, seen]})
 
@@ -159,19 +174,22 @@ def _telling_buckets(examples: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     evidence = {name: F.log(F.col(name) + share) - math.log(share) for name, share in shares.items()}
     sightings = F.col("clean") + F.col("toxic")
     g = 2 * sum(F.zeroifnull(F.col(name) * F.log(F.col(name) / (sightings * share))) for name, share in shares.items())
-    telling = counts.where(g >= _SIGNIFICANT).orderBy(g.desc(), "bucket").limit(most)
-    ratio = (evidence["toxic"] - evidence["clean"]).alias("ratio")
-    chosen = telling.select("bucket", ratio).toArrow().sort_by("bucket")
+    ratio = evidence["toxic"] - evidence["clean"]
+    telling = counts.where((g >= _SIGNIFICANT) & (ratio > 0)).orderBy(g.desc(), "bucket").limit(most)
+    chosen = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy().astype(np.int32), chosen["ratio"].to_numpy()
 
 
-def _with_features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Add the sparse vector ``features``: the ratio of each of the buckets that the text has."""
+def _labelled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """``label`` and the sparse vector ``features``: the weight of each bucket in the text, times its ratio."""
+
+    def vector(text: str) -> dict:
+        positions, values = _term_weights(buckets, text)
+        return {"type": 0, "size": len(buckets), "indices": positions, "values": values * ratios[positions]}
 
-    @F.arrow_udf("array<int>")
-    def present(texts: pa.Array) -> pa.Array:
-        return pa.array([buckets[_present(buckets, text.as_py())] for text in texts], pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(_LABELLED_VECTORS)
+        for batch in text_slices(batches):
+            yield pa.record_batch([batch["label"], list(map(vector, batch["text"].to_pylist()))], schema=schema)
 
-    named = examples.withColumn("buckets", present("text").cast("array<string>"))
-    marked = CountVectorizerModel.from_vocabulary(list(map(str, buckets)), "buckets", "present").transform(named)
-    return ElementwiseProduct(scalingVec=ratios, inputCol="present", outputCol="features").transform(marked)
+    return examples.mapInArrow(encode, _LABELLED_VECTORS)

@@ -26,18 +26,26 @@ def model(spark):
     return toxicity.train(documents(spark, TEXTS), labels_of(spark, LABELS + ignored))
 
 
-def test_ngrams_stay_within_words_and_count_once():
-    assert len(toxicity.ngram_buckets("Ab, ab AB!")) == len([" ab", "ab ", " ab "])
-    assert len(toxicity.ngram_buckets("abcdefghi x")) == sum(range(4, 10)) + 1
-    assert len(toxicity.ngram_buckets("")) == 0
+def test_ngrams_stay_within_words_and_a_word_counts_once():
+    assert toxicity.ngrams("Ab, ab AB!").counts.tolist() == [1] * len([" ab", "ab ", " ab "])
+    assert sorted(toxicity.ngrams("ab abc ab").counts) == [1] * 7 + [2]
+    assert len(toxicity.ngrams("abcdefghi x").buckets) == sum(range(4, 10)) + 1
+    assert len(toxicity.ngrams("").buckets) == 0
+
+
+def test_a_score_adds_up_damped_counts_times_ratios_and_coefficients(spark):
+    shared = np.intersect1d(toxicity.ngrams("abx").buckets, toxicity.ngrams("aby").buckets)
+    by_hand = toxicity.ToxicityModel(shared, ratios=np.array([2.0]), coefficients=np.array([0.5]), intercept=-1.0)
+    scores = toxicity.score_documents(documents(spark, ["xyz", "abx abx", "abx aby abz"]), by_hand).orderBy("doc_id")
+    assert [row.score for row in scores.collect()] == pytest.approx([1 / (1 + math.e), 1 / 2, 3 / 4])
 
 
 def test_ratios_are_the_naive_bayes_log_count_ratios(model):
-    seen = [np.concatenate([toxicity.ngram_buckets(TEXTS[n]) for n, y in LABELS if y == label]) for label in (0, 1)]
+    seen = [np.concatenate([toxicity.ngrams(TEXTS[n]).buckets for n, y in LABELS if y == label]) for label in (0, 1)]
     shares = [len(buckets) / sum(map(len, seen)) for buckets in seen]
     for bucket, ratio in zip(model.buckets, model.ratios, strict=True):
         clean, toxic = (((buckets == bucket).sum() + share) / len(buckets) for buckets, share in zip(seen, shares))
-        assert ratio == pytest.approx(math.log(toxic / clean))
+        assert ratio == pytest.approx(math.log(toxic / clean)) and ratio > 0
 
 
 def test_insults_are_caught_inflected_and_at_the_end_of_long_texts(spark, model):
