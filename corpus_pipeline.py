@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from axlework.execution import materialize, scratch_scope, spread
+from axlework.execution import scratch_path, scratch_scope, spread
 from axlework.llm.documents import read_table
 from axlework.llm.exact_dedup import drop_exact_duplicates
 from axlework.llm.mixing import mixed_documents
@@ -20,6 +20,7 @@ from axlework.llm.queries import plan_mix, plan_sequences, toxicity_model, train
 from axlework.llm.simhash import drop_near_duplicates
 from axlework.llm.toxicity import drop_toxic
 from axlework.session import build_session
+from axlework.sources.filesystem import remove_own_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +58,15 @@ STAGES = [
 
 
 def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in stages:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Once a stage's result is stored, its scratch tables and the result before it are released."""
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
+    for name, stage in stages:
+        stored = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(stored)
+        if earlier:
+            remove_own_folder(spark, earlier)
+        docs, earlier = spark.read.parquet(stored), stored
     return docs
 
 

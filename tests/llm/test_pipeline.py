@@ -2,9 +2,11 @@
 
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
-from axlework.execution import concurrently, literal_table, materialize
+from axlework.execution import concurrently, literal_table, materialize, shared_folder
 from tests.llm.support import LONG_TEXT, documents, prose
 from tests.support import tuples
 
@@ -39,6 +41,19 @@ def test_no_documents_give_no_sequences(spark, small, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    def without_the_first(spark, docs, sf_dir):
+        return materialize(docs).orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, without_the_first) for name in ("one", "two", "last")])
+    documents(spark, list("abcde")).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    assert sorted(tuples(corpus_pipeline.run(spark, str(tmp_path)).select("text"))) == [("d",), ("e",)]
+    assert [path.name.partition("-")[0] for path in set(shared.iterdir()) ^ before] == ["last"]
+    assert spark.read.parquet(f"{tmp_path}/documents.parquet").count() == 5
+
+
 def test_the_written_sequences_hold_the_pieces_that_a_run_lists(spark, small, tmp_path):
     output = str(tmp_path / "sequences")
     both = [lambda: corpus_pipeline.run(spark, small), lambda: corpus_pipeline.write_sequences(spark, small, output)]
