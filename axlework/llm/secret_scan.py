@@ -21,12 +21,16 @@ from axlework.llm.tasks import per_worker, text_slices
 
 
 class Shape(NamedTuple):
-    """A kind of secret: a group of a pattern's leftmost, non-overlapping matches, if it is long enough."""
+    """A kind of secret: a group of a pattern's leftmost, non-overlapping matches, if it is long enough.
+
+    Its span is that of the group, or with ``whole_match`` that of the match, such as a value with its name.
+    """
 
     kind: str
     pattern: re.Pattern
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # The known shapes: a value assigned to a credential's name, a cloud access key id, and a long hexadecimal string.
@@ -107,7 +111,7 @@ def _shaped_spans(text: str, shapes: Sequence[Shape]) -> Iterator[tuple]:
         for match in shape.pattern.finditer(text):
             start, end = match.span(shape.group)
             if end - start >= shape.min_length:
-                yield shape.kind, start, end, None
+                yield shape.kind, *(match.span() if shape.whole_match else (start, end)), None
 
 
 def _random_spans(text: str, vocabulary: tiktoken.Encoding, max_chars_per_token: float) -> Iterator[tuple]:
