@@ -27,6 +27,9 @@ T = TypeVar("T")
 # The most rows of a report that is held in memory or written as one document.
 MAX_REPORT_ROWS = 10_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
+
 _folder_lock = threading.Lock()
 # A property of the calling thread, which the threads of ``concurrently`` inherit.
 _SCRATCH_FOLDER = "spark.axlework.scratchFolder"
@@ -164,6 +167,15 @@ def spread(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.repartition(cores, id_column)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python 2 MB at a time from now on, unless the session has chosen a size itself.
+
+    A worker holds a batch several times over, and with rows as wide as pictures Spark's own size fills its memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """Partitions for a shuffle before CPU-heavy work, which must not be merged by byte size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,17 +1,21 @@
 """Pictures in a binary ``content`` column as tensors and descriptors.
 
-Decoding happens where the file is read, in Arrow batches, and needs no shuffle. An unreadable file gives
-nulls and never stops a job.
+Decoding happens where the file is read, a few pictures at a time, and needs no shuffle. An unreadable file
+gives nulls and never stops a job.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from axlework.execution import spread
+from axlework.execution import spread, use_small_batches
 from axlework.functions.hashing import SEED, uniform
-from axlework.functions.planning import once
-from axlework.kernels.pictures import decode_ppm, describe, to_tensor, warp
+from axlework.kernels.batches import to_lists
+from axlework.kernels.pictures import SIDE, decode_ppm, describe, encode_ppm, to_tensor, warp
 
 # The largest random changes: turns of rotation, shift as a share of the side, and zoom.
 # There are no flips, because a mirrored sign means something else.
@@ -19,6 +23,9 @@ MAX_ROTATION = 0.06
 MAX_SHIFT = 0.06
 MAX_ZOOM = 0.08
 
+# Pictures that are worked on together and then passed on; so few stay in the processor's cache.
+STACK_ROWS = 32
+
 
 def picture_files(files: DataFrame) -> DataFrame:
     return spread(files.where(F.col("path").endswith(".ppm")), "file_id")
@@ -38,32 +45,47 @@ def random_warp(key: Column, seed: int = SEED) -> Column:
     )
 
 
-def _decoded(change: Column | None, described: bool) -> Column:
-    """A struct of ``width``, ``height`` and the ``values`` of the tensor, or of its description."""
+def _decoded(
+    files: DataFrame, change: Column | None, field: str, convert: Callable[[np.ndarray], pa.Array]
+) -> DataFrame:
+    """Replace ``content`` by ``_picture``: its sides and the ``field`` that ``convert`` makes of its tensor."""
+    use_small_batches(files.sparkSession)
+    kept = files.drop("content").schema
+
+    def decode_stack(stack: pa.RecordBatch) -> pa.RecordBatch:
+        tensors, sides = np.zeros((len(stack), SIDE, SIDE, 3), np.float32), np.zeros((2, len(stack)), np.int32)
+        for place, content in enumerate(stack["content"]):
+            if (picture := decode_ppm(content.as_py() or b"")) is not None:
+                tensors[place], sides[:, place] = to_tensor(picture), picture.shape[:2]
+        if "_change" in stack.column_names:
+            settings = stack["_change"]
+            tensors = warp(tensors, **{part.name: np.asarray(settings.field(part.name)) for part in settings.type})
+        height, width = sides
+        names = ["width", "height", field.split()[0]]
+        decoded = pa.StructArray.from_arrays([width, height, convert(tensors)], names, mask=pa.array(width == 0))
+        return stack.select(kept.names).append_column("_picture", decoded)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), STACK_ROWS):
+                yield decode_stack(batch.slice(start, STACK_ROWS))
+
+    planned = files if change is None else files.withColumn("_change", change)
+    added = StructType.fromDDL(f"_picture struct<width int, height int, {field}>")
+    return planned.mapInArrow(decode, StructType([*kept, *added]))
 
-    @F.arrow_udf("width int, height int, values array<float>")
-    def decode(contents: pa.Array, changes: pa.Array) -> pa.Array:
-        records = []
-        for content, settings in zip(contents, changes.to_pylist()):
-            picture = decode_ppm(content.as_py() or b"")
-            if picture is None:
-                records.append((None, None, None))
-                continue
-            tensor = warp(to_tensor(picture), **settings) if settings else to_tensor(picture)
-            records.append((picture.shape[1], picture.shape[0], describe(tensor) if described else tensor.ravel()))
-        layout = [("width", pa.int32()), ("height", pa.int32()), ("values", pa.list_(pa.float32()))]
-        return pa.array(records, pa.struct(layout))
 
-    return once(decode("content", F.lit(False) if change is None else change))
+def _readable(decoded: DataFrame, name: str) -> DataFrame:
+    return decoded.where("_picture IS NOT NULL").withColumn(name, F.col("_picture")[name]).drop("_picture")
 
 
 def with_pixels(files: DataFrame, change: Column | None = None) -> DataFrame:
     """Replace ``content`` by ``width``, ``height`` and ``pixels``, optionally changed by a ``random_warp``."""
-    decoded = files.withColumn("_picture", _decoded(change, described=False))
-    return decoded.select("*", "_picture.*").withColumnRenamed("values", "pixels").drop("content", "_picture")
+    decoded = _decoded(files, change, "pixels array<float>", lambda stack: to_lists(stack.reshape(len(stack), -1)))
+    return decoded.select("*", "_picture.*").drop("_picture")
 
 
 def with_descriptor(files: DataFrame, change: Column | None = None) -> DataFrame:
     """The readable pictures, with a ``descriptor`` for classifiers in place of ``content``."""
-    readable = files.withColumn("_picture", _decoded(change, described=True)).where("_picture.width IS NOT NULL")
-    return readable.withColumn("descriptor", F.col("_picture.values")).drop("content", "_picture")
+    decoded = _decoded(files, change, "descriptor array<float>", lambda stack: to_lists(describe(stack)))
+    return _readable(decoded, "descriptor")

@@ -2,6 +2,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 
 from axlework import limits
@@ -60,6 +61,18 @@ def tight_limits(spark):
         spark.conf.unset(limit.key)
 
 
+@pytest.fixture
+def largest_batch(spark):
+    """Start from Spark's own batch size, and give a function that measures the bytes in which wide rows now arrive."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    wide = spark.range(1_000, numPartitions=1).selectExpr("repeat('x', 10000) AS content")
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    return lambda: max(row.size for row in wide.mapInArrow(sizes, "size bigint").collect())
+
+
 @pytest.fixture(params=["simple_plan", "distributed_plan"])
 def both_plans(request):
     if request.param == "distributed_plan":

@@ -148,3 +148,10 @@ def test_augmented_training_saves_its_best_epoch_whose_probabilities_can_be_eval
     assert (probabilities.argmax(axis=1) == found.actual)[found.subset == "test"].mean() == pytest.approx(test_accuracy)
     report = by(jobs.sign_classification_report(spark, str(published(scores))), "label")
     assert report["accuracy"].f1 >= test_accuracy
+
+
+def test_tensors_are_decoded_in_small_batches_and_stay_with_their_files(spark, largest_batch):
+    files = {f"{i}.ppm": ppm(noise(i, 9)) if i % 7 else b"" for i in range(75)}
+    found = by(jobs.sign_image_tensors(spark, tree(spark, files)), "file_id")
+    assert [found[i].height for i in range(75)] == [i if i % 7 else None for i in range(75)]
+    assert largest_batch() < 3_000_000
