@@ -5,6 +5,7 @@ import pytest
 from axlework import jobs
 from axlework.errors import DataError, MissingPathError
 from axlework.kernels import pictures
+from axlework.operators.pictures import STACK_ROWS, random_warp, with_pixels
 from axlework.plans.signs import dataset
 from tests.support import by, published, source, specified, tuples, written
 
@@ -155,3 +156,14 @@ def test_tensors_are_decoded_in_small_batches_and_stay_with_their_files(spark, l
     found = by(jobs.sign_image_tensors(spark, tree(spark, files)), "file_id")
     assert [found[i].height for i in range(75)] == [i if i % 7 else None for i in range(75)]
     assert largest_batch() < 3_000_000
+
+
+def test_augmentation_in_small_stacks_gives_each_picture_its_own_change(spark, largest_batch):
+    heights = range(1, 2 * STACK_ROWS + 6)
+    files = tree(spark, {f"{height}.ppm": ppm(noise(height, 9)) for height in heights})["sign_files"].coalesce(1)
+    planned = files.withColumn("change", random_warp(files.file_id))
+    found = with_pixels(planned, planned.change).collect()
+    assert len(found) == len(heights) and largest_batch() < 3_000_000
+    for row in found:
+        alone = pictures.warp(pictures.to_tensor(noise(heights[row.file_id], 9)), *row.change)
+        assert np.array_equal(row.pixels, alone.ravel())
