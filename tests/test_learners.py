@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from axlework.kernels.batches import in_chunks, to_lists
 from axlework.ml import training
-from axlework.ml.classifiers import linear_discriminants
+from axlework.ml.classifiers import SoftmaxModel, linear_discriminants
 from axlework.ml.epochs import Schedule
 from axlework.ml.examples import Examples, describe_labels
 from axlework.ml.features import Layout, sparse_features
@@ -151,3 +151,10 @@ def test_epochs_slow_down_and_then_stop_when_validation_only_gets_worse(spark):
     assert [epoch.rate for epoch in history] == [1, 1, 1, 1, 0.5, 0.5]
     assert history[0].loss == pytest.approx(np.log(2)) and (np.diff([epoch.loss for epoch in history]) < 0).all()
     assert history[-1].accuracy > 0.9 > 0.1 > history[-1].val_accuracy
+
+
+def test_class_probabilities_are_worked_out_in_small_batches(spark, largest_batch):
+    rows = spark.range(3_000, numPartitions=1).selectExpr("array_repeat(float(id), 900) AS features")
+    scored = SoftmaxModel(np.arange(2, dtype=np.int32), np.zeros((2, 900)), np.zeros(2)).transform(rows)
+    assert scored.where("confidence = 0.5").count() == 3_000
+    assert largest_batch() < 3_000_000
