@@ -158,3 +158,11 @@ def test_class_probabilities_are_worked_out_in_small_batches(spark, largest_batc
     scored = SoftmaxModel(np.arange(2, dtype=np.int32), np.zeros((2, 900)), np.zeros(2)).transform(rows)
     assert scored.where("confidence = 0.5").count() == 3_000
     assert largest_batch() < 3_000_000
+
+
+def test_discriminants_read_their_examples_in_small_batches(spark, largest_batch):
+    label = np.arange(1_200) % 2
+    features = np.random.default_rng(2).normal(size=(1_200, 1)) + 4 * label[:, None]
+    (model,) = linear_discriminants(dense_examples(spark, features, label), [0.0])
+    assert model.coefficients.ravel() == pytest.approx([0, 4], abs=0.5)
+    assert largest_batch() < 3_000_000
