@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from axlework.errors import DataError
-from axlework.execution import concurrently, materialize
+from axlework.execution import concurrently, materialize, use_small_batches
 from axlework.functions.text import extract
 from axlework.kernels import gradients
 from axlework.kernels.batches import to_lists
@@ -66,6 +66,7 @@ class Detector:
 
     def scan(self, files: DataFrame, min_score: float = MIN_MARGIN) -> DataFrame:
         """``image_id``, ``path`` and the candidate ``windows`` of every picture file; null if it is unreadable."""
+        use_small_batches(files.sparkSession)
         weights, bias, search = self.weights, self.bias, gradients.scored_windows
 
         @F.arrow_udf(from_arrow_type(_WINDOWS))
@@ -98,6 +99,7 @@ def _judged_pictures(pictures: DataFrame, files: DataFrame) -> DataFrame:
 
 def _outlined(files: DataFrame, boxes: DataFrame) -> DataFrame:
     """``path`` and ``content`` of the pictures with their ``found`` boxes and their ``truths`` drawn in."""
+    use_small_batches(files.sparkSession)
 
     @F.arrow_udf("binary")
     def drawn(contents: pa.Array, found: pa.Array, truths: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from axlework import jobs
 from axlework.errors import DataError
 from axlework.kernels import gradients
 from axlework.kernels.pictures import decode_ppm, encode_ppm
+from axlework.plans.pedestrians.streets import Detector
 from tests.support import by, document, published, source, tuples
 
 
@@ -90,3 +91,9 @@ def test_the_given_detector_finds_most_people(spark, medium, tmp_path):
     assert metrics["precision"] > 0.8 and metrics["recall"] > 0.5
     windows = jobs.pedestrian_pixel_detection(spark, medium)
     assert jobs.pedestrian_detections(spark, {"box_candidates": windows}).count() >= metrics["n_detections"]
+
+
+def test_pictures_are_searched_in_small_batches(spark, largest_batch):
+    files = tree(spark, {"street/neg/a.ppm": encode_ppm(noise(128, 64))})["street_files"]
+    (found,) = Detector(np.zeros(gradients.WEIGHT_SHAPE), 1.0).scan(files).collect()
+    assert len(found.windows) == 9 and largest_batch() < 3_000_000
