@@ -89,3 +89,12 @@ def with_descriptor(files: DataFrame, change: Column | None = None) -> DataFrame
     """The readable pictures, with a ``descriptor`` for classifiers in place of ``content``."""
     decoded = _decoded(files, change, "descriptor array<float>", lambda stack: to_lists(describe(stack)))
     return _readable(decoded, "descriptor")
+
+
+def at_tensor_size(files: DataFrame) -> DataFrame:
+    """The readable pictures with a ``content`` that gives the same tensor, but needs no resizing for it."""
+
+    def encoded(stack: np.ndarray) -> pa.Array:
+        return pa.array(map(encode_ppm, np.rint(stack * 255).astype(np.uint8)), pa.binary())
+
+    return _readable(_decoded(files, None, "content binary", encoded), "content")

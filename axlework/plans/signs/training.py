@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlework.errors import DataError
-from axlework.execution import broadcast_if_small, checkpoint, concurrently, literal_table, materialize, spread
+from axlework.execution import broadcast_if_small, checkpoint, concurrently, literal_table, materialize
 from axlework.functions.hashing import SEED
 from axlework.ml import training
 from axlework.ml.classifiers import linear_discriminants
@@ -188,7 +188,8 @@ def sign_augmented_training(
             raise DataError("Training needs pictures to learn from and pictures to validate with.")
         originals = split.side("train").selectExpr("file_id", "file AS content", "class_id AS label")
         weighted = training.with_class_weights(originals, "label", training.class_weights(originals, "label"))
-        stored = checkpoint(spread(weighted, "file_id"))
+        dealt = weighted.repartition(spark.sparkContext.defaultParallelism, "file_id").sortWithinPartitions("file_id")
+        stored = checkpoint(pictures.at_tensor_size(dealt))
 
         def changed(epoch: int) -> DataFrame:
             change = pictures.random_warp(F.struct("file_id", F.lit(epoch)), seed) if augment else None

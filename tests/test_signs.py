@@ -5,7 +5,7 @@ import pytest
 from axlework import jobs
 from axlework.errors import DataError, MissingPathError
 from axlework.kernels import pictures
-from axlework.operators.pictures import STACK_ROWS, random_warp, with_pixels
+from axlework.operators.pictures import STACK_ROWS, at_tensor_size, random_warp, with_pixels
 from axlework.plans.signs import dataset
 from tests.support import by, published, source, specified, tuples, written
 
@@ -167,3 +167,13 @@ def test_augmentation_in_small_stacks_gives_each_picture_its_own_change(spark, l
     for row in found:
         alone = pictures.warp(pictures.to_tensor(noise(heights[row.file_id], 9)), *row.change)
         assert np.array_equal(row.pixels, alone.ravel())
+
+
+def test_pictures_resized_once_and_described_together_give_the_same_features(spark, monkeypatch):
+    originals = [noise(17, 40), noise(50, 50), noise(32, 32)]
+    files = tree(spark, {f"{i}.ppm": ppm(picture) for i, picture in enumerate(originals)} | {"empty.ppm": b""})
+    stored = at_tensor_size(files["sign_files"]).orderBy("file_id").collect()
+    one_by_one = [pictures.describe(pictures.to_tensor(picture)) for picture in originals]
+    monkeypatch.delattr(pictures, "resized")
+    stack = np.array([pictures.to_tensor(pictures.decode_ppm(row.content)) for row in stored])
+    assert np.array_equal(pictures.describe(stack), one_by_one)
