@@ -64,7 +64,8 @@ class Schedule:
         moments = sum_over_chunks(examples, cross_products, WIDE_CHUNK_ROWS)
         moments = moments / moments[-1, -1]
         variance = np.mean(moments.diagonal() - moments[-1] ** 2)
-        return np.linalg.inv(moments + self.damping * max(variance, 1e-9) * np.eye(len(moments)))
+        all_but_intercept = np.diag(np.arange(len(moments)) < len(moments) - 1)
+        return np.linalg.inv(moments + self.damping * max(variance, 1e-9) * all_but_intercept)
 
 
 def _measure(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, float, float]:
