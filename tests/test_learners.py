@@ -16,7 +16,7 @@ from axlework.ml.features import Layout, sparse_features
 from axlework.ml.linear import LeastSquares, Logistic
 from axlework.ml.preprocessing import FeatureEncoder
 from axlework.ml.store import load_model, save_model
-from axlework.ml.trees import Boosting, Forest
+from axlework.ml.trees import GROVE_TREES, Boosting, Forest, alike_together
 from axlework.operators.matrices import sum_over_chunks
 from axlework.sources.output import job_output
 
@@ -166,3 +166,24 @@ def test_discriminants_read_their_examples_in_small_batches(spark, largest_batch
     (model,) = linear_discriminants(dense_examples(spark, features, label), [0.0])
     assert model.coefficients.ravel() == pytest.approx([0, 4], abs=0.5)
     assert largest_batch() < 3_000_000
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_a_forest_grows_all_its_trees_in_groves_and_weighs_them_alike(spark, classify):
+    features, target = landscape(1_500, 3)
+    examples = examples_of(spark, features, target > 0)
+    model = Forest(GROVE_TREES + 2, 3, classify=classify).fit(examples)
+    layout, *groves, _ = model.stages
+    assert [grove.getNumTrees for grove in groves] == [GROVE_TREES, 2]
+    assert groves[0].getSeed() != groves[1].getSeed()
+    first = layout.transform(examples.rows.where("id = 0")).first().features
+    trees = [tree for grove in groves for tree in grove.trees]
+    votes = [tree.predictProbability(first)[1] if classify else tree.predict(first) for tree in trees]
+    assert predictions(model, examples)[0] == pytest.approx(np.mean(votes))
+
+
+def test_alike_rows_come_together_and_none_is_lost(spark):
+    kinds = np.arange(300) % 3
+    examples = examples_of(spark, kinds[:, None] * 1.0, kinds / 7)
+    ids = np.array([row.id for row in alike_together(examples.dealt_vectors(300), examples.labels).collect()])
+    assert sorted(ids) == list(range(300)) and np.count_nonzero(np.diff(ids % 3)) == 2
