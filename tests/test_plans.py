@@ -2,10 +2,14 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from axlework import jobs
 from axlework.execution import broadcast_if_small, oversized_groups
+from axlework.ml.features import Layout, sparse_features
+from axlework.ml.linear import cross_products
 from axlework.plans.listings.features import distinct_listings
 from axlework.sources.tables import load
 
@@ -57,3 +61,19 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, tight_limits, plan_of)
     for join, tables in sides.items():
         assert all(join in plan_of(rows.join(side, "id")) for side in tables)
     assert oversized_groups(rows, ["id"], 10) is None
+
+
+def test_cross_products_are_summed_without_a_row_for_each_pair_of_inputs(spark, monkeypatch, plan_of):
+    features = sparse_features(["sin(id)", "id % 7"], ["nullif(id % 4, 3)", "nullif(3 + id % 3, 5)"])
+    rows = spark.range(60).withColumns({"features": features, "label": F.cos("id"), "weight": F.expr("1D + id % 5")})
+    plans, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda table: plans.append(plan_of(table)) or to_arrow(table))
+    found = cross_products(rows, Layout(numbers=2, categories=2, one_hot=5)).to_pydict()
+
+    n = np.arange(60)
+    design = np.column_stack([np.sin(n), n % 7, np.eye(4, 3)[n % 4], np.eye(3, 2)[n % 3], np.cos(n), np.ones(60)])
+    expected = np.triu(design.T * (1 + n % 5) @ design)
+    assert [found["a"], found["b"]] == [places.tolist() for places in expected.nonzero()]
+    assert found["total"] == pytest.approx(expected[expected.nonzero()], rel=1e-10)
+    (steps,) = map(operators, plans)
+    assert steps[: steps.index("HashAggregate")].count("Generate") == 1
