@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlework.kernels.batches import in_chunks, to_lists
-from axlework.ml import training
+from axlework.ml import linear, training
 from axlework.ml.classifiers import SoftmaxModel, linear_discriminants
 from axlework.ml.epochs import Schedule
 from axlework.ml.examples import Examples, describe_labels
@@ -187,3 +187,15 @@ def test_alike_rows_come_together_and_none_is_lost(spark):
     examples = examples_of(spark, kinds[:, None] * 1.0, kinds / 7)
     ids = np.array([row.id for row in alike_together(examples.dealt_vectors(300), examples.labels).collect()])
     assert sorted(ids) == list(range(300)) and np.count_nonzero(np.diff(ids % 3)) == 2
+
+
+def test_least_squares_and_ridge_share_one_pass_over_the_same_rows_only(spark, monkeypatch):
+    passes, summed = [], linear.cross_products
+    monkeypatch.setattr(linear, "cross_products", lambda *inputs: passes.append(inputs) or summed(*inputs))
+    task = training.Task("id", "y", FeatureEncoder(["x"], scaler=None))
+    for slope in (2, 6):
+        rows = spark.range(5).selectExpr("id", "id - 2 AS x", f"{slope} * id AS y")
+        models = training.fit(task, rows, {"linear": LeastSquares(), "ridge": LeastSquares(penalty=10.0)})
+        found = [training.learned_part_of(model).coefficients[0] for model in models.values()]
+        assert found == pytest.approx([slope, slope / 2])
+    assert len(passes) == 2
