@@ -199,3 +199,13 @@ def test_least_squares_and_ridge_share_one_pass_over_the_same_rows_only(spark, m
         found = [training.learned_part_of(model).coefficients[0] for model in models.values()]
         assert found == pytest.approx([slope, slope / 2])
     assert len(passes) == 2
+
+
+def test_a_deep_forest_remembers_the_nodes_of_its_rows_and_predicts_the_same(spark, monkeypatch):
+    features, target = landscape(1_500, 5)
+    examples, forest = examples_of(spark, features, target > 0), Forest(3, 10, input_share=0.5, classify=True)
+    remembering = forest.fit(examples)
+    monkeypatch.setattr("axlework.ml.trees._MOST_WALKED_DEPTH", forest.depth)
+    walking = forest.fit(examples)
+    assert [model.stages[1].getCacheNodeIds() for model in (remembering, walking)] == [True, False]
+    assert list(predictions(remembering, examples)) == list(predictions(walking, examples))
